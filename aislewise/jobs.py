@@ -7,19 +7,35 @@ folder and return the stored table read back.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import os
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aislewise.plans import inventory
+from aislewise.functions import tenure_bucket, text_to_float
+from aislewise.operators import cleaning, encoding, evaluation, profiling, sampling
+from aislewise.operators.models import class_labels
+from aislewise.plans import churn, inventory, reorder, reorder_model
+from aislewise.sources.schemas import ADDON_SERVICE_COLUMNS, RAW_TABLES
 from aislewise.sources.stage import StageStore
 from aislewise.sources.tables import read_raw, union_order_lines
 
 log = logging.getLogger("aislewise")
 
 
-def _store(spark: SparkSession, store: StageStore | None) -> StageStore:
-    return store if store is not None else StageStore.for_session(spark)
+def store_for(spark: SparkSession, data_dir: str) -> StageStore:
+    """The stage store of one input folder: tables derived from different inputs never mix."""
+    path = data_dir.rstrip("/")
+    tag = hashlib.sha1(path.encode()).hexdigest()[:10]
+    return StageStore.for_session(spark, f"aislewise/{os.path.basename(path) or 'data'}-{tag}")
+
+
+def _store(spark: SparkSession, store: StageStore | None, data_dir: str = "") -> StageStore:
+    return store if store is not None else store_for(spark, data_dir)
 
 
 def _lines_both(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +96,7 @@ def inventory_gap(spark: SparkSession, data_dir: str, store: StageStore | None =
                   table: str = "inventory") -> DataFrame:
     """Compute the inventory table, store it (replacing the previous version) and return
     the stored rows."""
-    return _store(spark, store).write(inventory_table(spark, data_dir), table)
+    return _store(spark, store, data_dir).write(inventory_table(spark, data_dir), table)
 
 
 def inventory_product_check(spark: SparkSession, data_dir: str,
@@ -95,7 +111,7 @@ def inventory_product_check(spark: SparkSession, data_dir: str,
 def inventory_overwrite(spark: SparkSession, data_dir: str, store: StageStore | None = None,
                         table: str = "inventory") -> DataFrame:
     """Store the inventory result under a name twice; the name holds it exactly once."""
-    st = _store(spark, store)
+    st = _store(spark, store, data_dir)
     result = inventory_table(spark, data_dir)
     st.write(result, table)
     return st.write(result, table)
@@ -104,7 +120,361 @@ def inventory_overwrite(spark: SparkSession, data_dir: str, store: StageStore |
 def inventory_preview(spark: SparkSession, data_dir: str, n: int = 1000,
                       store: StageStore | None = None, table: str = "inventory") -> DataFrame:
     """A bounded look at the stored inventory table (computed and stored if absent)."""
-    st = _store(spark, store)
+    st = _store(spark, store, data_dir)
     if not st.exists(table):
         inventory_gap(spark, data_dir, st, table)
     return st.preview(table, n)
+
+
+# -- reorder ------------------------------------------------------------------------------
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reorder.purchase_history(read_raw(spark, data_dir, "order_products_prior"),
+                                    read_raw(spark, data_dir, "shop_orders"))
+
+
+def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reorder.candidates(_history(spark, data_dir), read_raw(spark, data_dir, "shop_orders"))
+
+
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reorder.training_set(_candidates(spark, data_dir),
+                                read_raw(spark, data_dir, "order_products_train"))
+
+
+def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper: number of orders and whether anything was ever reordered."""
+    return reorder.user_features(_history(spark, data_dir))
+
+
+def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: purchases and reorder rate."""
+    return reorder.product_features(_history(spark, data_dir))
+
+
+def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper and product: purchases, first purchase, span and rate."""
+    return reorder.user_product_features(_history(spark, data_dir))
+
+
+def reorder_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every previously bought product of a shopper with ten features and the next order."""
+    return _candidates(spark, data_dir)
+
+
+def reorder_training_set(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                         max_rows: int | None = None, seed: int = 7) -> DataFrame:
+    """Labelled candidates of known next baskets, stored as ``reorder_training_set``; the
+    row count per label value is logged. ``max_rows`` caps the rows (off by default)."""
+    st = _store(spark, store, data_dir)
+    stored = st.write(_training_rows(spark, data_dir), "reorder_training_set")
+    if max_rows is not None:
+        stored = st.write(sampling.cap_rows(stored, max_rows, seed, reorder.KEY),
+                          "reorder_training_set")
+    balance = profiling.class_balance(stored, "reordered").collect()
+    log.info("reorder training rows per label: %s", {r["reordered"]: r["count"] for r in balance})
+    return stored
+
+
+def reorder_scoring_set(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                        max_rows: int | None = None, seed: int = 7) -> DataFrame:
+    """Unlabelled candidates of withheld baskets, stored as ``reorder_scoring_set``."""
+    st = _store(spark, store, data_dir)
+    stored = st.write(reorder.scoring_set(_candidates(spark, data_dir)), "reorder_scoring_set")
+    if max_rows is not None:
+        stored = st.write(sampling.cap_rows(stored, max_rows, seed, reorder.KEY),
+                          "reorder_scoring_set")
+    return stored
+
+
+def reorder_train(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                  training: DataFrame | None = None) -> DataFrame:
+    """Split the stored training set 60/40, fit the forest, store the model, store and
+    return the hold-out predictions; weighted F1 and accuracy are stored as
+    ``reorder_metrics`` and logged."""
+    st = _store(spark, store, data_dir)
+    rows = training if training is not None else reorder_training_set(spark, data_dir, st)
+    parts = reorder_model.split(rows)
+    model = reorder_model.fit(parts.where(F.col("part") == "fit").drop("part"))
+    st.save_model(model, "reorder_model")
+    holdout = parts.where(F.col("part") == "holdout").drop("part")
+    preds = st.write(reorder_model.holdout_predictions(model, holdout), "reorder_predictions")
+    f1 = evaluation.weighted_f1(preds, "reordered", "predicted_reordered")
+    acc = evaluation.accuracy(preds, "reordered", "predicted_reordered")
+    metrics = st.write(f1.crossJoin(acc), "reorder_metrics").first()
+    log.info("reorder hold-out: weighted_f1=%s accuracy=%s", metrics["weighted_f1"], metrics["accuracy"])
+    return preds
+
+
+def _reorder_model(spark: SparkSession, data_dir: str, st: StageStore) -> PipelineModel:
+    if not st.exists("models/reorder_model"):
+        reorder_train(spark, data_dir, st)
+    return st.load_model(PipelineModel, "reorder_model")
+
+
+def reorder_predict(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                    scoring: DataFrame | None = None) -> DataFrame:
+    """Predict every candidate of a withheld basket with the stored model; one row each,
+    stored as ``reorder_eval_output``."""
+    st = _store(spark, store, data_dir)
+    model = _reorder_model(spark, data_dir, st)
+    rows = scoring if scoring is not None else reorder_scoring_set(spark, data_dir, st)
+    return st.write(reorder_model.predict(model, rows), "reorder_eval_output")
+
+
+def reorder_forecast(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """The whole reorder job: training and scoring sets, profile, training, evaluation and
+    predictions for withheld baskets. Every output is replaced on a rerun."""
+    st = _store(spark, store, data_dir)
+    for name in ("products", "aisles", "departments"):
+        read_raw(spark, data_dir, name)
+    training = reorder_training_set(spark, data_dir, st)
+    scoring = reorder_scoring_set(spark, data_dir, st)
+    st.write(profiling.table_profile(training), "reorder_training_profile")
+    reorder_train(spark, data_dir, st, training)
+    return reorder_predict(spark, data_dir, st, scoring)
+
+
+def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-column summary of the reorder training set."""
+    return profiling.table_profile(_training_rows(spark, data_dir))
+
+
+def training_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per label value of the reorder training set, smallest class first."""
+    return profiling.class_balance(_training_rows(spark, data_dir), "reordered")
+
+
+def capped_training_set(spark: SparkSession, data_dir: str, n: int = 100000,
+                        seed: int = 7) -> DataFrame:
+    """At most ``n`` training rows, chosen by a seeded hash of the key."""
+    st = store_for(spark, data_dir)
+    stored = st.write(_training_rows(spark, data_dir), "reorder_training_uncapped")
+    return sampling.cap_rows(stored, n, seed, reorder.KEY)
+
+
+def training_feature_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training row's ten features as one ordered array of doubles."""
+    return encoding.feature_array(_training_rows(spark, data_dir), reorder.FEATURES, reorder.KEY)
+
+
+def reorder_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the 20-tree forest on the fitted part of the training set and report each
+    feature's importance."""
+    st = store_for(spark, data_dir)
+    rows = st.write(_training_rows(spark, data_dir), "reorder_training_forest")
+    model = reorder_model.fit(reorder_model.split(rows).where(F.col("part") == "fit").drop("part"))
+    importances = reorder_model.forest_of(model).featureImportances.toArray().tolist()
+    return spark.createDataFrame(
+        [(i, name, float(v)) for i, (name, v) in enumerate(zip(reorder.FEATURES, importances))],
+        "position int, feature string, importance double")
+
+
+def forest_save_load(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Store the bare forest, load it back and score the scoring set with both copies."""
+    st = _store(spark, store, data_dir)
+    training = st.write(_training_rows(spark, data_dir), "reorder_training_forest")
+    model = reorder_model.fit(reorder_model.split(training).where(F.col("part") == "fit").drop("part"))
+    forest = reorder_model.forest_of(model)
+    path = st.save_model(forest, "reorder_forest")
+    loaded = RandomForestClassificationModel.load(path)
+    positive = _positive_index(model)
+    scoring = st.write(reorder.scoring_set(_candidates(spark, data_dir)), "reorder_scoring_forest")
+    before = reorder_model.score_with_forest(forest, scoring, positive).select(
+        *reorder.KEY, F.col("prediction").alias("prediction_before"),
+        F.col("probability").alias("probability_before"))
+    after = reorder_model.score_with_forest(loaded, scoring, positive).select(
+        *reorder.KEY, F.col("prediction").alias("prediction_after"),
+        F.col("probability").alias("probability_after"))
+    return before.join(after, reorder.KEY, "inner").select(
+        *reorder.KEY, "prediction_before", "prediction_after", "probability_before",
+        "probability_after")
+
+
+def _positive_index(model: PipelineModel) -> int:
+    labels = class_labels(model)
+    return labels.index(reorder_model.POSITIVE) if reorder_model.POSITIVE in labels else 0
+
+
+def scoring_set_appended_twice(spark: SparkSession, data_dir: str,
+                               store: StageStore | None = None) -> DataFrame:
+    """Start an empty named table, append the scoring set twice and read it back."""
+    st = _store(spark, store, data_dir)
+    rows = st.write(reorder.scoring_set(_candidates(spark, data_dir)), "reorder_scoring_set")
+    st.create_empty("reorder_scoring_appended", rows.schema)
+    st.write(rows, "reorder_scoring_appended", mode="append")
+    return st.write(rows, "reorder_scoring_appended", mode="append")
+
+
+def train_lines_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-basket lines with a missing reordered flag replaced by 0."""
+    return cleaning.fill_nulls(read_raw(spark, data_dir, "order_products_train"), {"reordered": 0})
+
+
+def orders_of_set(spark: SparkSession, data_dir: str, value: str = "train") -> DataFrame:
+    """Orders whose eval_set equals ``value`` exactly."""
+    return read_raw(spark, data_dir, "shop_orders").where(F.col("eval_set") == F.lit(value))
+
+
+def future_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's future orders: eval_set 'train' or 'test'."""
+    return reorder.future_orders(read_raw(spark, data_dir, "shop_orders"))
+
+
+def users_with_future_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shopper with history and their future orders, if any (left join)."""
+    return reorder.users_with_future_order(_history(spark, data_dir),
+                                           read_raw(spark, data_dir, "shop_orders"))
+
+
+def first_purchases_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each first purchase of a product with the shopper's total order count (right join)."""
+    return reorder.first_purchases_with_user_total(_history(spark, data_dir))
+
+
+def candidates_with_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates of known baskets left-joined to the basket's lines of the same product."""
+    return reorder.label_candidates_with_lines(_candidates(spark, data_dir),
+                                               read_raw(spark, data_dir, "order_products_train"))
+
+
+def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each raw table."""
+    return profiling.row_counts({name: read_raw(spark, data_dir, name) for name in RAW_TABLES})
+
+
+# -- churn --------------------------------------------------------------------------------
+
+def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "churn_customers")
+
+
+def _new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "churn_new_customers")
+
+
+def churn_prepare(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Prepared subscribers with their split; train rows are stored as
+    ``churn_training_data`` and test rows as ``churn_test_data``, each replaced."""
+    st = _store(spark, store, data_dir)
+    prepared = st.write(churn.prepare(_customers(spark, data_dir)), "churn_prepared")
+    st.write(prepared.where(F.col("split") == "train").drop("split"), "churn_training_data")
+    st.write(prepared.where(F.col("split") == "test").drop("split"), "churn_test_data")
+    return prepared
+
+
+def churn_train(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Fit the churn model on the stored training rows, score the test rows, store the
+    predictions (``churn_predictions_data``), the model and the hold-out accuracy."""
+    st = _store(spark, store, data_dir)
+    churn_prepare(spark, data_dir, st)
+    model = churn.fit(st.read("churn_training_data"))
+    st.save_model(model, "churn_model")
+    preds = st.write(churn.predictions(model, st.read("churn_test_data")), "churn_predictions_data")
+    metrics = st.write(churn.accuracy_of(preds), "churn_metrics").first()
+    log.info("churn hold-out accuracy=%s over %s rows", metrics["accuracy"], metrics["n_rows"])
+    return preds
+
+
+def _churn_model(spark: SparkSession, data_dir: str, st: StageStore) -> PipelineModel:
+    if not st.exists("models/churn_model"):
+        churn_train(spark, data_dir, st)
+    return st.load_model(PipelineModel, "churn_model")
+
+
+def churn_score(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Score every new subscriber with the stored model; stored as ``churn_test_output``."""
+    st = _store(spark, store, data_dir)
+    model = _churn_model(spark, data_dir, st)
+    return st.write(churn.score(model, _new_customers(spark, data_dir)), "churn_test_output")
+
+
+def churn_workflow(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Preparation, training and scoring in order, each after the previous succeeded."""
+    st = _store(spark, store, data_dir)
+    churn_train(spark, data_dir, st)
+    return churn_score(spark, data_dir, st)
+
+
+def tenure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber row with its tenure band."""
+    return _customers(spark, data_dir).select(
+        "customerID", "tenure", tenure_bucket("tenure").alias("tenure_group"))
+
+
+def total_charges_as_float(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw TotalCharges text next to its float value (non-numbers NULL)."""
+    return _customers(spark, data_dir).select(
+        "customerID", F.col("TotalCharges").alias("TotalCharges_raw"),
+        text_to_float("TotalCharges").alias("TotalCharges"))
+
+
+def subscribers_without_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw subscriber rows with no NULL (or NaN) in any column."""
+    return cleaning.drop_null_rows(_customers(spark, data_dir))
+
+
+def collapsed_addon_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'No internet service' replaced with 'No' in the six add-on service columns."""
+    df = cleaning.collapse_category(_customers(spark, data_dir), ADDON_SERVICE_COLUMNS,
+                                    "No internet service", "No")
+    return df.select("customerID", "MultipleLines", *ADDON_SERVICE_COLUMNS)
+
+
+def distinct_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each distinct raw subscriber row."""
+    return _customers(spark, data_dir).distinct()
+
+
+def subscriber_split(spark: SparkSession, data_dir: str, seed: int = 200) -> DataFrame:
+    """Every raw subscriber row with a seeded 70/30 ``split``."""
+    return sampling.train_test_split(_customers(spark, data_dir), seed=seed)
+
+
+def churn_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index of each category of the sixteen churn categorical columns."""
+    return encoding.category_index_table(churn.prepare(_customers(spark, data_dir)), churn.CATEGORICAL)
+
+
+def churn_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index of the churn label values (0.0 the more frequent)."""
+    return encoding.label_index_table(churn.prepare(_customers(spark, data_dir)), "Churn")
+
+
+def churn_one_hot(spark: SparkSession, data_dir: str, column: str = "Contract") -> DataFrame:
+    """One churn category column as k-1 indicator values."""
+    return encoding.one_hot_array(churn.prepare(_customers(spark, data_dir)), column, ["customerID"])
+
+
+def churn_model_importances(spark: SparkSession, data_dir: str,
+                            store: StageStore | None = None) -> DataFrame:
+    """Fit and store the churn pipeline; report each assembled feature's importance."""
+    st = _store(spark, store, data_dir)
+    churn_prepare(spark, data_dir, st)
+    model = churn.fit(st.read("churn_training_data"))
+    st.save_model(model, "churn_model")
+    return churn.feature_importances(spark, model, st.read("churn_training_data"))
+
+
+def churn_raw_scores(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Raw scores, probabilities and predicted index of each churn test row."""
+    st = _store(spark, store, data_dir)
+    model = _churn_model(spark, data_dir, st)
+    return churn.raw_scores(model, st.read("churn_test_data"))
+
+
+def churn_model_round_trip(spark: SparkSession, data_dir: str,
+                           store: StageStore | None = None) -> DataFrame:
+    """Score new subscribers with the fitted model and with its stored-and-loaded copy."""
+    st = _store(spark, store, data_dir)
+    churn_prepare(spark, data_dir, st)
+    model = churn.fit(st.read("churn_training_data"))
+    path = st.save_model(model, "churn_model")
+    loaded = PipelineModel.load(path)
+    new = _new_customers(spark, data_dir)
+    return churn.compare_models(model, loaded, new)
+
+
+def first_new_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A single new-subscriber row with the table's column types."""
+    return sampling.first_row(_new_customers(spark, data_dir))
