@@ -20,6 +20,8 @@ from aislewise.functions import tenure_bucket, text_to_float
 from aislewise.operators import cleaning, encoding, evaluation, profiling, sampling
 from aislewise.operators.models import class_labels
 from aislewise.plans import churn, inventory, reorder, reorder_model
+from aislewise.sources import ingest
+from aislewise.streaming import weekday_sales as weekday_stream
 from aislewise.sources.schemas import ADDON_SERVICE_COLUMNS, RAW_TABLES
 from aislewise.sources.stage import StageStore
 from aislewise.sources.tables import read_raw, union_order_lines
@@ -478,3 +480,31 @@ def churn_model_round_trip(spark: SparkSession, data_dir: str,
 def first_new_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     """A single new-subscriber row with the table's column types."""
     return sampling.first_row(_new_customers(spark, data_dir))
+
+
+# -- ingest -------------------------------------------------------------------------------
+
+def retail_ingest(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Type and check both line files: store the status of every line
+    (``order_line_status``), the ``ok`` lines per source (``order_products_prior_clean``,
+    ``order_products_train_clean``) and the rest (``order_products_quarantine``)."""
+    st = _store(spark, store, data_dir)
+    status = st.write(ingest.line_status(
+        {"prior": read_raw(spark, data_dir, "order_products_prior"),
+         "train": read_raw(spark, data_dir, "order_products_train")},
+        read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "products")),
+        "order_line_status")
+    for source in ("prior", "train"):
+        st.write(ingest.clean_lines(status, source), f"order_products_{source}_clean")
+    st.write(ingest.quarantined_lines(status), "order_products_quarantine")
+    return status
+
+
+# -- streaming ----------------------------------------------------------------------------
+
+def weekday_sales_stream(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Weekday sales kept current from the line files of ``data_dir`` as a file stream;
+    progress is checkpointed, so a rerun resumes and only new files are read."""
+    st = _store(spark, store, data_dir)
+    return weekday_stream.run_until_caught_up(
+        spark, data_dir, read_raw(spark, data_dir, "shop_orders"), _dims(spark, data_dir), st)
