@@ -135,8 +135,14 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_raw(spark, data_dir, "shop_orders"))
 
 
+def _pairs_table(spark: SparkSession, data_dir: str):
+    st = store_for(spark, data_dir)
+    return lambda pairs: st.write(pairs, "reorder_pair_stats")
+
+
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reorder.candidates(_history(spark, data_dir), read_raw(spark, data_dir, "shop_orders"))
+    return reorder.candidates(_history(spark, data_dir), read_raw(spark, data_dir, "shop_orders"),
+                              _pairs_table(spark, data_dir))
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +162,7 @@ def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shopper and product: purchases, first purchase, span and rate."""
-    return reorder.user_product_features(_history(spark, data_dir))
+    return reorder.user_product_features(_history(spark, data_dir), _pairs_table(spark, data_dir))
 
 
 def reorder_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,15 +288,7 @@ def forest_save_load(spark: SparkSession, data_dir: str, store: StageStore | Non
     loaded = RandomForestClassificationModel.load(path)
     positive = _positive_index(model)
     scoring = st.write(reorder.scoring_set(_candidates(spark, data_dir)), "reorder_scoring_forest")
-    before = reorder_model.score_with_forest(forest, scoring, positive).select(
-        *reorder.KEY, F.col("prediction").alias("prediction_before"),
-        F.col("probability").alias("probability_before"))
-    after = reorder_model.score_with_forest(loaded, scoring, positive).select(
-        *reorder.KEY, F.col("prediction").alias("prediction_after"),
-        F.col("probability").alias("probability_after"))
-    return before.join(after, reorder.KEY, "inner").select(
-        *reorder.KEY, "prediction_before", "prediction_after", "probability_before",
-        "probability_after")
+    return reorder_model.compare_forests(forest, loaded, scoring, positive)
 
 
 def _positive_index(model: PipelineModel) -> int:
@@ -331,7 +329,8 @@ def users_with_future_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_purchases_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each first purchase of a product with the shopper's total order count (right join)."""
-    return reorder.first_purchases_with_user_total(_history(spark, data_dir))
+    return reorder.first_purchases_with_user_total(_history(spark, data_dir),
+                                                   _pairs_table(spark, data_dir))
 
 
 def candidates_with_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:

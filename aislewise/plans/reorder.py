@@ -19,19 +19,27 @@ history is a candidate, described by ten features at three grains:
 =====  ======================  =======  =============================================
 
 Plan shape: history is aggregated once per (user, product), carrying the pair's maximum
-order number and reordered sums. User and product roll-ups are computed from those pair
-rows (far fewer than lines), so the line table is scanned and shuffled once. Aggregates use
-map-side partial aggregation, so a product in most baskets never lands on one task as
-lines; the roll-ups are joined back with equi-joins, which adaptive execution can split
-when one key is hot, rather than with windows, which it cannot.
+order number and reordered sums. That aggregate is materialized once -- as a stage table
+by the jobs, or a reliable checkpoint -- because three consumers read different columns of
+it and Catalyst would otherwise plan three separate history joins. User and product
+roll-ups are computed from the pair rows (far fewer than lines), so the line table is
+scanned and shuffled once. Aggregates use map-side partial aggregation, so a product in
+most baskets never lands on one task as lines; the roll-ups are joined back with
+equi-joins, which adaptive execution can split when one key is hot, rather than with
+windows, which it cannot.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions import order_span, safe_ratio
+from aislewise.sources.stage import shared_folder
+
+Materialize = Callable[[DataFrame], DataFrame]
 
 FEATURES = [
     "uxp_total_bought", "Times_Bought_N", "total_orders", "first_order_number",
@@ -61,6 +69,12 @@ def pair_stats(history: DataFrame) -> DataFrame:
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the session's shared checkpoint folder and cut its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def users_from_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("user_id").agg(
         F.max("last_order_number").alias("u_total_orders"),
@@ -105,19 +119,21 @@ def _pair_columns(pairs_with_user_total: DataFrame) -> list:
     ]
 
 
-def user_product_features(history: DataFrame) -> DataFrame:
+def user_product_features(history: DataFrame, materialize: Materialize = checkpointed) -> DataFrame:
     """Per (user, product): purchases, first purchase, orders since then and the rate."""
-    pairs = pair_stats(history)
+    pairs = materialize(pair_stats(history))
     totals = users_from_pairs(pairs).select(
         "user_id", F.col("u_total_orders").alias("total_orders"))
     joined = pairs.join(totals, "user_id", "inner")
     return joined.select(*KEY, *_pair_columns(joined))
 
 
-def first_purchases_with_user_total(history: DataFrame) -> DataFrame:
+def first_purchases_with_user_total(history: DataFrame,
+                                    materialize: Materialize = checkpointed) -> DataFrame:
     """Each (user, product) first purchase, right-joined to the user's total order count."""
-    totals = history.groupBy("user_id").agg(F.max("order_number").alias("total_orders"))
-    firsts = history.groupBy(*KEY).agg(F.min("order_number").alias("first_order_number"))
+    pairs = materialize(pair_stats(history))
+    totals = users_from_pairs(pairs).select("user_id", F.col("u_total_orders").alias("total_orders"))
+    firsts = pairs.select(*KEY, "first_order_number")
     return totals.join(firsts, "user_id", "right").select(
         "user_id", "product_id", "first_order_number", "total_orders")
 
@@ -133,10 +149,11 @@ def users_with_future_order(history: DataFrame, orders: DataFrame) -> DataFrame:
     return users.join(future_orders(orders), "user_id", "left").select("user_id", "eval_set", "order_id")
 
 
-def candidates(history: DataFrame, orders: DataFrame) -> DataFrame:
+def candidates(history: DataFrame, orders: DataFrame,
+               materialize: Materialize = checkpointed) -> DataFrame:
     """Every (user, product) of the history with the ten features, once per future order
     of the user (NULL order when the user has none)."""
-    pairs = pair_stats(history)
+    pairs = materialize(pair_stats(history))
     users = users_from_pairs(pairs).join(future_orders(orders), "user_id", "left")
     products = products_from_pairs(pairs)
     joined = (

@@ -83,3 +83,18 @@ def score_with_forest(forest: RandomForestClassificationModel, rows: DataFrame,
     scored = forest.transform(assembler().transform(rows))
     return scored.select(*KEY, "prediction",
                          vector_to_array("probability")[positive_index].alias("probability"))
+
+
+def compare_forests(forest: RandomForestClassificationModel, other: RandomForestClassificationModel,
+                    rows: DataFrame, positive_index: int) -> DataFrame:
+    """Score ``rows`` with two forests in one pass over a feature vector built once: per
+    row the key and each forest's prediction and probability of the positive class."""
+    first = forest.transform(assembler().transform(rows)).select(
+        *KEY, "features",
+        F.col("prediction").alias("prediction_before"),
+        vector_to_array("probability")[positive_index].alias("probability_before"))
+    second = other.transform(first)
+    return second.select(
+        *KEY, "prediction_before", F.col("prediction").alias("prediction_after"),
+        "probability_before",
+        vector_to_array("probability")[positive_index].alias("probability_after"))

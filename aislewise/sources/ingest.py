@@ -44,25 +44,35 @@ def line_status(sources: dict[str, DataFrame], orders: DataFrame, products: Data
     checked = (groups.join(known_orders, "order_id", "left")
                .join(known_products, "product_id", "left"))
 
+
     def status(valid: str):
         return (F.when(F.col("_order_ok").isNull(), "orphan_order")
                 .when(F.col("_product_ok").isNull(), "unknown_product")
                 .otherwise(valid))
 
-    firsts = checked.select("source", *LINE_COLUMNS, status("ok").alias("status"))
-    extra = F.col("_copies") - 1
-    pieces = (
-        checked.where(extra > 0)
-        .select("source", *LINE_COLUMNS, status("repeat").alias("status"), extra.alias("_extra"),
-                F.explode(F.sequence(F.lit(0), F.floor((extra - 1) / chunk).cast("long")))
-                .alias("_piece"))
-        .withColumn("_size", F.least(F.lit(chunk).cast("long"), F.col("_extra") - F.col("_piece") * chunk))
+    # Piece 0 of a group holds its first copy and up to chunk - 1 repeats; larger groups get
+    # further pieces of up to chunk repeats each.
+    pieces = checked.select(
+        "source", *LINE_COLUMNS, status("ok").alias("_first"), status("repeat").alias("_rest"),
+        "_copies",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk)))
+        .alias("_piece"),
+    ).withColumn("_size", F.least(F.lit(chunk).cast("long"), F.col("_copies") - F.col("_piece") * chunk))
+    # Both branches split on the generated piece number, which Catalyst cannot push below
+    # the generator, so the aggregate and the checks are planned once and their exchanges
+    # reused by the second branch.
+    local = pieces.where(F.col("_piece") == 0).select(
+        "source", *LINE_COLUMNS, "_first", "_rest",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_size") - 1)).alias("_pos"),
+    ).select("source", *LINE_COLUMNS,
+             F.when(F.col("_pos") == 0, F.col("_first")).otherwise(F.col("_rest")).alias("status"))
+    spread_out = (
+        pieces.where(F.col("_piece") > 0)
         .repartition(spread, "source", "order_id", "product_id", "_piece")
+        .select("source", *LINE_COLUMNS,
+                F.explode(F.array_repeat(F.col("_rest"), F.col("_size").cast("int"))).alias("status"))
     )
-    rest = pieces.select(
-        "source", *LINE_COLUMNS,
-        F.explode(F.array_repeat(F.col("status"), F.col("_size").cast("int"))).alias("status"))
-    return firsts.unionByName(rest).select(*STATUS_COLUMNS)
+    return local.unionByName(spread_out).select(*STATUS_COLUMNS)
 
 
 def clean_lines(status: DataFrame, source: str) -> DataFrame:
