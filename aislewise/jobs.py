@@ -207,9 +207,8 @@ def reorder_train(spark: SparkSession, data_dir: str, store: StageStore | None =
     st.save_model(model, "reorder_model")
     holdout = parts.where(F.col("part") == "holdout").drop("part")
     preds = st.write(reorder_model.holdout_predictions(model, holdout), "reorder_predictions")
-    f1 = evaluation.weighted_f1(preds, "reordered", "predicted_reordered")
-    acc = evaluation.accuracy(preds, "reordered", "predicted_reordered")
-    metrics = st.write(f1.crossJoin(acc), "reorder_metrics").first()
+    metrics = st.write(evaluation.classification_metrics(preds, "reordered", "predicted_reordered"),
+                       "reorder_metrics").first()
     log.info("reorder hold-out: weighted_f1=%s accuracy=%s", metrics["weighted_f1"], metrics["accuracy"])
     return preds
 

@@ -98,15 +98,18 @@ def window_sum(lines: DataFrame, orders: DataFrame, dims: DataFrame,
     """Every joined line (repeats kept) with ``group_sales``, the total of ``measure`` over
     all lines of its (weekday, department, product).
 
-    The totals are aggregated first and joined back instead of summed over a window: a hot
-    product's lines are then combined map-side and the join back is split by adaptive
-    execution, where a window would hand the whole group to one task.
+    The totals are aggregated per (weekday, product) -- a department is a function of the
+    product -- joined to the product dimensions while still small, and joined back to the
+    lines once. A window would hand a hot product's whole weekday group to one task; the
+    aggregate combines it map-side and adaptive execution can split the join back.
     """
-    star = sales_star(lines, orders, dims)
-    totals = star.groupBy("order_dow", "product_id").agg(
+    dated = lines.select("order_id", "product_id", measure).join(
+        orders.select("order_id", "order_dow"), "order_id", "inner")
+    totals = dated.groupBy("order_dow", "product_id").agg(
         F.sum(measure).cast("double").alias("group_sales"))
-    return star.join(totals, ["order_dow", "product_id"], "inner").select(
-        "order_id", "product_id", "order_dow", "department", "add_to_cart_order", "group_sales")
+    named = totals.join(dims.select("product_id", "department"), "product_id", "inner")
+    return dated.join(named, ["order_dow", "product_id"], "inner").select(
+        "order_id", "product_id", "order_dow", "department", measure, "group_sales")
 
 
 def busiest_product(prior_lines: DataFrame) -> int | None:
