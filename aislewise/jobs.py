@@ -137,7 +137,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pairs_table(spark: SparkSession, data_dir: str):
     st = store_for(spark, data_dir)
-    return lambda pairs: st.write(pairs, "reorder_pair_stats")
+    return lambda df, name: st.write(df, f"reorder_{name}")
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:

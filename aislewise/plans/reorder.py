@@ -19,9 +19,10 @@ history is a candidate, described by ten features at three grains:
 =====  ======================  =======  =============================================
 
 Plan shape: history is aggregated once per (user, product), carrying the pair's maximum
-order number and reordered sums. That aggregate is materialized once -- as a stage table
-by the jobs, or a reliable checkpoint -- because three consumers read different columns of
-it and Catalyst would otherwise plan three separate history joins. User and product
+order number and reordered sums. That aggregate (and the small product roll-up) is
+materialized once -- as a stage table by the jobs, or a reliable checkpoint -- because
+several consumers read different columns of it and Catalyst would otherwise plan a
+separate history join for each. User and product
 roll-ups are computed from the pair rows (far fewer than lines), so the line table is
 scanned and shuffled once. Aggregates use map-side partial aggregation, so a product in
 most baskets never lands on one task as lines; the roll-ups are joined back with
@@ -37,9 +38,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions import order_span, safe_ratio
+from aislewise.operators.joins import join_splitting_hot_keys
 from aislewise.sources.stage import shared_folder
 
-Materialize = Callable[[DataFrame], DataFrame]
+# Stores a DataFrame under a name and returns it read back, cutting its lineage.
+Materialize = Callable[[DataFrame, str], DataFrame]
 
 FEATURES = [
     "uxp_total_bought", "Times_Bought_N", "total_orders", "first_order_number",
@@ -69,7 +72,7 @@ def pair_stats(history: DataFrame) -> DataFrame:
     )
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame, name: str = "") -> DataFrame:
     """Materialize ``df`` in the session's shared checkpoint folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -121,7 +124,7 @@ def _pair_columns(pairs_with_user_total: DataFrame) -> list:
 
 def user_product_features(history: DataFrame, materialize: Materialize = checkpointed) -> DataFrame:
     """Per (user, product): purchases, first purchase, orders since then and the rate."""
-    pairs = materialize(pair_stats(history))
+    pairs = materialize(pair_stats(history), "pair_stats")
     totals = users_from_pairs(pairs).select(
         "user_id", F.col("u_total_orders").alias("total_orders"))
     joined = pairs.join(totals, "user_id", "inner")
@@ -131,7 +134,7 @@ def user_product_features(history: DataFrame, materialize: Materialize = checkpo
 def first_purchases_with_user_total(history: DataFrame,
                                     materialize: Materialize = checkpointed) -> DataFrame:
     """Each (user, product) first purchase, right-joined to the user's total order count."""
-    pairs = materialize(pair_stats(history))
+    pairs = materialize(pair_stats(history), "pair_stats")
     totals = users_from_pairs(pairs).select("user_id", F.col("u_total_orders").alias("total_orders"))
     firsts = pairs.select(*KEY, "first_order_number")
     return totals.join(firsts, "user_id", "right").select(
@@ -150,15 +153,18 @@ def users_with_future_order(history: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def candidates(history: DataFrame, orders: DataFrame,
-               materialize: Materialize = checkpointed) -> DataFrame:
+               materialize: Materialize = checkpointed, hot_products: int = 64) -> DataFrame:
     """Every (user, product) of the history with the ten features, once per future order
     of the user (NULL order when the user has none)."""
-    pairs = materialize(pair_stats(history))
+    pairs = materialize(pair_stats(history), "pair_stats")
     users = users_from_pairs(pairs).join(future_orders(orders), "user_id", "left")
-    products = products_from_pairs(pairs)
+    products = materialize(products_from_pairs(pairs), "product_rollup")
+    # A product in most baskets is in most users' pairs: its rows meet a broadcast of the
+    # few hottest products map-side, the rest go through the shuffle join.
+    with_products = join_splitting_hot_keys(pairs, products, ["product_id"], "p_total_purchases",
+                                            hot_products)
     joined = (
-        pairs.join(users, "user_id", "inner")
-        .join(products, "product_id", "inner")
+        with_products.join(users, "user_id", "inner")
         .withColumn("total_orders", F.col("u_total_orders"))
     )
     return joined.select(

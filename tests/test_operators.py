@@ -130,3 +130,17 @@ def test_feature_array_is_null_when_a_feature_is(spark):
     df = spark.createDataFrame([(1, 2, 0.5), (2, None, 0.1)], "k int, a int, b double")
     out = {r.k: r.features for r in encoding.feature_array(df, ["a", "b"], ["k"]).collect()}
     assert out == {1: [2.0, 0.5], 2: None}
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from aislewise.operators.joins import join_splitting_hot_keys
+    # One made-up key holds most rows; a few keys have no partner; one partner has no rows.
+    large = spark.createDataFrame([(1, i) for i in range(500)] + [(k, k) for k in range(2, 40)]
+                                  + [(99, 0), (None, 1)], "k int, v int")
+    small = spark.createDataFrame([(k, k * 10, 500 if k == 1 else 1) for k in range(1, 45)],
+                                  "k int, attr int, weight int")
+    for hot in (0, 1, 3, 100):
+        got = sorted(tuple(r) for r in join_splitting_hot_keys(large, small, ["k"], "weight", hot)
+                     .select("k", "v", "attr", "weight").collect())
+        want = sorted(tuple(r) for r in large.join(small, ["k"]).select("k", "v", "attr", "weight").collect())
+        assert got == want
