@@ -60,12 +60,19 @@ def rounded_gap(average: Column, value: Column) -> Column:
     return F.round(average - value, 0).cast("double")
 
 
+HASH_SPACE = 2 ** 53
+
+
+def hash_rank(seed: int, *columns: Column | str) -> Column:
+    """A 53-bit integer from a 64-bit hash of ``seed`` and ``columns`` (uniform over rows)."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), *cols), 11)
+
+
 def unit_hash(seed: int, *columns: Column | str) -> Column:
     """A value in [0, 1) drawn from a 64-bit hash of ``seed`` and ``columns``.
 
     It depends only on the row's values, never on partitioning or row order, so splits
     and samples built on it repeat exactly on every run.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    h = F.xxhash64(F.lit(int(seed)), *cols)
-    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2 ** 53))
+    return hash_rank(seed, *columns).cast("double") / F.lit(float(HASH_SPACE))

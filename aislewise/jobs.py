@@ -89,6 +89,14 @@ def weekday_sales(spark: SparkSession, data_dir: str,
                                    _dims(spark, data_dir), measure)
 
 
+def weekday_sales_in_sql(spark: SparkSession, data_dir: str,
+                         measure: str = "add_to_cart_order") -> DataFrame:
+    """Weekday sales written as Spark SQL over the raw tables bound as named relations."""
+    return inventory.weekday_sales_sql(_lines_both(spark, data_dir),
+                                       read_raw(spark, data_dir, "shop_orders"),
+                                       _dims(spark, data_dir), measure)
+
+
 def inventory_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory result computed from the raw tables, not stored."""
     return inventory.inventory_gap(weekday_sales(spark, data_dir))

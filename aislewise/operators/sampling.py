@@ -1,18 +1,17 @@
 """Repeatable splits and row caps.
 
-Both are driven by a hash of each row's values and a seed (``unit_hash``), never by
+Both are driven by a hash of each row's values and a seed, never by
 partition layout or row order, so they give the same rows on every run, partitioning and
 cluster size; ``DataFrame.randomSplit`` does not.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions import unit_hash
+from aislewise.functions.columns import HASH_SPACE, hash_rank
 
 
 def split_column(columns: list[str], weights: dict[str, float], seed: int):
@@ -43,12 +42,16 @@ def train_test_split(df: DataFrame, weights: dict[str, float] | None = None, see
     return df.withColumn(split_col, split_column(columns, weights, seed))
 
 
-def cap_rows(df: DataFrame, n: int, seed: int = 7, key: list[str] | None = None) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows, chosen by a seeded hash of ``key`` (all columns by
-    default); the same inputs and seed give the same rows.
+def cap_rows(df: DataFrame, n: int, seed: int = 7, key: list[str] | None = None,
+             buckets: int = 4096, final_rows: int = 50000) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows: those with the smallest seeded hash of ``key`` (all
+    columns by default), so the same inputs and seed give the same rows.
 
-    Rather than sorting everything, a hash threshold first keeps slightly more than ``n``
-    rows, so the final ordered limit works on about ``n`` rows, not the whole table.
+    No step sorts the table or gathers ``n`` rows in one task. A histogram of the hash over
+    ``buckets`` ranges (a few thousand counts reach the driver) finds the range holding the
+    n-th row; the range is narrowed the same way until it holds at most ``final_rows`` rows.
+    Rows below it are kept by a plain filter, and only that last range is ordered.
+    ``key`` should identify rows; rows equal in ``key`` share a hash.
     """
     key = key or df.columns
     total = df.count()
@@ -56,13 +59,28 @@ def cap_rows(df: DataFrame, n: int, seed: int = 7, key: list[str] | None = None)
         return df
     if n <= 0:
         return df.limit(0)
-    ranked = df.withColumn("_u", unit_hash(seed, *key))
-    frac = n / total
-    threshold = min(1.0, frac + 6.0 * math.sqrt(frac * (1.0 - frac) / total) + 1.0 / total)
-    while threshold < 1.0 and ranked.where(F.col("_u") < threshold).count() < n:
-        threshold = min(1.0, threshold * 2.0)
-    kept = ranked.where(F.col("_u") < threshold) if threshold < 1.0 else ranked
-    return kept.orderBy("_u", *key).limit(n).drop("_u")
+    ranked = df.withColumn("_h", hash_rank(seed, *key))
+    h = F.col("_h")
+    lo, hi, need = 0, HASH_SPACE, n
+    while True:
+        step = -(-(hi - lo) // buckets)
+        in_range = ranked.where((h >= lo) & (h < hi))
+        counts = sorted(
+            (r["b"], r["count"]) for r in
+            in_range.groupBy(F.expr(f"(_h - {lo}L) div {step}L").alias("b"))
+            .count().collect())
+        below = 0
+        for b, count in counts:
+            if below + count >= need:
+                break
+            below += count
+        lo, hi = lo + b * step, min(hi, lo + (b + 1) * step)
+        need -= below
+        if count <= final_rows or hi - lo <= 1:
+            break
+    kept = ranked.where(h < lo)
+    edge = ranked.where((h >= lo) & (h < hi)).orderBy("_h", *key).limit(need)
+    return kept.unionByName(edge).drop("_h")
 
 
 def first_row(df: DataFrame) -> DataFrame:

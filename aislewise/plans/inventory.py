@@ -128,3 +128,26 @@ def product_check(inventory: DataFrame, product_id: int | None) -> DataFrame:
     if product_id is None:
         return inventory.limit(0)
     return inventory.where(F.col("product_id") == F.lit(product_id))
+
+
+# The weekday sales figure written in Spark SQL over named DataFrames; Catalyst plans it the
+# same way as ``weekday_sales``: aggregate per (weekday, product), then join the dimensions.
+WEEKDAY_SALES_SQL = """
+SELECT CAST(SUM(t.measure) AS DOUBLE) AS sales_per_dow_per_departmentproduct,
+       d.department, t.product_id, d.aisle, d.aisle_id, t.order_dow
+FROM (
+    SELECT l.product_id, o.order_dow, l.{measure} AS measure
+    FROM {lines} l JOIN {orders} o ON l.order_id = o.order_id
+) t
+JOIN {dims} d ON t.product_id = d.product_id
+GROUP BY t.order_dow, d.department, t.product_id, d.aisle, d.aisle_id
+"""
+
+
+def weekday_sales_sql(lines: DataFrame, orders: DataFrame, dims: DataFrame,
+                      measure: str = "add_to_cart_order") -> DataFrame:
+    """``weekday_sales`` as Spark SQL text over the DataFrames bound as named relations."""
+    if not measure.isidentifier():
+        raise ValueError(f"not a column name: {measure!r}")
+    return lines.sparkSession.sql(WEEKDAY_SALES_SQL.replace("{measure}", measure),
+                                  lines=lines, orders=orders, dims=dims)

@@ -120,7 +120,7 @@ class StageStore:
             if previous is not None:
                 folders = list(previous["folders"]) + folders
         self._commit(name, version, folders, "table")
-        return self.read(name)
+        return self.spark.read.parquet(*folders)
 
     def create_empty(self, name: str, schema: T.StructType) -> DataFrame:
         """Commit an empty version of ``name`` with ``schema``."""

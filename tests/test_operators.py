@@ -144,3 +144,16 @@ def test_hot_key_split_join_equals_plain_join(spark):
                      .select("k", "v", "attr", "weight").collect())
         want = sorted(tuple(r) for r in large.join(small, ["k"]).select("k", "v", "attr", "weight").collect())
         assert got == want
+
+
+def test_cap_rows_narrows_in_several_rounds(spark):
+    df = spark.range(0, 20000).withColumn("v", F.col("id") % 13)
+    small = sampling.cap_rows(df, 7777, seed=5, key=["id"], buckets=8, final_rows=50)
+    ids = sorted(r.id for r in small.collect())
+    assert len(ids) == 7777 and len(set(ids)) == 7777
+    full = sampling.cap_rows(df, 7777, seed=5, key=["id"])
+    assert ids == sorted(r.id for r in full.collect())
+    # The kept rows are exactly those with the smallest hashes.
+    from aislewise.functions.columns import hash_rank
+    ranked = sorted((r.h, r.id) for r in df.select("id", hash_rank(5, "id").alias("h")).collect())
+    assert ids == sorted(i for _, i in ranked[:7777])

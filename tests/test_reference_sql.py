@@ -61,6 +61,12 @@ def test_prepared_churn_rows(spark, sf001, odd):
         assert_same_rows(prepared, duck(folder), reference_sql("churn_prepared_rows"))
 
 
+def test_sql_text_matches_reference_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same_rows(jobs.weekday_sales_in_sql(spark, folder), duck(folder),
+                         reference_sql("weekday_sales"))
+
+
 def test_stream_matches_batch_sql(spark, odd, store):
     result = jobs.weekday_sales_stream(spark, odd, store)
     assert_same_rows(result, duck(odd), reference_sql("weekday_sales"))
