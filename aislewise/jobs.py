@@ -143,14 +143,14 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_raw(spark, data_dir, "shop_orders"))
 
 
-def _pairs_table(spark: SparkSession, data_dir: str):
-    st = store_for(spark, data_dir)
+def _pairs_table(spark: SparkSession, data_dir: str, store: StageStore | None = None):
+    st = _store(spark, store, data_dir)
     return lambda df, name: st.write(df, f"reorder_{name}")
 
 
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _candidates(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     return reorder.candidates(_history(spark, data_dir), read_raw(spark, data_dir, "shop_orders"),
-                              _pairs_table(spark, data_dir))
+                              _pairs_table(spark, data_dir, store))
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,11 +179,14 @@ def reorder_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_training_set(spark: SparkSession, data_dir: str, store: StageStore | None = None,
-                         max_rows: int | None = None, seed: int = 7) -> DataFrame:
+                         max_rows: int | None = None, seed: int = 7,
+                         candidates: DataFrame | None = None) -> DataFrame:
     """Labelled candidates of known next baskets, stored as ``reorder_training_set``; the
     row count per label value is logged. ``max_rows`` caps the rows (off by default)."""
     st = _store(spark, store, data_dir)
-    stored = st.write(_training_rows(spark, data_dir), "reorder_training_set")
+    cands = candidates if candidates is not None else _candidates(spark, data_dir, st)
+    rows = reorder.training_set(cands, read_raw(spark, data_dir, "order_products_train"))
+    stored = st.write(rows, "reorder_training_set")
     if max_rows is not None:
         stored = st.write(sampling.cap_rows(stored, max_rows, seed, reorder.KEY),
                           "reorder_training_set")
@@ -193,10 +196,12 @@ def reorder_training_set(spark: SparkSession, data_dir: str, store: StageStore |
 
 
 def reorder_scoring_set(spark: SparkSession, data_dir: str, store: StageStore | None = None,
-                        max_rows: int | None = None, seed: int = 7) -> DataFrame:
+                        max_rows: int | None = None, seed: int = 7,
+                        candidates: DataFrame | None = None) -> DataFrame:
     """Unlabelled candidates of withheld baskets, stored as ``reorder_scoring_set``."""
     st = _store(spark, store, data_dir)
-    stored = st.write(reorder.scoring_set(_candidates(spark, data_dir)), "reorder_scoring_set")
+    cands = candidates if candidates is not None else _candidates(spark, data_dir, st)
+    stored = st.write(reorder.scoring_set(cands), "reorder_scoring_set")
     if max_rows is not None:
         stored = st.write(sampling.cap_rows(stored, max_rows, seed, reorder.KEY),
                           "reorder_scoring_set")
@@ -241,10 +246,9 @@ def reorder_forecast(spark: SparkSession, data_dir: str, store: StageStore | Non
     """The whole reorder job: training and scoring sets, profile, training, evaluation and
     predictions for withheld baskets. Every output is replaced on a rerun."""
     st = _store(spark, store, data_dir)
-    for name in ("products", "aisles", "departments"):
-        read_raw(spark, data_dir, name)
-    training = reorder_training_set(spark, data_dir, st)
-    scoring = reorder_scoring_set(spark, data_dir, st)
+    cands = st.write(_candidates(spark, data_dir, st), "reorder_candidates")
+    training = reorder_training_set(spark, data_dir, st, candidates=cands)
+    scoring = reorder_scoring_set(spark, data_dir, st, candidates=cands)
     st.write(profiling.table_profile(training), "reorder_training_profile")
     reorder_train(spark, data_dir, st, training)
     return reorder_predict(spark, data_dir, st, scoring)
@@ -288,13 +292,15 @@ def reorder_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_save_load(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     """Store the bare forest, load it back and score the scoring set with both copies."""
     st = _store(spark, store, data_dir)
-    training = st.write(_training_rows(spark, data_dir), "reorder_training_forest")
+    cands = st.write(_candidates(spark, data_dir, st), "reorder_candidates")
+    training = st.write(reorder.training_set(cands, read_raw(spark, data_dir, "order_products_train")),
+                        "reorder_training_forest")
     model = reorder_model.fit(reorder_model.split(training).where(F.col("part") == "fit").drop("part"))
     forest = reorder_model.forest_of(model)
     path = st.save_model(forest, "reorder_forest")
     loaded = RandomForestClassificationModel.load(path)
     positive = _positive_index(model)
-    scoring = st.write(reorder.scoring_set(_candidates(spark, data_dir)), "reorder_scoring_forest")
+    scoring = st.write(reorder.scoring_set(cands), "reorder_scoring_forest")
     return reorder_model.compare_forests(forest, loaded, scoring, positive)
 
 
@@ -307,7 +313,7 @@ def scoring_set_appended_twice(spark: SparkSession, data_dir: str,
                                store: StageStore | None = None) -> DataFrame:
     """Start an empty named table, append the scoring set twice and read it back."""
     st = _store(spark, store, data_dir)
-    rows = st.write(reorder.scoring_set(_candidates(spark, data_dir)), "reorder_scoring_set")
+    rows = st.write(reorder.scoring_set(_candidates(spark, data_dir, st)), "reorder_scoring_set")
     st.create_empty("reorder_scoring_appended", rows.schema)
     st.write(rows, "reorder_scoring_appended", mode="append")
     return st.write(rows, "reorder_scoring_appended", mode="append")
