@@ -34,7 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"aislewise-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"aislewise-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -85,3 +85,14 @@ def test_importance_reports(spark, sf001, store):
     names = [r.feature for r in model.orderBy("position").collect()]
     assert names[:2] == ["MonthlyCharges", "TotalCharges"]
     assert abs(model.agg(F.sum("importance")).first()[0] - 1.0) < 1e-6
+
+
+def test_candidates_same_for_any_hot_split_and_materialization(spark, sf0001, store):
+    history = reorder.purchase_history(read_raw(spark, sf0001, "order_products_prior"),
+                                       read_raw(spark, sf0001, "shop_orders"))
+    orders = read_raw(spark, sf0001, "shop_orders")
+    stored = reorder.candidates(history, orders, lambda df, name: store.write(df, name), 64)
+    want = spark_rows(stored)
+    assert want
+    for hot in (0, 1, 5000):
+        assert spark_rows(reorder.candidates(history, orders, hot_products=hot)) == want
