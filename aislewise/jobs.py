@@ -182,7 +182,8 @@ def reorder_training_set(spark: SparkSession, data_dir: str, store: StageStore |
                          max_rows: int | None = None, seed: int = 7,
                          candidates: DataFrame | None = None) -> DataFrame:
     """Labelled candidates of known next baskets, stored as ``reorder_training_set``; the
-    row count per label value is logged. ``max_rows`` caps the rows (off by default)."""
+    row count per label value is stored as ``reorder_class_balance`` and logged.
+    ``max_rows`` caps the rows (off by default)."""
     st = _store(spark, store, data_dir)
     cands = candidates if candidates is not None else _candidates(spark, data_dir, st)
     rows = reorder.training_set(cands, read_raw(spark, data_dir, "order_products_train"))
@@ -190,8 +191,9 @@ def reorder_training_set(spark: SparkSession, data_dir: str, store: StageStore |
     if max_rows is not None:
         stored = st.write(sampling.cap_rows(stored, max_rows, seed, reorder.KEY),
                           "reorder_training_set")
-    balance = profiling.class_balance(stored, "reordered").collect()
-    log.info("reorder training rows per label: %s", {r["reordered"]: r["count"] for r in balance})
+    balance = st.write(profiling.class_balance(stored, "reordered"), "reorder_class_balance")
+    log.info("reorder training rows per label: %s",
+             {r["reordered"]: r["count"] for r in balance.collect()})
     return stored
 
 
