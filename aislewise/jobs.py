@@ -97,16 +97,17 @@ def weekday_sales_in_sql(spark: SparkSession, data_dir: str,
                                        _dims(spark, data_dir), measure)
 
 
-def inventory_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_table(spark: SparkSession, data_dir: str,
+                    measure: str = "add_to_cart_order") -> DataFrame:
     """The inventory result computed from the raw tables, not stored."""
-    return inventory.inventory_gap(weekday_sales(spark, data_dir))
+    return inventory.inventory_gap(weekday_sales(spark, data_dir, measure))
 
 
 def inventory_gap(spark: SparkSession, data_dir: str, store: StageStore | None = None,
-                  table: str = "inventory") -> DataFrame:
+                  table: str = "inventory", measure: str = "add_to_cart_order") -> DataFrame:
     """Compute the inventory table, store it (replacing the previous version) and return
     the stored rows."""
-    return _store(spark, store, data_dir).write(inventory_table(spark, data_dir), table)
+    return _store(spark, store, data_dir).write(inventory_table(spark, data_dir, measure), table)
 
 
 def inventory_product_check(spark: SparkSession, data_dir: str,

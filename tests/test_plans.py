@@ -1,5 +1,7 @@
 """Plan checks: no Python UDF or Cartesian product anywhere, and filters reach the scans."""
 
+import re
+
 import pytest
 
 from aislewise import jobs
@@ -32,3 +34,19 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.weekday_sales(spark, sf001))
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint,add_to_cart_order:int>" in plan
     assert "ReadSchema: struct<order_id:bigint,order_dow:int>" in plan
+
+
+def test_candidates_read_stored_pairs_instead_of_rejoining_history(spark, sf0001):
+    plan = _plan(jobs.reorder_candidates(spark, sf0001))
+    assert "order_products_prior" not in plan
+    assert "reorder_pair_stats" in plan
+    assert "TakeOrderedAndProject(limit=64" in plan
+
+
+def test_weekday_sales_aggregates_before_joining_dimensions(spark, sf001):
+    plan = _plan(jobs.weekday_sales(spark, sf001))
+    dims_join = re.search(r"Join \[product_id#", plan).start()
+    final_sum = plan.index("functions=[sum(")
+    partial_sum = plan.index("functions=[partial_sum(")
+    order_join = re.search(r"Join \[order_id#", plan).start()
+    assert dims_join < final_sum < partial_sum < order_join
