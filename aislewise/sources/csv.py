@@ -8,6 +8,7 @@ quotes; Spark then reads each file in one task, so large inputs should come as m
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,9 @@ RETAIL_CSV_COLUMNS = {
 }
 
 
+_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
+
+
 def _quote_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -70,6 +74,11 @@ def register_csv_table(spark: SparkSession, name: str, path: str,
     """(Re-)register ``name`` as an external CSV table over the folder ``path`` with the
     declared text ``columns``. The old registration is dropped first; being external,
     dropping it never touches the files."""
+    if not _IDENTIFIER.match(name):
+        raise ValueError(f"not a table name: {name!r}")
+    for column, _ in columns:
+        if not _IDENTIFIER.match(column) or "." in column:
+            raise ValueError(f"not a column name: {column!r}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = ", ".join(f"`{c}` STRING COMMENT '{_quote_text(comment)}'" for c, comment in columns)
     spark.sql(

@@ -47,3 +47,11 @@ def test_registering_twice_keeps_files(spark):
     assert csv.read_csv_strings(spark, folder).count() == 2
     tables = csv.register_retail_tables(spark, {"aisles": folder}, "t_")
     assert csv.table_row_counts(spark, tables).where(F.col("table_name") == "aisles").first().n_rows == 2
+
+
+def test_table_names_must_be_identifiers(spark):
+    import pytest
+    with pytest.raises(ValueError):
+        csv.register_csv_table(spark, "x; DROP TABLE y", "/nowhere", [("a", "b")])
+    with pytest.raises(ValueError):
+        csv.register_csv_table(spark, "ok_name", "/nowhere", [("a b", "c")])
