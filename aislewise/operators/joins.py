@@ -1,11 +1,16 @@
 """Equi-joins that stay balanced when a few keys hold a large share of the rows.
 
 In a shuffle join every row of one key goes to one task, so a product that appears in most
-baskets turns one task into the whole job. ``join_splitting_hot_keys`` takes the ``hot_keys``
-keys of the small side with the highest weight (a bounded number of rows), joins the large
-side's rows of those keys map-side against a broadcast of just them, and sends only the
-remaining rows through the ordinary shuffle join. The broadcast never holds more than
-``hot_keys`` rows, whatever the input size.
+baskets turns one task into the whole job. Both joins here find the ``hot_keys`` keys of the
+small side with the highest weight (a bounded number of rows, so broadcasting them is safe
+at any input size):
+
+* ``join_splitting_hot_keys`` joins the large side's hot rows map-side against a broadcast
+  of just those keys and sends only the rest through the shuffle join; it reads the large
+  side twice, which suits a stored table;
+* ``join_salting_hot_keys`` reads the large side once: hot rows get a salt and the hot keys
+  of the small side are repeated per salt, so one shuffle join spreads each hot key over
+  many tasks; it suits a large side that is itself the result of a join.
 """
 
 from __future__ import annotations
@@ -33,3 +38,29 @@ def join_splitting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str],
     cold_rows = (large.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
                  .join(small, keys, "inner"))
     return hot_rows.unionByName(cold_rows)
+
+
+def join_salting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str], weight: str,
+                          hot_keys: int = 64, salts: int = 32) -> DataFrame:
+    """Inner join of ``large`` and ``small`` on ``keys`` (unique in ``small``) in one pass.
+
+    Rows of ``large`` whose key is among the ``hot_keys`` heaviest keys of ``small`` get a
+    salt from a hash of their own values (so a retried task assigns the same salt); the
+    matching rows of ``small`` are repeated once per salt. The join on key and salt then
+    spreads each hot key over ``salts`` tasks, while every other key keeps salt 0. The
+    extra rows on the small side are at most ``hot_keys * (salts - 1)``. Identical rows
+    share a salt; a key made of many identical rows is left to adaptive execution's skew
+    split, which divides a partition by map output rather than by key.
+    """
+    if hot_keys <= 0 or salts <= 1:
+        return large.join(small, keys, "inner")
+    hot = F.broadcast(hottest(small, keys, weight, hot_keys).select(*keys, F.lit(True).alias("_hot")))
+    own_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    salted_large = large.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(own_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    salted_small = small.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                           .otherwise(F.array(F.lit(0))))
+    ).drop("_hot")
+    return salted_large.join(salted_small, [*keys, "_salt"], "inner").drop("_salt")

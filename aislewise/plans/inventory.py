@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions import rounded_gap
+from aislewise.operators.joins import join_salting_hot_keys
 
 SALES = "sales_per_dow_per_departmentproduct"
 
@@ -100,15 +101,17 @@ def window_sum(lines: DataFrame, orders: DataFrame, dims: DataFrame,
 
     The totals are aggregated per (weekday, product) -- a department is a function of the
     product -- joined to the product dimensions while still small, and joined back to the
-    lines once. A window would hand a hot product's whole weekday group to one task; the
-    aggregate combines it map-side and adaptive execution can split the join back.
+    lines once. A window would hand a hot product's whole weekday group to one task; here
+    the aggregate combines it map-side and the join back salts the heaviest groups so
+    their lines spread over many tasks.
     """
     dated = lines.select("order_id", "product_id", measure).join(
         orders.select("order_id", "order_dow"), "order_id", "inner")
     totals = dated.groupBy("order_dow", "product_id").agg(
-        F.sum(measure).cast("double").alias("group_sales"))
+        F.sum(measure).cast("double").alias("group_sales"), F.count(F.lit(1)).alias("_lines"))
     named = totals.join(dims.select("product_id", "department"), "product_id", "inner")
-    return dated.join(named, ["order_dow", "product_id"], "inner").select(
+    joined = join_salting_hot_keys(dated, named, ["order_dow", "product_id"], "_lines")
+    return joined.select(
         "order_id", "product_id", "order_dow", "department", measure, "group_sales")
 
 

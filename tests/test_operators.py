@@ -157,3 +157,17 @@ def test_cap_rows_narrows_in_several_rounds(spark):
     from aislewise.functions.columns import hash_rank
     ranked = sorted((r.h, r.id) for r in df.select("id", hash_rank(5, "id").alias("h")).collect())
     assert ids == sorted(i for _, i in ranked[:7777])
+
+
+def test_hot_key_salted_join_equals_plain_join(spark):
+    from aislewise.operators.joins import join_salting_hot_keys
+    # One made-up key holds most rows, with repeated identical rows; some keys have no partner.
+    large = spark.createDataFrame([(1, i % 7) for i in range(600)] + [(k, k) for k in range(2, 40)]
+                                  + [(99, 0), (None, 1)], "k int, v int")
+    small = spark.createDataFrame([(k, k * 10, 600 if k == 1 else 1) for k in range(1, 45)],
+                                  "k int, attr int, weight int")
+    want = sorted(tuple(r) for r in large.join(small, ["k"]).select("k", "v", "attr", "weight").collect())
+    for hot, salts in ((0, 8), (1, 1), (1, 8), (3, 5), (100, 16)):
+        got = sorted(tuple(r) for r in join_salting_hot_keys(large, small, ["k"], "weight", hot, salts)
+                     .select("k", "v", "attr", "weight").collect())
+        assert got == want
