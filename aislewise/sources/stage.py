@@ -97,6 +97,23 @@ class StageStore:
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
+    def versions(self, name: str) -> DataFrame:
+        """Every committed version of ``name``: version id, kind and its folders, newest first."""
+        return (self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits(name))
+                .orderBy(F.col("version").desc()))
+
+    def superseded_folders(self, name: str) -> list[str]:
+        """Folders of earlier versions that the current version no longer reads.
+
+        Nothing is deleted here; the list is for the retention tooling that owns the storage.
+        """
+        record = self.current(name)
+        if record is None:
+            return []
+        live = set(record["folders"])
+        older = self.versions(name).select(F.explode("folders").alias("folder")).distinct()
+        return sorted(r["folder"] for r in older.collect() if r["folder"] not in live)
+
     # -- tables -------------------------------------------------------------------------
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
