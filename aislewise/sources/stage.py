@@ -67,14 +67,23 @@ def _new_version() -> str:
 
 @dataclass
 class StageStore:
-    """Named stage tables and models under ``root``."""
+    """Named stage tables and models under ``root``.
+
+    ``data_format`` is the file format of table data (Parquet by default; any format Spark
+    writes as a folder, such as ORC or Avro, works the same way).
+    """
 
     spark: SparkSession
     root: str
+    data_format: str = "parquet"
 
     @classmethod
-    def for_session(cls, spark: SparkSession, namespace: str = "aislewise") -> StageStore:
-        return cls(spark, f"{shared_folder(spark)}/{namespace}")
+    def for_session(cls, spark: SparkSession, namespace: str = "aislewise",
+                    data_format: str = "parquet") -> StageStore:
+        return cls(spark, f"{shared_folder(spark)}/{namespace}", data_format)
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.format(self.data_format).load(folders)
 
     def _commits(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
@@ -127,17 +136,17 @@ class StageStore:
             raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
         version = _new_version()
         folder = f"{self.root}/{name}/data-{version}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.format(self.data_format).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
+        writer.save(folder)
         folders = [folder]
         if mode == "append":
             previous = self.current(name)
             if previous is not None:
                 folders = list(previous["folders"]) + folders
         self._commit(name, version, folders, "table")
-        return self.spark.read.parquet(*folders)
+        return self._load(folders)
 
     def create_empty(self, name: str, schema: T.StructType) -> DataFrame:
         """Commit an empty version of ``name`` with ``schema``."""
@@ -148,7 +157,7 @@ class StageStore:
         record = self.current(name)
         if record is None:
             raise FileNotFoundError(f"stage table {name!r} has never been written under {self.root}")
-        return self.spark.read.parquet(*record["folders"])
+        return self._load(list(record["folders"]))
 
     def preview(self, name: str, n: int = 1000) -> DataFrame:
         """A bounded look at a stored table: at most ``n`` of its rows."""
