@@ -41,8 +41,9 @@ def join_splitting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str],
 
 
 def join_salting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str], weight: str,
-                          hot_keys: int = 64, salts: int = 32) -> DataFrame:
-    """Inner join of ``large`` and ``small`` on ``keys`` (unique in ``small``) in one pass.
+                          hot_keys: int = 64, salts: int = 32, how: str = "inner") -> DataFrame:
+    """Inner or left join of ``large`` and ``small`` on ``keys`` (unique in ``small``) in
+    one pass.
 
     Rows of ``large`` whose key is among the ``hot_keys`` heaviest keys of ``small`` get a
     salt from a hash of their own values (so a retried task assigns the same salt); the
@@ -50,10 +51,14 @@ def join_salting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str], w
     spreads each hot key over ``salts`` tasks, while every other key keeps salt 0. The
     extra rows on the small side are at most ``hot_keys * (salts - 1)``. Identical rows
     share a salt; a key made of many identical rows is left to adaptive execution's skew
-    split, which divides a partition by map output rather than by key.
+    split, which divides a partition by map output rather than by key. A left join keeps
+    its meaning because hot keys are taken from ``small``: every salt of a hot key has a
+    partner row, and every other key keeps salt 0 on both sides.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
     if hot_keys <= 0 or salts <= 1:
-        return large.join(small, keys, "inner")
+        return large.join(small, keys, how)
     hot = F.broadcast(hottest(small, keys, weight, hot_keys).select(*keys, F.lit(True).alias("_hot")))
     own_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     salted_large = large.join(hot, keys, "left").withColumn(
@@ -63,4 +68,4 @@ def join_salting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str], w
         "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
                            .otherwise(F.array(F.lit(0))))
     ).drop("_hot")
-    return salted_large.join(salted_small, [*keys, "_salt"], "inner").drop("_salt")
+    return salted_large.join(salted_small, [*keys, "_salt"], how).drop("_salt")

@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import join_salting_hot_keys
+
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 STATUS_COLUMNS = ["source", *LINE_COLUMNS, "status"]
 
@@ -40,9 +42,16 @@ def line_status(sources: dict[str, DataFrame], orders: DataFrame, products: Data
         df.select(F.lit(name).alias("source"), *LINE_COLUMNS) for name, df in sources.items()])
     groups = tagged.groupBy("source", *LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     known_orders = orders.select("order_id", F.lit(True).alias("_order_ok"))
-    known_products = products.select("product_id", F.lit(True).alias("_product_ok"))
-    checked = (groups.join(known_orders, "order_id", "left")
-               .join(known_products, "product_id", "left"))
+    # Lines per product weigh the product check, so a product in most baskets is salted
+    # over many tasks instead of checking all its lines in one.
+    # Counted from a scan of product_id alone (map-side partial counts), not from the line
+    # groups, so this small aggregate never re-runs the line grouping.
+    weights = tagged.groupBy("product_id").agg(F.count(F.lit(1)).alias("_weight"))
+    known_products = products.select("product_id", F.lit(True).alias("_product_ok")).join(
+        weights, "product_id", "left")
+    checked = join_salting_hot_keys(groups.join(known_orders, "order_id", "left"),
+                                    known_products, ["product_id"], "_weight", how="left"
+                                    ).drop("_weight")
 
 
     def status(valid: str):

@@ -171,3 +171,17 @@ def test_hot_key_salted_join_equals_plain_join(spark):
         got = sorted(tuple(r) for r in join_salting_hot_keys(large, small, ["k"], "weight", hot, salts)
                      .select("k", "v", "attr", "weight").collect())
         assert got == want
+
+
+def test_hot_key_salted_left_join_equals_plain_left_join(spark):
+    from aislewise.operators.joins import join_salting_hot_keys
+    # Made-up keys: one hot key, some keys without a partner, a NULL key.
+    large = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 30)]
+                                  + [(99, 0), (None, 1)], "k int, v int")
+    small = spark.createDataFrame([(k, k * 10, 300 if k == 1 else 1) for k in range(1, 20)],
+                                  "k int, attr int, weight int")
+    want = sorted(map(str, large.join(small, ["k"], "left").select("k", "v", "attr").collect()))
+    for hot, salts in ((1, 8), (5, 3), (100, 16)):
+        got = sorted(map(str, join_salting_hot_keys(large, small, ["k"], "weight", hot, salts, how="left")
+                         .select("k", "v", "attr").collect()))
+        assert got == want
