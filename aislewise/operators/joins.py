@@ -1,16 +1,16 @@
 """Equi-joins that stay balanced when a few keys hold a large share of the rows.
 
 In a shuffle join every row of one key goes to one task, so a product that appears in most
-baskets turns one task into the whole job. Both joins here find the ``hot_keys`` keys of the
-small side with the highest weight (a bounded number of rows, so broadcasting them is safe
-at any input size):
+baskets turns one task into the whole job. Both joins here work from a bounded set of hot
+keys (``hottest`` picks the ``n`` heaviest), so broadcasting them is safe at any input size:
 
 * ``join_splitting_hot_keys`` joins the large side's hot rows map-side against a broadcast
   of just those keys and sends only the rest through the shuffle join; it reads the large
   side twice, which suits a stored table;
-* ``join_salting_hot_keys`` reads the large side once: hot rows get a salt and the hot keys
-  of the small side are repeated per salt, so one shuffle join spreads each hot key over
-  many tasks; it suits a large side that is itself the result of a join.
+* ``join_salting_hot_keys`` reads the large side once: rows of hot keys get a salt and the
+  matching rows of the small side are repeated per salt, so one shuffle join spreads each
+  hot key over many tasks; it suits a large side that is itself the result of a join, with
+  the hot keys found from a cheap scan beforehand.
 """
 
 from __future__ import annotations
@@ -40,31 +40,32 @@ def join_splitting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str],
     return hot_rows.unionByName(cold_rows)
 
 
-def join_salting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str], weight: str,
-                          hot_keys: int = 64, salts: int = 32, how: str = "inner") -> DataFrame:
+def join_salting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame,
+                          salts: int = 32, how: str = "inner") -> DataFrame:
     """Inner or left join of ``large`` and ``small`` on ``keys`` (unique in ``small``) in
-    one pass.
+    one pass over ``large``.
 
-    Rows of ``large`` whose key is among the ``hot_keys`` heaviest keys of ``small`` get a
-    salt from a hash of their own values (so a retried task assigns the same salt); the
-    matching rows of ``small`` are repeated once per salt. The join on key and salt then
-    spreads each hot key over ``salts`` tasks, while every other key keeps salt 0. The
-    extra rows on the small side are at most ``hot_keys * (salts - 1)``. Identical rows
-    share a salt; a key made of many identical rows is left to adaptive execution's skew
-    split, which divides a partition by map output rather than by key. A left join keeps
-    its meaning because hot keys are taken from ``small``: every salt of a hot key has a
-    partner row, and every other key keeps salt 0 on both sides.
+    ``hot`` holds a bounded number of rows over some of the ``keys`` columns (for example
+    the heaviest products from ``hottest``); it is broadcast. Rows of ``large`` matching a
+    hot row get a salt from a hash of their own values (so a retried task assigns the same
+    salt), and the matching rows of ``small`` are repeated once per salt. The join on keys
+    and salt then spreads each hot key over ``salts`` tasks, while every other key keeps
+    salt 0 on both sides, so a left join keeps its meaning. The extra rows on the small side
+    are at most ``salts - 1`` per small row matching a hot row. Identical rows share a salt;
+    a key made of many identical rows is left to adaptive execution's skew split, which
+    divides a partition by map output rather than by key.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    if hot_keys <= 0 or salts <= 1:
+    if salts <= 1:
         return large.join(small, keys, how)
-    hot = F.broadcast(hottest(small, keys, weight, hot_keys).select(*keys, F.lit(True).alias("_hot")))
+    hot_cols = [c for c in hot.columns if c in keys]
+    flags = F.broadcast(hot.select(*hot_cols).distinct().withColumn("_hot", F.lit(True)))
     own_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    salted_large = large.join(hot, keys, "left").withColumn(
+    salted_large = large.join(flags, hot_cols, "left").withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(own_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
     ).drop("_hot")
-    salted_small = small.join(hot, keys, "left").withColumn(
+    salted_small = small.join(flags, hot_cols, "left").withColumn(
         "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
                            .otherwise(F.array(F.lit(0))))
     ).drop("_hot")

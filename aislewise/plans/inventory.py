@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions import rounded_gap
-from aislewise.operators.joins import join_salting_hot_keys
+from aislewise.operators.joins import hottest, join_salting_hot_keys
 
 SALES = "sales_per_dow_per_departmentproduct"
 
@@ -95,22 +95,25 @@ def inventory_gap(sales: DataFrame) -> DataFrame:
 
 
 def window_sum(lines: DataFrame, orders: DataFrame, dims: DataFrame,
-               measure: str = "add_to_cart_order") -> DataFrame:
+               measure: str = "add_to_cart_order", hot_products: int = 64) -> DataFrame:
     """Every joined line (repeats kept) with ``group_sales``, the total of ``measure`` over
     all lines of its (weekday, department, product).
 
     The totals are aggregated per (weekday, product) -- a department is a function of the
     product -- joined to the product dimensions while still small, and joined back to the
     lines once. A window would hand a hot product's whole weekday group to one task; here
-    the aggregate combines it map-side and the join back salts the heaviest groups so
-    their lines spread over many tasks.
+    the aggregate combines it map-side and the join back salts the groups of the products
+    with the most lines (counted from a scan of product_id alone), so their lines spread
+    over many tasks.
     """
     dated = lines.select("order_id", "product_id", measure).join(
         orders.select("order_id", "order_dow"), "order_id", "inner")
     totals = dated.groupBy("order_dow", "product_id").agg(
-        F.sum(measure).cast("double").alias("group_sales"), F.count(F.lit(1)).alias("_lines"))
+        F.sum(measure).cast("double").alias("group_sales"))
     named = totals.join(dims.select("product_id", "department"), "product_id", "inner")
-    joined = join_salting_hot_keys(dated, named, ["order_dow", "product_id"], "_lines")
+    line_counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    hot = hottest(line_counts, ["product_id"], "_lines", hot_products)
+    joined = join_salting_hot_keys(dated, named, ["order_dow", "product_id"], hot)
     return joined.select(
         "order_id", "product_id", "order_dow", "department", measure, "group_sales")
 

@@ -22,14 +22,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.joins import join_salting_hot_keys
+from aislewise.operators.joins import hottest, join_salting_hot_keys
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 STATUS_COLUMNS = ["source", *LINE_COLUMNS, "status"]
 
 
 def line_status(sources: dict[str, DataFrame], orders: DataFrame, products: DataFrame,
-                chunk: int = 10000, spread: int | None = None) -> DataFrame:
+                chunk: int = 10000, spread: int | None = None, hot_products: int = 64) -> DataFrame:
     """One row per input line of every source with ``source``, the four columns and ``status``.
 
     ``spread`` is the number of tasks the repeat chunks are dealt over (the session's
@@ -42,17 +42,13 @@ def line_status(sources: dict[str, DataFrame], orders: DataFrame, products: Data
         df.select(F.lit(name).alias("source"), *LINE_COLUMNS) for name, df in sources.items()])
     groups = tagged.groupBy("source", *LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     known_orders = orders.select("order_id", F.lit(True).alias("_order_ok"))
-    # Lines per product weigh the product check, so a product in most baskets is salted
-    # over many tasks instead of checking all its lines in one.
-    # Counted from a scan of product_id alone (map-side partial counts), not from the line
-    # groups, so this small aggregate never re-runs the line grouping.
-    weights = tagged.groupBy("product_id").agg(F.count(F.lit(1)).alias("_weight"))
-    known_products = products.select("product_id", F.lit(True).alias("_product_ok")).join(
-        weights, "product_id", "left")
+    known_products = products.select("product_id", F.lit(True).alias("_product_ok"))
+    # The products with the most lines, counted from a scan of product_id alone, are salted
+    # in the product check so none of them has all its lines checked in one task.
+    line_counts = tagged.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    hot = hottest(line_counts, ["product_id"], "_lines", hot_products)
     checked = join_salting_hot_keys(groups.join(known_orders, "order_id", "left"),
-                                    known_products, ["product_id"], "_weight", how="left"
-                                    ).drop("_weight")
-
+                                    known_products, ["product_id"], hot, how="left")
 
     def status(valid: str):
         return (F.when(F.col("_order_ok").isNull(), "orphan_order")

@@ -160,7 +160,7 @@ def test_cap_rows_narrows_in_several_rounds(spark):
 
 
 def test_hot_key_salted_join_equals_plain_join(spark):
-    from aislewise.operators.joins import join_salting_hot_keys
+    from aislewise.operators.joins import hottest, join_salting_hot_keys
     # One made-up key holds most rows, with repeated identical rows; some keys have no partner.
     large = spark.createDataFrame([(1, i % 7) for i in range(600)] + [(k, k) for k in range(2, 40)]
                                   + [(99, 0), (None, 1)], "k int, v int")
@@ -168,13 +168,14 @@ def test_hot_key_salted_join_equals_plain_join(spark):
                                   "k int, attr int, weight int")
     want = sorted(tuple(r) for r in large.join(small, ["k"]).select("k", "v", "attr", "weight").collect())
     for hot, salts in ((0, 8), (1, 1), (1, 8), (3, 5), (100, 16)):
-        got = sorted(tuple(r) for r in join_salting_hot_keys(large, small, ["k"], "weight", hot, salts)
+        hot_rows = hottest(small, ["k"], "weight", hot)
+        got = sorted(tuple(r) for r in join_salting_hot_keys(large, small, ["k"], hot_rows, salts)
                      .select("k", "v", "attr", "weight").collect())
         assert got == want
 
 
 def test_hot_key_salted_left_join_equals_plain_left_join(spark):
-    from aislewise.operators.joins import join_salting_hot_keys
+    from aislewise.operators.joins import hottest, join_salting_hot_keys
     # Made-up keys: one hot key, some keys without a partner, a NULL key.
     large = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 30)]
                                   + [(99, 0), (None, 1)], "k int, v int")
@@ -182,6 +183,7 @@ def test_hot_key_salted_left_join_equals_plain_left_join(spark):
                                   "k int, attr int, weight int")
     want = sorted(map(str, large.join(small, ["k"], "left").select("k", "v", "attr").collect()))
     for hot, salts in ((1, 8), (5, 3), (100, 16)):
-        got = sorted(map(str, join_salting_hot_keys(large, small, ["k"], "weight", hot, salts, how="left")
+        hot_rows = hottest(small, ["k"], "weight", hot)
+        got = sorted(map(str, join_salting_hot_keys(large, small, ["k"], hot_rows, salts, how="left")
                          .select("k", "v", "attr").collect()))
         assert got == want
