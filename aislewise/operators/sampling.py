@@ -1,8 +1,8 @@
 """Repeatable splits and row caps.
 
-Both are driven by a hash of each row's values and a seed, never by
-partition layout or row order, so they give the same rows on every run, partitioning and
-cluster size; ``DataFrame.randomSplit`` does not.
+Both are driven by a hash of each row's values and a seed, never by partition layout or row
+order, so they give the same rows on every run, partitioning and cluster size;
+``DataFrame.randomSplit`` does not.
 """
 
 from __future__ import annotations
