@@ -81,26 +81,33 @@ def _text_categoricals(df: DataFrame) -> DataFrame:
     return df.withColumn("SeniorCitizen", F.col("SeniorCitizen").cast("string"))
 
 
-def pipeline_stages(seed: int = FOREST_SEED) -> list:
-    index_cols = [f"{c}Index" for c in CATEGORICAL]
-    vec_cols = [f"{c}classVec" for c in CATEGORICAL]
+def pipeline_stages(seed: int = FOREST_SEED, categorical: list[str] | None = None,
+                    numeric: list[str] | None = None) -> list:
+    """Encoders, assembler, label indexer and forest; the feature lists default to the
+    sixteen categorical columns and the two charges."""
+    categorical = categorical or CATEGORICAL
+    numeric = numeric or NUMERIC
+    index_cols = [f"{c}Index" for c in categorical]
+    vec_cols = [f"{c}classVec" for c in categorical]
     return [
-        StringIndexer(inputCols=CATEGORICAL, outputCols=index_cols, handleInvalid="keep"),
+        StringIndexer(inputCols=categorical, outputCols=index_cols, handleInvalid="keep"),
         OneHotEncoder(inputCols=index_cols, outputCols=vec_cols),
-        VectorAssembler(inputCols=NUMERIC + vec_cols, outputCol="features", handleInvalid="keep"),
+        VectorAssembler(inputCols=numeric + vec_cols, outputCol="features", handleInvalid="keep"),
         models.label_indexer(LABEL_SOURCE),
         models.random_forest(seed),
     ]
 
 
-def fit(train_rows: DataFrame, seed: int = FOREST_SEED) -> PipelineModel:
+def fit(train_rows: DataFrame, seed: int = FOREST_SEED, categorical: list[str] | None = None,
+        numeric: list[str] | None = None) -> PipelineModel:
     """Fit encoders, label index and forest on the training rows only.
 
     The rows are stored training-table rows, so each of the forest's passes re-reads
-    Parquet columns rather than recomputing the preparation.
+    Parquet columns rather than recomputing the preparation. ``categorical`` and
+    ``numeric`` replace the default feature lists (for example to add ``tenure``).
     """
-    return models.fit_with_decoder(pipeline_stages(seed), _text_categoricals(train_rows),
-                                   "predicted_label")
+    stages = pipeline_stages(seed, categorical, numeric)
+    return models.fit_with_decoder(stages, _text_categoricals(train_rows), "predicted_label")
 
 
 def _scored(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -78,10 +78,14 @@ def checkpointed(df: DataFrame, name: str = "") -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def users_from_pairs(pairs: DataFrame) -> DataFrame:
+def users_from_pairs(pairs: DataFrame, user_reorder_rate: bool = False) -> DataFrame:
+    """Per user: highest order number, and the reorder feature -- by default the highest
+    reordered flag (0 or 1); with ``user_reorder_rate`` the share of reordered lines."""
+    reordered = (safe_ratio(F.sum("sum_reordered"), F.sum("n_reordered")) if user_reorder_rate
+                 else F.max("max_reordered"))
     return pairs.groupBy("user_id").agg(
         F.max("last_order_number").alias("u_total_orders"),
-        F.max("max_reordered").alias("u_reordered_ratio"),
+        reordered.alias("u_reordered_ratio"),
     )
 
 
@@ -153,11 +157,14 @@ def users_with_future_order(history: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def candidates(history: DataFrame, orders: DataFrame,
-               materialize: Materialize = checkpointed, hot_products: int = 64) -> DataFrame:
+               materialize: Materialize = checkpointed, hot_products: int = 64,
+               user_reorder_rate: bool = False) -> DataFrame:
     """Every (user, product) of the history with the ten features, once per future order
-    of the user (NULL order when the user has none)."""
+    of the user (NULL order when the user has none). ``user_reorder_rate`` turns
+    ``u_reordered_ratio`` from the user's highest reordered flag into the share of the
+    user's reordered lines."""
     pairs = materialize(pair_stats(history), "pair_stats")
-    users = users_from_pairs(pairs).join(future_orders(orders), "user_id", "left")
+    users = users_from_pairs(pairs, user_reorder_rate).join(future_orders(orders), "user_id", "left")
     products = materialize(products_from_pairs(pairs), "product_rollup")
     # A product in most baskets is in most users' pairs: its rows meet a broadcast of the
     # few hottest products map-side, the rest go through the shuffle join.

@@ -96,3 +96,15 @@ def test_candidates_same_for_any_hot_split_and_materialization(spark, sf0001, st
     assert want
     for hot in (0, 1, 5000):
         assert spark_rows(reorder.candidates(history, orders, hot_products=hot)) == want
+
+
+def test_feature_options(spark, sf0001, store):
+    history = reorder.purchase_history(read_raw(spark, sf0001, "order_products_prior"),
+                                       read_raw(spark, sf0001, "shop_orders"))
+    orders = read_raw(spark, sf0001, "shop_orders")
+    rate = reorder.candidates(history, orders, user_reorder_rate=True)
+    assert rate.schema["u_reordered_ratio"].dataType.simpleString() == "double"
+    assert rate.where(~F.col("u_reordered_ratio").between(0.0, 1.0)).count() == 0
+    rows = jobs.churn_prepare(spark, sf0001, store).where(F.col("split") == "train").drop("split")
+    model = churn.fit(rows, categorical=["Contract", "InternetService"], numeric=["MonthlyCharges", "tenure"])
+    assert churn.predictions(model, rows).count() == rows.count()
