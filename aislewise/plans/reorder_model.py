@@ -77,14 +77,6 @@ def forest_of(model: PipelineModel) -> RandomForestClassificationModel:
     raise ValueError("pipeline holds no forest")
 
 
-def score_with_forest(forest: RandomForestClassificationModel, rows: DataFrame,
-                      positive_index: int) -> DataFrame:
-    """Score with a bare forest; the caller rebuilds the feature vector."""
-    scored = forest.transform(assembler().transform(rows))
-    return scored.select(*KEY, "prediction",
-                         vector_to_array("probability")[positive_index].alias("probability"))
-
-
 def compare_forests(forest: RandomForestClassificationModel, other: RandomForestClassificationModel,
                     rows: DataFrame, positive_index: int) -> DataFrame:
     """Score ``rows`` with two forests in one pass over a feature vector built once: per
