@@ -13,7 +13,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from aislewise import jobs
 
@@ -21,8 +21,10 @@ from aislewise import jobs
 def _job_names() -> list[str]:
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        params = list(inspect.signature(fn).parameters)
-        if not name.startswith("_") and fn.__module__ == jobs.__name__ and params[:2] == ["spark", "data_dir"]:
+        sig = inspect.signature(fn)
+        returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+        if (not name.startswith("_") and fn.__module__ == jobs.__name__ and returns_frame
+                and list(sig.parameters)[:2] == ["spark", "data_dir"]):
             names.append(name)
     return sorted(names)
 
