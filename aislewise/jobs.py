@@ -374,9 +374,16 @@ def churn_prepare(spark: SparkSession, data_dir: str, store: StageStore | None =
     """Prepared subscribers with their split; train rows are stored as
     ``churn_training_data`` and test rows as ``churn_test_data``, each replaced."""
     st = _store(spark, store, data_dir)
-    prepared = st.write(churn.prepare(_customers(spark, data_dir)), "churn_prepared")
-    st.write(prepared.where(F.col("split") == "train").drop("split"), "churn_training_data")
-    st.write(prepared.where(F.col("split") == "test").drop("split"), "churn_test_data")
+    prepared = st.write(churn.prepare(_customers(spark, data_dir)), "churn_prepared",
+                        partition_by=["split"])
+    # The two tables are the partition folders of the stored rows: written once, not copied.
+    folder = st.current("churn_prepared")["folders"][0]
+    present = {r["split"] for r in prepared.select("split").distinct().collect()}
+    for part, table in (("train", "churn_training_data"), ("test", "churn_test_data")):
+        if part in present:
+            st.publish(table, [f"{folder}/split={part}"])
+        else:
+            st.create_empty(table, prepared.drop("split").schema)
     return prepared
 
 

@@ -148,6 +148,12 @@ class StageStore:
         self._commit(name, version, folders, "table")
         return self._load(folders)
 
+    def publish(self, name: str, folders: list[str]) -> DataFrame:
+        """Commit a version of ``name`` made of folders this store already wrote (for example
+        one partition folder of another table), without copying any data."""
+        self._commit(name, _new_version(), list(folders), "table")
+        return self._load(list(folders))
+
     def create_empty(self, name: str, schema: T.StructType) -> DataFrame:
         """Commit an empty version of ``name`` with ``schema``."""
         return self.write(self.spark.createDataFrame([], schema), name, mode="overwrite")
