@@ -24,7 +24,7 @@ from aislewise.sources import ingest
 from aislewise.streaming import weekday_sales as weekday_stream
 from aislewise.sources.schemas import ADDON_SERVICE_COLUMNS, RAW_TABLES
 from aislewise.sources.stage import StageStore
-from aislewise.sources.tables import read_raw, union_order_lines
+from aislewise.sources.tables import read_raw, register_retail_views, union_order_lines
 
 log = logging.getLogger("aislewise")
 
@@ -105,9 +105,15 @@ def inventory_table(spark: SparkSession, data_dir: str,
 
 def inventory_gap(spark: SparkSession, data_dir: str, store: StageStore | None = None,
                   table: str = "inventory", measure: str = "add_to_cart_order") -> DataFrame:
-    """Compute the inventory table, store it (replacing the previous version) and return
-    the stored rows."""
-    return _store(spark, store, data_dir).write(inventory_table(spark, data_dir, measure), table)
+    """Register the five retail relations by name (both line files as one), compute the
+    inventory table from them, store it (replacing the previous version) and return the
+    stored rows."""
+    views = register_retail_views(spark, data_dir)
+    dims = inventory.product_dims(spark.table(views["products"]), spark.table(views["aisles"]),
+                                  spark.table(views["departments"]))
+    sales = inventory.weekday_sales(spark.table(views["order_products"]),
+                                    spark.table(views["orders"]), dims, measure)
+    return _store(spark, store, data_dir).write(inventory.inventory_gap(sales), table)
 
 
 def inventory_product_check(spark: SparkSession, data_dir: str,

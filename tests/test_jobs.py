@@ -108,3 +108,13 @@ def test_feature_options(spark, sf0001, store):
     rows = jobs.churn_prepare(spark, sf0001, store).where(F.col("split") == "train").drop("split")
     model = churn.fit(rows, categorical=["Contract", "InternetService"], numeric=["MonthlyCharges", "tenure"])
     assert churn.predictions(model, rows).count() == rows.count()
+
+
+def test_inventory_registers_named_relations(spark, sf0001, store):
+    stored = jobs.inventory_gap(spark, sf0001, store)
+    for name in ("aisles", "departments", "products", "orders", "order_products"):
+        assert spark.catalog.tableExists(f"inventory_{name}")
+    lines = spark.table("inventory_order_products")
+    assert lines.count() == (read_raw(spark, sf0001, "order_products_prior").count()
+                             + read_raw(spark, sf0001, "order_products_train").count())
+    assert spark_rows(stored) == spark_rows(jobs.inventory_table(spark, sf0001))
