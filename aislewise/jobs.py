@@ -530,9 +530,11 @@ def retail_ingest(spark: SparkSession, data_dir: str, store: StageStore | None =
 
 # -- streaming ----------------------------------------------------------------------------
 
-def weekday_sales_stream(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+def weekday_sales_stream(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Weekday sales kept current from the line files of ``data_dir`` as a file stream;
     progress is checkpointed, so a rerun resumes and only new files are read."""
     st = _store(spark, store, data_dir)
     return weekday_stream.run_until_caught_up(
-        spark, data_dir, read_raw(spark, data_dir, "shop_orders"), _dims(spark, data_dir), st)
+        spark, data_dir, read_raw(spark, data_dir, "shop_orders"), _dims(spark, data_dir), st,
+        max_files_per_trigger=max_files_per_trigger)

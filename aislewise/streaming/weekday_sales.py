@@ -36,11 +36,12 @@ def running_totals(lines: DataFrame, orders: DataFrame, measure: str = "add_to_c
 def start(spark: SparkSession, source_dir: str, orders: DataFrame, dims: DataFrame,
           store: StageStore, table: str = "weekday_sales_stream",
           file_glob: str = "order_products_*.parquet", max_files_per_trigger: int | None = None,
-          available_now: bool = True, checkpoint: str | None = None) -> StreamingQuery:
+          available_now: bool = True, checkpoint: str | None = None,
+          interval: str = "30 seconds") -> StreamingQuery:
     """Start the stream over the Parquet line files in ``source_dir`` matching ``file_glob``.
 
     With ``available_now`` the query processes every file present and stops; otherwise it
-    keeps running and picks up new files as they land.
+    keeps running and looks for new files every ``interval``.
     """
     reader = spark.readStream.schema(ORDER_LINES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -60,7 +61,7 @@ def start(spark: SparkSession, source_dir: str, orders: DataFrame, dims: DataFra
         .option("checkpointLocation", checkpoint or f"{store.root}/streams/{table}/checkpoint")
         .foreachBatch(commit)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
