@@ -44,3 +44,25 @@ def test_restart_neither_loses_nor_double_counts(spark, sf0001, store):
         read_raw(spark, sf0001, "order_products_train"))
     batch = inventory.weekday_sales(lines, orders, dims)
     assert spark_rows(result) == spark_rows(batch)
+
+
+def test_running_query_picks_up_new_files(spark, sf0001, store):
+    watched = tempfile.mkdtemp(prefix="aislewise-watched-")
+    files = _split_into_files(spark, sf0001, "order_products_prior", watched, 2)
+    orders = read_raw(spark, sf0001, "shop_orders")
+    dims = inventory.product_dims(read_raw(spark, sf0001, "products"),
+                                  read_raw(spark, sf0001, "aisles"),
+                                  read_raw(spark, sf0001, "departments"))
+    shutil.copy(*files[0])
+    query = stream.start(spark, watched, orders, dims, store, available_now=False,
+                         interval="1 second", checkpoint=f"{store.root}/running")
+    try:
+        query.processAllAvailable()
+        first = store.read("weekday_sales_stream").count()
+        shutil.copy(*files[1])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch = inventory.weekday_sales(read_raw(spark, sf0001, "order_products_prior"), orders, dims)
+    assert 0 < first <= batch.count()
+    assert spark_rows(store.read("weekday_sales_stream")) == spark_rows(batch)
