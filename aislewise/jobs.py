@@ -514,17 +514,31 @@ def first_new_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_ingest(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     """Type and check both line files: store the status of every line
-    (``order_line_status``), the ``ok`` lines per source (``order_products_prior_clean``,
-    ``order_products_train_clean``) and the rest (``order_products_quarantine``)."""
+    (`order_line_status`), the `ok` lines per source (`order_products_prior_clean`,
+    `order_products_train_clean`) and the rest (`order_products_quarantine`).
+
+    The status table is written once, partitioned by source and status; the clean and
+    quarantine tables are published as its partition folders, so no line is written twice.
+    """
     st = _store(spark, store, data_dir)
     status = st.write(ingest.line_status(
         {"prior": read_raw(spark, data_dir, "order_products_prior"),
          "train": read_raw(spark, data_dir, "order_products_train")},
         read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "products")),
-        "order_line_status")
+        "order_line_status", partition_by=["source", "status"]).select(*ingest.STATUS_COLUMNS)
+    folder = st.current("order_line_status")["folders"][0]
+    present = {(r["source"], r["status"]) for r in status.select("source", "status").distinct().collect()}
     for source in ("prior", "train"):
-        st.write(ingest.clean_lines(status, source), f"order_products_{source}_clean")
-    st.write(ingest.quarantined_lines(status), "order_products_quarantine")
+        table = f"order_products_{source}_clean"
+        if (source, "ok") in present:
+            st.publish(table, [f"{folder}/source={source}/status=ok"])
+        else:
+            st.create_empty(table, status.select(*ingest.LINE_COLUMNS).schema)
+    bad = sorted(f"{folder}/source={s}/status={t}" for s, t in present if t != "ok")
+    if bad:
+        st.publish("order_products_quarantine", bad, base=folder)
+    else:
+        st.create_empty("order_products_quarantine", status.schema)
     return status
 
 

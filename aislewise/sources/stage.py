@@ -29,6 +29,8 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("folders", T.ArrayType(T.StringType())),
     T.StructField("kind", T.StringType()),
+    # Root of partition folders, so their partition columns are read back; may be NULL.
+    T.StructField("base", T.StringType()),
 ])
 
 _LOCAL_FALLBACK: dict[int, str] = {}
@@ -82,14 +84,18 @@ class StageStore:
                     data_format: str = "parquet") -> StageStore:
         return cls(spark, f"{shared_folder(spark)}/{namespace}", data_format)
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.format(self.data_format).load(folders)
+    def _load(self, folders: list[str], base: str | None = None) -> DataFrame:
+        reader = self.spark.read.format(self.data_format)
+        if base:
+            reader = reader.option("basePath", base)
+        return reader.load(folders)
 
     def _commits(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
-    def _commit(self, name: str, version: str, folders: list[str], kind: str) -> None:
-        record = self.spark.createDataFrame([(version, folders, kind)], _COMMIT_SCHEMA)
+    def _commit(self, name: str, version: str, folders: list[str], kind: str,
+                base: str | None = None) -> None:
+        record = self.spark.createDataFrame([(version, folders, kind, base)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self._commits(name))
 
     def current(self, name: str) -> dict | None:
@@ -148,11 +154,12 @@ class StageStore:
         self._commit(name, version, folders, "table")
         return self._load(folders)
 
-    def publish(self, name: str, folders: list[str]) -> DataFrame:
+    def publish(self, name: str, folders: list[str], base: str | None = None) -> DataFrame:
         """Commit a version of ``name`` made of folders this store already wrote (for example
-        one partition folder of another table), without copying any data."""
-        self._commit(name, _new_version(), list(folders), "table")
-        return self._load(list(folders))
+        partition folders of another table), without copying any data. With ``base``, the
+        root of those partition folders, their partition columns are read back too."""
+        self._commit(name, _new_version(), list(folders), "table", base)
+        return self._load(list(folders), base)
 
     def create_empty(self, name: str, schema: T.StructType) -> DataFrame:
         """Commit an empty version of ``name`` with ``schema``."""
@@ -163,7 +170,7 @@ class StageStore:
         record = self.current(name)
         if record is None:
             raise FileNotFoundError(f"stage table {name!r} has never been written under {self.root}")
-        return self._load(list(record["folders"]))
+        return self._load(list(record["folders"]), record.get("base"))
 
     def preview(self, name: str, n: int = 1000) -> DataFrame:
         """A bounded look at a stored table: at most ``n`` of its rows."""

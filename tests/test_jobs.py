@@ -118,3 +118,15 @@ def test_inventory_registers_named_relations(spark, sf0001, store):
     assert lines.count() == (read_raw(spark, sf0001, "order_products_prior").count()
                              + read_raw(spark, sf0001, "order_products_train").count())
     assert spark_rows(stored) == spark_rows(jobs.inventory_table(spark, sf0001))
+
+
+def test_ingest_tables_are_partition_folders_of_the_status(spark, odd, store):
+    status = jobs.retail_ingest(spark, odd, store)
+    assert status.columns == ["source", "order_id", "product_id", "add_to_cart_order", "reordered", "status"]
+    prior_ok = store.read("order_products_prior_clean")
+    assert prior_ok.columns == ["order_id", "product_id", "add_to_cart_order", "reordered"]
+    assert prior_ok.count() == status.where((F.col("source") == "prior") & (F.col("status") == "ok")).count()
+    quarantine = store.read("order_products_quarantine")
+    assert set(quarantine.columns) >= {"source", "status"}
+    assert quarantine.count() == status.where(F.col("status") != "ok").count()
+    assert quarantine.where(F.col("status") == "ok").count() == 0
