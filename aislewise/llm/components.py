@@ -1,0 +1,55 @@
+"""Connected components of a graph given as an edge table.
+
+Every round replaces edges so that neighbours hang from the smallest node known to them
+(first among larger neighbours, then among smaller ones) until each component is a star
+around its smallest node. All steps are joins and aggregates: no component, however large,
+is gathered in one task or on Spark's driver. Rounds grow with the logarithm of the longest
+chain. Each round is checkpointed in the shared folder, so a lost executor costs one round.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aislewise.sources.stage import shared_folder
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared checkpoint folder and read back."""
+    shared_folder(df.sparkSession)  # gives a local session without such a folder one
+    return df.checkpoint()
+
+
+def _lowest(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("low"))
+
+
+def _round(links: DataFrame) -> DataFrame:
+    """One pass over links (node > parent); connects the same nodes, closer to the smallest."""
+    both = links.unionByName(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
+    lowest = _lowest(both).select("node", F.least("node", "low").alias("low"))
+    hung = (both.where("parent > node").join(lowest, "node")
+            .select(F.col("parent").alias("node"), F.col("low").alias("parent")).distinct())
+    raised = (hung.join(_lowest(hung), "node").where("parent != low")
+              .select(F.col("parent").alias("node"), F.col("low").alias("parent")))
+    kept = _lowest(hung).select("node", F.col("low").alias("parent"))
+    return kept.unionByName(raised).distinct()
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """One row (``node``, ``component``) per node that has an edge to another node.
+
+    ``component`` is the smallest node reachable. Edges have no direction; repeated edges,
+    edges of a node to itself and edges with a NULL end change nothing. No edges: no rows.
+    """
+    links = checkpointed(
+        edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
+        .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("node") > F.col("parent")))
+        .distinct())
+    seen = None
+    while True:
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "parent"))).first()
+        if state == seen or not state[0]:
+            return links.select("node", F.col("parent").alias("component"))
+        seen, links = state, checkpointed(_round(links))
