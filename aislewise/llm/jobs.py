@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.llm import simhash
+from aislewise.llm import language, simhash
+from aislewise.llm.labelled import held_out
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +16,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and its group of near copies."""
     return simhash.simhash_duplicates(_table(spark, data_dir, "documents"))
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a network trained on the rows not held out."""
+    docs = _table(spark, data_dir, "documents")
+    net = language.train_language_model(docs.where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), language.predict_language(net, "text").alias("p")).select(
+        "doc_id", "held_out", "p.*")
