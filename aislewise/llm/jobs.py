@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.llm import chat, decontamination, language, licenses, packing, secrets, simhash, toxicity
+from aislewise.llm import chat, decontamination, embeddings, language, licenses, packing, secrets, simhash, toxicity, warc
 from aislewise.llm.labelled import held_out
+from aislewise.sources.stage import shared_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +78,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation once per participant, with that participant as the assistant."""
     return chat.rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors with the same label."""
+    return embeddings.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to a WARC archive in the session's shared folder and read the archive back."""
+    archive = warc.write_pages(_table(spark, data_dir, "pages"), shared_folder(spark))
+    return warc.read_pages(spark, archive)
