@@ -192,3 +192,20 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     keyed = F.transform(F.concat(*spans), lambda s: F.struct(s["start"], rank[s["kind"]].alias("rank"), s["end"], s["kind"]))
     return rows.withColumn("secrets", F.transform(
         F.array_sort(keyed), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).drop("_rules")
+
+
+def redacted(text: Column | str, secrets: Column | str, mask: str = "[secret]") -> Column:
+    """``text`` with ``mask`` in place of its secrets, a column made by ``find_secrets``; secrets
+    that overlap get one mask."""
+    text, secrets = (F.col(c) if isinstance(c, str) else c for c in (text, secrets))
+
+    def between(start: Column, end: Column) -> Column:
+        return F.substring(text, start + 1, end - start)
+
+    def add(state: Column, s: Column) -> Column:
+        grown = F.when(s["start"] >= state["at"], F.concat(state["out"], between(state["at"], s["start"]), F.lit(mask))).otherwise(state["out"])
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), grown.alias("out"))
+
+    done = F.aggregate(secrets, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
+                       lambda s: F.concat(s["out"], between(s["at"], F.length(text))))
+    return F.when(F.size(secrets) > 0, done).otherwise(text)
