@@ -2,13 +2,17 @@
 
 Jobs hand results to each other through named stage tables. Each write lands in a
 folder of its own, and only after the data is complete does a one-row commit record
-name the folders that make up the table's current version. This gives:
+name that folder. This gives:
 
 * replacement without deleting anything: an overwrite commits a new version, earlier
   folders stay on storage for retention jobs to expire;
 * safe restarts: a job stopped mid-write leaves no commit, so readers keep seeing the
   previous version and a rerun simply commits again;
-* append: a new version lists the old folders plus the new one.
+* safe appends: a record of an append names only its own folder, so appends made at the
+  same time all count. A table is its last full version and every append since.
+
+The record also holds the table's schema, so tables without rows, and without files, read
+back with their columns and no read infers types.
 
 The root folder is the cluster's shared checkpoint folder (``spark.checkpoint.dir``), read
 from the session; only a local session without one gets a private folder.
@@ -16,11 +20,13 @@ from the session; only a local session without one gets a private folder.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,35 +37,31 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     # Root of partition folders, so their partition columns are read back; may be NULL.
     T.StructField("base", T.StringType()),
+    # The table's schema as JSON; NULL for models and in older records.
+    T.StructField("schema", T.StringType()),
 ])
 
-_LOCAL_FALLBACK: dict[int, str] = {}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stage data.
 
-    Reads ``spark.checkpoint.dir`` (or a folder set with ``setCheckpointDir``) from the
-    session. Only a local-mode session without either gets a private folder, which is
-    also registered as its checkpoint folder.
+    Reads ``spark.checkpoint.dir`` from the session, or else the folder given to
+    ``setCheckpointDir``, so every session with the same setting finds the same tables. Only
+    a local-mode session without either gets a private folder, which also becomes its
+    checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    key = id(sc)
-    if key not in _LOCAL_FALLBACK:
-        folder = tempfile.mkdtemp(prefix="aislewise-")
-        sc.setCheckpointDir(folder)
-        _LOCAL_FALLBACK[key] = folder
-    return _LOCAL_FALLBACK[key]
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="aislewise-"))
+    # Spark adds a random subfolder for the session to the folder it was given.
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def _new_version() -> str:
@@ -84,38 +86,51 @@ class StageStore:
                     data_format: str = "parquet") -> StageStore:
         return cls(spark, f"{shared_folder(spark)}/{namespace}", data_format)
 
-    def _load(self, folders: list[str], base: str | None = None) -> DataFrame:
+    def _load(self, folders: list[str], base: str | None = None, schema: str | None = None) -> DataFrame:
         reader = self.spark.read.format(self.data_format)
         if base:
             reader = reader.option("basePath", base)
+        if schema:
+            reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
         return reader.load(folders)
 
     def _commits(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
-    def _commit(self, name: str, version: str, folders: list[str], kind: str,
-                base: str | None = None) -> None:
-        record = self.spark.createDataFrame([(version, folders, kind, base)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self._commits(name))
+    def _commit(self, name: str, folders: list[str], kind: str, base: str | None = None,
+                schema: str | None = None) -> None:
+        version = _new_version()
+        record = self.spark.createDataFrame([(version, folders, kind, base, schema)], _COMMIT_SCHEMA)
+        # a folder of its own, so that writers never share temporary files
+        record.coalesce(1).write.parquet(f"{self._commits(name)}/{version}")
+
+    def _log(self, commits: str) -> DataFrame:
+        return self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(commits)
 
     def current(self, name: str) -> dict | None:
-        """The latest commit record of ``name``, or None if it was never written."""
+        """The current version of ``name`` (its last full commit with the folders of all
+        appends since), or None if it was never written."""
+        record = "struct(version, folders, kind, base, schema)"
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits(name))
-            row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        except Exception as err:  # no commit folder yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            found = self._log(self._commits(name)).selectExpr(
+                f"max_by({record}, version) FILTER (WHERE kind != 'append') AS full",
+                f"array_sort(collect_list({record}) FILTER (WHERE kind = 'append')) AS appended").first()
+        except AnalysisException as err:  # no commit folder yet
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
-        return row[0].asDict() if row else None
+        parts = [found["full"]] if found["full"] else []
+        parts += [r for r in found["appended"] if not parts or r["version"] > parts[0]["version"]]
+        if not parts:
+            return None
+        return parts[0].asDict() | {"version": parts[-1]["version"], "folders": [f for p in parts for f in p["folders"]]}
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
     def versions(self, name: str) -> DataFrame:
-        """Every committed version of ``name``: version id, kind and its folders, newest first."""
-        return (self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits(name))
-                .orderBy(F.col("version").desc()))
+        """Every commit of ``name``: version id, kind and its folders, newest first."""
+        return self._log(self._commits(name)).orderBy(F.col("version").desc())
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders of earlier versions that the current version no longer reads.
@@ -129,6 +144,21 @@ class StageStore:
         older = self.versions(name).select(F.explode("folders").alias("folder")).distinct()
         return sorted(r["folder"] for r in older.collect() if r["folder"] not in live)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Make every stored table available to SQL as a session view of its name, after
+        ``prefix``; a later session calls this again and finds the same names."""
+        try:
+            log = self._log(f"{self.root}/*/_commits")
+            name = F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)/_commits/", 1)
+            names = sorted(r[0] for r in log.select(name).distinct().collect())
+        except AnalysisException as err:  # nothing stored yet
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        for table in names:
+            self.read(table).createOrReplaceTempView(f"{prefix}{table}")
+        return [f"{prefix}{table}" for table in names]
+
     # -- tables -------------------------------------------------------------------------
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
@@ -140,26 +170,24 @@ class StageStore:
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-        version = _new_version()
-        folder = f"{self.root}/{name}/data-{version}"
+        folder = f"{self.root}/{name}/data-{_new_version()}"
         writer = df.write.format(self.data_format).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(folder)
-        folders = [folder]
-        if mode == "append":
-            previous = self.current(name)
-            if previous is not None:
-                folders = list(previous["folders"]) + folders
-        self._commit(name, version, folders, "table")
-        return self._load(folders)
-
-    def publish(self, name: str, folders: list[str], base: str | None = None) -> DataFrame:
+        last = partition_by or []
+        schema = df.select(*[c for c in df.columns if c not in last], *last).schema.json()
+        self._commit(name, [folder], "append" if mode == "append" else "table", schema=schema)
+        return self.read(name) if mode == "append" else self._load([folder], schema=schema)
+
+    def publish(self, name: str, folders: list[str], base: str | None = None,
+                schema: T.StructType | None = None) -> DataFrame:
         """Commit a version of ``name`` made of folders this store already wrote (for example
         partition folders of another table), without copying any data. With ``base``, the
         root of those partition folders, their partition columns are read back too."""
-        self._commit(name, _new_version(), list(folders), "table", base)
-        return self._load(list(folders), base)
+        text = schema.json() if schema else None
+        self._commit(name, list(folders), "table", base, text)
+        return self._load(list(folders), base, text)
 
     def create_empty(self, name: str, schema: T.StructType) -> DataFrame:
         """Commit an empty version of ``name`` with ``schema``."""
@@ -170,7 +198,7 @@ class StageStore:
         record = self.current(name)
         if record is None:
             raise FileNotFoundError(f"stage table {name!r} has never been written under {self.root}")
-        return self._load(list(record["folders"]), record.get("base"))
+        return self._load(list(record["folders"]), record["base"], record["schema"])
 
     def preview(self, name: str, n: int = 1000) -> DataFrame:
         """A bounded look at a stored table: at most ``n`` of its rows."""
@@ -180,10 +208,9 @@ class StageStore:
 
     def save_model(self, model, name: str) -> str:
         """Store a fitted ML model (anything with ``write()``) as a new version of ``name``."""
-        version = _new_version()
-        folder = f"{self.root}/models/{name}/model-{version}"
+        folder = f"{self.root}/models/{name}/model-{_new_version()}"
         model.write().save(folder)
-        self._commit(f"models/{name}", version, [folder], "model")
+        self._commit(f"models/{name}", [folder], "model")
         return folder
 
     def model_path(self, name: str) -> str:
