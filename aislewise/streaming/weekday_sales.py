@@ -38,15 +38,18 @@ def start(spark: SparkSession, source_dir: str, orders: DataFrame, dims: DataFra
           file_glob: str = "order_products_*.parquet", max_files_per_trigger: int | None = None,
           available_now: bool = True, checkpoint: str | None = None,
           interval: str = "30 seconds") -> StreamingQuery:
-    """Start the stream over the Parquet line files in ``source_dir`` matching ``file_glob``.
+    """Start the stream over the Parquet line files, or folders of such files, in
+    ``source_dir`` whose name matches ``file_glob``.
 
     With ``available_now`` the query processes every file present and stops; otherwise it
     keeps running and looks for new files every ``interval``.
     """
-    reader = spark.readStream.schema(ORDER_LINES).option("pathGlobFilter", file_glob)
+    # A file counts however old its date is: by default Spark skips files dated a week before
+    # the newest one. The pattern is part of the path, so it also matches tables that are folders.
+    reader = spark.readStream.schema(ORDER_LINES).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source_dir)
+    lines = reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
     dim_cols = dims.select("product_id", "aisle_id", "aisle", "department")
 
     def commit(batch: DataFrame, batch_id: int) -> None:

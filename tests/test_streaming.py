@@ -66,3 +66,20 @@ def test_running_query_picks_up_new_files(spark, sf0001, store):
     batch = inventory.weekday_sales(read_raw(spark, sf0001, "order_products_prior"), orders, dims)
     assert 0 < first <= batch.count()
     assert spark_rows(store.read("weekday_sales_stream")) == spark_rows(batch)
+
+
+def test_folders_old_files_and_an_early_start(spark, sf0001, store):
+    """Line tables arrive as folders of part files, the second dated long before the first."""
+    watched = tempfile.mkdtemp(prefix="aislewise-watched-")
+    orders = read_raw(spark, sf0001, "shop_orders")
+    dims = inventory.product_dims(*(read_raw(spark, sf0001, t) for t in ("products", "aisles", "departments")))
+    assert stream.run_until_caught_up(spark, watched, orders, dims, store).count() == 0  # nothing has arrived
+    for days, name in ((0, "order_products_train"), (400, "order_products_prior")):
+        folder = f"{watched}/{name}.parquet"
+        read_raw(spark, sf0001, name).repartition(3).write.parquet(folder)
+        for file in os.listdir(folder):
+            date = os.path.getmtime(f"{folder}/{file}") - days * 86400
+            os.utime(f"{folder}/{file}", (date, date))
+        result = stream.run_until_caught_up(spark, watched, orders, dims, store)
+    lines = read_raw(spark, sf0001, "order_products_prior").unionByName(read_raw(spark, sf0001, "order_products_train"))
+    assert spark_rows(result) == spark_rows(inventory.weekday_sales(lines, orders, dims))
