@@ -1,6 +1,6 @@
 """Repeatable splits and row caps.
 
-Both are driven by a hash of each row's values and a seed, never by partition layout or row
+All are driven by a hash of each row's values and a seed, never by partition layout or row
 order, so they give the same rows on every run, partitioning and cluster size;
 ``DataFrame.randomSplit`` does not.
 """
@@ -30,16 +30,44 @@ def split_column(columns: list[str], weights: dict[str, float], seed: int):
     return F.lit(last) if expr is None else expr.otherwise(last)
 
 
+TRAIN_TEST = {"train": 0.7, "test": 0.3}
+
+
+def split_by_key(df: DataFrame, columns: list[str], weights: dict[str, float] | None = None,
+                 seed: int = 200, split_col: str = "split") -> DataFrame:
+    """Label every row with its part (``train``/``test`` by default, 70/30), a function of its
+    values in ``columns``: rows equal in these share a part."""
+    return df.withColumn(split_col, split_column(columns, weights or TRAIN_TEST, seed))
+
+
+def numbered_copies(df: DataFrame, number: str, chunk: int = 10000) -> DataFrame:
+    """Every row of ``df`` with ``number`` counting the copies of equal rows from 0.
+
+    Equal rows are counted map-side and written out again in chunks. Chunks after a row's
+    first are dealt over the tasks, so a row with very many copies never fills one task.
+    """
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = rows.withColumn("_chunk", F.explode(F.expr(f"sequence(0L, (_copies - 1) DIV {chunk}L)")))
+
+    def copies(part: DataFrame) -> DataFrame:
+        last = f"least(_copies, (_chunk + 1) * {chunk}L) - 1"
+        return part.withColumn(number, F.explode(F.expr(f"sequence(_chunk * {chunk}L, {last})"))).drop("_copies", "_chunk")
+
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rest = chunks.where("_chunk > 0").repartition(tasks, F.xxhash64(*df.columns, "_chunk"))
+    return copies(chunks.where("_chunk = 0")).unionByName(copies(rest))
+
+
 def train_test_split(df: DataFrame, weights: dict[str, float] | None = None, seed: int = 200,
-                     columns: list[str] | None = None, split_col: str = "split") -> DataFrame:
-    """Label every row with its part (``train``/``test`` by default, 70/30).
+                     split_col: str = "split") -> DataFrame:
+    """Every row with its part (``train``/``test`` by default, 70/30).
 
-    The part is a function of the row's values in ``columns`` (all columns by default), so
-    the assignment is the same on every rerun and partitioning.
+    The part is drawn by a hash of the row's values and its number among equal rows, so
+    repeated rows spread over the parts by weight and the result is the same on every rerun
+    and partitioning.
     """
-    weights = weights or {"train": 0.7, "test": 0.3}
-    columns = columns or df.columns
-    return df.withColumn(split_col, split_column(columns, weights, seed))
+    numbered = numbered_copies(df, "_copy")
+    return split_by_key(numbered, [*df.columns, "_copy"], weights, seed, split_col).drop("_copy")
 
 
 def cap_rows(df: DataFrame, n: int, seed: int = 7, key: list[str] | None = None,

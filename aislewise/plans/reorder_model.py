@@ -31,7 +31,7 @@ def assembler() -> VectorAssembler:
 
 def split(training_rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Training rows labelled ``fit`` or ``holdout`` by a seeded hash of the key."""
-    return sampling.train_test_split(training_rows, WEIGHTS, seed, columns=KEY, split_col="part")
+    return sampling.split_by_key(training_rows, KEY, WEIGHTS, seed, split_col="part")
 
 
 def _complete() -> Column:
@@ -78,15 +78,17 @@ def forest_of(model: PipelineModel) -> RandomForestClassificationModel:
 
 
 def compare_forests(forest: RandomForestClassificationModel, other: RandomForestClassificationModel,
-                    rows: DataFrame, positive_index: int) -> DataFrame:
+                    rows: DataFrame, positive_index: int | None) -> DataFrame:
     """Score ``rows`` with two forests in one pass over a feature vector built once: per
-    row the key and each forest's prediction and probability of the positive class."""
+    row the key and each forest's prediction and probability of the positive class (0 if
+    ``positive_index`` is None: the forests never saw it)."""
+    positive = F.lit(0.0) if positive_index is None else vector_to_array("probability")[positive_index]
     first = forest.transform(assembler().transform(rows)).select(
         *KEY, "features",
         F.col("prediction").alias("prediction_before"),
-        vector_to_array("probability")[positive_index].alias("probability_before"))
+        positive.alias("probability_before"))
     second = other.transform(first)
     return second.select(
         *KEY, "prediction_before", F.col("prediction").alias("prediction_after"),
         "probability_before",
-        vector_to_array("probability")[positive_index].alias("probability_after"))
+        positive.alias("probability_after"))

@@ -57,6 +57,23 @@ def test_split_is_disjoint_complete_and_stable(spark):
     assert abs(share - 0.7) <= 3 * (0.21 / 20000) ** 0.5
 
 
+def test_split_of_mostly_one_repeated_row_keeps_its_shares(spark):
+    df = spark.range(0, 2000).select(F.when(F.col("id") < 1700, 0).otherwise(F.col("id")).alias("v"), F.lit(None).cast("string").alias("w"))
+    split = sampling.train_test_split(df)
+    counts = sorted(map(tuple, split.groupBy("v", "split").count().collect()))
+    assert counts == sorted(map(tuple, sampling.train_test_split(df.repartition(13)).groupBy("v", "split").count().collect()))
+    train = sum(n for _, part, n in counts if part == "train")
+    assert sum(n for _, _, n in counts) == 2000 and abs(train / 2000 - 0.7) <= 3 * (0.21 / 2000) ** 0.5
+    halves = sampling.train_test_split(df, {"a": 1, "b": 1}).groupBy("split").count().collect()
+    assert {r.split for r in halves} == {"a", "b"} and all(r["count"] > 850 for r in halves)
+
+
+def test_copies_are_numbered_across_chunks(spark):
+    df = spark.createDataFrame([(k,) for k in [1] * 25 + [2] * 3 + [None] * 2], "k int")
+    got = sorted((r.k or 0, r.n) for r in sampling.numbered_copies(df, "n", chunk=4).collect())
+    assert got == [(0, 0), (0, 1)] + [(1, i) for i in range(25)] + [(2, i) for i in range(3)]
+
+
 def test_cap_rows_is_exact_and_repeatable(spark):
     df = spark.range(0, 5000).withColumn("v", F.col("id") % 11)
     capped = sampling.cap_rows(df, 1234, seed=3, key=["id"])
