@@ -48,16 +48,21 @@ def product_dims(products: DataFrame, aisles: DataFrame, departments: DataFrame)
     )
 
 
-def sales_star(lines: DataFrame, orders: DataFrame, dims: DataFrame) -> DataFrame:
+def _hot_products(lines: DataFrame, hot_products: int) -> DataFrame:
+    """The products with the most lines, counted from a scan of ``product_id`` alone."""
+    line_counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    return hottest(line_counts, ["product_id"], "_lines", hot_products)
+
+
+def sales_star(lines: DataFrame, orders: DataFrame, dims: DataFrame, hot_products: int = 64) -> DataFrame:
     """Every line (repeats kept) with its order's weekday and its product's aisle and
-    department; lines whose order, product, aisle or department is unknown drop out."""
-    return (
-        lines.select("order_id", "product_id", "add_to_cart_order")
-        .join(orders.select("order_id", "order_dow"), "order_id", "inner")
-        .join(dims.select("product_id", "aisle_id", "aisle", "department"), "product_id", "inner")
-        .select("order_id", "product_id", "add_to_cart_order", "order_dow",
-                "aisle_id", "aisle", "department")
-    )
+    department; lines whose order, product, aisle or department is unknown drop out. The
+    lines of the products with the most lines are salted over many tasks."""
+    dated = lines.select("order_id", "product_id", "add_to_cart_order").join(
+        orders.select("order_id", "order_dow"), "order_id", "inner")
+    named = dims.select("product_id", "aisle_id", "aisle", "department")
+    return join_salting_hot_keys(dated, named, ["product_id"], _hot_products(lines, hot_products)).select(
+        "order_id", "product_id", "add_to_cart_order", "order_dow", "aisle_id", "aisle", "department")
 
 
 def _weekday_totals(lines: DataFrame, orders: DataFrame, measure: str) -> DataFrame:
@@ -79,6 +84,26 @@ def weekday_sales(lines: DataFrame, orders: DataFrame, dims: DataFrame,
     ).select(*WEEKDAY_SALES_COLUMNS)
 
 
+def weekly_trend(lines: DataFrame, orders: DataFrame, order_dates: DataFrame, dims: DataFrame,
+                 measure: str = "add_to_cart_order") -> DataFrame:
+    """Per product, weekday and calendar week (from Sunday): the sum of ``measure`` over its
+    lines and the change from the week before, NULL without a figure for either week.
+
+    Lines of orders without a date drop out. Sums come before the dimension join and the
+    window, which holds one row per week of a product's weekday.
+    """
+    dates = order_dates.where(F.col("order_date").isNotNull()).groupBy("order_id").agg(F.max("order_date").alias("day"))
+    dated = orders.select("order_id", "order_dow").join(dates, "order_id").select(
+        "order_id", "order_dow", F.date_sub("day", F.dayofweek("day") - 1).alias("week_start"))
+    weekly = (lines.select("order_id", "product_id", measure).join(dated, "order_id")
+              .groupBy("product_id", "order_dow", "week_start").agg(F.sum(measure).cast("double").alias("weekly_sales")))
+    weeks = Window.partitionBy("product_id", "order_dow").orderBy("week_start")
+    previous = F.when(F.lag("week_start").over(weeks) == F.date_sub("week_start", 7), F.lag("weekly_sales").over(weeks))
+    return weekly.withColumn("sales_change", F.col("weekly_sales") - previous).join(
+        dims.select("product_id", "aisle", "department"), "product_id").select(
+        "product_id", "order_dow", "week_start", "department", "aisle", "weekly_sales", "sales_change")
+
+
 def inventory_gap(sales: DataFrame) -> DataFrame:
     """Add the product's mean weekday figure and the rounded gap from it.
 
@@ -111,9 +136,7 @@ def window_sum(lines: DataFrame, orders: DataFrame, dims: DataFrame,
     totals = dated.groupBy("order_dow", "product_id").agg(
         F.sum(measure).cast("double").alias("group_sales"))
     named = totals.join(dims.select("product_id", "department"), "product_id", "inner")
-    line_counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
-    hot = hottest(line_counts, ["product_id"], "_lines", hot_products)
-    joined = join_salting_hot_keys(dated, named, ["order_dow", "product_id"], hot)
+    joined = join_salting_hot_keys(dated, named, ["order_dow", "product_id"], _hot_products(lines, hot_products))
     return joined.select(
         "order_id", "product_id", "order_dow", "department", measure, "group_sales")
 
@@ -136,17 +159,17 @@ def product_check(inventory: DataFrame, product_id: int | None) -> DataFrame:
     return inventory.where(F.col("product_id") == F.lit(product_id))
 
 
-# The weekday sales figure written in Spark SQL over named DataFrames; Catalyst plans it the
-# same way as ``weekday_sales``: aggregate per (weekday, product), then join the dimensions.
+# The weekday sales figure written in Spark SQL over named DataFrames. Like ``weekday_sales`` it
+# sums per weekday and product first and joins the dimensions to the sums, not to the lines.
 WEEKDAY_SALES_SQL = """
-SELECT CAST(SUM(t.measure) AS DOUBLE) AS sales_per_dow_per_departmentproduct,
+SELECT t.total AS sales_per_dow_per_departmentproduct,
        d.department, t.product_id, d.aisle, d.aisle_id, t.order_dow
 FROM (
-    SELECT l.product_id, o.order_dow, l.{measure} AS measure
+    SELECT l.product_id, o.order_dow, CAST(SUM(l.{measure}) AS DOUBLE) AS total
     FROM {lines} l JOIN {orders} o ON l.order_id = o.order_id
+    GROUP BY l.product_id, o.order_dow
 ) t
 JOIN {dims} d ON t.product_id = d.product_id
-GROUP BY t.order_dow, d.department, t.product_id, d.aisle, d.aisle_id
 """
 
 

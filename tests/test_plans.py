@@ -50,3 +50,14 @@ def test_weekday_sales_aggregates_before_joining_dimensions(spark, sf001):
     partial_sum = plan.index("functions=[partial_sum(")
     order_join = re.search(r"Join \[order_id#", plan).start()
     assert dims_join < final_sum < partial_sum < order_join
+
+
+def test_skewed_lines_are_summed_or_salted_before_the_product_join(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        in_sql, star = _plan(jobs.weekday_sales_in_sql(spark, sf001)), _plan(jobs.sales_lines(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"Join \[product_id#", in_sql).start() < in_sql.index("functions=[sum(")
+    assert re.search(r"SortMergeJoin \[product_id#\d+L?, _salt#", star)
