@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
-    python -m aislewise <job> <data_dir> [--out PATH] [--show N]
+    python -m aislewise <job> <data_dir> [--store PATH] [--model PATH] [--out PATH] [--show N]
 
 ``job`` is a function name in ``aislewise.jobs`` (for example ``inventory_gap``,
 ``reorder_forecast`` or ``churn_workflow``). With ``--out`` the result is written as Parquet
-to a new folder at PATH; otherwise its row count and first rows are printed.
+to a new folder at PATH; otherwise its row count and first rows are printed. ``--store``
+names the folder for stored tables and models, so that new inputs can be scored with a model
+trained on others; ``--model`` names a stored model for jobs that take one.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise import jobs
+from aislewise.sources.stage import StageStore
 
 
 def _job_names() -> list[str]:
@@ -35,10 +38,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--store", help="folder for stored tables and models (default: one per input folder)")
+    parser.add_argument("--model", help="path of a stored model, for jobs that take one")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    accepted = inspect.signature(job).parameters
+    for option in ("store", "model"):
+        if getattr(args, option) and option not in accepted:
+            parser.error(f"{args.job} takes no --{option}")
+        if option in accepted and accepted[option].default is inspect.Parameter.empty and not getattr(args, option):
+            parser.error(f"{args.job} needs --{option}")
     spark = (SparkSession.builder.appName(f"aislewise-{args.job}")
              .config("spark.ui.enabled", "false").getOrCreate())
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    options = {"store": StageStore(spark, args.store.rstrip("/"))} if args.store else {}
+    if args.model:
+        options["model"] = args.model
+    result = job(spark, args.data_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -17,20 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions import tenure_bucket, text_to_float
-from aislewise.operators import cleaning, encoding, evaluation, profiling, sampling
+from aislewise.operators import cleaning, drift, encoding, evaluation, profiling, sampling
 from aislewise.operators.models import class_labels
-from aislewise.plans import churn, inventory, reorder, reorder_model
-from aislewise.sources import ingest
+from aislewise.plans import baskets, churn, churn_tuning, inventory, reorder, reorder_model
+from aislewise.sources import csv, ingest
 from aislewise.streaming import weekday_sales as weekday_stream
-from aislewise.sources.schemas import ADDON_SERVICE_COLUMNS, RAW_TABLES
+from aislewise.sources.schemas import ADDON_SERVICE_COLUMNS, CHURN_NEW_CUSTOMERS, RAW_TABLES
 from aislewise.sources.stage import StageStore
 from aislewise.sources.tables import read_raw, register_retail_views, union_order_lines
 
 log = logging.getLogger("aislewise")
 
 
-def store_for(spark: SparkSession, data_dir: str) -> StageStore:
-    """The stage store of one input folder: tables derived from different inputs never mix."""
+def store_for(spark: SparkSession, data_dir: str | StageStore) -> StageStore:
+    """The stage store of one input folder: tables derived from different inputs never mix.
+    Inputs that were loaded into a store share it with their results."""
+    if isinstance(data_dir, StageStore):
+        return data_dir
     path = data_dir.rstrip("/")
     tag = hashlib.sha1(path.encode()).hexdigest()[:10]
     return StageStore.for_session(spark, f"aislewise/{os.path.basename(path) or 'data'}-{tag}")
@@ -129,20 +132,31 @@ def inventory_overwrite(spark: SparkSession, data_dir: str, store: StageStore |
                         table: str = "inventory") -> DataFrame:
     """Store the inventory result under a name twice; the name holds it exactly once."""
     st = _store(spark, store, data_dir)
-    result = inventory_table(spark, data_dir)
-    st.write(result, table)
-    return st.write(result, table)
+    stored = st.write(inventory_table(spark, data_dir), table)
+    return st.write(stored, table)
 
 
 def inventory_preview(spark: SparkSession, data_dir: str, n: int = 1000,
                       store: StageStore | None = None, table: str = "inventory") -> DataFrame:
-    """A bounded look at the stored inventory table (computed and stored if absent)."""
+    """A bounded look at the stored inventory table (computed and stored if absent). A table
+    stored before the raw tables changed is shown as it is."""
     st = _store(spark, store, data_dir)
     if not st.exists(table):
         inventory_gap(spark, data_dir, st, table)
     return st.preview(table, n)
 
 
+def inventory_weekly_trend(spark: SparkSession, data_dir: str, measure: str = "add_to_cart_order") -> DataFrame:
+    """Sales figure per product, weekday and calendar week, and its change from the week before."""
+    return inventory.weekly_trend(_lines_both(spark, data_dir), read_raw(spark, data_dir, "shop_orders"),
+                                  read_raw(spark, data_dir, "order_dates"), _dims(spark, data_dir), measure)
+
+
+def bought_together(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Pairs of products often bought in the same order, with confidence and lift."""
+    return baskets.bought_together(_lines_both(spark, data_dir), read_raw(spark, data_dir, "products"), min_share)
+
+
 # -- reorder ------------------------------------------------------------------------------
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +277,25 @@ def reorder_forecast(spark: SparkSession, data_dir: str, store: StageStore | Non
     return reorder_predict(spark, data_dir, st, scoring)
 
 
+def reorder_feature_drift(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
+    """How far each reorder feature's distribution differs between training and scoring candidates."""
+    rows = _candidates(spark, data_dir).where(F.col("eval_set").isin("train", "test"))
+    return drift.feature_drift(rows.withColumn("_scoring", F.col("eval_set") == "test"), reorder.FEATURES, "_scoring", threshold)
+
+
+def reorder_demand(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Per product, how many shoppers are predicted to buy it again, beside its usual sales
+    figure; stored as ``reorder_demand``. Uses the stored predictions and inventory, and makes
+    what is not stored yet. Afterwards SQL finds every stored table as ``stored_<name>``."""
+    st = _store(spark, store, data_dir)
+    predictions = st.read("reorder_eval_output") if st.exists("reorder_eval_output") else reorder_predict(spark, data_dir, st)
+    gaps = st.read("inventory") if st.exists("inventory") else inventory_gap(spark, data_dir, st)
+    demand = reorder.demand(predictions, gaps, *(read_raw(spark, data_dir, t) for t in ("products", "aisles", "departments")))
+    stored = st.write(demand, "reorder_demand")
+    st.register_views("stored_")
+    return stored
+
+
 def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column summary of the reorder training set."""
     return profiling.table_profile(_training_rows(spark, data_dir))
@@ -313,9 +346,10 @@ def forest_save_load(spark: SparkSession, data_dir: str, store: StageStore | Non
     return reorder_model.compare_forests(forest, loaded, scoring, positive)
 
 
-def _positive_index(model: PipelineModel) -> int:
+def _positive_index(model: PipelineModel) -> int | None:
+    """Where the model's probabilities hold that of a reorder; None if it never saw one."""
     labels = class_labels(model)
-    return labels.index(reorder_model.POSITIVE) if reorder_model.POSITIVE in labels else 0
+    return labels.index(reorder_model.POSITIVE) if reorder_model.POSITIVE in labels else None
 
 
 def scoring_set_appended_twice(spark: SparkSession, data_dir: str,
@@ -387,7 +421,7 @@ def churn_prepare(spark: SparkSession, data_dir: str, store: StageStore | None =
     present = {r["split"] for r in prepared.select("split").distinct().collect()}
     for part, table in (("train", "churn_training_data"), ("test", "churn_test_data")):
         if part in present:
-            st.publish(table, [f"{folder}/split={part}"])
+            st.publish(table, [f"{folder}/split={part}"], schema=prepared.drop("split").schema)
         else:
             st.create_empty(table, prepared.drop("split").schema)
     return prepared
@@ -426,6 +460,37 @@ def churn_workflow(spark: SparkSession, data_dir: str, store: StageStore | None
     return churn_score(spark, data_dir, st)
 
 
+def churn_score_files(spark: SparkSession, data_dir: str, store: StageStore, model: str) -> DataFrame:
+    """Score the subscriber comma files in ``data_dir`` with the churn model stored at the path
+    ``model``; the result replaces ``churn_file_scores`` in ``store``. Nothing is trained: a path
+    without a model is an error, and earlier results stay."""
+    fitted = PipelineModel.load(model)
+    rows = cleaning.cast_columns(csv.read_csv_strings(spark, data_dir, keep_empty=True), CHURN_NEW_CUSTOMERS)
+    return store.write(churn.score(fitted, rows), "churn_file_scores")
+
+
+def churn_tune(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+               candidates: list[churn_tuning.Candidate] | None = None) -> DataFrame:
+    """Cross-validate several churn classifiers, fit the best on all training rows, store it as
+    ``churn_best_model`` and report its accuracy on the test rows."""
+    st = _store(spark, store, data_dir)
+    churn_prepare(spark, data_dir, st)
+    training, tried = st.read("churn_training_data"), candidates or churn_tuning.candidates()
+    scores = [churn_tuning.cross_validate(c, training) for c in tried]
+    best = scores.index(max(scores))
+    model = churn_tuning.fit(tried[best], training)
+    st.save_model(model, "churn_best_model")
+    tested = churn_tuning.accuracy(model, st.read("churn_test_data"))
+    return st.write(spark.createDataFrame(
+        [(c.model, c.settings, s, i == best, tested if i == best else None) for i, (c, s) in enumerate(zip(tried, scores, strict=True))],
+        "model string, settings string, cv_accuracy double, chosen boolean, test_accuracy double"), "churn_tuning")
+
+
+def churn_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which subscriber groups leave most, and the monthly revenue that leaves with them."""
+    return churn.breakdown(churn.prepare(_customers(spark, data_dir)))
+
+
 def tenure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber row with its tenure band."""
     return _customers(spark, data_dir).select(
@@ -456,9 +521,10 @@ def distinct_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _customers(spark, data_dir).distinct()
 
 
-def subscriber_split(spark: SparkSession, data_dir: str, seed: int = 200) -> DataFrame:
-    """Every raw subscriber row with a seeded 70/30 ``split``."""
-    return sampling.train_test_split(_customers(spark, data_dir), seed=seed)
+def subscriber_split(spark: SparkSession, data_dir: str, seed: int = 200,
+                     weights: dict[str, float] | None = None) -> DataFrame:
+    """Every raw subscriber row with a seeded ``split`` by ``weights`` (70/30 by default)."""
+    return sampling.train_test_split(_customers(spark, data_dir), weights, seed)
 
 
 def churn_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,7 +539,10 @@ def churn_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_one_hot(spark: SparkSession, data_dir: str, column: str = "Contract") -> DataFrame:
     """One churn category column as k-1 indicator values."""
-    return encoding.one_hot_array(churn.prepare(_customers(spark, data_dir)), column, ["customerID"])
+    prepared = churn.prepare(_customers(spark, data_dir)).select("customerID", column)
+    # stored once, as the encoder reads it to learn the categories and again to encode
+    stored = store_for(spark, data_dir).write(prepared, f"churn_{column}")
+    return encoding.one_hot_array(stored, column, ["customerID"])
 
 
 def churn_model_importances(spark: SparkSession, data_dir: str,
@@ -531,7 +600,7 @@ def retail_ingest(spark: SparkSession, data_dir: str, store: StageStore | None =
     for source in ("prior", "train"):
         table = f"order_products_{source}_clean"
         if (source, "ok") in present:
-            st.publish(table, [f"{folder}/source={source}/status=ok"])
+            st.publish(table, [f"{folder}/source={source}/status=ok"], schema=status.select(*ingest.LINE_COLUMNS).schema)
         else:
             st.create_empty(table, status.select(*ingest.LINE_COLUMNS).schema)
     bad = sorted(f"{folder}/source={s}/status={t}" for s, t in present if t != "ok")

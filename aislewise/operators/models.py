@@ -34,6 +34,9 @@ def fit_with_decoder(stages: list, df: DataFrame, decoded: str) -> PipelineModel
     """Fit ``stages`` on ``df`` and append an ``IndexToString`` of ``prediction`` to ``decoded``."""
     fitted = Pipeline(stages=stages).fit(df)
     labels = class_labels(fitted)
+    for stage in fitted.stages:  # a label that only later rows have must not fail them
+        if isinstance(stage, StringIndexerModel) and list(stage.labelsArray[0]) == labels:
+            stage.setHandleInvalid("keep")
     decoder = IndexToString(inputCol="prediction", outputCol=decoded, labels=labels)
     return PipelineModel(stages=[*fitted.stages, decoder])
 
@@ -48,9 +51,14 @@ def class_labels(model: PipelineModel, label: str = "label") -> list[str]:
     raise ValueError("model has no label indexer")
 
 
+def known_label(model: PipelineModel, label: str = "label") -> Column:
+    """The label's index; NULL for a value that the model was not fitted on."""
+    return F.when(F.col(label) < len(class_labels(model)), F.col(label))
+
+
 def probability_of(model: PipelineModel, value: str, probability: str = "probability") -> Column:
-    """Column with the model's probability of class ``value`` (NULL if it never saw it)."""
+    """Column with the model's probability of class ``value`` (0 if it never saw it)."""
     labels = class_labels(model)
     if value not in labels:
-        return F.lit(None).cast("double")
+        return F.lit(0.0)
     return vector_to_array(probability)[labels.index(value)]

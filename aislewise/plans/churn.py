@@ -72,11 +72,10 @@ def prepare(raw: DataFrame, seed: int = SPLIT_SEED,
     """
     cleaned = cleaning.drop_null_rows(clean(raw.select(*RAW_COLUMNS)))
     prepared = with_tenure_group(cleaned).select(*PREPARED_COLUMNS).distinct()
-    return sampling.train_test_split(prepared, weights or {"train": 0.7, "test": 0.3}, seed,
-                                     columns=PREPARED_COLUMNS)
+    return sampling.split_by_key(prepared, PREPARED_COLUMNS, weights, seed)
 
 
-def _text_categoricals(df: DataFrame) -> DataFrame:
+def text_categoricals(df: DataFrame) -> DataFrame:
     # Indexers compare values as text; SeniorCitizen arrives as an integer flag.
     return df.withColumn("SeniorCitizen", F.col("SeniorCitizen").cast("string"))
 
@@ -107,18 +106,18 @@ def fit(train_rows: DataFrame, seed: int = FOREST_SEED, categorical: list[str] |
     ``numeric`` replace the default feature lists (for example to add ``tenure``).
     """
     stages = pipeline_stages(seed, categorical, numeric)
-    return models.fit_with_decoder(stages, _text_categoricals(train_rows), "predicted_label")
+    return models.fit_with_decoder(stages, text_categoricals(train_rows), "predicted_label")
 
 
 def _scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(_text_categoricals(rows))
+    return model.transform(text_categoricals(rows))
 
 
 def predictions(model: PipelineModel, test_rows: DataFrame) -> DataFrame:
     """Per test row: customerID, Churn, label, churn_probability, prediction, predicted_label."""
     scored = _scored(model, test_rows)
     return scored.select(
-        "customerID", "Churn", "label",
+        "customerID", "Churn", models.known_label(model).alias("label"),
         models.probability_of(model, POSITIVE).alias("churn_probability"),
         "prediction", "predicted_label",
     )
@@ -186,7 +185,7 @@ def compare_models(model: PipelineModel, other: PipelineModel, raw_new: DataFram
 
 def feature_importances(spark, model: PipelineModel, rows: DataFrame) -> DataFrame:
     """The forest's importance of each assembled feature, named from the vector metadata."""
-    meta = model.transform(_text_categoricals(rows)).schema["features"].metadata
+    meta = model.transform(text_categoricals(rows)).schema["features"].metadata
     names: dict[int, str] = {}
     for group in meta.get("ml_attr", {}).get("attrs", {}).values():
         for attr in group:
@@ -196,3 +195,16 @@ def feature_importances(spark, model: PipelineModel, rows: DataFrame) -> DataFra
     return spark.createDataFrame(
         [(i, names.get(i, f"f{i}"), float(v)) for i, v in enumerate(values)],
         "position int, feature string, importance double")
+
+
+def breakdown(prepared: DataFrame) -> DataFrame:
+    """Per tenure band and per value of every category: subscribers, those who left, their
+    share and the monthly charges that left with them."""
+    attributes = ["tenure_group", *CATEGORICAL]
+    churned = F.col(LABEL_SOURCE) == POSITIVE
+    rows = prepared.select(churned.alias("_left"), "MonthlyCharges", *[F.col(c).cast("string").alias(c) for c in attributes])
+    return (rows.unpivot(["_left", "MonthlyCharges"], attributes, "attribute", "value").groupBy("attribute", "value")
+            .agg(F.count(F.lit(1)).alias("subscribers"), F.count_if("_left").alias("churned"),
+                 F.sum(F.when(F.col("_left"), F.col("MonthlyCharges")).otherwise(0.0)).alias("lost_monthly_charges"))
+            .select("attribute", "value", "subscribers", "churned", (F.col("churned") / F.col("subscribers")).alias("churn_rate"),
+                    "lost_monthly_charges"))

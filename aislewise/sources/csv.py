@@ -3,7 +3,8 @@ named catalog tables registered over folders of such files.
 
 Quoted fields follow RFC 4180: a field holding the delimiter, a quote or a line break is
 quoted, with inner quotes doubled. Reading with ``multi_line`` honours line breaks inside
-quotes; Spark then reads each file in one task, so large inputs should come as many files.
+quotes, but Spark then reads each file in one task. It is therefore off unless asked for, and
+used for tables with free text only (``FREE_TEXT_TABLES``); large files of all others are split.
 """
 
 from __future__ import annotations
@@ -16,16 +17,28 @@ from pyspark.sql import functions as F
 
 _QUOTING = {"quote": '"', "escape": '"'}
 
+#: Raw tables whose names are free text and can hold line breaks.
+FREE_TEXT_TABLES = frozenset({"products", "aisles", "departments"})
 
-def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read header CSV files, inferring column types from the values (one extra pass)."""
     return (spark.read.options(header=True, inferSchema=True, multiLine=multi_line, **_QUOTING)
             .csv(path))
 
 
-def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read header CSV files with every column as text; empty fields read as NULL."""
-    return spark.read.options(header=True, multiLine=multi_line, **_QUOTING).csv(path)
+# Stands for a quoted empty field while reading; Spark would otherwise make it NULL too.
+_EMPTY = "\0empty\0"
+
+
+def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False, keep_empty: bool = False) -> DataFrame:
+    """Read header CSV files with every column as text. Empty fields are NULL; with
+    ``keep_empty``, quoted empty fields are empty text instead."""
+    reader = spark.read.options(header=True, multiLine=multi_line, **_QUOTING)
+    if not keep_empty:
+        return reader.csv(path)
+    rows = reader.option("emptyValue", _EMPTY).csv(path)
+    return rows.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in rows.columns])
 
 
 # Declared text columns of the raw retail files, with their comments.
@@ -70,21 +83,23 @@ def _quote_text(value: str) -> str:
 
 
 def register_csv_table(spark: SparkSession, name: str, path: str,
-                       columns: list[tuple[str, str]]) -> str:
+                       columns: list[tuple[str, str]], multi_line: bool = False) -> str:
     """(Re-)register ``name`` as an external CSV table over the folder ``path`` with the
-    declared text ``columns``. The old registration is dropped first; being external,
-    dropping it never touches the files."""
+    declared text ``columns``. An earlier external registration is dropped first, which never
+    touches its files; a table that owns its data is left alone and raises an error."""
     if not _IDENTIFIER.match(name):
         raise ValueError(f"not a table name: {name!r}")
     for column, _ in columns:
         if not _IDENTIFIER.match(column) or "." in column:
             raise ValueError(f"not a column name: {column!r}")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a table with data of its own; drop or rename it first")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = ", ".join(f"`{c}` STRING COMMENT '{_quote_text(comment)}'" for c, comment in columns)
     spark.sql(
         f"CREATE TABLE {name} ({cols}) USING CSV "
         f"OPTIONS (path '{_quote_text(path)}', header 'true', delimiter ',', "
-        f"quote '\"', escape '\"', multiLine 'true')")
+        f"quote '\"', escape '\"', multiLine '{str(multi_line).lower()}')")
     return name
 
 
@@ -92,7 +107,7 @@ def register_retail_tables(spark: SparkSession, folders: dict[str, str], prefix:
                            columns: dict[str, list[tuple[str, str]]] | None = None) -> dict[str, str]:
     """Register each retail file folder under ``prefix`` + its name; returns name -> table."""
     columns = columns or RETAIL_CSV_COLUMNS
-    return {name: register_csv_table(spark, f"{prefix}{name}", path, columns[name])
+    return {name: register_csv_table(spark, f"{prefix}{name}", path, columns[name], name in FREE_TEXT_TABLES)
             for name, path in folders.items()}
 
 

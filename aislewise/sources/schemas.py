@@ -40,6 +40,11 @@ ORDER_LINES = T.StructType([
     T.StructField("reordered", T.IntegerType()),
 ])
 
+ORDER_DATES = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("order_date", T.DateType()),
+])
+
 # The six add-on service columns whose 'No internet service' value collapses to 'No'.
 ADDON_SERVICE_COLUMNS = [
     "OnlineSecurity", "OnlineBackup", "DeviceProtection",
@@ -79,3 +84,6 @@ RAW_TABLES = {
     "churn_customers": CHURN_CUSTOMERS,
     "churn_new_customers": CHURN_NEW_CUSTOMERS,
 }
+
+# Exports that came later than the raw tables and extend them.
+EXTRA_TABLES = {"order_dates": ORDER_DATES}

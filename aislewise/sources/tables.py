@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.sources.schemas import RAW_TABLES
+from aislewise.sources.schemas import EXTRA_TABLES, RAW_TABLES
+from aislewise.sources.stage import StageStore
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one raw table with its declared schema (no inference pass)."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
+def read_raw(spark: SparkSession, data_dir: str | StageStore, name: str) -> DataFrame:
+    """Scan one raw table with its declared schema (no inference pass), from a data folder or
+    from a store that raw files were loaded into."""
+    if isinstance(data_dir, StageStore):
+        return data_dir.read(name)
+    return spark.read.schema((RAW_TABLES | EXTRA_TABLES)[name]).parquet(table_path(data_dir, name))
 
 
 def union_order_lines(prior: DataFrame, train: DataFrame) -> DataFrame:

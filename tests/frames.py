@@ -7,7 +7,7 @@ import math
 import duckdb
 
 TABLES = ["aisles", "departments", "products", "shop_orders", "order_products_prior",
-          "order_products_train", "churn_customers", "churn_new_customers"]
+          "order_products_train", "churn_customers", "churn_new_customers", "order_dates"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

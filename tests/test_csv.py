@@ -18,7 +18,7 @@ def test_strings_round_trip_keeps_awkward_text(spark):
             (3, "two\nlines", 5, None), (4, "Jalapeño AVOCADOS", 6, 7)]
     df = spark.createDataFrame(rows, "product_id long, product_name string, aisle_id long, department_id long")
     folder = _write(df, tempfile.mkdtemp(prefix="aislewise-csv-") + "/p")
-    back = csv.read_csv_strings(spark, folder)
+    back = csv.read_csv_strings(spark, folder, multi_line=True)
     assert [f.dataType.simpleString() for f in back.schema.fields] == ["string"] * 4
     got = sorted(tuple(r) for r in back.collect())
     want = sorted((str(a), b, None if c is None else str(c), None if d is None else str(d)) for a, b, c, d in rows)
@@ -55,3 +55,23 @@ def test_table_names_must_be_identifiers(spark):
         csv.register_csv_table(spark, "x; DROP TABLE y", "/nowhere", [("a", "b")])
     with pytest.raises(ValueError):
         csv.register_csv_table(spark, "ok_name", "/nowhere", [("a b", "c")])
+
+
+def test_tables_with_their_own_data_are_refused(spark):
+    import pytest
+    spark.range(3).write.saveAsTable("t_owns_its_data")
+    with pytest.raises(ValueError):
+        csv.register_csv_table(spark, "t_owns_its_data", "/nowhere", [("a", "b")])
+    assert spark.table("t_owns_its_data").count() == 3
+    spark.sql("DROP TABLE t_owns_its_data")
+
+
+def test_large_files_are_read_in_several_tasks(spark):
+    folder = _write(spark.range(30_000).selectExpr("id AS order_id", "id AS product_id"), tempfile.mkdtemp(prefix="aislewise-csv-") + "/l")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert csv.read_csv_strings(spark, folder).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert csv.read_csv_strings(spark, folder).count() == 30_000

@@ -11,6 +11,8 @@ JOBS = {
     "weekday_sales": jobs.weekday_sales,
     "inventory_gap": jobs.inventory_table,
     "inventory_product_check": jobs.inventory_product_check,
+    "inventory_weekly_trend": jobs.inventory_weekly_trend,
+    "bought_together": jobs.bought_together,
     "union_order_lines": jobs.union_lines,
     "join_order_lines": jobs.order_lines_with_orders,
     "join_product_dims": jobs.product_dimensions,
