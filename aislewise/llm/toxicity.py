@@ -10,9 +10,11 @@ strongest word and the expected number of toxic words; its spans are the words o
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import nsmallest
 
 import numpy as np
 import pandas as pd
@@ -37,8 +39,8 @@ def _slices(text: str, size: int = 1 << 20) -> Iterator[tuple[int, str]]:
 
 
 def features(word: str) -> list[str]:
-    """The whole word, marked by a final blank, and its beginnings of three to six letters."""
-    return [word + " ", *(word[:n] for n in range(3, min(6, len(word)) + 1))]
+    """The whole word, marked by a final blank, and its beginnings of three to eight letters."""
+    return [word + " ", *(word[:n] for n in range(3, min(8, len(word)) + 1))]
 
 
 def marginals(evidence: np.ndarray, valid: np.ndarray, move: np.ndarray, start: float,
@@ -126,6 +128,19 @@ def _summary(words: np.ndarray) -> np.ndarray:
     return np.array([1.0, words.max(initial=0.0), np.log1p(sure.sum())])
 
 
+def _without_copies(words: list[list[str]]) -> list[int]:
+    """Positions of texts that are no near copies of earlier ones: at most half of their eight
+    lowest shingle hashes occurred before. Copies would make their chance words look telling."""
+    seen: set[int] = set()
+    kept = []
+    for k, text in enumerate(words):
+        lowest = nsmallest(8, {zlib.crc32(" ".join(run).encode()) for run in zip(text, text[1:], text[2:], strict=False)})
+        if 2 * len(seen.intersection(lowest)) <= len(lowest):
+            kept.append(k)
+        seen.update(lowest)
+    return kept
+
+
 def _markers(words: list[set[str]], toxic: np.ndarray) -> set[str]:
     """Features found in toxic documents far more often than chance allows: the log-likelihood
     ratio must exceed what the largest of as many random features would reach."""
@@ -150,22 +165,24 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     """Learn from about ``per_label`` rows of ``labels`` for each label (0 and 1) and those of
     their texts that have 1 to ``max_chars`` characters. Words of toxic documents that carry a
     marker of toxic documents are labelled toxic, all other words clean, and the field is
-    fitted to these labels on up to ``most_chains`` chains. Without texts of both labels the
+    fitted to these labels on up to ``most_chains`` chains. Near copies count once. Without texts of both labels the
     model scores everything low."""
     chosen = sample_per_label(labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("label IN (0, 1)"),
                               "label", "id", per_label)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(f"length(text) BETWEEN 1 AND {max_chars}")
     taken = texts.join(F.broadcast(chosen), "id").orderBy("id", "text", "label").toPandas()  # as few rows as were chosen
+    words = [_WORD.findall(t.lower()) for t in taken["text"]]
+    kept = _without_copies(words)
+    taken, words = taken.iloc[kept], [words[k] for k in kept]
     toxic = taken["label"].to_numpy(np.int64)
     if len(set(toxic)) < 2:
         return ToxicityModel()
-    words = [_WORD.findall(t.lower()) for t in taken["text"]]
     marked = _markers([set(w) for w in words], toxic)
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for ws in words for w in ws))}
     insult = np.array([any(f in marked for f in features(w)) for w in vocabulary], bool)
     seen = Counter(f for w in vocabulary for f in features(w))
     names = {f: i + 1 for i, f in enumerate(f for f, n in seen.items() if n > 1 or f[-1] == " ")}
-    own = np.zeros((len(vocabulary), 5), np.int64)  # 0: no feature
+    own = np.zeros((len(vocabulary), 7), np.int64)  # 0: no feature
     for i, w in enumerate(vocabulary):
         ids = [names.get(f, 0) for f in features(w)]
         own[i, :len(ids)] = ids
@@ -177,7 +194,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     order = np.argsort(rng.random(ids.shape[1]) - target.any(0) * (rng.random(ids.shape[1]) < 0.7))[:most_chains]
     ids, valid, target = ids[:, order], valid[:, order], target[:, order]
 
-    model, step = ToxicityModel(), 0.5
+    model, step = ToxicityModel(), 1.5
     weight, scale = np.zeros(len(names) + 1), np.full(len(names) + 1, 1e-6)
     rest, rest_scale = np.array([-4.0, 0, 0, 0, 0, 0]), np.full(6, 1e-6)  # base, start, moves
     moved = np.array([[(valid[1:] & (target[:-1] == i) & (target[1:] == j)).sum() for j in (False, True)] for i in (False, True)])
@@ -196,12 +213,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     model.base, model.start, model.move = float(rest[0]), float(rest[1]), rest[2:].reshape(2, 2)
 
     x = np.array([_summary(m) for m in model.word_marginals(list(taken["text"]))])
-    share = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
+    prior = labels.where(f"{label_col} IN (0, 1)").agg(F.avg(label_col)).first()[0]
+    share = np.where(toxic == 1, prior / toxic.sum(), (1 - prior) / (1 - toxic).sum())
     model.document = np.zeros(3)
-    for _ in range(50):  # Newton steps of a logistic fit in which both labels weigh the same
+    for _ in range(50):  # Newton steps of a logistic fit in which labels weigh as in the whole table
         p = 1 / (1 + np.exp(-x @ model.document))
-        slope = x.T @ (share * (p - toxic)) + 1e-3 * model.document
-        model.document = model.document - np.linalg.solve((x.T * (share * p * (1 - p))) @ x + 1e-3 * np.eye(3), slope)
+        slope = x.T @ (share * (p - toxic)) + 1e-4 * model.document
+        model.document = model.document - np.linalg.solve((x.T * (share * p * (1 - p))) @ x + 1e-4 * np.eye(3), slope)
     model.known = {}
     return model
 
