@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role",
+def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
+                        speaker_col: str = "role",
                         text_col: str = "text", system: str = "system", part_turns: int = 512) -> DataFrame:
     """One row per conversation, participant and part: the conversation's id, ``assistant`` (the
     participant), ``part``, ``n_turns``, ``text`` and ``mask``, the spans of ``text`` (start and
@@ -27,28 +28,37 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     conversation are left out. Conversations of system messages alone have no participant, hence no row.
     """
     rows = turns.where(F.col(conversation_col).isNotNull()).select(
-        F.col(conversation_col).alias("id"), F.coalesce(F.floor(F.col(turn_col) / part_turns), F.lit(-1)).cast("long").alias("part"),
+        F.col(conversation_col).alias("id"),
+        F.coalesce(F.floor(F.col(turn_col) / part_turns), F.lit(-1)).cast("long").alias("part"),
         F.col(turn_col).alias("turn"), F.coalesce(speaker_col, F.lit("unknown")).alias("speaker"),
         F.coalesce(text_col, F.lit("")).alias("said")).distinct()
-    speakers = rows.where(F.col("speaker") != system).select("id", F.col("speaker").alias("assistant")).distinct()
-    parts = rows.groupBy("id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns"))
+    speakers = rows.where(F.col("speaker") != system).select("id",
+                                                             F.col("speaker").alias("assistant")).distinct()
+    parts = rows.groupBy("id",
+                         "part").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said")))
+                                     .alias("turns"))
     own = F.col("assistant")
 
     def message(t):
         head = (F.when(t["speaker"] == system, F.lit("system")).when(t["speaker"] == own, F.lit("assistant"))
                 .otherwise(F.concat(F.lit("user name="), F.regexp_replace(t["speaker"], r"\s+", "_"))))
         return F.struct(F.concat(F.lit("<|im_start|>"), head, F.lit("\n")).alias("head"),
-                        F.concat(t["said"], F.lit("<|im_end|>")).alias("body"), (t["speaker"] == own).alias("learn"))
+                        F.concat(t["said"], F.lit("<|im_end|>")).alias("body"),
+                        (t["speaker"] == own).alias("learn"))
 
     def add(state, m):
         start = state["at"] + F.length(m["head"])
         end = start + F.length(m["body"])
         span = F.struct(start.alias("start"), end.alias("end"))
-        return F.struct((end + 1).alias("at"), F.when(m["learn"], F.concat(state["mask"], F.array(span))).otherwise(state["mask"]).alias("mask"))
+        return F.struct((end + 1).alias("at"),
+                        F.when(m["learn"], F.concat(state["mask"], F.array(span))).otherwise(state["mask"])
+                        .alias("mask"))
 
-    start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int>>)").alias("mask"))
+    start = F.struct(F.lit(0).alias("at"),
+                     F.expr("CAST(array() AS array<struct<start:int,end:int>>)").alias("mask"))
     rendered = parts.join(speakers, "id").withColumn("messages", F.transform("turns", message))
     return rendered.select(
         F.col("id").alias(conversation_col), "assistant", "part", F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("messages", lambda m: F.concat(m["head"], m["body"], F.lit("\n"))), "").alias("text"),
+        F.array_join(F.transform("messages", lambda m: F.concat(m["head"], m["body"], F.lit("\n"))),
+                     "").alias("text"),
         F.aggregate("messages", start, add, lambda s: s["mask"]).alias("mask"))

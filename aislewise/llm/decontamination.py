@@ -84,7 +84,8 @@ def _windows(word: np.ndarray, slot: np.ndarray, size: int) -> tuple[np.ndarray,
     return mixed, literal >= min(2, size)
 
 
-def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int, wanted: np.ndarray | None = None) -> DataFrame:
+def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int,
+                     wanted: np.ndarray | None = None) -> DataFrame:
     """Windows of the whole texts: ``id``, ``template`` (a hash of the text's template and of
     which placeholders hold equal values), ``n_windows``, ``at``, ``window`` and ``slots``, the
     placeholder values. With ``wanted``, a sorted array of hashes, only windows among them."""
@@ -100,15 +101,18 @@ def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int, wan
             for key, text in zip(batch["id"], batch["text"], strict=True):
                 word, slot = template_of(text, codes)
                 mixed, good = _windows(word, slot, size)
-                at = np.flatnonzero(good if present is None else good & present[(mixed & np.uint64(len(present) - 1)).astype(np.int64)])
+                at = np.flatnonzero(good if present is None
+                                    else good & present[(mixed & np.uint64(len(present) - 1)).astype(np.int64)])
                 if present is not None and len(at):
-                    at = at[wanted[np.minimum(np.searchsorted(wanted, mixed[at]), len(wanted) - 1)] == mixed[at]]
+                    at = at[wanted[np.minimum(np.searchsorted(wanted, mixed[at]), len(wanted) - 1)]
+                            == mixed[at]]
                 if not len(at):
                     continue
                 same = np.unique(slot, return_inverse=True)[1]  # renumbered below by first use
                 order = np.unique(same, return_index=True)[1][same]
                 out.append(pd.DataFrame({
-                    "id": key, "template": np.uint64(xxhash.xxh64_intdigest(word.tobytes() + order.tobytes())).astype(np.int64),
+                    "id": key, "template": np.uint64(xxhash.xxh64_intdigest(word.tobytes() + order.tobytes()))
+                    .astype(np.int64),
                     "n_windows": int(good.sum()), "at": at, "window": mixed[at].view(np.int64),
                     "slots": list(slot[at[:, None] + np.arange(size)].view(np.int64))}))
             if out:
@@ -121,7 +125,8 @@ def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int, wan
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         item_col: str = "item_id", size: int = 5, coverage: float = 0.8, most_in_memory: int = 2_000_000) -> DataFrame:
+                         item_col: str = "item_id", size: int = 5, coverage: float = 0.8,
+                         most_in_memory: int = 2_000_000) -> DataFrame:
     """One row per document and benchmark item found in it: both ids, ``covered``, the share
     of the item's windows found, and ``changed``, whether a value differs from the item's.
 
@@ -134,20 +139,25 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     index = template_windows(benchmark, item_col, text_col, size)
     firsts = index.groupBy("template").agg(F.min("id").alias("item"))
     index = index.join(firsts, "template").where("id <=> item").distinct().select(
-        "item", F.col("n_windows").alias("of"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
+        "item", F.col("n_windows").alias("of"), F.col("at").alias("item_at"), "window",
+        F.col("slots").alias("item_slots"))
     wanted = None
     if index.count() <= most_in_memory:
-        wanted = np.unique(np.array([r.window for r in index.select("window").distinct().collect()], np.int64).view(np.uint64))
+        wanted = np.unique(np.array([r.window for r in index.select("window").distinct().collect()],
+                                    np.int64).view(np.uint64))
         index = F.broadcast(index)
         if not len(wanted):
             docs = docs.limit(0)
-    hits = template_windows(docs, id_col, text_col, size, wanted if wanted is None or len(wanted) else None).join(index, "window")
+    hits = template_windows(docs, id_col, text_col, size,
+                            wanted if wanted is None or len(wanted) else None).join(index, "window")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["item_slots"] != 0)
     readings = (hits.groupBy("id", "template", "item", "of", (F.col("at") - F.col("item_at")).alias("shift"))
-                .agg(F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
+                .agg(F.collect_set("item_at").alias("found"),
+                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
     consistent = readings.where(F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
     covered = consistent.groupBy("id", "template", "item", "of").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.col("of")).alias("covered"),
         F.max(F.exists("pairs", lambda s: s["item_slots"] != s["slots"])).alias("changed"))
-    return (covered.where(F.col("covered") >= coverage).groupBy("id", "item").agg(F.max("covered").alias("covered"), F.min("changed").alias("changed"))
+    return (covered.where(F.col("covered") >= coverage).groupBy("id", "item")
+            .agg(F.max("covered").alias("covered"), F.min("changed").alias("changed"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "covered", "changed"))

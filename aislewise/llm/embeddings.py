@@ -77,7 +77,8 @@ class MultiIndex:
         away -= (away * x).sum(1, keepdims=True) * x
         away /= np.maximum(np.sqrt((away * away).sum(1, keepdims=True)), 1e-12)
         partner = index.cells(threshold * x + np.sqrt(max(0.0, 1 - threshold ** 2)) * away, 1)
-        rank = np.concatenate([(index.cells(x[i:i + 100], size * size) == partner[i:i + 100]).argmax(1) for i in range(0, len(x), 100)])
+        rank = np.concatenate([(index.cells(x[i:i + 100], size * size) == partner[i:i + 100]).argmax(1)
+                               for i in range(0, len(x), 100)])
         index.visits = int(np.quantile(rank, recall, method="higher")) + 1
         return index
 
@@ -102,11 +103,14 @@ def _compare(rows: pd.DataFrame, threshold: float, width: int) -> pd.DataFrame:
             break
         root_a = lower
     return pd.DataFrame({"id": np.concatenate([a, b]), "root": np.concatenate([root_a, root_b]),
-                         "links": np.concatenate([linked @ held["copies"].to_numpy()[j], seeking["copies"].to_numpy()[i] @ linked])})
+                         "links": np.concatenate([linked @ held["copies"].to_numpy()[j],
+                                                  seeking["copies"].to_numpy()[i] @ linked])})
 
 
-def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                           threshold: float = 0.93, recall: float = 0.99, sample: int = 20_000, per_cell: int = 2000,
+def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
+                           label_col: str = "label",
+                           threshold: float = 0.93, recall: float = 0.99, sample: int = 20_000,
+                           per_cell: int = 2000,
                            block: int = 1024) -> DataFrame:
     """One row per row of ``rows``: its id, ``n_links`` (other vectors with the same label and a
     cosine of at least ``threshold``), ``component_id`` (the smallest id reachable over links, itself
@@ -121,23 +125,29 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     all_rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                            F.col(vector_col).cast("array<double>").alias("vector"))
     sound = F.col("label").isNotNull() & F.coalesce(
-        F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0), F.lit(False))
+        F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+        & F.exists("vector", lambda v: v != 0), F.lit(False))
     # equal vectors, with the smallest id and a key of their own
-    distinct = checkpointed(all_rows.where(sound).groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    distinct = checkpointed(all_rows.where(sound).groupBy("label", "vector")
+                            .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
                             .withColumn("id", F.monotonically_increasing_id()))
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
-        return all_rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+        return all_rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
+                               F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     width += width % 2
     share = min(1.0, sample / count)
-    drawn = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= share * (1 << 30)).select("vector").toPandas()["vector"]
-    index = MultiIndex.fit(_unit(drawn, width), min(256, max(4, round((count / per_cell) ** 0.5))), threshold, recall)
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+    drawn = distinct.where(draw <= share * (1 << 30)).select("vector").toPandas()["vector"]
+    size = min(256, max(4, round((count / per_cell) ** 0.5)))
+    index = MultiIndex.fit(_unit(drawn, width), size, threshold, recall)
 
     @F.pandas_udf("array<int>")
     def visited(vectors: pd.Series) -> pd.Series:
-        return pd.Series([c for i in range(0, len(vectors), 500) for c in index.cells(_unit(vectors.iloc[i:i + 500], width), index.visits)])
+        return pd.Series([c for i in range(0, len(vectors), 500)
+                          for c in index.cells(_unit(vectors.iloc[i:i + 500], width), index.visits)])
 
-    placed = checkpointed(distinct.withColumn("cells", visited("vector")).withColumn("length", F.size("vector")))
+    placed = checkpointed(distinct.withColumns({"cells": visited("vector"), "length": F.size("vector")}))
     place = ["label", "length", "cell"]
     held = placed.withColumn("cell", F.col("cells")[0])
     seeks = placed.withColumn("cell", F.explode("cells"))
@@ -146,10 +156,13 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
 
     def dealt(side: DataFrame, own: str, other: str, seeking: bool) -> DataFrame:
         """Each row in one block of its own side, met with every block of the other."""
-        mine, theirs = F.pmod(F.xxhash64("id"), F.col(own)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
-        return side.join(blocks, place).select(*place, mine.alias(own), theirs.alias(other), "id", "vector", "copies", F.lit(seeking).alias("seeks"))
+        mine = F.pmod(F.xxhash64("id"), F.col(own))
+        theirs = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        return side.join(blocks, place).select(*place, mine.alias(own), theirs.alias(other), "id", "vector",
+                                               "copies", F.lit(seeking).alias("seeks"))
 
-    pairs = dealt(seeks, "seek_blocks", "held_blocks", True).unionByName(dealt(held, "held_blocks", "seek_blocks", False))
+    pairs = dealt(seeks, "seek_blocks", "held_blocks", True).unionByName(
+        dealt(held, "held_blocks", "seek_blocks", False))
     links = checkpointed(pairs.groupBy(*place, "seek_blocks", "held_blocks").applyInPandas(
         lambda block_rows: _compare(block_rows, threshold, width), "id long, links long, root long"))
     roots = connected_components(links, "id", "root")
@@ -158,7 +171,9 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
              .withColumn("component", F.coalesce("component", "id")))
     lowest = found.groupBy("component").agg(F.min("first").alias("component_id"))
     found = found.join(lowest, "component").select(
-        "label", "vector", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "label", "vector", "component_id",
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     out = all_rows.join(found, ["label", "vector"], "left").select(
-        F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+        F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "id").alias("component_id"))
     return out.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))

@@ -24,7 +24,8 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, by a network trained on the rows not held out."""
     docs = _table(spark, data_dir, "documents")
     net = language.train_language_model(docs.where(~held_out()))
-    return docs.select("doc_id", held_out().alias("held_out"), language.predict_language(net, "text").alias("p")).select(
+    return docs.select("doc_id", held_out().alias("held_out"),
+                       language.predict_language(net, "text").alias("p")).select(
         "doc_id", "held_out", "p.*")
 
 
@@ -32,8 +33,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of the rows not held out."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     model = toxicity.train_toxicity_model(docs, labels.where(~held_out()))
-    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score_toxicity(model, "text").alias("p"))
-    return scored.select("doc_id", "held_out", "p.score", (F.col("p.score") >= 0.7).cast("int").alias("predicted"), "p.spans")
+    scored = docs.select("doc_id", held_out().alias("held_out"),
+                         toxicity.score_toxicity(model, "text").alias("p"))
+    return scored.select("doc_id", "held_out", "p.score",
+                         (F.col("p.score") >= 0.7).cast("int").alias("predicted"), "p.spans")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secrets.find_secrets(_table(spark, data_dir, "documents"))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])),
+                            ",")
 
     basic = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
     counts = [F.size(F.expr(f"filter(secrets, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}")
@@ -60,19 +64,22 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     places = F.flatten(F.transform(phrases, lambda m: m["places"]))
     return (found.withColumn("places", places)
-            .select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").alias("first_word"),
+            .select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                    F.array_min("places").alias("first_word"),
                     F.array_max("places").alias("last_word"), labels(phrases).alias("base_labels"),
                     labels(F.col("matches")).alias("labels"), "score"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, copied or with other values."""
-    return decontamination.find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return decontamination.find_benchmark_items(_table(spark, data_dir, "documents"),
+                                                _table(spark, data_dir, "benchmark"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4,096 tokens; exact copies never share one."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"), packing.token_estimate("text"), F.xxhash64("text"))
+    return packing.pack_documents(_table(spark, data_dir, "documents"), packing.token_estimate("text"),
+                                  F.xxhash64("text"))
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def sample_per_label(rows: DataFrame, label: str, key: str, per_label: int) -> D
     A row is taken when the hash of its key falls under its label's share, so the choice
     repeats exactly and nothing is sorted or shuffled. Rows with a NULL label are left out.
     """
-    counts = {r[label]: r["count"] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
+    counts = {r[label]: r["count"] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count()
+              .collect()}
     share = F.lit(0.0)
     for value, count in counts.items():
         share = F.when(F.col(label) == value, min(1.0, per_label / count)).otherwise(share)

@@ -23,7 +23,8 @@ WIDTHS = (2, 3, 4)
 _MARGIN = max(WIDTHS) - 1
 
 #: ASCII letters in lower case; every other ASCII byte reads as a space, 0 is padding.
-_FOLD = np.array([32 if b < 128 and not chr(b).isalpha() else b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+_FOLD = np.array([32 if b < 128 and not chr(b).isalpha() else b + 32 if 65 <= b <= 90 else b
+                  for b in range(256)], np.uint8)
 
 
 def windows_of(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,7 +41,8 @@ def windows_of(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.
         if n:
             used[at + n - 1] = len(c) - (n - 1) * size
         at += n
-    return np.pad(flat.reshape(-1, size), ((0, 0), (0, _MARGIN))), np.repeat(np.arange(len(texts)), counts), used
+    return np.pad(flat.reshape(-1, size),
+                  ((0, 0), (0, _MARGIN))), np.repeat(np.arange(len(texts)), counts), used
 
 
 @dataclass
@@ -61,10 +63,12 @@ class ByteConvNet:
         self.dense = rng.normal(0, 0.2, (len(WIDTHS) * self.filters, len(self.classes))).astype(np.float32)
         self.bias = np.zeros(len(self.classes), np.float32)
 
-    def fit(self, windows: np.ndarray, labels: np.ndarray, epochs: int = 6, batch: int = 128, rate: float = 0.01) -> ByteConvNet:
+    def fit(self, windows: np.ndarray, labels: np.ndarray, epochs: int = 6, batch: int = 128,
+            rate: float = 0.01) -> ByteConvNet:
         """Adam on the cross-entropy; every class weighs the same."""
         rng = np.random.default_rng(self.seed)
-        weight = (len(labels) / np.maximum(1, np.bincount(labels, minlength=len(self.classes))) / len(self.classes))[labels]
+        weight = (len(labels) / np.maximum(1, np.bincount(labels, minlength=len(self.classes)))
+                  / len(self.classes))[labels]
         params = [*self.tables.values(), self.dense, self.bias]
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
         step = 0
@@ -134,15 +138,18 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
+def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         label_col: str = "lang",
                          per_language: int = 1500, chars: int = 600) -> ByteConvNet:
     """Fit the network on about ``per_language`` rows of each label, ``chars`` characters
     from a place of each text chosen by the hash of its id. Rows with a NULL or empty text or a NULL
     label teach nothing. Half of the windows are cut short, so that short texts are learned too."""
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                           F.col(label_col).alias("label"))
     start = F.pmod(F.xxhash64("id"), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
     taken = (sample_per_label(rows.where("length(text) > 0"), "label", "id", per_language)
-             .select("id", "label", F.substring("text", start, F.lit(chars)).alias("text")).orderBy("id", "text").toPandas())
+             .select("id", "label", F.substring("text", start, F.lit(chars)).alias("text"))
+             .orderBy("id", "text").toPandas())
     net = ByteConvNet(sorted(taken["label"].unique()))
     if not net.classes:
         return net

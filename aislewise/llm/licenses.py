@@ -56,14 +56,16 @@ def words(text: Column) -> Column:
 
 
 def _template_rows(spark: SparkSession, templates: tuple[Template, ...], threshold: float) -> list[tuple]:
-    rows = spark.createDataFrame([(t.label, t.text, t.phrase) for t in templates], "label string, text string, phrase boolean")
+    rows = spark.createDataFrame([(t.label, t.text, t.phrase) for t in templates],
+                                 "label string, text string, phrase boolean")
     return [(r.label, r.phrase, r.words, math.ceil((1.0 if r.phrase else threshold) * len(set(r.words)) - 1e-9))
             for r in rows.select("label", "phrase", words(F.col("text")).alias("words")).collect() if r.words]
 
 
 def _by_frequency(docs: DataFrame, text_col: str, vocabulary: list[str]) -> list[str]:
     """``vocabulary``, the words in fewest documents first (ties by word)."""
-    held = docs.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), words(F.col(text_col)))).alias("word"))
+    held = docs.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), words(F.col(text_col))))
+                       .alias("word"))
     counts = dict(held.groupBy("word").count().collect())  # no more rows than the templates have words
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
@@ -85,28 +87,37 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     index = []
     for label, phrase, ws, need in rows:
         ranked = sorted(set(ws), key=place.get)
-        index += [(w, label, phrase, ws, ranked, need, i) for i, w in enumerate(ranked[:len(ranked) - need + 1])]
+        prefix = ranked[:len(ranked) - need + 1]
+        index += [(w, label, phrase, ws, ranked, need, i) for i, w in enumerate(prefix)]
     prefixes = F.broadcast(spark.createDataFrame(
-        index, "word string, label string, phrase boolean, words array<string>, ranked array<string>, need int, at int"))
-    known, rare = F.array(*map(F.lit, order)), F.array(*[F.lit(w) for w in sorted({r[0] for r in index}, key=place.get)])
+        index, "word string, label string, phrase boolean, words array<string>, ranked array<string>,"
+               " need int, at int"))
+    known = F.array(*map(F.lit, order))
+    rare = F.array(*map(F.lit, sorted({r[0] for r in index}, key=place.get)))
 
     # Blocks start at every multiple of the stride; a row is one map task's, whose hash map sums it
-    blocks = (docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), words(F.col(text_col)).alias("all"))
+    blocks = (docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
+                          words(F.col(text_col)).alias("all"))
               .select("id", "row", F.size("all").alias("n_words"), F.posexplode_outer(F.expr(
-                  f"transform(sequence(0, greatest(size(all) - 1, 0), {stride}), i -> slice(all, i + 1, {stride + longest - 1}))")).alias("number", "block")))
+                  f"transform(sequence(0, greatest(size(all) - 1, 0), {stride}),"
+                  f" i -> slice(all, i + 1, {stride + longest - 1}))")).alias("number", "block")))
     held = blocks.withColumn("held", F.array_intersect(known, "block"))  # in the order of frequency
     keyed = held.select("*", F.explode_outer(F.array_intersect(rare, "held")).alias("word"))
     first = F.element_at(F.array_intersect("held", "ranked"), 1) == F.col("word")
     left = F.size("held") - F.array_position("held", F.col("word")) + 1
     found = keyed.join(prefixes, "word", "left").withColumn(
-        "passed", first & (F.size("held") >= F.col("need")) & (F.least(F.size("ranked") - F.col("at"), left) >= F.col("need")))
+        "passed", first & (F.size("held") >= F.col("need"))
+        & (F.least(F.size("ranked") - F.col("at"), left) >= F.col("need")))
     common = F.when(F.col("passed"), F.size(F.array_intersect("held", "ranked")))
-    places = F.expr(f"transform(filter(sequence(0, {stride - 1}), i -> slice(block, i + 1, size(words)) = words), i -> CAST(number AS long) * {stride} + i)")
+    places = F.expr(
+        f"transform(filter(sequence(0, {stride - 1}), i -> slice(block, i + 1, size(words)) = words),"
+        f" i -> CAST(number AS long) * {stride} + i)")
     found = found.withColumn("common", common).withColumn(
         "places", F.when((F.col("common") >= F.col("need")) & F.col("phrase"), places))
     match = F.when((F.col("common") >= F.col("need")) & (~F.col("phrase") | (F.size("places") > 0)), F.struct(
         "label", "phrase", (F.col("common") / F.size("ranked")).alias("containment"), "places"))
     return (found.select("id", "row", "n_words", match.alias("match"))
-            .groupBy("row").agg(F.first("id").alias("id"), F.max("n_words").cast("long").alias("n_words"), F.collect_list("match").alias("matches"))
+            .groupBy("row").agg(F.first("id").alias("id"), F.max("n_words").cast("long").alias("n_words"),
+                                F.collect_list("match").alias("matches"))
             .select(F.col("id").alias(id_col), "n_words", "matches",
                     F.coalesce(F.array_max(F.col("matches.containment")), F.lit(0.0)).alias("score")))

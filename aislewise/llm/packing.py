@@ -27,7 +27,8 @@ def pack(sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[H
     """
     often = [Counter(sources), Counter(clusters)]
     # only values that can conflict need a bit
-    source_bit = {v: 1 << i for i, v in enumerate(v for v, n in often[0].items() if v is not None and n > per_source)}
+    source_bit = {v: 1 << i
+                  for i, v in enumerate(v for v, n in often[0].items() if v is not None and n > per_source)}
     cluster_bit = {v: 1 << i for i, v in enumerate(v for v, n in often[1].items() if v is not None and n > 1)}
     planes: list[list[int]] = []  # per bin, one source bitmap for each of the documents allowed
     held: list[int] = []  # per bin, the bitmap of clusters
@@ -58,7 +59,8 @@ def token_estimate(text: Column | str) -> Column:
     return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4).cast("long")
 
 
-def pack_documents(docs: DataFrame, tokens: Column, cluster: Column, id_col: str = "doc_id", source_col: str = "source",
+def pack_documents(docs: DataFrame, tokens: Column, cluster: Column, id_col: str = "doc_id",
+                   source_col: str = "source",
                    capacity: int = 4096, per_source: int = 4, batch: int = 20_000) -> DataFrame:
     """One row per piece of a document: its id, ``piece`` (from 0), ``first_token`` (the piece's
     place in the document), ``tokens``, ``bin_id`` and ``bin_start`` (its place in the bin).
@@ -84,20 +86,24 @@ def pack_documents(docs: DataFrame, tokens: Column, cluster: Column, id_col: str
             yield place(pd.concat(waiting), f"{task}-{number}")
 
     def place(rows: pd.DataFrame, name: str) -> pd.DataFrame:
-        pieces = rows.loc[rows.index.repeat((rows["tokens"] - 1).clip(lower=0) // capacity + 1)] if rows.index.is_unique else None
+        pieces = rows.loc[rows.index.repeat((rows["tokens"] - 1).clip(lower=0) // capacity
+                                            + 1)] if rows.index.is_unique else None
         if pieces is None:
             return place(rows.reset_index(drop=True), name)
         pieces = pieces.assign(piece=pieces.groupby(level=0).cumcount()).reset_index(drop=True)
         pieces["first_token"] = pieces["piece"] * capacity
         pieces["tokens"] = (pieces["tokens"] - pieces["first_token"]).clip(upper=capacity)
         known = pieces[["source", "cluster"]].astype(object).where(pieces[["source", "cluster"]].notna(), None)
-        placed = pack(pieces["tokens"].tolist(), known["source"].tolist(), known["cluster"].tolist(), capacity, per_source)
+        placed = pack(pieces["tokens"].tolist(), known["source"].tolist(), known["cluster"].tolist(), capacity,
+                      per_source)
         pieces["bin_id"] = [f"{name}-{b}" for b, _ in placed]
         pieces["bin_start"] = [s for _, s in placed]
         return pieces[["id", "piece", "first_token", "tokens", "bin_id", "bin_start"]]
 
-    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.greatest(F.coalesce(tokens, F.lit(0)), F.lit(0)).cast("long").alias("tokens"),
-                       F.col(source_col).cast("string").alias("source"), cluster.cast("string").alias("cluster"))
+    rows = docs.select(F.col(id_col).cast("string").alias("id"),
+                       F.greatest(F.coalesce(tokens, F.lit(0)), F.lit(0)).cast("long").alias("tokens"),
+                       F.col(source_col).cast("string").alias("source"),
+                       cluster.cast("string").alias("cluster"))
     out = rows.hint("rebalance").mapInPandas(
         packed, "id string, piece int, first_token long, tokens long, bin_id string, bin_start int")
     return out.withColumn("id", F.col("id").cast(docs.schema[id_col].dataType)).withColumnRenamed("id", id_col)

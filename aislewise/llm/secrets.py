@@ -160,13 +160,15 @@ def _spans(text: Column, rule: Rule) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        grown = F.when(F.length(piece["value"]) >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        grown = F.when(F.length(piece["value"]) >= rule.least,
+                       F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), grown.alias("spans"))
 
     return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``secrets``: structs of ``start``, ``end`` (code points, end
     exclusive) and ``kind``, ordered by start, then by the order of ``rules``.
 
@@ -178,7 +180,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     none = F.expr("CAST(array() AS array<struct<start:int,end:int,kind:string>>)")
     rows = docs.drop("secrets")
     if indexed:
-        index = trigram_index(docs, id_col, text_col, sorted({t for q in indexed.values() for group in q for t in group}))
+        index = trigram_index(docs, id_col, text_col,
+                              sorted({t for q in indexed.values() for group in q for t in group}))
         found = candidates(index, indexed).select(F.col("id").alias("_id"), F.col("rules").alias("_rules"))
         rows = rows.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left").drop("_id")
     else:
@@ -189,9 +192,11 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
         spans.append(F.when(possible & text.rlike(rule.pattern), _spans(text, rule)).otherwise(none))
     order = {r.kind: i for i, r in enumerate(rules)}
     rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    keyed = F.transform(F.concat(*spans), lambda s: F.struct(s["start"], rank[s["kind"]].alias("rank"), s["end"], s["kind"]))
+    keyed = F.transform(F.concat(*spans),
+                        lambda s: F.struct(s["start"], rank[s["kind"]].alias("rank"), s["end"], s["kind"]))
     return rows.withColumn("secrets", F.transform(
-        F.array_sort(keyed), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).drop("_rules")
+        F.array_sort(keyed), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
+                                                s["kind"].alias("kind")))).drop("_rules")
 
 
 def redacted(text: Column | str, secrets: Column | str, mask: str = "[secret]") -> Column:
@@ -203,7 +208,9 @@ def redacted(text: Column | str, secrets: Column | str, mask: str = "[secret]")
         return F.substring(text, start + 1, end - start)
 
     def add(state: Column, s: Column) -> Column:
-        grown = F.when(s["start"] >= state["at"], F.concat(state["out"], between(state["at"], s["start"]), F.lit(mask))).otherwise(state["out"])
+        grown = F.when(s["start"] >= state["at"],
+                       F.concat(state["out"], between(state["at"], s["start"]),
+                                F.lit(mask))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), grown.alias("out"))
 
     done = F.aggregate(secrets, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,

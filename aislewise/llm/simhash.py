@@ -75,7 +75,8 @@ def _bits(word: str, low: int, n: int) -> str:
 
 def _segment_join(prints: DataFrame, width: int, crowd: int) -> DataFrame:
     """Pairs (a, b) of different fingerprints with a segment equal or one deletion apart."""
-    segments = ", ".join(f"struct({low} AS low, {_bits('print', low, n)} AS segment)" for low, n in _pieces(width))
+    segments = ", ".join(f"struct({low} AS low, {_bits('print', low, n)} AS segment)"
+                         for low, n in _pieces(width))
     plain = prints.selectExpr("print", f"inline(array({segments}))")
     # deleting one set bit gives the other segment of a pair in which that bit is unset
     deleted = plain.selectExpr(
@@ -92,7 +93,8 @@ def _segment_join(prints: DataFrame, width: int, crowd: int) -> DataFrame:
     pairs = near.selectExpr("a.print AS a", "b.print AS b")
     if a is plain:
         return pairs
-    return pairs.unionByName(_crowded_join(*(side.join(crowded, ["low", "segment"]) for side in (plain, index)), width))
+    return pairs.unionByName(_crowded_join(*(side.join(crowded, ["low", "segment"]) for side in (plain, index)),
+                                           width))
 
 
 def _crowded_join(plain: DataFrame, index: DataFrame, width: int) -> DataFrame:
@@ -104,9 +106,11 @@ def _crowded_join(plain: DataFrame, index: DataFrame, width: int) -> DataFrame:
     half = width // 2
 
     def keyed(side: DataFrame) -> DataFrame:
-        masked = "CASE low " + " ".join(
-            f"WHEN {low} THEN array({', '.join(f'struct({p} AS piece, {_bits("print", p, n)} AS bits)' for p, n in _pieces(half, low, width))})"
-            for low, _ in _pieces(width)) + " END"
+        masked = "CASE low"
+        for low, _ in _pieces(width):
+            others = (f"struct({p} AS piece, {_bits('print', p, n)} AS bits)" for p, n in _pieces(half, low, width))
+            masked += f" WHEN {low} THEN array({', '.join(others)})"
+        masked += " END"
         return (side.selectExpr("*", f"inline({masked})")
                 .selectExpr("*", f"posexplode(transform(sequence(0, {half - 1}), i -> bits & ~shiftleft(1L, i))) AS (wild, rest)"))
 
@@ -140,7 +144,8 @@ def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     each return a row. Documents without an id keep their row and lend no component its id.
     Other columns of ``docs`` are not read. No documents: no rows.
     """
-    marked = checkpointed(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("print")))
+    marked = checkpointed(docs.select(F.col(id_col).alias("id"),
+                                      fingerprint(text_col, shingle_words).alias("print")))
     firsts = marked.groupBy("print").agg(F.min("id").alias("first"))
     roots = connected_components(linked_fingerprints(firsts.select("print"), max_distance), "a", "b")
     rooted = firsts.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
@@ -148,4 +153,5 @@ def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     components = rooted.join(lowest, "root").select("print", "component_id")
     return marked.join(components, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        "component_id")

@@ -108,14 +108,17 @@ class ToxicityModel:
         known, evidence, out = self.known, self.evidence, []
         batch, size = [], 0
         for k, text in enumerate(texts):
-            parts = [np.array([known.get(w) or evidence(w) for w in _WORD.findall(s)], np.float32) for _, s in _slices(text)]
+            parts = [np.array([known.get(w) or evidence(w) for w in _WORD.findall(s)], np.float32)
+                     for _, s in _slices(text)]
             batch.append(np.concatenate([np.zeros(0, np.float32), *parts]))
             size += len(batch[-1])
             if size > 1 << 19 or k == len(texts) - 1:
                 laid = [chains(scores) for scores in batch]
-                tagged = marginals(*(np.concatenate([x[i] for x in laid], 1) for i in (0, 1)), self.move, self.start)[0] if size else np.zeros((CHAIN, 0))
+                tagged = marginals(*(np.concatenate([x[i] for x in laid], 1) for i in (0, 1)), self.move,
+                                   self.start)[0] if size else np.zeros((CHAIN, 0))
                 ends = np.cumsum([x[0].shape[1] for x in laid])
-                out += [tagged[:, e - x[0].shape[1]:e].T.ravel()[:len(s)] for s, x, e in zip(batch, laid, ends, strict=True)]
+                out += [tagged[:, e - x[0].shape[1]:e].T.ravel()[:len(s)] for s, x,
+                        e in zip(batch, laid, ends, strict=True)]
                 batch, size = [], 0
         return out
 
@@ -134,7 +137,8 @@ def _without_copies(words: list[list[str]]) -> list[int]:
     seen: set[int] = set()
     kept = []
     for k, text in enumerate(words):
-        lowest = nsmallest(8, {zlib.crc32(" ".join(run).encode()) for run in zip(text, text[1:], text[2:], strict=False)})
+        lowest = nsmallest(8, {zlib.crc32(" ".join(run).encode())
+                               for run in zip(text, text[1:], text[2:], strict=False)})
         if 2 * len(seen.intersection(lowest)) <= len(lowest):
             kept.append(k)
         seen.update(lowest)
@@ -160,17 +164,22 @@ def _markers(words: list[set[str]], toxic: np.ndarray) -> set[str]:
     return {f for f, s in zip(names, strong, strict=True) if s and len(f) > 3}
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                         per_label: int = 2500, max_chars: int = 10_000, most_chains: int = 12_000, epochs: int = 80) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         label_col: str = "toxic",
+                         per_label: int = 2500, max_chars: int = 10_000, most_chains: int = 12_000,
+                         epochs: int = 80) -> ToxicityModel:
     """Learn from about ``per_label`` rows of ``labels`` for each label (0 and 1) and those of
     their texts that have 1 to ``max_chars`` characters. Words of toxic documents that carry a
     marker of toxic documents are labelled toxic, all other words clean, and the field is
     fitted to these labels on up to ``most_chains`` chains. Near copies count once. Without texts of both labels the
     model scores everything low."""
-    chosen = sample_per_label(labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("label IN (0, 1)"),
+    chosen = sample_per_label(labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+                              .where("label IN (0, 1)"),
                               "label", "id", per_label)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(f"length(text) BETWEEN 1 AND {max_chars}")
-    taken = texts.join(F.broadcast(chosen), "id").orderBy("id", "text", "label").toPandas()  # as few rows as were chosen
+    texts = docs.select(F.col(id_col).alias("id"),
+                        F.col(text_col).alias("text")).where(f"length(text) BETWEEN 1 AND {max_chars}")
+    taken = texts.join(F.broadcast(chosen), "id").orderBy("id", "text",
+                                                          "label").toPandas()  # as few rows as were chosen
     words = [_WORD.findall(t.lower()) for t in taken["text"]]
     kept = _without_copies(words)
     taken, words = taken.iloc[kept], [words[k] for k in kept]
@@ -187,19 +196,23 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
         ids = [names.get(f, 0) for f in features(w)]
         own[i, :len(ids)] = ids
 
-    laid = [(*chains(np.array([vocabulary[w] for w in ws], np.int64)), t) for ws, t in zip(words, toxic, strict=True) if ws]
+    laid = [(*chains(np.array([vocabulary[w] for w in ws], np.int64)), t)
+            for ws, t in zip(words, toxic, strict=True) if ws]
     ids, valid = (np.concatenate([x[i] for x in laid], 1) for i in (0, 1))
     target = insult[ids] & valid & np.concatenate([np.full(x[0].shape[1], x[2]) for x in laid]).astype(bool)
     rng = np.random.default_rng(7)
-    order = np.argsort(rng.random(ids.shape[1]) - target.any(0) * (rng.random(ids.shape[1]) < 0.7))[:most_chains]
+    order = np.argsort(rng.random(ids.shape[1]) - target.any(0)
+                       * (rng.random(ids.shape[1]) < 0.7))[:most_chains]
     ids, valid, target = ids[:, order], valid[:, order], target[:, order]
 
     model, step = ToxicityModel(), 1.5
     weight, scale = np.zeros(len(names) + 1), np.full(len(names) + 1, 1e-6)
     rest, rest_scale = np.array([-4.0, 0, 0, 0, 0, 0]), np.full(6, 1e-6)  # base, start, moves
-    moved = np.array([[(valid[1:] & (target[:-1] == i) & (target[1:] == j)).sum() for j in (False, True)] for i in (False, True)])
+    moved = np.array([[(valid[1:] & (target[:-1] == i) & (target[1:] == j)).sum() for j in (False, True)]
+                      for i in (False, True)])
     for _ in range(epochs):  # adaptive gradient steps on the likelihood, with a small penalty
-        tagged, expected = marginals(weight[own].sum(1)[ids] + rest[0], valid, rest[2:].reshape(2, 2), rest[1], True)
+        tagged, expected = marginals(weight[own].sum(1)[ids] + rest[0], valid, rest[2:].reshape(2, 2), rest[1],
+                                     True)
         error = (tagged - target) * valid
         per_word = np.bincount(ids.ravel(), error.ravel(), len(own))
         slope = np.bincount(own.ravel(), np.repeat(per_word, own.shape[1]), len(weight)) + 0.05 * weight
@@ -219,7 +232,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     for _ in range(50):  # Newton steps of a logistic fit in which labels weigh as in the whole table
         p = 1 / (1 + np.exp(-x @ model.document))
         slope = x.T @ (share * (p - toxic)) + 1e-4 * model.document
-        model.document = model.document - np.linalg.solve((x.T * (share * p * (1 - p))) @ x + 1e-4 * np.eye(3), slope)
+        model.document = model.document - np.linalg.solve((x.T * (share * p * (1 - p))) @ x + 1e-4 * np.eye(3),
+                                                          slope)
     model.known = {}
     return model
 

@@ -5,8 +5,10 @@ from collections import defaultdict
 from aislewise.llm.chat import rotate_perspectives
 
 TURNS = [
-    (1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi all 😀"), (1, 2, "Bob Ray", "Hello, Ann"), (1, 3, "Cy", None), (1, 4, "Ann", "Bye\nnow"),
-    (1, 4, "Ann", "Bye\nnow"), (2, 7, "user", "same turn"), (2, 7, "assistant", "same turn"), (2, None, None, "who?"), (3, 0, "system", "alone"),
+    (1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi all 😀"), (1, 2, "Bob Ray", "Hello, Ann"),
+    (1, 3, "Cy", None), (1, 4, "Ann", "Bye\nnow"),
+    (1, 4, "Ann", "Bye\nnow"), (2, 7, "user", "same turn"), (2, 7, "assistant", "same turn"),
+    (2, None, None, "who?"), (3, 0, "system", "alone"),
     (None, 0, "user", "lost"), *[(4, i, "AB"[i % 2], "t" * i) for i in range(25)],
 ]
 
@@ -23,17 +25,21 @@ def render(turns, own):
 
 
 def test_every_participant_is_the_assistant_once_per_part(spark):
-    got = rotate_perspectives(spark.createDataFrame([(*t, "clash") for t in TURNS], "conv_id long, turn long, role string, text string, assistant string"), part_turns=10).collect()
+    got = rotate_perspectives(spark.createDataFrame([(*t, "clash") for t in TURNS],
+                                                    "conv_id long, turn long, role string, text string, assistant string"), part_turns=10).collect()
     parts = defaultdict(set)
     for conv, turn, role, text in TURNS:
         if conv is not None:
-            parts[conv, -1 if turn is None else turn // 10].add((-1 if turn is None else turn, role or "unknown", text or ""))
+            parts[conv, -1 if turn is None else turn // 10].add((-1 if turn is None else turn,
+                                                                 role or "unknown", text or ""))
     want = {}
     for (conv, part), turns in parts.items():
         for own in {r or "unknown" for c, _, r, _ in TURNS if c == conv} - {"system"}:
             want[conv, own, part] = render([t[1:] for t in sorted(turns)], own)
-    assert {(r.conv_id, r.assistant, r.part): (r.text, [tuple(s) for s in r.mask]) for r in got} == want and len(got) == len(want)
+    assert {(r.conv_id, r.assistant, r.part): (r.text, [tuple(s) for s in r.mask])
+            for r in got} == want and len(got) == len(want)
 
 
 def test_no_turns(spark):
-    assert rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+    assert rotate_perspectives(spark.createDataFrame([],
+                                                     "conv_id long, turn long, role string, text string")).count() == 0

@@ -18,28 +18,36 @@ def docs():
     rng = random.Random(9)
 
     def filler(n):
-        return " ".join(rng.choice("the of river train apples gives and to stone cloud before".split()) for _ in range(n))
+        return " ".join(rng.choice("the of river train apples gives and to stone cloud before".split())
+                        for _ in range(n))
 
     return [
         (10, filler(300) + ". " + ITEMS[0][1] + " " + filler(50)),
-        (11, filler(20) + ".\n" + ITEMS[0][1].replace("Anna", "Zoe").replace("12", "77").replace("5", "31").replace("Boris", "Max Frank") + filler(9)),
-        (12, ITEMS[0][1].replace("Anna keep", "Maria keep").replace("Anna has", "Zoe has")),  # Anna stands for two people
+        (11, filler(20) + ".\n" + ITEMS[0][1].replace("Anna", "Zoe").replace("12", "77").replace("5", "31")
+         .replace("Boris", "Max Frank") + filler(9)),
+        (12, ITEMS[0][1].replace("Anna keep", "Maria keep").replace("Anna has",
+                                                                    "Zoe has")),  # Anna stands for two people
         (13, ITEMS[1][1].upper().lower()),
         (14, "The train leaves the old station at noon, " + filler(200)),
-        (15, filler(3000)), (16, None), (17, ""), (18, "Too short."), (None, ITEMS[1][1]), (13, ITEMS[1][1].upper().lower()),
+        (15, filler(3000)), (16, None), (17, ""), (18, "Too short."), (None, ITEMS[1][1]),
+        (13, ITEMS[1][1].upper().lower()),
         (19, "12 " * 100_000 + ITEMS[1][1].replace("80 km", "95 miles")),
     ]
 
 
 @pytest.mark.parametrize("most_in_memory", [0, 2_000_000])
 def test_copies_and_changed_questions(spark, docs, most_in_memory):
-    got = find_benchmark_items(spark.createDataFrame([(*d, "clash") for d in docs], "doc_id long, text string, item_id string"),
-                               spark.createDataFrame(ITEMS, "item_id long, text string"), most_in_memory=most_in_memory).collect()
-    assert {(r.doc_id, r.item_id, r.changed) for r in got} == {(10, 1, False), (11, 1, True), (13, 2, False), (None, 2, False), (19, 2, True)}
+    got = find_benchmark_items(spark.createDataFrame([(*d, "clash") for d in docs],
+                                                     "doc_id long, text string, item_id string"),
+                               spark.createDataFrame(ITEMS, "item_id long, text string"),
+                               most_in_memory=most_in_memory).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in got} == {(10, 1, False), (11, 1, True), (13, 2, False),
+                                                               (None, 2, False), (19, 2, True)}
     assert len(got) == 5 and all(0.8 <= r.covered <= 1 for r in got)
 
 
 def test_empty_tables(spark, docs):
     some, none = (spark.createDataFrame(rows, "doc_id long, text string") for rows in (docs, []))
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
-    assert find_benchmark_items(none, items).count() == 0 and find_benchmark_items(some, items.limit(0)).count() == 0
+    assert find_benchmark_items(none,
+                                items).count() == 0 and find_benchmark_items(some, items.limit(0)).count() == 0

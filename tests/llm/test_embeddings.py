@@ -15,7 +15,8 @@ def brute(rows, threshold):
 
     units = [unit(r[1]) for r in rows]
     links = [(i, j) for i in range(len(rows)) for j in range(i) if units[i] is not None and units[j] is not None
-             and rows[i][2] is not None and rows[i][2] == rows[j][2] and len(units[i]) == len(units[j]) and units[i] @ units[j] >= threshold]
+             and rows[i][2] is not None and rows[i][2] == rows[j][2] and len(units[i])
+             == len(units[j]) and units[i] @ units[j] >= threshold]
     for i, j in links:
         n[ids[i]], n[ids[j]] = n.get(ids[i], 0) + 1, n.get(ids[j], 0) + 1
     for _ in rows:
@@ -34,11 +35,16 @@ def test_links_equal_all_pairs_comparison(spark, block):
     for _ in range(25):
         base = rng.normal(size=16)
         for k in range(rng.integers(1, 25)):
-            rows.append([len(rows), (base + rng.normal(size=16) * 0.1 * (k > 2)).tolist(), int(rng.integers(0, 2))])
-    odd = [None, [], [0.0] * 16, [1.0, None, *[0.0] * 14], [float("nan")] * 16, [float("inf"), *[1.0] * 15], [1e200] * 16, [1e-200] * 16, [1.0, 2.0], [2.0, 4.0]]
-    rows += [[len(rows) + i, v, 0] for i, v in enumerate(odd)] + [[900, rows[0][1], None], [901, rows[0][1], None]]
-    docs = spark.createDataFrame([(*r, "clash") for r in rows], "vec_id long, embedding array<double>, label int, n_links string")
-    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(docs, block=block, recall=1.0).collect()}
+            rows.append([len(rows), (base + rng.normal(size=16) * 0.1 * (k > 2)).tolist(),
+                         int(rng.integers(0, 2))])
+    odd = [None, [], [0.0] * 16, [1.0, None, *[0.0] * 14], [float("nan")] * 16, [float("inf"), *[1.0] * 15],
+           [1e200] * 16, [1e-200] * 16, [1.0, 2.0], [2.0, 4.0]]
+    rows += [[len(rows) + i, v, 0] for i, v in enumerate(odd)] + [[900, rows[0][1], None],
+                                                                  [901, rows[0][1], None]]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows],
+                                 "vec_id long, embedding array<double>, label int, n_links string")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(docs, block=block, recall=1.0)
+           .collect()}
     want = brute(rows, 0.93)
     assert set(got) == set(want)
     pairs = sum(n for n, _ in want.values())
@@ -63,8 +69,10 @@ def test_visits_reach_the_target_recall():
 
 
 def test_repeated_rows_and_no_rows(spark):
-    rows = spark.createDataFrame([(4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (2, [0.0, 1.0], 1), (None, [0.0, 1.0], 1)], "vec_id long, embedding array<float>, label int")
+    rows = spark.createDataFrame([(4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (2, [0.0, 1.0], 1),
+                                  (None, [0.0, 1.0], 1)], "vec_id long, embedding array<float>, label int")
     got = sorted(map(tuple, near_duplicate_vectors(rows).collect()), key=str)
     assert got == sorted([(4, 1, 4, True), (4, 1, 4, True), (2, 1, 2, True), (None, 1, 2, False)], key=str)
     assert near_duplicate_vectors(rows.limit(0)).count() == 0
-    assert near_duplicate_vectors(rows.selectExpr("vec_id", "CAST(NULL AS array<float>) embedding", "label")).count() == 4
+    assert near_duplicate_vectors(rows.selectExpr("vec_id", "CAST(NULL AS array<float>) embedding",
+                                                  "label")).count() == 4

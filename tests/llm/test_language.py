@@ -11,24 +11,30 @@ SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["strø", "gn", "ück", "pf"]
 
 
 def text(rng, lang, words):
-    return " ".join("".join(rng.choice(SYLLABLES[lang]) for _ in range(rng.randrange(1, 4))) for _ in range(words))
+    return " ".join("".join(rng.choice(SYLLABLES[lang]) for _ in range(rng.randrange(1, 4)))
+                    for _ in range(words))
 
 
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(3)
-    return [(i, text(rng, lang, rng.choice([2, 9, 80])), lang) for i, lang in enumerate(rng.choices("aa bb cc".split(), [8, 1, 1], k=900))]
+    return [(i, text(rng, lang, rng.choice([2, 9, 80])), lang)
+            for i, lang in enumerate(rng.choices("aa bb cc".split(), [8, 1, 1], k=900))]
 
 
 def test_held_out_accuracy_and_odd_texts(spark, rows):
-    docs = spark.createDataFrame(rows + [(-1, None, "aa"), (-2, "", "bb"), (-3, "aa", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + [(-1, None, "aa"), (-2, "", "bb"), (-3, "aa", None)],
+                                 "doc_id long, text string, lang string")
     net = train_language_model(docs.where(~held_out()))
-    got = docs.select("doc_id", "lang", "text", held_out().alias("held_out"), predict_language(net, "text").alias("p")).select("*", "p.*").collect()
+    got = docs.select("doc_id", "lang", "text", held_out().alias("held_out"),
+                      predict_language(net, "text").alias("p")).select("*", "p.*").collect()
     tested = [r for r in got if r.held_out and r.text and r.lang]
     assert len(tested) > 200 and np.mean([r.lang == r.lang_pred for r in tested]) > 0.97
     assert all(0 <= r.score <= 1 for r in got)
-    odd = spark.createDataFrame([(None,), ("",), ("12 + 3 = ☃ ² Ⅷ",), ("x",), (text(random.Random(1), "bb", 60_000),)], "text string")
-    assert [r.p.lang_pred for r in odd.select(predict_language(net, "text").alias("p")).collect()][:3] == ["und"] * 3
+    odd = spark.createDataFrame([(None,), ("",), ("12 + 3 = ☃ ² Ⅷ",), ("x",),
+                                 (text(random.Random(1), "bb", 60_000),)], "text string")
+    assert [r.p.lang_pred for r in odd.select(predict_language(net, "text").alias("p"))
+            .collect()][:3] == ["und"] * 3
     assert odd.select(predict_language(net, "text").alias("p")).collect()[4].p.lang_pred == "bb"
 
 
@@ -54,6 +60,7 @@ def test_paired_tables_equal_plain_convolution():
 
 
 def test_sample_is_bounded_and_repeats(spark):
-    rows = spark.range(20_000).select("id", F.when(F.col("id") < 50, "rare").when(F.col("id") < 60, None).otherwise("common").alias("label"))
+    rows = spark.range(20_000).select("id", F.when(F.col("id") < 50, "rare").when(F.col("id") < 60, None)
+                                      .otherwise("common").alias("label"))
     counts = dict(sample_per_label(rows, "label", "id", 1000).groupBy("label").count().collect())
     assert counts["rare"] == 50 and 850 < counts["common"] < 1150 and None not in counts

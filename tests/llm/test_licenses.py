@@ -20,14 +20,19 @@ def places(words, phrase):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(6)
-    pool = ["cc", "BY", "general", "Public", "license", "all", "rights", "reserved", "é", "x1", "the", "K", "CC-by"]
+    pool = ["cc", "BY", "general", "Public", "license", "all", "rights", "reserved", "é", "x1", "the", "K",
+            "CC-by"]
     texts = [rng.choice([" ", ", ", "\n"]).join(rng.choices(pool, k=rng.randrange(1, 500))) for _ in range(150)]
-    texts += [None, "", "...", "word " * 127 + "all rights reserved", "w " * 200_000 + "cc by", NOTICES[3].text, "x " * 120 + NOTICES[2].text]
-    return [(i, t, "clash") for i, t in enumerate(texts)] + [(3, texts[3], "clash"), (None, "cc by cc by", "clash")]
+    texts += [None, "", "...", "word " * 127 + "all rights reserved", "w " * 200_000 + "cc by", NOTICES[3].text,
+              "x " * 120 + NOTICES[2].text]
+    return [(i, t, "clash") for i, t in enumerate(texts)] + [(3, texts[3], "clash"),
+                                                             (None, "cc by cc by", "clash")]
 
 
 def test_phrases_equal_plain_search(spark, rows, tmp_path):
-    spark.createDataFrame(rows, "doc_id long, text string, labels string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(rows,
+                          "doc_id long, text string, labels string").write.parquet(
+                              f"{tmp_path}/documents.parquet")
     got = sorted(jobs.license_scan(spark, str(tmp_path)).collect(), key=lambda r: (r.doc_id is None, r.doc_id))
     assert len(got) == len(rows)
     texts = {i: t for i, t, _ in rows}
@@ -35,23 +40,30 @@ def test_phrases_equal_plain_search(spark, rows, tmp_path):
         words = split(texts[r.doc_id])
         found = {p.label: places(words, p.text.split()) for p in PHRASES}
         starts = [i for where in found.values() for i in where]
-        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(starts), min(starts, default=None), max(starts, default=None))
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(starts),
+                                                                    min(starts, default=None),
+                                                                    max(starts, default=None))
         assert r.base_labels == ",".join(sorted(k for k, v in found.items() if v))
         assert set(r.base_labels.split(",")) <= set(r.labels.split(",")) | {""} and 0 <= r.score <= 1
 
 
 def test_containment_join_equals_all_blocks(spark):
     rng = random.Random(8)
-    templates = tuple(Template(f"t{k}", " ".join(rng.choices([f"w{i}" for i in range(30)], k=rng.randrange(3, 14)))) for k in range(12))
-    rows = [(i, " ".join(rng.choices([f"w{i}" for i in range(45)], k=rng.randrange(0, 60)))) for i in range(200)]
+    templates = tuple(Template(f"t{k}",
+                               " ".join(rng.choices([f"w{i}" for i in range(30)], k=rng.randrange(3, 14))))
+                               for k in range(12))
+    rows = [(i, " ".join(rng.choices([f"w{i}" for i in range(45)], k=rng.randrange(0, 60))))
+            for i in range(200)]
     docs, stride = spark.createDataFrame(rows, "doc_id long, text string"), 8
     length = stride + max(len(t.text.split()) for t in templates) - 1
-    got = {(r.doc_id, m.label) for r in find_licenses(docs, templates, 0.7, stride=stride).collect() for m in r.matches}
+    got = {(r.doc_id, m.label) for r in find_licenses(docs, templates, 0.7, stride=stride).collect()
+           for m in r.matches}
     want = set()
     for i, text in rows:
         for start in range(0, max(1, len(text.split())), stride):
             block = set(text.split()[start:start + length])
-            want |= {(i, t.label) for t in templates if len(block & set(t.text.split())) >= 0.7 * len(set(t.text.split())) - 1e-9}
+            want |= {(i, t.label) for t in templates
+                     if len(block & set(t.text.split())) >= 0.7 * len(set(t.text.split())) - 1e-9}
     assert got == want and len(want) > 50
 
 

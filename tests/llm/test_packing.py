@@ -29,17 +29,22 @@ def tightest(sizes, sources, clusters, capacity, per_source):
 def test_equals_looking_at_every_bin(seed):
     rng = random.Random(seed)
     n = 300
-    args = ([rng.randrange(0, 60) for _ in range(n)], [rng.choice(["a", "a", "a", "b", None]) for _ in range(n)],
+    args = ([rng.randrange(0, 60) for _ in range(n)],
+            [rng.choice(["a", "a", "a", "b", None]) for _ in range(n)],
             [rng.choice([1, 1, 2, None, *range(3, 90)]) for _ in range(n)], 100, 1 + seed % 3)
     assert pack(*args) == tightest(*args)
 
 
 def test_every_token_once_and_no_conflict(spark):
     rng = random.Random(1)
-    rows = [(i, "x" * rng.choice([0, 3, 90, 400, 2000]), rng.choice(["hot", "hot", "s1", "s2", None]), "clash") for i in range(700)]
-    rows += [(700 + i, "same text", "s3", "clash") for i in range(90)] + [(1, None, None, "clash"), (None, "no id", "hot", "clash"), (5, "z" * 40_000, "s1", "clash")]
+    rows = [(i, "x" * rng.choice([0, 3, 90, 400, 2000]), rng.choice(["hot", "hot", "s1", "s2", None]), "clash")
+            for i in range(700)]
+    rows += [(700 + i, "same text", "s3", "clash")
+             for i in range(90)] + [(1, None, None, "clash"), (None, "no id", "hot", "clash"),
+                                    (5, "z" * 40_000, "s1", "clash")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, tokens string")
-    got = pack_documents(docs, token_estimate("text"), F.xxhash64("text"), capacity=128, per_source=2, batch=250).collect()
+    got = pack_documents(docs, token_estimate("text"), F.xxhash64("text"), capacity=128, per_source=2,
+                         batch=250).collect()
     assert Counter(r.doc_id for r in got if r.piece == 0) == Counter(r[0] for r in rows)
     assert sum(r.tokens for r in got) == sum(-(-len(r[1] or "") // 4) for r in rows)
     bins = defaultdict(list)

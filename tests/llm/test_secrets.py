@@ -23,11 +23,15 @@ def brute(text):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(4)
-    parts = ["password", "PassWD", "secret", "tOken", "api_key", "APIKEY", "api__key", "=", ":", " ", "  ", '"', "'", "abc", "hunter22", "x=1",
-             "AKIA", "AKIA" + "Q7" * 8, "AKIA" + "Q7" * 7 + "Z", "0123456789abcdef", "deadbeef", "F", "é😀", "\n", "-", "token=token: abcdefg", "tok", "Key"]
+    parts = ["password", "PassWD", "secret", "tOken", "api_key", "APIKEY", "api__key", "=", ":", " ", "  ", '"',
+             "'", "abc", "hunter22", "x=1",
+             "AKIA", "AKIA" + "Q7" * 8, "AKIA" + "Q7" * 7 + "Z", "0123456789abcdef", "deadbeef", "F", "é😀",
+             "\n", "-", "token=token: abcdefg", "tok", "Key"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 40))) for _ in range(800)]
-    texts += [None, "", "filler é " * 100_000 + 'secret: "made-up-value"', "a" * 24, "a" * 23, "ghp_" + "a1B2" * 9]
-    return [(i, t, "clash") for i, t in enumerate(texts)] + [(3, texts[3], "clash"), (None, "token = abcdef", "clash")]
+    texts += [None, "", "filler é " * 100_000 + 'secret: "made-up-value"', "a" * 24, "a" * 23,
+              "ghp_" + "a1B2" * 9]
+    return [(i, t, "clash") for i, t in enumerate(texts)] + [(3, texts[3], "clash"),
+                                                             (None, "token = abcdef", "clash")]
 
 
 def test_spans_equal_plain_scan(spark, rows):
@@ -35,17 +39,22 @@ def test_spans_equal_plain_scan(spark, rows):
     got = find_secrets(docs).collect()
     assert len(got) == len(rows)
     for r in got:
-        assert [(s.kind, s.start, s.end) for s in r.secrets if s.kind in ("assign", "access", "hex")] == brute(r.text)
+        assert [(s.kind, s.start, s.end) for s in r.secrets
+                if s.kind in ("assign", "access", "hex")] == brute(r.text)
     assert [s.kind for r in got if (r.text or "").startswith("ghp_") for s in r.secrets] == ["github"]
 
 
 def test_digest_columns(spark, rows, tmp_path):
-    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(rows,
+                          "doc_id long, text string, source string").write.parquet(
+                              f"{tmp_path}/documents.parquet")
     texts = {i: t for i, t, _ in rows}
     for r in jobs.secret_scan(spark, str(tmp_path)).where("doc_id IS NOT NULL").collect():
         want = brute(texts[r.doc_id])
-        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(k == w[0] for w in want) for k in ("assign", "access", "hex"))
-        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s, e in want).encode()).hexdigest()
+        assert (r.n_assign, r.n_access,
+                r.n_hex) == tuple(sum(k == w[0] for w in want) for k in ("assign", "access", "hex"))
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s,
+                                                        e in want).encode()).hexdigest()
 
 
 def test_trigram_queries():
@@ -53,10 +62,12 @@ def test_trigram_queries():
     assert queries["access"] == {frozenset({"aki", "kia"})} and queries["hex"] == EVERYTHING
     assert frozenset({"tok", "oke", "ken"}) in queries["assign"] and len(queries["assign"]) == 6
     assert trigram_query("ab") == EVERYTHING and trigram_query("(abc|x+)d") == EVERYTHING
-    assert trigram_query("(abc|xyz+)") == {frozenset({"abc"}), frozenset({"xyz"})} or trigram_query("(abc|xyz+)") == EVERYTHING
+    assert trigram_query("(abc|xyz+)") == {frozenset({"abc"}),
+                                           frozenset({"xyz"})} or trigram_query("(abc|xyz+)") == EVERYTHING
 
 
 def test_rules_without_trigrams_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "ab12 zz")], "doc_id long, text string")
-    assert [tuple(s) for s in find_secrets(docs, (Rule("digits", "[0-9]+"),)).first().secrets] == [(2, 4, "digits")]
+    assert [tuple(s) for s in find_secrets(docs, (Rule("digits", "[0-9]+"),)).first()
+            .secrets] == [(2, 4, "digits")]
     assert find_secrets(docs.limit(0)).count() == 0

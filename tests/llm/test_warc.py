@@ -18,9 +18,12 @@ def digest(data):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(2)
-    pages = ["", None, "é" * 50, "short", "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n", "x" * 64, "x" * 65, "ü€😀" * 500, "\r\n" * 40, "a" * 300_000]
-    pages += [rng.choice(pages) for _ in range(60)] + ["".join(rng.choices("abc é\r\n", k=rng.randrange(400))) for _ in range(60)]
-    out = [(i * 3 - 9, "http://example.org/a b\r\nX: y" if i % 5 else None, p, "clash") for i, p in enumerate(pages)]
+    pages = ["", None, "é" * 50, "short", "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n", "x" * 64, "x" * 65,
+             "ü€😀" * 500, "\r\n" * 40, "a" * 300_000]
+    pages += [rng.choice(pages) for _ in range(60)] + ["".join(rng.choices("abc é\r\n", k=rng.randrange(400)))
+                                                       for _ in range(60)]
+    out = [(i * 3 - 9, "http://example.org/a b\r\nX: y" if i % 5 else None, p, "clash")
+           for i, p in enumerate(pages)]
     rng.shuffle(out)
     return out
 
@@ -34,17 +37,21 @@ def test_round_trip(spark, rows, tmp_path, least):
     data = {i: (p or "").encode() for i, _, p, _ in rows}
     for page, payload in data.items():
         first = min(i for i, other in data.items() if other == payload) if len(payload) >= least else page
-        want = (len(payload), digest(payload), "response" if first == page else "revisit", None if first == page else first)
-        assert (got[page].payload_bytes, got[page].payload_digest, got[page].record_type, got[page].refers_to) == want
+        want = (len(payload), digest(payload), "response" if first == page else "revisit",
+                None if first == page else first)
+        assert (got[page].payload_bytes, got[page].payload_digest, got[page].record_type,
+                got[page].refers_to) == want
     chunks = read_chunks(spark, archive)
     assert chunks.agg(F.max(F.octet_length("chunk"))).first()[0] <= 64
-    stored = {r.page: b"".join(c.chunk for c in sorted(r.chunks)) for r in chunks.where("record_type != 'revisit'").groupBy("page")
+    stored = {r.page: b"".join(c.chunk for c in sorted(r.chunks))
+              for r in chunks.where("record_type != 'revisit'").groupBy("page")
               .agg(F.collect_list(F.struct("number", "chunk")).alias("chunks")).collect()}
     assert all(data[page] == payload for page, payload in stored.items())
 
 
 def test_files_follow_the_format(spark, rows, tmp_path):
-    archive = write_pages(spark.createDataFrame(rows, "page_id long, url string, html string, x string"), str(tmp_path), chunk_bytes=1000)
+    archive = write_pages(spark.createDataFrame(rows, "page_id long, url string, html string, x string"),
+                          str(tmp_path), chunk_bytes=1000)
     seen, total = [], 0
     for path in glob.glob(f"{archive.folder}/*.gz"):
         data = gzip.open(path).read()
@@ -59,7 +66,8 @@ def test_files_follow_the_format(spark, rows, tmp_path):
                 assert fields[b"WARC-Type"] == b"continuation"
             total += fields[b"WARC-Type"] != b"continuation"
             data = rest[size + 4:]
-    assert len(set(seen)) == len(seen) and total == len(rows) and all(re.match(rb"<urn:page:.*>$", r) for r in seen)
+    assert len(set(seen)) == len(seen) and total == len(rows) and all(re.match(rb"<urn:page:.*>$", r)
+                                                                      for r in seen)
 
 
 def test_digests_are_carried_over_batches(spark):
@@ -68,7 +76,8 @@ def test_digests_are_carried_over_batches(spark):
     before = spark.conf.get(conf)
     spark.conf.set(conf, 7)
     try:
-        got = running_digests(spark.createDataFrame(rows, "record string, number int, chunk binary").repartition(4)).collect()
+        got = running_digests(spark.createDataFrame(rows, "record string, number int, chunk binary")
+                              .repartition(4)).collect()
     finally:
         spark.conf.set(conf, before)
     for r in got:
@@ -77,7 +86,10 @@ def test_digests_are_carried_over_batches(spark):
 
 
 def test_repeated_rows_and_no_rows(spark, tmp_path):
-    pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "same"), (2, "u", "same"), (None, "u", "other")], "page_id long, url string, html string")
-    got = sorted(((r.page_id, r.record_type, r.refers_to) for r in read_pages(spark, write_pages(pages, str(tmp_path))).collect()), key=str)
-    assert got == sorted([(1, "response", None), (1, "response", None), (2, "revisit", 1), (None, "response", None)], key=str)
+    pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "same"), (2, "u", "same"), (None, "u", "other")],
+                                  "page_id long, url string, html string")
+    got = sorted(((r.page_id, r.record_type, r.refers_to)
+                  for r in read_pages(spark, write_pages(pages, str(tmp_path))).collect()), key=str)
+    assert got == sorted([(1, "response", None), (1, "response", None), (2, "revisit", 1),
+                          (None, "response", None)], key=str)
     assert read_pages(spark, write_pages(pages.limit(0), str(tmp_path))).count() == 0
