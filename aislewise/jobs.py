@@ -154,7 +154,8 @@ def inventory_weekly_trend(spark: SparkSession, data_dir: str, measure: str = "a
 
 def bought_together(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
     """Pairs of products often bought in the same order, with confidence and lift."""
-    return baskets.bought_together(_lines_both(spark, data_dir), read_raw(spark, data_dir, "products"), min_share)
+    return baskets.bought_together(_lines_both(spark, data_dir), read_raw(spark, data_dir, "products"),
+                                   min_share)
 
 
 # -- reorder ------------------------------------------------------------------------------
@@ -239,7 +240,10 @@ def reorder_train(spark: SparkSession, data_dir: str, store: StageStore | None =
     st = _store(spark, store, data_dir)
     rows = training if training is not None else reorder_training_set(spark, data_dir, st)
     parts = reorder_model.split(rows)
-    model = reorder_model.fit(parts.where(F.col("part") == "fit").drop("part"))
+    fitted = parts.where(F.col("part") == "fit").drop("part")
+    log.info("reorder training rows left out for a missing feature: %s",
+             reorder_model.incomplete(fitted).count())
+    model = reorder_model.fit(fitted)
     st.save_model(model, "reorder_model")
     holdout = parts.where(F.col("part") == "holdout").drop("part")
     preds = st.write(reorder_model.holdout_predictions(model, holdout), "reorder_predictions")
@@ -269,7 +273,7 @@ def reorder_forecast(spark: SparkSession, data_dir: str, store: StageStore | Non
     """The whole reorder job: training and scoring sets, profile, training, evaluation and
     predictions for withheld baskets. Every output is replaced on a rerun."""
     st = _store(spark, store, data_dir)
-    cands = st.write(_candidates(spark, data_dir, st), "reorder_candidates")
+    cands = st.write(_candidates(spark, data_dir, st), "reorder_candidates", partition_by=["eval_set"])
     training = reorder_training_set(spark, data_dir, st, candidates=cands)
     scoring = reorder_scoring_set(spark, data_dir, st, candidates=cands)
     st.write(profiling.table_profile(training), "reorder_training_profile")
@@ -280,7 +284,8 @@ def reorder_forecast(spark: SparkSession, data_dir: str, store: StageStore | Non
 def reorder_feature_drift(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """How far each reorder feature's distribution differs between training and scoring candidates."""
     rows = _candidates(spark, data_dir).where(F.col("eval_set").isin("train", "test"))
-    return drift.feature_drift(rows.withColumn("_scoring", F.col("eval_set") == "test"), reorder.FEATURES, "_scoring", threshold)
+    return drift.feature_drift(rows.withColumn("_scoring", F.col("eval_set") == "test"), reorder.FEATURES,
+                               "_scoring", threshold)
 
 
 def reorder_demand(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
@@ -288,9 +293,11 @@ def reorder_demand(spark: SparkSession, data_dir: str, store: StageStore | None
     figure; stored as ``reorder_demand``. Uses the stored predictions and inventory, and makes
     what is not stored yet. Afterwards SQL finds every stored table as ``stored_<name>``."""
     st = _store(spark, store, data_dir)
-    predictions = st.read("reorder_eval_output") if st.exists("reorder_eval_output") else reorder_predict(spark, data_dir, st)
+    predictions = st.read("reorder_eval_output") if st.exists("reorder_eval_output") else reorder_predict(
+        spark, data_dir, st)
     gaps = st.read("inventory") if st.exists("inventory") else inventory_gap(spark, data_dir, st)
-    demand = reorder.demand(predictions, gaps, *(read_raw(spark, data_dir, t) for t in ("products", "aisles", "departments")))
+    demand = reorder.demand(predictions, gaps,
+                            *(read_raw(spark, data_dir, t) for t in ("products", "aisles", "departments")))
     stored = st.write(demand, "reorder_demand")
     st.register_views("stored_")
     return stored
@@ -334,7 +341,7 @@ def reorder_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_save_load(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     """Store the bare forest, load it back and score the scoring set with both copies."""
     st = _store(spark, store, data_dir)
-    cands = st.write(_candidates(spark, data_dir, st), "reorder_candidates")
+    cands = st.write(_candidates(spark, data_dir, st), "reorder_candidates", partition_by=["eval_set"])
     training = st.write(reorder.training_set(cands, read_raw(spark, data_dir, "order_products_train")),
                         "reorder_training_forest")
     model = reorder_model.fit(reorder_model.split(training).where(F.col("part") == "fit").drop("part"))
@@ -482,8 +489,10 @@ def churn_tune(spark: SparkSession, data_dir: str, store: StageStore | None = No
     st.save_model(model, "churn_best_model")
     tested = churn_tuning.accuracy(model, st.read("churn_test_data"))
     return st.write(spark.createDataFrame(
-        [(c.model, c.settings, s, i == best, tested if i == best else None) for i, (c, s) in enumerate(zip(tried, scores, strict=True))],
-        "model string, settings string, cv_accuracy double, chosen boolean, test_accuracy double"), "churn_tuning")
+        [(c.model, c.settings, s, i == best, tested if i == best else None)
+         for i, (c, s) in enumerate(zip(tried, scores, strict=True))],
+        "model string, settings string, cv_accuracy double, chosen boolean, test_accuracy double"),
+        "churn_tuning")
 
 
 def churn_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,7 +609,8 @@ def retail_ingest(spark: SparkSession, data_dir: str, store: StageStore | None =
     for source in ("prior", "train"):
         table = f"order_products_{source}_clean"
         if (source, "ok") in present:
-            st.publish(table, [f"{folder}/source={source}/status=ok"], schema=status.select(*ingest.LINE_COLUMNS).schema)
+            st.publish(table, [f"{folder}/source={source}/status=ok"],
+                       schema=status.select(*ingest.LINE_COLUMNS).schema)
         else:
             st.create_empty(table, status.select(*ingest.LINE_COLUMNS).schema)
     bad = sorted(f"{folder}/source={s}/status={t}" for s, t in present if t != "ok")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def feature_drift(rows: DataFrame, features: list[str], is_scoring: str, threshold: float = 0.1, ranges: int = 1024) -> DataFrame:
+def feature_drift(rows: DataFrame, features: list[str], is_scoring: str, threshold: float = 0.1,
+                  ranges: int = 1024) -> DataFrame:
     """Per feature: values and means on both sides (``is_scoring`` is a boolean column), and
     ``drift``, the largest difference between the two cumulative distributions.
 
@@ -14,11 +15,15 @@ def feature_drift(rows: DataFrame, features: list[str], is_scoring: str, thresho
     task per feature, each feature's span is cut into ``ranges`` equal parts: the parts are
     summed first, and the values within each part on their own. NaN counts as missing.
     """
-    doubles = rows.select(F.col(is_scoring).alias("scoring"), *[F.col(c).cast("double").alias(c) for c in features])
-    counts = (doubles.unpivot(["scoring"], features, "feature_name", "v").where(F.col("v").isNotNull() & ~F.isnan("v"))
-              .groupBy("feature_name", "v").agg(F.count_if(~F.col("scoring")).alias("t"), F.count_if("scoring").alias("s")))
+    doubles = rows.select(F.col(is_scoring).alias("scoring"),
+                          *[F.col(c).cast("double").alias(c) for c in features])
+    counts = (doubles.unpivot(["scoring"], features, "feature_name", "v")
+              .where(F.col("v").isNotNull() & ~F.isnan("v"))
+              .groupBy("feature_name", "v").agg(F.count_if(~F.col("scoring")).alias("t"),
+                                                F.count_if("scoring").alias("s")))
     totals = counts.groupBy("feature_name").agg(
-        F.sum("t").alias("training_rows"), F.sum("s").alias("scoring_rows"), F.min("v").alias("low"), F.max("v").alias("high"),
+        F.sum("t").alias("training_rows"), F.sum("s").alias("scoring_rows"), F.min("v").alias("low"),
+        F.max("v").alias("high"),
         F.try_divide(F.sum(F.col("v") * F.col("t")), F.sum("t")).alias("training_mean"),
         F.try_divide(F.sum(F.col("v") * F.col("s")), F.sum("s")).alias("scoring_mean"))
     share = F.coalesce(F.try_divide(F.col("v") - F.col("low"), F.col("high") - F.col("low")), F.lit(0.0))
@@ -32,6 +37,8 @@ def feature_drift(rows: DataFrame, features: list[str], is_scoring: str, thresho
         F.try_divide(F.col("t0") + F.sum("t").over(within), "training_rows")
         - F.try_divide(F.col("s0") + F.sum("s").over(within), "scoring_rows")).alias("gap"))
     names = rows.sparkSession.createDataFrame([(c,) for c in features], "feature_name string")
-    return (names.join(totals, "feature_name", "left").join(gaps.groupBy("feature_name").agg(F.max("gap").alias("drift")), "feature_name", "left")
-            .select("feature_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("training_rows", "scoring_rows")],
+    return (names.join(totals, "feature_name", "left")
+            .join(gaps.groupBy("feature_name").agg(F.max("gap").alias("drift")), "feature_name", "left")
+            .select("feature_name", *[F.coalesce(c, F.lit(0)).alias(c)
+                                      for c in ("training_rows", "scoring_rows")],
                     "training_mean", "scoring_mean", "drift", (F.col("drift") > threshold).alias("drifted")))

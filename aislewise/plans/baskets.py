@@ -22,10 +22,11 @@ def bought_together(lines: DataFrame, products: DataFrame, min_share: float = 0.
     reduced = baskets.join(F.broadcast(often.select("product_id")), "product_id")
     held = reduced.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("ids"))
     pair = "flatten(transform(ids, (a, i) -> transform(slice(ids, i + 2, size(ids)), b -> struct(a, b))))"
-    counted = (held.select(F.inline(F.expr(pair)).alias("a", "b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets_together"))
+    counted = (held.select(F.inline(F.expr(pair)).alias("a", "b")).groupBy("a", "b")
+               .agg(F.count(F.lit(1)).alias("baskets_together"))
                .where(F.col("baskets_together") / F.lit(max(total, 1)) >= min_share))
-    both = counted.select(F.col("a").alias("product_id"), F.col("b").alias("other_product_id"), "baskets_together").unionByName(
-        counted.select(F.col("b").alias("product_id"), F.col("a").alias("other_product_id"), "baskets_together"))
+    both = counted.selectExpr("a AS product_id", "b AS other_product_id", "baskets_together").unionByName(
+        counted.selectExpr("b AS product_id", "a AS other_product_id", "baskets_together"))
     named = often.join(products.select("product_id", "product_name"), "product_id", "left")
     other = named.select(*[F.col(c).alias(f"other_{c}") for c in named.columns])
     return both.join(named, "product_id").join(other, "other_product_id").select(

@@ -202,9 +202,13 @@ def breakdown(prepared: DataFrame) -> DataFrame:
     share and the monthly charges that left with them."""
     attributes = ["tenure_group", *CATEGORICAL]
     churned = F.col(LABEL_SOURCE) == POSITIVE
-    rows = prepared.select(churned.alias("_left"), "MonthlyCharges", *[F.col(c).cast("string").alias(c) for c in attributes])
-    return (rows.unpivot(["_left", "MonthlyCharges"], attributes, "attribute", "value").groupBy("attribute", "value")
+    rows = prepared.select(churned.alias("_left"), "MonthlyCharges",
+                           *[F.col(c).cast("string").alias(c) for c in attributes])
+    return (rows.unpivot(["_left", "MonthlyCharges"], attributes, "attribute", "value")
+            .groupBy("attribute", "value")
             .agg(F.count(F.lit(1)).alias("subscribers"), F.count_if("_left").alias("churned"),
-                 F.sum(F.when(F.col("_left"), F.col("MonthlyCharges")).otherwise(0.0)).alias("lost_monthly_charges"))
-            .select("attribute", "value", "subscribers", "churned", (F.col("churned") / F.col("subscribers")).alias("churn_rate"),
+                 F.sum(F.when(F.col("_left"), F.col("MonthlyCharges")).otherwise(0.0))
+                 .alias("lost_monthly_charges"))
+            .select("attribute", "value", "subscribers", "churned",
+                    (F.col("churned") / F.col("subscribers")).alias("churn_rate"),
                     "lost_monthly_charges"))

@@ -25,7 +25,8 @@ class Candidate:
 def candidates(seed: int = churn.FOREST_SEED) -> list[Candidate]:
     """The churn job's own forest, a larger one, a logistic regression and boosted trees."""
     return [
-        Candidate("random_forest", f"trees={models.NUM_TREES} depth={models.MAX_DEPTH}", models.random_forest(seed)),
+        Candidate("random_forest", f"trees={models.NUM_TREES} depth={models.MAX_DEPTH}",
+                  models.random_forest(seed)),
         Candidate("random_forest", "trees=50 depth=8", models.random_forest(seed, num_trees=50, max_depth=8)),
         Candidate("logistic_regression", "regularisation=0.01", LogisticRegression(regParam=0.01)),
         Candidate("boosted_trees", "rounds=10 depth=3", GBTClassifier(maxIter=10, maxDepth=3, seed=seed)),
@@ -46,7 +47,8 @@ def accuracy(model: PipelineModel, rows: DataFrame) -> float | None:
 
 def cross_validate(candidate: Candidate, training: DataFrame, folds: int = FOLDS, seed: int = 7) -> float:
     """Accuracy averaged over ``folds`` parts, each judged by a model of the other rows."""
-    parts = sampling.split_by_key(training, churn.PREPARED_COLUMNS, {str(k): 1.0 for k in range(folds)}, seed, "_fold")
+    parts = sampling.split_by_key(training, churn.PREPARED_COLUMNS, {str(k): 1.0 for k in range(folds)}, seed,
+                                  "_fold")
     found = []
     for k in range(folds):
         fitted = fit(candidate, parts.where(F.col("_fold") != str(k)).drop("_fold"))

@@ -92,13 +92,16 @@ def weekly_trend(lines: DataFrame, orders: DataFrame, order_dates: DataFrame, di
     Lines of orders without a date drop out. Sums come before the dimension join and the
     window, which holds one row per week of a product's weekday.
     """
-    dates = order_dates.where(F.col("order_date").isNotNull()).groupBy("order_id").agg(F.max("order_date").alias("day"))
+    dates = (order_dates.where(F.col("order_date").isNotNull())
+             .groupBy("order_id").agg(F.max("order_date").alias("day")))
     dated = orders.select("order_id", "order_dow").join(dates, "order_id").select(
         "order_id", "order_dow", F.date_sub("day", F.dayofweek("day") - 1).alias("week_start"))
     weekly = (lines.select("order_id", "product_id", measure).join(dated, "order_id")
-              .groupBy("product_id", "order_dow", "week_start").agg(F.sum(measure).cast("double").alias("weekly_sales")))
+              .groupBy("product_id", "order_dow", "week_start")
+              .agg(F.sum(measure).cast("double").alias("weekly_sales")))
     weeks = Window.partitionBy("product_id", "order_dow").orderBy("week_start")
-    previous = F.when(F.lag("week_start").over(weeks) == F.date_sub("week_start", 7), F.lag("weekly_sales").over(weeks))
+    previous = F.when(F.lag("week_start").over(weeks) == F.date_sub("week_start", 7),
+                      F.lag("weekly_sales").over(weeks))
     return weekly.withColumn("sales_change", F.col("weekly_sales") - previous).join(
         dims.select("product_id", "aisle", "department"), "product_id").select(
         "product_id", "order_dow", "week_start", "department", "aisle", "weekly_sales", "sales_change")
@@ -136,7 +139,8 @@ def window_sum(lines: DataFrame, orders: DataFrame, dims: DataFrame,
     totals = dated.groupBy("order_dow", "product_id").agg(
         F.sum(measure).cast("double").alias("group_sales"))
     named = totals.join(dims.select("product_id", "department"), "product_id", "inner")
-    joined = join_salting_hot_keys(dated, named, ["order_dow", "product_id"], _hot_products(lines, hot_products))
+    joined = join_salting_hot_keys(dated, named, ["order_dow", "product_id"],
+                                   _hot_products(lines, hot_products))
     return joined.select(
         "order_id", "product_id", "order_dow", "department", measure, "group_sales")
 

@@ -220,9 +220,13 @@ def demand(predictions: DataFrame, inventory: DataFrame, products: DataFrame, ai
     """Per product with a prediction: candidates, predicted and expected buyers, names and the
     usual sales figure; names and figure are NULL where a lookup finds nothing."""
     buyers = predictions.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("candidates"), F.count_if(F.col("predicted_reordered") == 1).alias("predicted_buyers"),
+        F.count(F.lit(1)).alias("candidates"),
+        F.count_if(F.col("predicted_reordered") == 1).alias("predicted_buyers"),
         F.sum("reorder_probability").alias("expected_buyers"))
-    usual = inventory.groupBy("product_id").agg(F.first("avg_sales").alias("avg_sales"))  # the same on all its weekdays
-    return (buyers.join(products, "product_id", "left").join(aisles, "aisle_id", "left").join(departments, "department_id", "left")
+    # the usual figure is the same on all weekdays of a product
+    usual = inventory.groupBy("product_id").agg(F.first("avg_sales").alias("avg_sales"))
+    return (buyers.join(products, "product_id", "left")
+            .join(aisles, "aisle_id", "left").join(departments, "department_id", "left")
             .join(usual, "product_id", "left")
-            .select("product_id", "product_name", "aisle", "department", "candidates", "predicted_buyers", "expected_buyers", "avg_sales"))
+            .select("product_id", "product_name", "aisle", "department", "candidates", "predicted_buyers",
+                    "expected_buyers", "avg_sales"))

@@ -41,6 +41,11 @@ def _complete() -> Column:
     return ok
 
 
+def incomplete(rows: DataFrame) -> DataFrame:
+    """Rows with a missing feature, which fitting leaves out."""
+    return rows.where(~_complete())
+
+
 def fit(fit_rows: DataFrame, seed: int = FOREST_SEED) -> PipelineModel:
     """Fit assembler, label indexer, forest and decoder on rows with every feature present."""
     stages = [assembler(), models.label_indexer("reordered"), models.random_forest(seed)]

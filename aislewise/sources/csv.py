@@ -31,7 +31,8 @@ def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False)
 _EMPTY = "\0empty\0"
 
 
-def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False, keep_empty: bool = False) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False,
+                     keep_empty: bool = False) -> DataFrame:
     """Read header CSV files with every column as text. Empty fields are NULL; with
     ``keep_empty``, quoted empty fields are empty text instead."""
     reader = spark.read.options(header=True, multiLine=multi_line, **_QUOTING)

@@ -21,13 +21,17 @@ from aislewise.sources.stage import StageStore
 
 def parse_report(name: str, text: DataFrame, schema: T.StructType) -> DataFrame:
     """Per column of ``text``: data rows, missing values (NULL) and values that do not parse."""
-    typed = text.select(*[F.col(f.name) for f in schema], *[F.col(f.name).try_cast(f.dataType).alias(f"typed_{f.name}") for f in schema])
+    typed = text.select(*[F.col(f.name) for f in schema],
+                        *[F.col(f.name).try_cast(f.dataType).alias(f"typed_{f.name}") for f in schema])
     counts = typed.agg(F.count(F.lit(1)).alias("n_rows"), *[
         F.struct(F.count_if(F.col(f.name).isNull()).alias("missing"),
-                 F.count_if(F.col(f.name).isNotNull() & F.col(f"typed_{f.name}").isNull()).alias("unparsed")).alias(f.name) for f in schema])
-    columns = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("n")) for f in schema]))
+                 F.count_if(F.col(f.name).isNotNull() & F.col(f"typed_{f.name}").isNull()).alias("unparsed"))
+                 .alias(f.name) for f in schema])
+    columns = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("n"))
+                                  for f in schema]))
     return counts.select("n_rows", columns.alias("c")).select(
-        F.lit(name).alias("table_name"), "c.column_name", "n_rows", F.col("c.n.missing").alias("n_missing"), F.col("c.n.unparsed").alias("n_unparsed"))
+        F.lit(name).alias("table_name"), "c.column_name", "n_rows", F.col("c.n.missing").alias("n_missing"),
+        F.col("c.n.unparsed").alias("n_unparsed"))
 
 
 def load_tables(spark: SparkSession, folders: dict[str, str], store: StageStore,

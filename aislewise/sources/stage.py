@@ -123,7 +123,8 @@ class StageStore:
         parts += [r for r in found["appended"] if not parts or r["version"] > parts[0]["version"]]
         if not parts:
             return None
-        return parts[0].asDict() | {"version": parts[-1]["version"], "folders": [f for p in parts for f in p["folders"]]}
+        return parts[0].asDict() | {"version": parts[-1]["version"],
+                                    "folders": [f for p in parts for f in p["folders"]]}
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None

@@ -21,7 +21,8 @@ def test_strings_round_trip_keeps_awkward_text(spark):
     back = csv.read_csv_strings(spark, folder, multi_line=True)
     assert [f.dataType.simpleString() for f in back.schema.fields] == ["string"] * 4
     got = sorted(tuple(r) for r in back.collect())
-    want = sorted((str(a), b, None if c is None else str(c), None if d is None else str(d)) for a, b, c, d in rows)
+    want = sorted((str(a), b, None if c is None else str(c), None if d is None else str(d)) for a, b, c,
+                  d in rows)
     assert got == want
 
 
@@ -67,7 +68,8 @@ def test_tables_with_their_own_data_are_refused(spark):
 
 
 def test_large_files_are_read_in_several_tasks(spark):
-    folder = _write(spark.range(30_000).selectExpr("id AS order_id", "id AS product_id"), tempfile.mkdtemp(prefix="aislewise-csv-") + "/l")
+    folder = _write(spark.range(30_000).selectExpr("id AS order_id", "id AS product_id"),
+                    tempfile.mkdtemp(prefix="aislewise-csv-") + "/l")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     try:

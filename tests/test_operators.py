@@ -58,10 +58,13 @@ def test_split_is_disjoint_complete_and_stable(spark):
 
 
 def test_split_of_mostly_one_repeated_row_keeps_its_shares(spark):
-    df = spark.range(0, 2000).select(F.when(F.col("id") < 1700, 0).otherwise(F.col("id")).alias("v"), F.lit(None).cast("string").alias("w"))
+    df = spark.range(0, 2000).select(F.when(F.col("id") < 1700, 0).otherwise(F.col("id")).alias("v"),
+                                     F.lit(None).cast("string").alias("w"))
     split = sampling.train_test_split(df)
     counts = sorted(map(tuple, split.groupBy("v", "split").count().collect()))
-    assert counts == sorted(map(tuple, sampling.train_test_split(df.repartition(13)).groupBy("v", "split").count().collect()))
+    assert counts == sorted(map(tuple,
+                                sampling.train_test_split(df.repartition(13)).groupBy("v", "split").count()
+                                .collect()))
     train = sum(n for _, part, n in counts if part == "train")
     assert sum(n for _, _, n in counts) == 2000 and abs(train / 2000 - 0.7) <= 3 * (0.21 / 2000) ** 0.5
     halves = sampling.train_test_split(df, {"a": 1, "b": 1}).groupBy("split").count().collect()

@@ -81,5 +81,6 @@ def test_folders_old_files_and_an_early_start(spark, sf0001, store):
             date = os.path.getmtime(f"{folder}/{file}") - days * 86400
             os.utime(f"{folder}/{file}", (date, date))
         result = stream.run_until_caught_up(spark, watched, orders, dims, store)
-    lines = read_raw(spark, sf0001, "order_products_prior").unionByName(read_raw(spark, sf0001, "order_products_train"))
+    lines = read_raw(spark, sf0001,
+                     "order_products_prior").unionByName(read_raw(spark, sf0001, "order_products_train"))
     assert spark_rows(result) == spark_rows(inventory.weekday_sales(lines, orders, dims))
