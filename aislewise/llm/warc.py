@@ -48,7 +48,8 @@ def _headers(*fields: tuple[str, Column]) -> Column:
     return F.concat_ws("", *[F.concat(F.lit(f"{name}: "), value, F.lit(_LINE)) for name, value in fields])
 
 
-def write_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
+def write_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
+                payload_col: str = "html",
                 least_revisit: int = 0, chunk_bytes: int = 1 << 16) -> Archive:
     """Write one response or revisit record per page to a new subfolder of ``folder``.
 
@@ -59,37 +60,49 @@ def write_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     """
     identifier = str(uuid.uuid4())
     archive = Archive(f"{folder.rstrip('/')}/warc-{identifier}", identifier)
-    rows = pages.select(F.col(id_col).cast("long").alias("page"), F.regexp_replace(F.col(url_col).cast("string"), r"\s+", "%20").alias("url"),
+    rows = pages.select(F.col(id_col).cast("long").alias("page"),
+                        F.regexp_replace(F.col(url_col).cast("string"), r"\s+", "%20").alias("url"),
                         F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload")).withColumn("bytes", F.octet_length("payload"))
     repeated = (rows.where(F.col("bytes") >= least_revisit).groupBy("digest", "bytes")
                 .agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    decided = rows.join(repeated, ["digest", "bytes"], "left").withColumn("revisit", ~F.coalesce("first", "page").eqNullSafe(F.col("page")))
+    own_first = F.coalesce("first", "page").eqNullSafe(F.col("page"))
+    decided = rows.join(repeated, ["digest", "bytes"], "left").withColumn("revisit", ~own_first)
     page_uri = f"<urn:page:{identifier}:"
     number, own = F.monotonically_increasing_id(), F.coalesce(F.col("page").cast("string"), F.lit(""))
-    http = F.concat(F.lit(f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=UTF-8{_LINE}Content-Length: "), F.col("bytes").cast("string"), F.lit(_LINE * 2))
-    chunk = f"transform(sequence(0, greatest(bytes - 1, 0) DIV {chunk_bytes}), i -> substring(payload, CAST(i * {chunk_bytes} + 1 AS int), {chunk_bytes}))"
-    chunks = (decided.withColumn("uri", F.concat(F.lit(page_uri), own, F.lit("#"), number.cast("string"))).withColumn("http", http)
+    answer = _LINE.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=UTF-8", "Content-Length: "])
+    http = F.concat(F.lit(answer), F.col("bytes").cast("string"), F.lit(_LINE * 2))
+    chunk = (f"transform(sequence(0, greatest(bytes - 1, 0) DIV {chunk_bytes}),"
+             f" i -> substring(payload, CAST(i * {chunk_bytes} + 1 AS int), {chunk_bytes}))")
+    chunks = (decided.withColumn("uri", F.concat(F.lit(page_uri), own, F.lit("#"), number.cast("string")))
+              .withColumn("http", http)
               .select("page", "url", "digest", "bytes", "first", "revisit", "uri", "http",
-                      F.posexplode(F.when(F.col("revisit"), F.array(F.lit(b""))).otherwise(F.expr(chunk))).alias("at", "chunk")))
+                      F.posexplode(F.when(F.col("revisit"), F.array(F.lit(b""))).otherwise(F.expr(chunk)))
+                      .alias("at", "chunk")))
     start, several = F.col("at") == 0, ~F.col("revisit") & (F.col("bytes") > chunk_bytes)
     block = F.concat(F.when(start, F.col("http")).otherwise("").cast("binary"), F.col("chunk"))
     kind = F.when(F.col("revisit"), "revisit").when(start, "response").otherwise("continuation")
     now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     header = _headers(
         ("WARC-Type", kind),
-        ("WARC-Record-ID", F.concat("uri", F.when(start, ">").otherwise(F.concat(F.lit("/"), F.col("at").cast("string"), F.lit(">"))))),
+        ("WARC-Record-ID", F.concat("uri", F.when(start, "").otherwise(F.concat(F.lit("/"), "at")), F.lit(">"))),
         ("WARC-Segment-Origin-ID", F.when(~start, F.concat("uri", F.lit(">")))),
         ("WARC-Segment-Number", F.when(several, (F.col("at") + 1).cast("string"))),
-        ("WARC-Segment-Total-Length", F.when(several & (F.col("at") == F.floor((F.col("bytes") - 1) / chunk_bytes)), (F.col("bytes") + F.length("http")).cast("string"))),
+        ("WARC-Segment-Total-Length",
+         F.when(several & (F.col("at") == F.floor((F.col("bytes") - 1) / chunk_bytes)),
+                (F.col("bytes") + F.length("http")).cast("string"))),
         ("WARC-Date", now),
         ("WARC-Target-URI", F.col("url")),
         ("WARC-Payload-Digest", F.when(start, F.concat(F.lit("sha1:"), base32_digest(F.col("digest"))))),
-        ("WARC-Profile", F.when(F.col("revisit"), "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-        ("WARC-Refers-To", F.when(F.col("revisit"), F.concat(F.lit(page_uri), F.coalesce(F.col("first").cast("string"), F.lit("")), F.lit(">")))),
+        ("WARC-Profile", F.when(F.col("revisit"),
+                                "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
+        ("WARC-Refers-To", F.when(F.col("revisit"),
+                                  F.concat(F.lit(page_uri),
+                                           F.coalesce(F.col("first").cast("string"), F.lit("")), F.lit(">")))),
         ("Content-Type", F.when(start, "application/http;msgtype=response")),
         ("Content-Length", F.octet_length(block).cast("string")))
-    records = chunks.select(F.concat(F.concat(F.lit(archive.mark), header, F.lit(_LINE)).cast("binary"), block).cast("string").alias("value"))
+    records = chunks.select(F.concat(F.concat(F.lit(archive.mark), header, F.lit(_LINE)).cast("binary"),
+                                     block).cast("string").alias("value"))
     records.write.option("lineSep", _LINE * 2).option("compression", "gzip").text(archive.folder)
     return archive
 
@@ -109,14 +122,20 @@ def read_chunks(spark: SparkSession, archive: Archive) -> DataFrame:
 
     parsed = lines.withColumn("head", head).select(
         F.coalesce(field("WARC-Segment-Origin-ID"), field("WARC-Record-ID")).alias("record"),
-        F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)).alias("number"), field("WARC-Type").alias("record_type"),
-        page(field("WARC-Refers-To")).alias("refers_to"), F.substring(field("WARC-Payload-Digest"), 6, 32).alias("digest"),
-        F.substring(F.col("value").cast("binary"), F.octet_length("head") + 5, field("Content-Length").cast("int")).alias("block"))
-    http = F.when(F.col("number") == 1, F.concat(F.substring_index(F.col("block").cast("string"), _LINE * 2, 1), F.lit(_LINE * 2)))
+        F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)).alias("number"),
+        field("WARC-Type").alias("record_type"),
+        page(field("WARC-Refers-To")).alias("refers_to"),
+        F.substring(field("WARC-Payload-Digest"), 6, 32).alias("digest"),
+        F.substring(F.col("value").cast("binary"), F.octet_length("head") + 5,
+                    field("Content-Length").cast("int")).alias("block"))
+    http = F.when(F.col("number") == 1, F.concat(F.substring_index(F.col("block").cast("string"), _LINE * 2, 1),
+                                                 F.lit(_LINE * 2)))
     return parsed.withColumn("http", http).select(
         "record", "number", page(F.col("record")).alias("page"), "record_type", "refers_to", "digest",
-        F.nullif(F.regexp_extract("http", r"\nContent-Length: (\d+)", 1), F.lit("")).cast("long").alias("bytes"),
-        F.substring("block", F.coalesce(F.octet_length("http"), F.lit(0)) + 1, F.octet_length("block")).alias("chunk"))
+        F.nullif(F.regexp_extract("http", r"\nContent-Length: (\d+)", 1),
+                 F.lit("")).cast("long").alias("bytes"),
+        F.substring("block", F.coalesce(F.octet_length("http"), F.lit(0)) + 1,
+                    F.octet_length("block")).alias("chunk"))
 
 
 def running_digests(chunks: DataFrame) -> DataFrame:
@@ -134,9 +153,11 @@ def running_digests(chunks: DataFrame) -> DataFrame:
                 size += len(chunk)
                 sizes.append(size)
                 digests.append(state.hexdigest())
-            yield pd.DataFrame({"record": rows["record"], "number": rows["number"], "bytes_so_far": sizes, "sha1_so_far": digests})
+            yield pd.DataFrame({"record": rows["record"], "number": rows["number"], "bytes_so_far": sizes,
+                                "sha1_so_far": digests})
 
-    ordered = chunks.select("record", "number", "chunk").repartition("record").sortWithinPartitions("record", "number")
+    ordered = (chunks.select("record", "number", "chunk")
+               .repartition("record").sortWithinPartitions("record", "number"))
     return ordered.mapInPandas(carry, "record string, number int, bytes_so_far long, sha1_so_far string")
 
 
@@ -145,16 +166,20 @@ def read_pages(spark: SparkSession, archive: Archive) -> DataFrame:
     ``record_type``, ``refers_to`` and ``intact``, whether a response's stored bytes have the declared
     length and digest (true for revisits, which store none)."""
     chunks = read_chunks(spark, archive)
-    firsts, split = chunks.where("number = 1"), F.col("bytes") > F.octet_length("chunk")
-    whole = firsts.where((F.col("record_type") == "revisit") | ~split).select(
-        "page", "record_type", "refers_to", "digest", "bytes", F.octet_length("chunk").alias("found"), base32_digest(F.sha1("chunk")).alias("sha1"))
-    declared = firsts.where((F.col("record_type") == "response") & split).select("record", "page", "record_type", "refers_to", "digest", "bytes")
-    parts = chunks.where((F.col("record_type") == "continuation") | ((F.col("record_type") == "response") & (F.col("number") == 1) & split))
-    summed = running_digests(parts).groupBy("record").agg(F.max_by(F.struct("bytes_so_far", "sha1_so_far"), "number").alias("last"))
-    joined = declared.join(summed, "record", "left").select(
-        "page", "record_type", "refers_to", "digest", "bytes", F.col("last.bytes_so_far").alias("found"), base32_digest(F.col("last.sha1_so_far")).alias("sha1"))
-    intact = (F.col("record_type") == "revisit") | F.coalesce((F.col("found") == F.col("bytes")) & (F.col("sha1") == F.col("digest")), F.lit(False))
-    return whole.unionByName(joined).select(
+    split = (F.col("record_type") == "response") & (F.col("bytes") > F.octet_length("chunk"))
+    firsts = chunks.where("number = 1").select(
+        "record", "page", "record_type", "refers_to", "digest", "bytes",
+        F.when(~split, F.octet_length("chunk")).alias("own_bytes"),
+        F.when(~split, F.sha1("chunk")).alias("own_sha1"))
+    parts = running_digests(chunks.where((F.col("number") > 1) | split))
+    last = F.max_by(F.struct("bytes_so_far", "sha1_so_far"), "number").alias("last")
+    pages = firsts.join(parts.groupBy("record").agg(last), "record", "left").withColumns({
+        "found": F.coalesce("own_bytes", "last.bytes_so_far"),
+        "sha1": base32_digest(F.coalesce("own_sha1", "last.sha1_so_far"))})
+    whole = (F.col("found") == F.col("bytes")) & (F.col("sha1") == F.col("digest"))
+    intact = (F.col("record_type") == "revisit") | F.coalesce(whole, F.lit(False))
+    return pages.select(
         F.col("page").alias("page_id"), F.col("bytes").alias("payload_bytes"),
-        F.when(F.col("record_type") == "revisit", F.col("digest")).otherwise(F.col("sha1")).alias("payload_digest"),
+        F.when(F.col("record_type") == "revisit", F.col("digest")).otherwise(F.col("sha1"))
+        .alias("payload_digest"),
         "record_type", "refers_to", intact.alias("intact"))
