@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.llm.components import checkpointed
+
 UNITS = frozenset("""
 mm cm m km inch inches foot feet yard yards mile miles g kg mg gram grams kilogram kilograms ounce ounces pound pounds ton tons
 ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years
@@ -138,9 +140,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     """
     index = template_windows(benchmark, item_col, text_col, size)
     firsts = index.groupBy("template").agg(F.min("id").alias("item"))
-    index = index.join(firsts, "template").where("id <=> item").distinct().select(
+    index = checkpointed(index.join(firsts, "template").where("id <=> item").distinct().select(
         "item", F.col("n_windows").alias("of"), F.col("at").alias("item_at"), "window",
-        F.col("slots").alias("item_slots"))
+        F.col("slots").alias("item_slots")))
     wanted = None
     if index.count() <= most_in_memory:
         wanted = np.unique(np.array([r.window for r in index.select("window").distinct().collect()],
