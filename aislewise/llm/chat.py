@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 
 def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
-                        speaker_col: str = "role",
-                        text_col: str = "text", system: str = "system", part_turns: int = 512) -> DataFrame:
+                        speaker_col: str = "role", text_col: str = "text", system: str = "system",
+                        part_turns: int = 512) -> DataFrame:
     """One row per conversation, participant and part: the conversation's id, ``assistant`` (the
-    participant), ``part``, ``n_turns``, ``text`` and ``mask``, the spans of ``text`` (start and
+    participant), ``part``, ``piece``, ``n_turns``, ``text`` and ``mask``, the spans of ``text`` (start and
     end in code points, end exclusive) that the assistant is to learn.
 
     Messages have the form ``<|im_start|>role name=speaker`` (the name for users only), a line
     break, the text, ``<|im_end|>`` and a line break; the mask covers the assistant's text and
     its end mark. Part n holds the turns numbered from n * ``part_turns`` on, so a very long
-    conversation is spread over many rows; turns without a number form part -1.
+    conversation is spread over many rows; turns without a number form part -1. Should a part
+    hold more than ``part_turns`` turns, because many share a number or have none, it is dealt
+    over several pieces by the hash of the turns; else ``piece`` is 0.
 
     Turns are ordered by number, then speaker and text. Exact repeats of a turn are rendered
     once. A NULL text is empty, a NULL speaker is called ``unknown``, and turns without a
@@ -34,9 +36,12 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
         F.coalesce(text_col, F.lit("")).alias("said")).distinct()
     speakers = rows.where(F.col("speaker") != system).select("id",
                                                              F.col("speaker").alias("assistant")).distinct()
-    parts = rows.groupBy("id",
-                         "part").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said")))
-                                     .alias("turns"))
+    crowded = (rows.groupBy("id", "part").count().where(F.col("count") > part_turns)
+               .select("id", "part", F.ceil(F.col("count") / part_turns).alias("pieces")))
+    dealt = F.pmod(F.xxhash64("turn", "speaker", "said"), F.coalesce("pieces", F.lit(1)))
+    parts = (rows.join(crowded, ["id", "part"], "left").withColumn("piece", dealt)
+             .groupBy("id", "part", "piece")
+             .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns")))
     own = F.col("assistant")
 
     def message(t):
@@ -58,7 +63,7 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
                      F.expr("CAST(array() AS array<struct<start:int,end:int>>)").alias("mask"))
     rendered = parts.join(speakers, "id").withColumn("messages", F.transform("turns", message))
     return rendered.select(
-        F.col("id").alias(conversation_col), "assistant", "part", F.size("turns").alias("n_turns"),
+        F.col("id").alias(conversation_col), "assistant", "part", "piece", F.size("turns").alias("n_turns"),
         F.array_join(F.transform("messages", lambda m: F.concat(m["head"], m["body"], F.lit("\n"))),
                      "").alias("text"),
         F.aggregate("messages", start, add, lambda s: s["mask"]).alias("mask"))

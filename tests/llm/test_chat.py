@@ -40,6 +40,20 @@ def test_every_participant_is_the_assistant_once_per_part(spark):
             for r in got} == want and len(got) == len(want)
 
 
+def test_crowded_parts_are_dealt_over_pieces(spark):
+    turns = [(1, None if k % 2 else 3, "AB"[k % 3 == 0], f"text {k}")
+             for k in range(400)] + [(2, 0, "A", "alone")]
+    got = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"),
+                              part_turns=20).collect()
+    assert {(r.part, r.piece) for r in got if r.conv_id == 1} > {(0, 0), (-1, 0),
+                                                                 (-1, 9)} and max(r.n_turns for r in got) < 60
+    for own in "AB":
+        said = [m.split("\n")[1] for r in got if r.conv_id == 1 and r.assistant == own
+                for m in r.text.split("<|im_end|>\n")[:-1]]
+        assert sorted(said) == sorted(t for c, _, _, t in turns if c == 1)
+    assert [(r.part, r.piece, r.n_turns) for r in got if r.conv_id == 2] == [(0, 0, 1)]
+
+
 def test_no_turns(spark):
     assert rotate_perspectives(spark.createDataFrame([],
                                                      "conv_id long, turn long, role string, text string")).count() == 0
