@@ -60,8 +60,8 @@ def token_estimate(text: Column | str) -> Column:
 
 
 def pack_documents(docs: DataFrame, tokens: Column, cluster: Column, id_col: str = "doc_id",
-                   source_col: str = "source",
-                   capacity: int = 4096, per_source: int = 4, batch: int = 20_000) -> DataFrame:
+                   source_col: str = "source", capacity: int = 4096, per_source: int = 4,
+                   batch: int = 20_000) -> DataFrame:
     """One row per piece of a document: its id, ``piece`` (from 0), ``first_token`` (the piece's
     place in the document), ``tokens``, ``bin_id`` and ``bin_start`` (its place in the bin).
 
@@ -75,21 +75,18 @@ def pack_documents(docs: DataFrame, tokens: Column, cluster: Column, id_col: str
         raise ValueError("capacity and per_source must be positive")
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, number, waiting = TaskContext.get().partitionId(), 0, []
+        task, number, waiting = TaskContext.get().partitionId(), 0, None
         for rows in batches:
-            for start in range(0, len(rows), batch):
-                waiting.append(rows.iloc[start:start + batch])
-                if sum(map(len, waiting)) >= batch:
-                    yield place(pd.concat(waiting), f"{task}-{number}")
-                    number, waiting = number + 1, []
-        if waiting:
-            yield place(pd.concat(waiting), f"{task}-{number}")
+            waiting = rows if waiting is None else pd.concat([waiting, rows])
+            while len(waiting) >= batch:
+                yield place(waiting.iloc[:batch], f"{task}-{number}")
+                number, waiting = number + 1, waiting.iloc[batch:]
+        if waiting is not None and len(waiting):
+            yield place(waiting, f"{task}-{number}")
 
     def place(rows: pd.DataFrame, name: str) -> pd.DataFrame:
-        pieces = rows.loc[rows.index.repeat((rows["tokens"] - 1).clip(lower=0) // capacity
-                                            + 1)] if rows.index.is_unique else None
-        if pieces is None:
-            return place(rows.reset_index(drop=True), name)
+        rows = rows.reset_index(drop=True)
+        pieces = rows.loc[rows.index.repeat((rows["tokens"] - 1).clip(lower=0) // capacity + 1)]
         pieces = pieces.assign(piece=pieces.groupby(level=0).cumcount()).reset_index(drop=True)
         pieces["first_token"] = pieces["piece"] * capacity
         pieces["tokens"] = (pieces["tokens"] - pieces["first_token"]).clip(upper=capacity)

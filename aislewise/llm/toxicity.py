@@ -114,11 +114,10 @@ class ToxicityModel:
             size += len(batch[-1])
             if size > 1 << 19 or k == len(texts) - 1:
                 laid = [chains(scores) for scores in batch]
-                tagged = marginals(*(np.concatenate([x[i] for x in laid], 1) for i in (0, 1)), self.move,
-                                   self.start)[0] if size else np.zeros((CHAIN, 0))
-                ends = np.cumsum([x[0].shape[1] for x in laid])
-                out += [tagged[:, e - x[0].shape[1]:e].T.ravel()[:len(s)] for s, x,
-                        e in zip(batch, laid, ends, strict=True)]
+                scores, valid = (np.concatenate([x[i] for x in laid], 1) for i in (0, 1))
+                tagged, _ = marginals(scores, valid, self.move, self.start)
+                ends = np.cumsum([-(-len(s) // CHAIN) for s in batch])[:-1]
+                out += [t.T.ravel()[:len(s)] for s, t in zip(batch, np.split(tagged, ends, 1), strict=True)]
                 batch, size = [], 0
         return out
 
