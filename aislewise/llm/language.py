@@ -186,4 +186,5 @@ def predict_language(net: ByteConvNet, text: Column | str) -> Column:
             score[some] = total.max(1)
         return pd.DataFrame({"lang_pred": lang, "score": np.minimum(score, 1.0)})
 
-    return of(text)
+    # Spark may run a deterministic function again for every use of its result, as in a filter
+    return of.asNondeterministic()(text)
