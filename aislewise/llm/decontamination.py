@@ -28,6 +28,8 @@ cent cents dollar dollars euro euros percent degrees kmh mph watt watts volt vol
 
 _LITERAL, _NUMBER, _NAME, _UNIT, _ENDS, _SKIP = 0, 1, 2, 4, 8, 16  # flags in the lowest bits of a coded word
 _FLAGS = np.uint64(31)
+_EDGES = re.compile(r"^[^\w$€£+-]+|[^\w%$€£]+$")
+_ANY = re.compile(r"\w")
 _NUMERIC = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*[%$€£]?$")
 _PLACEHOLDER = {_NUMBER: np.uint64(101), _NAME: np.uint64(103), _UNIT: np.uint64(107)}
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -39,11 +41,14 @@ class _Codes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        bare = re.sub(r"^[^\w$€£+-]+|[^\w%$€£]+$", "", word)
+        bare = word.strip(".,;:!?\"'()*#&")
+        plain = bare.isalpha()  # most words, which need no closer look
+        if not plain:
+            bare = _EDGES.sub("", word)
         flags = _ENDS if word[-1] in ".!?:" or word[-2:-1] in (".", "!", "?") else 0
-        if not re.search(r"\w", bare):
+        if not plain and not _ANY.search(bare):
             flags |= _SKIP
-        elif _NUMERIC.match(bare):
+        elif not plain and _NUMERIC.match(bare):
             flags |= _NUMBER
         elif bare.lower() in UNITS:
             flags |= _UNIT
