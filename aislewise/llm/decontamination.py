@@ -4,7 +4,13 @@ Texts are turned into templates: numbers, names and units become typed placehold
 words stay. Windows of consecutive template words of documents and benchmark items are hashed
 and joined. Windows of one item that lie at the same distance from a document's are one
 reading of the item; in it each value of the item must always stand for the same value of the
-document. An item is found where consistent readings cover most of its windows.
+document, else only windows with the item's own values count. An item is found where its
+readings cover most of its windows.
+
+The words around a copy can change how its ends are read: a capital after an unfinished line
+marks a name, and names in a row are one placeholder. Items are therefore indexed both as the
+start of a sentence and as a part of one, and a name at an end of an item may be any part of
+the document's placeholder that reaches this end.
 """
 
 from __future__ import annotations
@@ -58,8 +64,9 @@ class _Codes(dict):
         return code
 
 
-def template_of(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the template's words, and the value in each placeholder (0 for other words).
+def template_of(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the template's words, the value in each placeholder (0 for other words), the
+    values before names in a row are joined, and where among these each template word starts.
 
     A capital marks a name inside a sentence only, a unit follows a number, and names in a
     row are one placeholder.
@@ -77,7 +84,7 @@ def template_of(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray
     for mask, kind in ((number, _NUMBER), (name, _NAME), (unit, _UNIT)):
         word[mask] = _PLACEHOLDER[kind]
     first = np.flatnonzero(~(name & np.concatenate([[False], name[:-1]])[:len(name)]))
-    return (word[first], np.add.reduceat(slot, first)) if len(first) else (word, slot)
+    return word[first], np.add.reduceat(slot, first) if len(first) else slot, slot, first
 
 
 def _windows(word: np.ndarray, slot: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,11 +98,42 @@ def _windows(word: np.ndarray, slot: np.ndarray, size: int) -> tuple[np.ndarray,
     return mixed, literal >= min(2, size)
 
 
-def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int,
-                     wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of the whole texts: ``id``, ``template`` (a hash of the text's template and of
-    which placeholders hold equal values), ``n_windows``, ``at``, ``window`` and ``slots``, the
-    placeholder values. With ``wanted``, a sorted array of hashes, only windows among them."""
+def _item_templates(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
+    """Each item as the start of a sentence and as a part of one: ``item``, ``template`` (a hash
+    of the template and of which placeholders hold equal values), ``item_slots``, the value of
+    every placeholder, and ``windows``, their places and hashes."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = _Codes()
+        for batch in batches:
+            out = []
+            for key, text in zip(batch["item"], batch["text"], strict=True):
+                whole = template_of(text, codes)[:2]
+                inside = (a[1:] for a in template_of(f"1 {text or ''}", codes)[:2])  # a unit may follow a number
+                for word, slot in (whole, inside):
+                    mixed, good = _windows(word, slot, size)
+                    if not good.any():
+                        continue
+                    same = np.unique(slot, return_inverse=True)[1]  # renumbered below by first use
+                    order = np.unique(same, return_index=True)[1][same]
+                    template = np.uint64(xxhash.xxh64_intdigest(word.tobytes() + order.tobytes()))
+                    out.append((key, template.astype(np.int64), slot.view(np.int64), np.flatnonzero(good),
+                                mixed[good].view(np.int64)))
+            found = pd.DataFrame(out, columns=["item", "template", "item_slots", "at", "window"])
+            found["item"] = found["item"].astype("Int64")
+            yield found
+
+    return benchmark.select(F.col(id_col).cast("long").alias("item"), F.col(text_col).alias("text")).mapInPandas(
+        cut, "item long, template long, item_slots array<long>, at array<int>, window array<long>").select(
+        "item", "template", "item_slots", F.arrays_zip("at", "window").alias("windows")).distinct()
+
+
+def _document_windows(docs: DataFrame, id_col: str, text_col: str, size: int,
+                      wanted: np.ndarray | None = None) -> DataFrame:
+    """Windows of the whole texts: ``id``, ``body`` (a hash of the text), ``at``, ``window`` and
+    ``slots``, the placeholder values. Where the first or last placeholder joins several names,
+    ``heads`` has the values of its endings and ``tails`` those of its beginnings. With
+    ``wanted``, a sorted array of hashes, only windows among them."""
     present = None
     if wanted is not None:
         present = np.zeros(1 << 22, bool)
@@ -106,7 +144,7 @@ def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int,
         for batch in batches:
             out = []
             for key, text in zip(batch["id"], batch["text"], strict=True):
-                word, slot = template_of(text, codes)
+                word, slot, names, first = template_of(text, codes)
                 mixed, good = _windows(word, slot, size)
                 at = np.flatnonzero(good if present is None
                                     else good & present[(mixed & np.uint64(len(present) - 1)).astype(np.int64)])
@@ -115,20 +153,51 @@ def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int,
                             == mixed[at]]
                 if not len(at):
                     continue
-                same = np.unique(slot, return_inverse=True)[1]  # renumbered below by first use
-                order = np.unique(same, return_index=True)[1][same]
+                ends = np.append(first[1:], len(names))
+                joined = ends - first > 1
                 out.append(pd.DataFrame({
-                    "id": key, "template": np.uint64(xxhash.xxh64_intdigest(word.tobytes() + order.tobytes()))
+                    "id": key, "body": np.uint64(xxhash.xxh64_intdigest(word.tobytes() + slot.tobytes()))
                     .astype(np.int64),
-                    "n_windows": int(good.sum()), "at": at, "window": mixed[at].view(np.int64),
-                    "slots": list(slot[at[:, None] + np.arange(size)].view(np.int64))}))
+                    "at": at, "window": mixed[at].view(np.int64),
+                    "slots": list(slot[at[:, None] + np.arange(size)].view(np.int64)),
+                    "heads": [np.cumsum(names[first[k]:ends[k]][::-1]).view(np.int64) if joined[k] else None
+                              for k in at],
+                    "tails": [np.cumsum(names[first[k]:ends[k]]).view(np.int64) if joined[k] else None
+                              for k in at + size - 1]}))
             if out:
                 found = pd.concat(out)
                 found["id"] = found["id"].astype("Int64")
                 yield found
 
-    return rows.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        cut, "id long, template long, n_windows int, at int, window long, slots array<long>")
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
+        cut, "id long, body long, at int, window long, slots array<long>, heads array<long>, tails array<long>")
+
+
+def _covered(readings: list, item_slots: list[int], size: int) -> tuple[int, int]:
+    """How many windows of an item the readings cover, and how many those without a changed value do."""
+    found, copied = set(), set()
+    for reading in readings:
+        stands_for, consistent, equal = {}, True, set()
+        for window in reading:
+            at, same = window["item_at"], True
+            for k, value in enumerate(item_slots[at:at + size]):
+                if not value:
+                    continue
+                options = {window["slots"][k]}
+                if at + k == 0 and window["heads"] is not None:
+                    options = set(window["heads"])
+                elif at + k == len(item_slots) - 1 and window["tails"] is not None:
+                    options = set(window["tails"])
+                same = same and value in options
+                stands_for[value] = stands_for.get(value, options) & options
+                consistent = consistent and bool(stands_for[value])
+            if same:
+                equal.add(at)
+        every = {window["item_at"] for window in reading}
+        found |= every if consistent else equal
+        if equal == every:
+            copied |= every
+    return len(found), len(copied)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -143,28 +212,37 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     once. Up to ``most_in_memory`` item windows are sent to every task; beyond that, documents
     and items are joined by a shuffle, with the same result.
     """
-    index = template_windows(benchmark, item_col, text_col, size)
-    firsts = index.groupBy("template").agg(F.min("id").alias("item"))
-    index = checkpointed(index.join(firsts, "template").where("id <=> item").distinct().select(
-        "item", F.col("n_windows").alias("of"), F.col("at").alias("item_at"), "window",
-        F.col("slots").alias("item_slots")))
+    items = checkpointed(_item_templates(benchmark, item_col, text_col, size))
+    index = checkpointed(items.dropDuplicates(["template"]).select(
+        "template", F.size("windows").alias("of"), F.inline("windows").alias("item_at", "window")))
+    items = items.groupBy("template").agg(F.min_by(F.struct("item", "item_slots"), "item").alias("i")).select(
+        "template", "i.*")
     wanted = None
     if index.count() <= most_in_memory:
         wanted = np.unique(np.array([r.window for r in index.select("window").distinct().collect()],
                                     np.int64).view(np.uint64))
-        index = F.broadcast(index)
+        index, items = F.broadcast(index), F.broadcast(items)
         if not len(wanted):
             docs = docs.limit(0)
-    hits = template_windows(docs, id_col, text_col, size,
-                            wanted if wanted is None or len(wanted) else None).join(index, "window")
-    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["item_slots"] != 0)
-    readings = (hits.groupBy("id", "template", "item", "of", (F.col("at") - F.col("item_at")).alias("shift"))
-                .agg(F.collect_set("item_at").alias("found"),
-                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    consistent = readings.where(F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
-    covered = consistent.groupBy("id", "template", "item", "of").agg(
-        (F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.col("of")).alias("covered"),
-        F.max(F.exists("pairs", lambda s: s["item_slots"] != s["slots"])).alias("changed"))
-    return (covered.where(F.col("covered") >= coverage).groupBy("id", "item")
-            .agg(F.max("covered").alias("covered"), F.min("changed").alias("changed"))
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "covered", "changed"))
+    hits = _document_windows(docs, id_col, text_col, size,
+                             wanted if wanted is None or len(wanted) else None).join(index, "window")
+    reading = F.array_sort(F.collect_set(F.struct("item_at", "slots", "heads", "tails")))
+    readings = (hits.groupBy("id", "body", "template", "of", (F.col("at") - F.col("item_at")).alias("shift"))
+                .agg(reading.alias("reading"))
+                .groupBy("id", "body", "template", "of").agg(F.collect_set("reading").alias("readings"))
+                .where(F.size(F.array_distinct(F.flatten("readings")["item_at"])) >= coverage * F.col("of")))
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            counts = [_covered(r, list(s), size) for r, s in zip(rows["readings"], rows["item_slots"], strict=True)]
+            found, copied = np.array(counts, np.int64).reshape(-1, 2).T / rows["of"].to_numpy()
+            yield rows[["id", "body", "item"]].astype({"id": "Int64", "item": "Int64"}).assign(
+                covered=found, copied=copied >= coverage)[found >= coverage]
+
+    # of the two forms of an item the one that fits better tells whether a value differs
+    best = (readings.join(items, "template").select("id", "body", "item", "of", "readings", "item_slots")
+            .mapInPandas(judge, "id long, body long, item long, covered double, copied boolean")
+            .groupBy("id", "body", "item").agg(F.max(F.struct("covered", "copied")).alias("best")))
+    return best.groupBy("id", "item").agg(
+        F.max("best.covered").alias("covered"), F.min(~F.col("best.copied")).alias("changed")).select(
+        F.col("id").alias(id_col), F.col("item").alias(item_col), "covered", "changed")

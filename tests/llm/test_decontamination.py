@@ -46,6 +46,22 @@ def test_copies_and_changed_questions(spark, docs, most_in_memory):
     assert len(got) == 5 and all(0.8 <= r.covered <= 1 for r in got)
 
 
+@pytest.mark.parametrize("most_in_memory", [0, 2_000_000])
+def test_words_around_a_copy_do_not_hide_it(spark, most_in_memory):
+    items = [(1, "Anna Smith has 12 apples and gives 5 of them away before Smith goes home."),
+             (2, "Near the river old Boris waits until the boat brings 7 letters to Boris"),
+             (3, "Clara sells 9 old boats today.")]
+    docs = [(1, "told by\n" + items[0][1]), (2, "told by Max " + items[0][1]), (3, items[1][1] + " Then it rains"),
+            (4, "told by Max " + items[2][1]), (5, "told by Max " + items[0][1].replace("Smith", "Jones")),
+            (6, "told by Max " + items[2][1].replace("Clara", "Zoe")),
+            (7, "told by\n" + items[0][1].replace("Anna Smith", "Zoe Jones").replace("Smith", "Jones"))]
+    got = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string"),
+                               most_in_memory=most_in_memory).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in got} == {
+        (1, 1, False), (2, 1, False), (3, 2, False), (4, 3, False), (5, 1, True), (6, 3, True), (7, 1, True)}
+
+
 def test_empty_tables(spark, docs):
     some, none = (spark.createDataFrame(rows, "doc_id long, text string") for rows in (docs, []))
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
