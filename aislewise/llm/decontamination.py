@@ -206,7 +206,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     """One row per document and benchmark item found in it: both ids, ``covered``, the share
     of the item's windows found, and ``changed``, whether a value differs from the item's.
 
-    Items with the same template and the same placeholders in common are reported once, under their smallest id.
+    Items that share a template are searched for once, and each is reported with its own ``changed``.
     Items too short for one window of ``size`` template words, two of them no placeholders, are
     never found; NULL and empty texts contain nothing. Repeated rows of a document are reported
     once. Up to ``most_in_memory`` item windows are sent to every task; beyond that, documents
@@ -215,8 +215,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     items = checkpointed(_item_templates(benchmark, item_col, text_col, size))
     index = checkpointed(items.dropDuplicates(["template"]).select(
         "template", F.size("windows").alias("of"), F.inline("windows").alias("item_at", "window")))
-    items = items.groupBy("template").agg(F.min_by(F.struct("item", "item_slots"), "item").alias("i")).select(
-        "template", "i.*")
+    items = items.select("template", "item", "item_slots")
     wanted = None
     if index.count() <= most_in_memory:
         wanted = np.unique(np.array([r.window for r in index.select("window").distinct().collect()],

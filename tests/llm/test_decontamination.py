@@ -41,9 +41,9 @@ def test_copies_and_changed_questions(spark, docs, most_in_memory):
                                                      "doc_id long, text string, item_id string"),
                                spark.createDataFrame(ITEMS, "item_id long, text string"),
                                most_in_memory=most_in_memory).collect()
-    assert {(r.doc_id, r.item_id, r.changed) for r in got} == {(10, 1, False), (11, 1, True), (13, 2, False),
-                                                               (None, 2, False), (19, 2, True)}
-    assert len(got) == 5 and all(0.8 <= r.covered <= 1 for r in got)
+    assert {(r.doc_id, r.item_id, r.changed) for r in got} == {
+        (10, 1, False), (10, 5, True), (11, 1, True), (11, 5, True), (13, 2, False), (None, 2, False), (19, 2, True)}
+    assert len(got) == 7 and all(0.8 <= r.covered <= 1 for r in got)
 
 
 @pytest.mark.parametrize("most_in_memory", [0, 2_000_000])
@@ -62,6 +62,16 @@ def test_words_around_a_copy_do_not_hide_it(spark, most_in_memory):
         (1, 1, False), (2, 1, False), (3, 2, False), (4, 3, False), (5, 1, True), (6, 3, True), (7, 1, True)}
 
 
+def test_every_item_of_a_template_is_reported(spark):
+    items = [*ITEMS, (6, ITEMS[4][1]), (7, ITEMS[1][1])]
+    docs = [(1, ITEMS[4][1]), (2, ITEMS[0][1] + " " + ITEMS[4][1]), (3, ITEMS[1][1])]
+    got = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in got) == [
+        (1, 1, True), (1, 5, False), (1, 6, False), (2, 1, False), (2, 5, False), (2, 6, False), (3, 2, False),
+        (3, 7, False)]
+
+
 def test_empty_tables(spark, docs):
     some, none = (spark.createDataFrame(rows, "doc_id long, text string") for rows in (docs, []))
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
