@@ -22,8 +22,9 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     break, the text, ``<|im_end|>`` and a line break; the mask covers the assistant's text and
     its end mark. Part n holds the turns numbered from n * ``part_turns`` on, so a very long
     conversation is spread over many rows; turns without a number form part -1. Should a part
-    hold more than ``part_turns`` turns, because many share a number or have none, it is dealt
-    over several pieces by the hash of the turns; else ``piece`` is 0.
+    hold more than ``part_turns`` turns, because some share a number, it is cut between numbers
+    into consecutive pieces; else ``piece`` is 0. Only the turns of a single number (or of none)
+    that exceed ``part_turns`` by themselves are dealt over pieces by their hash.
 
     Turns are ordered by number, then speaker and text. Exact repeats of a turn are rendered
     once. A NULL text is empty, a NULL speaker is called ``unknown``, and turns without a
@@ -36,10 +37,29 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
         F.coalesce(text_col, F.lit("")).alias("said")).distinct()
     speakers = rows.where(F.col("speaker") != system).select("id",
                                                              F.col("speaker").alias("assistant")).distinct()
-    crowded = (rows.groupBy("id", "part").count().where(F.col("count") > part_turns)
-               .select("id", "part", F.ceil(F.col("count") / part_turns).alias("pieces")))
-    dealt = F.pmod(F.xxhash64("turn", "speaker", "said"), F.coalesce("pieces", F.lit(1)))
-    parts = (rows.join(crowded, ["id", "part"], "left").withColumn("piece", dealt)
+    crowded = (rows.groupBy("id", "part", "turn").agg(F.count("*").alias("n")).groupBy("id", "part")
+               .agg(F.sum("n").alias("n"), F.array_sort(F.collect_list(F.struct("turn", "n"))).alias("numbers"))
+               .where(F.col("n") > part_turns))
+
+    def cut(state, number):
+        full = (state["held"] > 0) & (state["held"] + number["n"] > part_turns)
+        first = state["piece"] + full.cast("long")
+        pieces = F.ceil(number["n"] / part_turns).cast("long")
+        return F.struct((first + pieces - 1).alias("piece"),
+                        (F.when(full, F.lit(0)).otherwise(state["held"]) + number["n"]).cast("long").alias("held"),
+                        F.concat(state["cuts"], F.array(F.struct(first.alias("first"), pieces.alias("pieces"))))
+                        .alias("cuts"))
+
+    uncut = F.struct(F.lit(0).cast("long").alias("piece"), F.lit(0).cast("long").alias("held"),
+                     F.expr("CAST(array() AS array<struct<first:bigint,pieces:bigint>>)").alias("cuts"))
+    cuts = crowded.select("id", "part", F.inline(F.arrays_zip(
+        F.col("numbers.turn").alias("turn"), F.aggregate("numbers", uncut, cut, lambda s: s["cuts"]).alias("cut"))))
+    cuts = cuts.select(F.col("id").alias("c_id"), F.col("part").alias("c_part"), F.col("turn").alias("c_turn"), "cut.*")
+    dealt = (rows.join(cuts, (F.col("id") == F.col("c_id")) & (F.col("part") == F.col("c_part"))
+                       & F.col("turn").eqNullSafe(F.col("c_turn")), "left")
+             .withColumn("piece", F.coalesce(
+                 F.col("first") + F.pmod(F.xxhash64("turn", "speaker", "said"), "pieces"), F.lit(0))))
+    parts = (dealt
              .groupBy("id", "part", "piece")
              .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns")))
     own = F.col("assistant")

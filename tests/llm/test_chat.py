@@ -54,6 +54,18 @@ def test_crowded_parts_are_dealt_over_pieces(spark):
     assert [(r.part, r.piece, r.n_turns) for r in got if r.conv_id == 2] == [(0, 0, 1)]
 
 
+def test_crowded_parts_keep_their_order(spark):
+    turns = [(1, k, role, f"{role} {k}") for k in range(20) for role in ("answer", "question")]
+    turns += [(1, 7, "answer", f"more {k}") for k in range(45)]
+    got = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"),
+                              part_turns=20).where("assistant = 'answer'").orderBy("part", "piece").collect()
+    said = [[m.split("\n")[1] for m in r.text.split("<|im_end|>\n")[:-1]] for r in got]
+    plain = [[f"{role} {k}" for k in numbers for role in ("answer", "question")]
+             for numbers in (range(7), range(8, 18), range(18, 20))]
+    assert [said[0], *said[-2:]] == plain and len(said) == 6
+    assert sorted(sum(said[1:4], [])) == sorted(t for _, k, _, t in turns if k == 7)
+
+
 def test_no_turns(spark):
     assert rotate_perspectives(spark.createDataFrame([],
                                                      "conv_id long, turn long, role string, text string")).count() == 0
