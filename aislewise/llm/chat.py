@@ -7,7 +7,7 @@ instructions, not a participant. All steps are DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,10 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     into consecutive pieces; else ``piece`` is 0. Only the turns of a single number (or of none)
     that exceed ``part_turns`` by themselves are dealt over pieces by their hash.
 
+    A part or piece that does not open with a system message begins with the latest one before
+    it, so that every sample has its instructions; where the turns of one number are dealt over
+    pieces, a system message among them holds for all of these. ``n_turns`` leaves it out.
+
     Turns are ordered by number, then speaker and text. Exact repeats of a turn are rendered
     once. A NULL text is empty, a NULL speaker is called ``unknown``, and turns without a
     conversation are left out. Conversations of system messages alone have no participant, hence no row.
@@ -62,6 +66,19 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     parts = (dealt
              .groupBy("id", "part", "piece")
              .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns")))
+    # one small row per piece, so that no text but system messages is gathered by conversation
+    before = Window.partitionBy("id").orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    told = (dealt.groupBy("id", "part", "piece")
+            .agg(F.max(F.when(F.col("speaker") == system, F.struct("turn", "speaker", "said"))).alias("told"),
+                 F.max(F.when(F.col("pieces") > 1, F.col("first"))).alias("shared"))
+            .withColumn("beside", F.when(F.col("shared").isNotNull(),
+                                         F.max("told").over(Window.partitionBy("id", "part", "shared"))))
+            .select("id", "part", "piece",
+                    F.coalesce("beside", F.last("told", ignorenulls=True).over(before)).alias("instruction")))
+    parts = parts.join(told.where(F.col("instruction").isNotNull()), ["id", "part", "piece"], "left")
+    opened = (F.when(F.col("instruction").isNull() | (F.col("turns")[0]["speaker"] == system)
+                     | F.array_contains("turns", F.col("instruction")), F.col("turns"))
+              .otherwise(F.concat(F.array("instruction"), "turns")))
     own = F.col("assistant")
 
     def message(t):
@@ -81,7 +98,7 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
 
     start = F.struct(F.lit(0).alias("at"),
                      F.expr("CAST(array() AS array<struct<start:int,end:int>>)").alias("mask"))
-    rendered = parts.join(speakers, "id").withColumn("messages", F.transform("turns", message))
+    rendered = parts.join(speakers, "id").withColumn("messages", F.transform(opened, message))
     return rendered.select(
         F.col("id").alias(conversation_col), "assistant", "part", "piece", F.size("turns").alias("n_turns"),
         F.array_join(F.transform("messages", lambda m: F.concat(m["head"], m["body"], F.lit("\n"))),

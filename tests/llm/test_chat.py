@@ -66,6 +66,19 @@ def test_crowded_parts_keep_their_order(spark):
     assert sorted(sum(said[1:4], [])) == sorted(t for _, k, _, t in turns if k == 7)
 
 
+def test_every_sample_has_its_instructions(spark):
+    turns = [(1, 0, "system", "Be kind."), *[(1, k, "AB"[k % 2], f"text {k}") for k in range(1, 50)],
+             (1, 25, "system", "Be brief."), *[(2, 3, "A", f"text {k}") for k in range(50)], (2, 3, "system", "Be calm.")]
+    got = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"),
+                              part_turns=10).where("assistant = 'A'").orderBy("part", "piece").collect()
+    kind, brief = (f"<|im_start|>system\n{t}<|im_end|>\n" for t in ("Be kind.", "Be brief."))
+    first = [r for r in got if r.conv_id == 1]
+    assert [r.text.startswith(kind) for r in first] == [r.part < 3 and (r.part, r.piece) != (2, 1) for r in first]
+    assert all(r.text.startswith(brief) for r in first if r.part > 2) and sum(r.n_turns for r in first) == 51
+    assert all(r.text.count("Be calm.") == 1 for r in got if r.conv_id == 2)
+    assert all(r.text[m.start:m.end].startswith("text ") for r in got for m in r.mask)
+
+
 def test_no_turns(spark):
     assert rotate_perspectives(spark.createDataFrame([],
                                                      "conv_id long, turn long, role string, text string")).count() == 0
