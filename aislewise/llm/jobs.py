@@ -77,9 +77,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 4,096 tokens; exact copies never share one."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"), packing.token_estimate("text"),
-                                  F.xxhash64("text"))
+    """Every document's place in training sequences of 4,096 tokens; near copies never share one."""
+    # the row's number and all that packing needs go along as the id, so texts are read only once
+    row = F.struct(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+                   packing.token_estimate("text").alias("tokens"),
+                   F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("has_words"))
+    grouped = simhash.simhash_duplicates(_table(spark, data_dir, "documents").select(row.alias("id"), "text"), "id")
+    return packing.pack_documents(grouped.select("id.*", "component_id"), F.col("tokens"),
+                                  F.when(F.col("has_words"), F.col("component_id.row")))
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.llm.jobs import packed_sequences
 from aislewise.llm.packing import pack, pack_documents, token_estimate
 
 
@@ -35,6 +36,18 @@ def test_equals_looking_at_every_bin(seed):
     assert pack(*args) == tightest(*args)
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
+    near = [" ".join(words), " ".join(words).upper(), "  ".join(words), " ".join(words) + " "]
+    rows = [(k, t, f"s{k}") for k, t in enumerate(near)] + [(k, None, f"s{k}") for k in range(10, 16)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1).write.parquet(
+        f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.bin_id for r in packed_sequences(spark, str(tmp_path)).collect()}
+    assert len(got) == 10 and len({got[k] for k in range(4)}) == 4
+    assert len({got[k] for k in range(10, 16)}) < 6
+
+
 def test_every_token_once_and_no_conflict(spark):
     rng = random.Random(1)
     rows = [(i, "x" * rng.choice([0, 3, 90, 400, 2000]), rng.choice(["hot", "hot", "s1", "s2", None]), "clash")
