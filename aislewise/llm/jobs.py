@@ -6,7 +6,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.llm import chat, decontamination, embeddings, language, licenses, packing, secrets, simhash, toxicity, warc
+from aislewise.llm import (
+    chat,
+    decontamination,
+    embeddings,
+    language,
+    licenses,
+    manifest,
+    mixing,
+    packing,
+    repeats,
+    secrets,
+    simhash,
+    toxicity,
+    warc,
+)
+from aislewise.llm.components import checkpointed
 from aislewise.llm.labelled import held_out
 from aislewise.sources.stage import shared_folder
 
@@ -101,3 +116,43 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to a WARC archive in the session's shared folder and read the archive back."""
     archive = warc.write_pages(_table(spark, data_dir, "pages"), shared_folder(spark))
     return warc.read_pages(spark, archive)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document. Sources weigh 3, 1 and 2 in
+    turn; the mix is half as long again as the documents, which may be used twice."""
+    docs = checkpointed(_table(spark, data_dir, "documents").select(
+        "doc_id", "source", mixing.word_count("text").alias("size"), F.monotonically_increasing_id().alias("row")))
+    targets = checkpointed(mixing.source_targets(docs, mixing.repeating_weights(docs, [3, 1, 2]), share=1.5, most_passes=2))
+    row = F.struct("doc_id", "row")  # ids alone may repeat
+    taken = mixing.mix_sources(docs.withColumn("id", row), targets, "id").groupBy("id").agg(F.sum("words").alias("taken"))
+    known = docs.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    return known.join(taken.select("id.row", "taken"), "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document (``doc_id``, ``text``): its number of runs, the run with the most repeats, and
+    digests of all runs and of the text without the repeats."""
+    found = docs.select("doc_id", repeats.repeated_runs("text").alias("r")).select("doc_id", "r.*")
+    # most repeats first, then the earliest start and the shortest period
+    top = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("rank"), r["start"].alias("start"),
+                                                             r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def verified_documents(docs: DataFrame, received: str) -> DataFrame:
+    """Check the texts in column ``received`` against the manifest of ``docs``: the manifest's
+    digests, the root that follows from each received row, and whether it is the dataset's."""
+    def digest(text: str) -> Column:
+        return manifest.row_digest("doc_id", "source", "lang", "n_chars", text)
+
+    rows = docs.select(F.struct("doc_id", digest(received).alias("received")).alias("id"), "source", digest("text").alias("leaf"))
+    checked = manifest.merkle_manifest(rows, "id")
+    return checked.select("id.doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"),
+                          manifest.folded_root("id.received").alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
