@@ -101,7 +101,9 @@ def merkle_manifest(rows: DataFrame, id_col: str = "doc_id", group_col: str = "s
     leaves = rows.select(F.struct(F.col(group_col).alias("group")).alias("tree"), F.col(id_col).alias("id"),
                          F.col(leaf_col).alias("digest"))
     interval = (F.col("low") + 1).alias("high")
-    numbered = checkpointed(running_total(leaves, ["tree"], ["id", "digest"], F.lit(1), "low", "size").select("*", interval))
+    # kept first, as cutting rows into ranges looks at them twice
+    numbered = checkpointed(running_total(checkpointed(leaves), ["tree"], ["id", "digest"], F.lit(1), "low", "size")
+                            .select("*", interval))
     levels = _inner_levels(numbered, fanout)
     groups = _roots([numbered, *levels]).withColumnRenamed("tree", "group")
     groups = checkpointed(running_total(groups, [], ["group"], F.lit(1), "low", "size").select(
