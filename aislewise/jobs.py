@@ -254,7 +254,7 @@ def reorder_train(spark: SparkSession, data_dir: str, store: StageStore | None =
 
 
 def _reorder_model(spark: SparkSession, data_dir: str, st: StageStore) -> PipelineModel:
-    if not st.exists("models/reorder_model"):
+    if not st.has_model("reorder_model"):
         reorder_train(spark, data_dir, st)
     return st.load_model(PipelineModel, "reorder_model")
 
@@ -291,16 +291,14 @@ def reorder_feature_drift(spark: SparkSession, data_dir: str, threshold: float =
 def reorder_demand(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     """Per product, how many shoppers are predicted to buy it again, beside its usual sales
     figure; stored as ``reorder_demand``. Uses the stored predictions and inventory, and makes
-    what is not stored yet. Afterwards SQL finds every stored table as ``stored_<name>``."""
+    what is not stored yet."""
     st = _store(spark, store, data_dir)
     predictions = st.read("reorder_eval_output") if st.exists("reorder_eval_output") else reorder_predict(
         spark, data_dir, st)
     gaps = st.read("inventory") if st.exists("inventory") else inventory_gap(spark, data_dir, st)
     demand = reorder.demand(predictions, gaps,
                             *(read_raw(spark, data_dir, t) for t in ("products", "aisles", "departments")))
-    stored = st.write(demand, "reorder_demand")
-    st.register_views("stored_")
-    return stored
+    return st.write(demand, "reorder_demand")
 
 
 def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,14 +421,8 @@ def churn_prepare(spark: SparkSession, data_dir: str, store: StageStore | None =
     st = _store(spark, store, data_dir)
     prepared = st.write(churn.prepare(_customers(spark, data_dir)), "churn_prepared",
                         partition_by=["split"])
-    # The two tables are the partition folders of the stored rows: written once, not copied.
-    folder = st.current("churn_prepared")["folders"][0]
-    present = {r["split"] for r in prepared.select("split").distinct().collect()}
     for part, table in (("train", "churn_training_data"), ("test", "churn_test_data")):
-        if part in present:
-            st.publish(table, [f"{folder}/split={part}"], schema=prepared.drop("split").schema)
-        else:
-            st.create_empty(table, prepared.drop("split").schema)
+        st.view(table, "churn_prepared", [c for c in prepared.columns if c != "split"], f"split = '{part}'")
     return prepared
 
 
@@ -448,7 +440,7 @@ def churn_train(spark: SparkSession, data_dir: str, store: StageStore | None = N
 
 
 def _churn_model(spark: SparkSession, data_dir: str, st: StageStore) -> PipelineModel:
-    if not st.exists("models/churn_model"):
+    if not st.has_model("churn_model"):
         churn_train(spark, data_dir, st)
     return st.load_model(PipelineModel, "churn_model")
 
@@ -568,7 +560,7 @@ def churn_raw_scores(spark: SparkSession, data_dir: str, store: StageStore | Non
     """Raw scores, probabilities and predicted index of each churn test row."""
     st = _store(spark, store, data_dir)
     model = _churn_model(spark, data_dir, st)
-    return churn.raw_scores(model, st.read("churn_test_data"))
+    return churn.raw_scores(model, st.read("churn_prepared").where("split = 'test'").drop("split"))
 
 
 def churn_model_round_trip(spark: SparkSession, data_dir: str,
@@ -596,7 +588,7 @@ def retail_ingest(spark: SparkSession, data_dir: str, store: StageStore | None =
     `order_products_train_clean`) and the rest (`order_products_quarantine`).
 
     The status table is written once, partitioned by source and status; the clean and
-    quarantine tables are published as its partition folders, so no line is written twice.
+    quarantine tables are views of its partitions, so no line is written twice.
     """
     st = _store(spark, store, data_dir)
     status = st.write(ingest.line_status(
@@ -604,20 +596,10 @@ def retail_ingest(spark: SparkSession, data_dir: str, store: StageStore | None =
          "train": read_raw(spark, data_dir, "order_products_train")},
         read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "products")),
         "order_line_status", partition_by=["source", "status"]).select(*ingest.STATUS_COLUMNS)
-    folder = st.current("order_line_status")["folders"][0]
-    present = {(r["source"], r["status"]) for r in status.select("source", "status").distinct().collect()}
     for source in ("prior", "train"):
-        table = f"order_products_{source}_clean"
-        if (source, "ok") in present:
-            st.publish(table, [f"{folder}/source={source}/status=ok"],
-                       schema=status.select(*ingest.LINE_COLUMNS).schema)
-        else:
-            st.create_empty(table, status.select(*ingest.LINE_COLUMNS).schema)
-    bad = sorted(f"{folder}/source={s}/status={t}" for s, t in present if t != "ok")
-    if bad:
-        st.publish("order_products_quarantine", bad, base=folder)
-    else:
-        st.create_empty("order_products_quarantine", status.schema)
+        st.view(f"order_products_{source}_clean", "order_line_status", ingest.LINE_COLUMNS,
+                f"source = '{source}' AND status = 'ok'")
+    st.view("order_products_quarantine", "order_line_status", ingest.STATUS_COLUMNS, "status != 'ok'")
     return status
 
 

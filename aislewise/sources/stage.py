@@ -1,18 +1,12 @@
-"""Stage tables and models kept as immutable snapshots under a shared folder.
+"""Stage tables and models: named tables of Spark's catalogue over immutable snapshot folders.
 
-Jobs hand results to each other through named stage tables. Each write lands in a
-folder of its own, and only after the data is complete does a one-row commit record
-name that folder. This gives:
+Jobs hand results to each other through named tables. Each write lands in a folder of its own,
+and only when the data is complete is the table's location set to that folder. So an overwrite
+deletes nothing, a job stopped before the end leaves the earlier version in place, and running
+readers keep theirs. Old snapshot folders are left to the retention job that owns the storage.
 
-* replacement without deleting anything: an overwrite commits a new version, earlier
-  folders stay on storage for retention jobs to expire;
-* safe restarts: a job stopped mid-write leaves no commit, so readers keep seeing the
-  previous version and a rerun simply commits again;
-* safe appends: a record of an append names only its own folder, so appends made at the
-  same time all count. A table is its last full version and every append since.
-
-The record also holds the table's schema, so tables without rows, and without files, read
-back with their columns and no read infers types.
+Names live as long as the catalogue. Without a metastore that is one application; a later one
+finds a name again by its newest complete snapshot.
 
 The root folder is the cluster's shared checkpoint folder (``spark.checkpoint.dir``), read
 from the session; only a local session without one gets a private folder.
@@ -20,26 +14,17 @@ from the session; only a local session without one gets a private folder.
 
 from __future__ import annotations
 
-import json
+import hashlib
 import tempfile
+import threading
 import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("folders", T.ArrayType(T.StringType())),
-    T.StructField("kind", T.StringType()),
-    # Root of partition folders, so their partition columns are read back; may be NULL.
-    T.StructField("base", T.StringType()),
-    # The table's schema as JSON; NULL for models and in older records.
-    T.StructField("schema", T.StringType()),
-])
+_appending = threading.Lock()  # Spark's file writer takes one append to a table at a time
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,14 +49,9 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
-def _new_version() -> str:
-    # Sortable by commit time; the random tail separates concurrent writers.
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-
-
 @dataclass
 class StageStore:
-    """Named stage tables and models under ``root``.
+    """Named tables and models under ``root``, in a catalogue database of their own.
 
     ``data_format`` is the file format of table data (Parquet by default; any format Spark
     writes as a folder, such as ORC or Avro, works the same way).
@@ -81,145 +61,104 @@ class StageStore:
     root: str
     data_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        self.database = f"aislewise_{hashlib.sha1(self.root.encode()).hexdigest()[:10]}"
+        # a folder beside the data, as dropping a database deletes its folder
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root + '/_names')}")
+
     @classmethod
     def for_session(cls, spark: SparkSession, namespace: str = "aislewise",
                     data_format: str = "parquet") -> StageStore:
         return cls(spark, f"{shared_folder(spark)}/{namespace}", data_format)
 
-    def _load(self, folders: list[str], base: str | None = None, schema: str | None = None) -> DataFrame:
-        reader = self.spark.read.format(self.data_format)
-        if base:
-            reader = reader.option("basePath", base)
-        if schema:
-            reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
-        return reader.load(folders)
-
-    def _commits(self, name: str) -> str:
-        return f"{self.root}/{name}/_commits"
-
-    def _commit(self, name: str, folders: list[str], kind: str, base: str | None = None,
-                schema: str | None = None) -> None:
-        version = _new_version()
-        record = self.spark.createDataFrame([(version, folders, kind, base, schema)], _COMMIT_SCHEMA)
-        # a folder of its own, so that writers never share temporary files
-        record.coalesce(1).write.parquet(f"{self._commits(name)}/{version}")
-
-    def _log(self, commits: str) -> DataFrame:
-        return self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(commits)
-
-    def current(self, name: str) -> dict | None:
-        """The current version of ``name`` (its last full commit with the folders of all
-        appends since), or None if it was never written."""
-        record = "struct(version, folders, kind, base, schema)"
-        try:
-            found = self._log(self._commits(name)).selectExpr(
-                f"max_by({record}, version) FILTER (WHERE kind != 'append') AS full",
-                f"array_sort(collect_list({record}) FILTER (WHERE kind = 'append')) AS appended").first()
-        except AnalysisException as err:  # no commit folder yet
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        parts = [found["full"]] if found["full"] else []
-        parts += [r for r in found["appended"] if not parts or r["version"] > parts[0]["version"]]
-        if not parts:
-            return None
-        return parts[0].asDict() | {"version": parts[-1]["version"],
-                                    "folders": [f for p in parts for f in p["folders"]]}
+    def table_name(self, name: str) -> str:
+        """The name under which SQL finds table ``name``."""
+        return f"{self.database}.{name}"
+
+    def _new_folder(self, name: str) -> str:
+        # sortable by time; the random tail separates writers
+        return f"{self.root}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+    def _newest_snapshot(self, name: str) -> str | None:
+        """The newest folder of ``name`` that Spark marked as complete."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/*/_SUCCESS")
+        marks = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return max((m.getPath().getParent().toString() for m in marks), default=None)
+
+    def _point(self, name: str, folder: str, schema: T.StructType) -> DataFrame:
+        """Make ``folder`` the location of table ``name``; a table with other columns is replaced."""
+        table, catalog = self.table_name(name), self.spark.catalog
+        if catalog.tableExists(table) and self.spark.table(table).schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(folder)}")
+            catalog.refreshTable(table)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            catalog.createTable(table, folder, self.data_format, schema)
+        return self.spark.table(table)
 
     def exists(self, name: str) -> bool:
-        return self.current(name) is not None
-
-    def versions(self, name: str) -> DataFrame:
-        """Every commit of ``name``: version id, kind and its folders, newest first."""
-        return self._log(self._commits(name)).orderBy(F.col("version").desc())
-
-    def superseded_folders(self, name: str) -> list[str]:
-        """Folders of earlier versions that the current version no longer reads.
-
-        Nothing is deleted here; the list is for the retention tooling that owns the storage.
-        """
-        record = self.current(name)
-        if record is None:
-            return []
-        live = set(record["folders"])
-        older = self.versions(name).select(F.explode("folders").alias("folder")).distinct()
-        return sorted(r["folder"] for r in older.collect() if r["folder"] not in live)
-
-    def register_views(self, prefix: str = "") -> list[str]:
-        """Make every stored table available to SQL as a session view of its name, after
-        ``prefix``; a later session calls this again and finds the same names."""
-        try:
-            log = self._log(f"{self.root}/*/_commits")
-            name = F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)/_commits/", 1)
-            names = sorted(r[0] for r in log.select(name).distinct().collect())
-        except AnalysisException as err:  # nothing stored yet
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
-        for table in names:
-            self.read(table).createOrReplaceTempView(f"{prefix}{table}")
-        return [f"{prefix}{table}" for table in names]
-
-    # -- tables -------------------------------------------------------------------------
+        if self.spark.catalog.tableExists(self.table_name(name)):
+            return True
+        folder = self._newest_snapshot(name)
+        if folder:
+            self._point(name, folder, self.spark.read.format(self.data_format).load(folder).schema)
+        return folder is not None
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> DataFrame:
         """Store ``df`` as table ``name``; ``mode`` is ``overwrite`` or ``append``.
 
-        Returns the stored table read back, so later steps start from the written files
-        rather than recomputing ``df``.
+        Returns the stored table, so later steps start from the written files rather than
+        recomputing ``df``.
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-        folder = f"{self.root}/{name}/data-{_new_version()}"
-        writer = df.write.format(self.data_format).mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(folder)
-        last = partition_by or []
-        schema = df.select(*[c for c in df.columns if c not in last], *last).schema.json()
-        self._commit(name, [folder], "append" if mode == "append" else "table", schema=schema)
-        return self.read(name) if mode == "append" else self._load([folder], schema=schema)
-
-    def publish(self, name: str, folders: list[str], base: str | None = None,
-                schema: T.StructType | None = None) -> DataFrame:
-        """Commit a version of ``name`` made of folders this store already wrote (for example
-        partition folders of another table), without copying any data. With ``base``, the
-        root of those partition folders, their partition columns are read back too."""
-        text = schema.json() if schema else None
-        self._commit(name, list(folders), "table", base, text)
-        return self._load(list(folders), base, text)
+        if mode == "append" and self.exists(name):
+            table = self.table_name(name)
+            with _appending:
+                df.select(self.spark.table(table).columns).write.insertInto(table)
+            return self.spark.table(table)
+        folder, last = self._new_folder(name), partition_by or []
+        df.write.format(self.data_format).partitionBy(*last).save(folder)
+        return self._point(name, folder, df.select(*[c for c in df.columns if c not in last], *last).schema)
+
+    def view(self, name: str, table: str, columns: list[str], where: str) -> None:
+        """Make part of a stored table readable as ``name``; nothing is copied."""
+        listed = ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS "
+                       f"SELECT {listed} FROM {self.table_name(table)} WHERE {where}")
 
     def create_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        """Commit an empty version of ``name`` with ``schema``."""
-        return self.write(self.spark.createDataFrame([], schema), name, mode="overwrite")
+        """Replace ``name`` by an empty table with ``schema``."""
+        return self.write(self.spark.createDataFrame([], schema), name)
 
     def read(self, name: str) -> DataFrame:
         """Read the current version of table ``name``."""
-        record = self.current(name)
-        if record is None:
+        if not self.exists(name):
             raise FileNotFoundError(f"stage table {name!r} has never been written under {self.root}")
-        return self._load(list(record["folders"]), record["base"], record["schema"])
+        return self.spark.table(self.table_name(name))
 
     def preview(self, name: str, n: int = 1000) -> DataFrame:
         """A bounded look at a stored table: at most ``n`` of its rows."""
         return self.read(name).limit(n)
 
-    # -- models -------------------------------------------------------------------------
-
     def save_model(self, model, name: str) -> str:
-        """Store a fitted ML model (anything with ``write()``) as a new version of ``name``."""
-        folder = f"{self.root}/models/{name}/model-{_new_version()}"
+        """Store a fitted ML model (anything with ``write()``) and make it the current ``name``."""
+        folder = self._new_folder(f"models/{name}")
         model.write().save(folder)
-        self._commit(f"models/{name}", [folder], "model")
+        self.write(self.spark.createDataFrame([(folder,)], "path string"), f"model_{name}")
         return folder
 
+    def has_model(self, name: str) -> bool:
+        return self.exists(f"model_{name}")
+
     def model_path(self, name: str) -> str:
-        record = self.current(f"models/{name}")
-        if record is None:
-            raise FileNotFoundError(f"model {name!r} has never been stored under {self.root}")
-        return record["folders"][0]
+        return self.read(f"model_{name}").first()["path"]
 
     def load_model(self, loader, name: str):
         """Load the current version of model ``name`` with ``loader`` (e.g. ``PipelineModel``)."""
         return loader.load(self.model_path(name))
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -35,7 +35,7 @@ def test_churn_workflow_scores_every_new_subscriber(spark, sf001, store):
     assert out.count() == read_raw(spark, sf001, "churn_new_customers").count()
     for table in ("churn_training_data", "churn_test_data", "churn_predictions_data", "churn_test_output"):
         assert store.exists(table)
-    assert store.exists("models/churn_model")
+    assert store.has_model("churn_model")
     rerun = jobs.churn_workflow(spark, sf001, store)
     assert spark_rows(rerun) == spark_rows(out)
 
