@@ -19,7 +19,18 @@ from pyspark.sql import functions as F
 from aislewise.functions import tenure_bucket, text_to_float
 from aislewise.operators import cleaning, drift, encoding, evaluation, profiling, sampling
 from aislewise.operators.models import class_labels
-from aislewise.plans import baskets, churn, churn_tuning, inventory, reorder, reorder_model
+from aislewise.plans import (
+    baskets,
+    churn,
+    churn_tuning,
+    inventory,
+    reorder,
+    reorder_model,
+    sales_forecast,
+    substitutes,
+    suggestions,
+    timing,
+)
 from aislewise.sources import csv, ingest
 from aislewise.streaming import weekday_sales as weekday_stream
 from aislewise.sources.schemas import ADDON_SERVICE_COLUMNS, CHURN_NEW_CUSTOMERS, RAW_TABLES
@@ -158,6 +169,44 @@ def bought_together(spark: SparkSession, data_dir: str, min_share: float = 0.001
                                    min_share)
 
 
+def substitute_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, others of its aisle that shoppers buy instead of it and seldom with it."""
+    return substitutes.substitute_products(_lines_both(spark, data_dir), read_raw(spark, data_dir, "shop_orders"),
+                                           read_raw(spark, data_dir, "products"))
+
+
+def weekly_sales_forecast(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                          measure: str = "add_to_cart_order") -> DataFrame:
+    """Each product's forecast sales figure for the coming calendar week, with the error to expect;
+    stored as ``weekly_sales_forecast``."""
+    forecast = sales_forecast.weekly_sales_forecast(
+        _lines_both(spark, data_dir), read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "order_dates"),
+        _dims(spark, data_dir), measure)
+    return _store(spark, store, data_dir).write(forecast, "weekly_sales_forecast")
+
+
+# -- shoppers -----------------------------------------------------------------------------
+
+def new_product_suggestions(spark: SparkSession, data_dir: str, store: StageStore | None = None, top: int = 10) -> DataFrame:
+    """Per shopper, ``top`` products they never bought and are likely to take up; stored as
+    ``new_product_suggestions``. How many of them are in the shoppers' latest baskets, beside the
+    same figure for the most bought products, is stored as ``suggestion_hits`` and logged."""
+    st, orders = _store(spark, store, data_dir), read_raw(spark, data_dir, "shop_orders")
+    best, popular = suggestions.best_new_products(read_raw(spark, data_dir, "order_products_prior"), orders,
+                                                  read_raw(spark, data_dir, "products"), top)
+    stored = st.write(best, "new_product_suggestions")
+    latest = read_raw(spark, data_dir, "order_products_train")
+    found = [(name, suggestions.hits(rows, latest, orders)) for name, rows in (("suggested", stored), ("most bought", popular))]
+    log.info("new products in the latest baskets: %s", found)
+    st.write(spark.createDataFrame(found, "method string, hits long"), "suggestion_hits")
+    return stored
+
+
+def next_order_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of shoppers still waiting to order again so many days after their first or any later order."""
+    return timing.next_order_timing(read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "order_dates"))
+
+
 # -- reorder ------------------------------------------------------------------------------
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,15 @@ def weekday_sales(lines: DataFrame, orders: DataFrame, dims: DataFrame,
     ).select(*WEEKDAY_SALES_COLUMNS)
 
 
+def order_weeks(orders: DataFrame, order_dates: DataFrame) -> DataFrame:
+    """Each dated order with its weekday and ``week_start``, the Sunday on or before its date.
+    Repeated rows of ``order_dates`` are copies."""
+    dates = (order_dates.where(F.col("order_date").isNotNull())
+             .groupBy("order_id").agg(F.max("order_date").alias("day")))
+    return orders.select("order_id", "order_dow").join(dates, "order_id").select(
+        "order_id", "order_dow", F.date_sub("day", F.dayofweek("day") - 1).alias("week_start"))
+
+
 def weekly_trend(lines: DataFrame, orders: DataFrame, order_dates: DataFrame, dims: DataFrame,
                  measure: str = "add_to_cart_order") -> DataFrame:
     """Per product, weekday and calendar week (from Sunday): the sum of ``measure`` over its
@@ -92,11 +101,7 @@ def weekly_trend(lines: DataFrame, orders: DataFrame, order_dates: DataFrame, di
     Lines of orders without a date drop out. Sums come before the dimension join and the
     window, which holds one row per week of a product's weekday.
     """
-    dates = (order_dates.where(F.col("order_date").isNotNull())
-             .groupBy("order_id").agg(F.max("order_date").alias("day")))
-    dated = orders.select("order_id", "order_dow").join(dates, "order_id").select(
-        "order_id", "order_dow", F.date_sub("day", F.dayofweek("day") - 1).alias("week_start"))
-    weekly = (lines.select("order_id", "product_id", measure).join(dated, "order_id")
+    weekly = (lines.select("order_id", "product_id", measure).join(order_weeks(orders, order_dates), "order_id")
               .groupBy("product_id", "order_dow", "week_start")
               .agg(F.sum(measure).cast("double").alias("weekly_sales")))
     weeks = Window.partitionBy("product_id", "order_dow").orderBy("week_start")

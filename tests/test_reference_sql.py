@@ -13,6 +13,8 @@ JOBS = {
     "inventory_product_check": jobs.inventory_product_check,
     "inventory_weekly_trend": jobs.inventory_weekly_trend,
     "bought_together": jobs.bought_together,
+    "substitute_products": jobs.substitute_products,
+    "next_order_timing": jobs.next_order_timing,
     "union_order_lines": jobs.union_lines,
     "join_order_lines": jobs.order_lines_with_orders,
     "join_product_dims": jobs.product_dimensions,
