@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -24,14 +25,17 @@ from aislewise.plans import (
     churn,
     churn_tuning,
     inventory,
+    reach,
     reorder,
     reorder_model,
     sales_forecast,
+    sequences,
     substitutes,
     suggestions,
     timing,
 )
 from aislewise.sources import csv, ingest
+from aislewise.streaming import lapsed_shoppers as lapsed_stream
 from aislewise.streaming import weekday_sales as weekday_stream
 from aislewise.sources.schemas import ADDON_SERVICE_COLUMNS, CHURN_NEW_CUSTOMERS, RAW_TABLES
 from aislewise.sources.stage import StageStore
@@ -207,6 +211,22 @@ def next_order_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.next_order_timing(read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "order_dates"))
 
 
+def shopper_reach(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                  spans: Sequence[int] = (1, 4, 13, 52)) -> DataFrame:
+    """How many different shoppers each aisle reached in the weeks up to each week, for several
+    spans. The weekly summaries are stored as ``aisle_week_shoppers``; ``reach.shoppers_reached``
+    answers any other span from them."""
+    weekly = reach.weekly_shoppers(_lines_both(spark, data_dir), *(
+        read_raw(spark, data_dir, t) for t in ("shop_orders", "order_dates", "products")))
+    return reach.shoppers_reached(_store(spark, store, data_dir).write(weekly, "aisle_week_shoppers"), spans)
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str, min_share: float = 0.2, longest: int = 3) -> DataFrame:
+    """Lists of products that many shoppers buy in this sequence, in later orders."""
+    return sequences.purchase_sequences(_lines_both(spark, data_dir), read_raw(spark, data_dir, "shop_orders"),
+                                        min_share, longest)
+
+
 # -- reorder ------------------------------------------------------------------------------
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -662,3 +682,13 @@ def weekday_sales_stream(spark: SparkSession, data_dir: str, store: StageStore |
     return weekday_stream.run_until_caught_up(
         spark, data_dir, read_raw(spark, data_dir, "shop_orders"), _dims(spark, data_dir), st,
         max_files_per_trigger=max_files_per_trigger)
+
+
+def lapsed_shopper_stream(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                          after_days: int = 30) -> DataFrame:
+    """Shoppers who stopped ordering for more than ``after_days`` days and when they came back, kept
+    current from the dated orders of ``data_dir`` as a file stream; stored as ``lapsed_shoppers``."""
+    # a pattern, as it matches a table stored as one file and one stored as a folder
+    return lapsed_stream.run_until_caught_up(spark, f"{data_dir.rstrip('/')}/order_dates*.parquet",
+                                             read_raw(spark, data_dir, "shop_orders"), _store(spark, store, data_dir),
+                                             after_days=after_days)

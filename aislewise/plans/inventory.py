@@ -48,7 +48,7 @@ def product_dims(products: DataFrame, aisles: DataFrame, departments: DataFrame)
     )
 
 
-def _hot_products(lines: DataFrame, hot_products: int) -> DataFrame:
+def busiest_products(lines: DataFrame, hot_products: int = 64) -> DataFrame:
     """The products with the most lines, counted from a scan of ``product_id`` alone."""
     line_counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
     return hottest(line_counts, ["product_id"], "_lines", hot_products)
@@ -61,7 +61,7 @@ def sales_star(lines: DataFrame, orders: DataFrame, dims: DataFrame, hot_product
     dated = lines.select("order_id", "product_id", "add_to_cart_order").join(
         orders.select("order_id", "order_dow"), "order_id", "inner")
     named = dims.select("product_id", "aisle_id", "aisle", "department")
-    return join_salting_hot_keys(dated, named, ["product_id"], _hot_products(lines, hot_products)).select(
+    return join_salting_hot_keys(dated, named, ["product_id"], busiest_products(lines, hot_products)).select(
         "order_id", "product_id", "add_to_cart_order", "order_dow", "aisle_id", "aisle", "department")
 
 
@@ -145,7 +145,7 @@ def window_sum(lines: DataFrame, orders: DataFrame, dims: DataFrame,
         F.sum(measure).cast("double").alias("group_sales"))
     named = totals.join(dims.select("product_id", "department"), "product_id", "inner")
     joined = join_salting_hot_keys(dated, named, ["order_dow", "product_id"],
-                                   _hot_products(lines, hot_products))
+                                   busiest_products(lines, hot_products))
     return joined.select(
         "order_id", "product_id", "order_dow", "department", measure, "group_sales")
 

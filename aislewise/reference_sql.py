@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_AREAS = ("plans", "sources", "operators")
+_AREAS = ("plans", "sources", "operators", "streaming")
 _ROOT = Path(__file__).resolve().parent
 
 

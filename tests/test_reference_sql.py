@@ -15,6 +15,8 @@ JOBS = {
     "bought_together": jobs.bought_together,
     "substitute_products": jobs.substitute_products,
     "next_order_timing": jobs.next_order_timing,
+    "lapsed_shoppers": jobs.lapsed_shopper_stream,
+    "purchase_sequences": jobs.purchase_sequences,
     "union_order_lines": jobs.union_lines,
     "join_order_lines": jobs.order_lines_with_orders,
     "join_product_dims": jobs.product_dimensions,
