@@ -25,10 +25,13 @@ from aislewise.plans import (
     churn,
     churn_tuning,
     inventory,
+    order_days,
+    product_names,
     reach,
     reorder,
     reorder_model,
     sales_forecast,
+    segments,
     sequences,
     substitutes,
     suggestions,
@@ -161,10 +164,25 @@ def inventory_preview(spark: SparkSession, data_dir: str, n: int = 1000,
     return st.preview(table, n)
 
 
-def inventory_weekly_trend(spark: SparkSession, data_dir: str, measure: str = "add_to_cart_order") -> DataFrame:
-    """Sales figure per product, weekday and calendar week, and its change from the week before."""
+def inventory_weekly_trend(spark: SparkSession, data_dir: str, measure: str = "add_to_cart_order",
+                           order_dates: DataFrame | None = None) -> DataFrame:
+    """Sales figure per product, weekday and calendar week, and its change from the week before.
+    ``order_dates`` replaces the raw dates, for example by those that ``order_date_repair`` completed."""
+    dates = order_dates if order_dates is not None else read_raw(spark, data_dir, "order_dates")
     return inventory.weekly_trend(_lines_both(spark, data_dir), read_raw(spark, data_dir, "shop_orders"),
-                                  read_raw(spark, data_dir, "order_dates"), _dims(spark, data_dir), measure)
+                                  dates, _dims(spark, data_dir), measure)
+
+
+def order_date_repair(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Every order with its date, missing ones estimated from the shopper's other orders; stored as
+    ``order_dates_completed``."""
+    completed = order_days.completed_dates(read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "order_dates"))
+    return _store(spark, store, data_dir).write(completed, "order_dates_completed")
+
+
+def matched_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product with the main product of those listed under nearly the same name."""
+    return product_names.matched_product_names(read_raw(spark, data_dir, "products"))
 
 
 def bought_together(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
@@ -221,6 +239,18 @@ def shopper_reach(spark: SparkSession, data_dir: str, store: StageStore | None =
     return reach.shoppers_reached(_store(spark, store, data_dir).write(weekly, "aisle_week_shoppers"), spans)
 
 
+def shopper_segments(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                     fewest: int = 2, most: int = 8) -> DataFrame:
+    """Shoppers grouped by their buying habits. The silhouette of each number of segments tried is
+    stored as ``segment_silhouettes`` and logged."""
+    st = _store(spark, store, data_dir)
+    habits = segments.shopper_habits(read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "order_products_prior"))
+    found, tried = segments.shopper_segments(habits, fewest, most)
+    log.info("silhouette per number of segments: %s", tried)
+    st.write(spark.createDataFrame(tried, "segments int, silhouette double"), "segment_silhouettes")
+    return st.write(found, "shopper_segments")
+
+
 def purchase_sequences(spark: SparkSession, data_dir: str, min_share: float = 0.2, longest: int = 3) -> DataFrame:
     """Lists of products that many shoppers buy in this sequence, in later orders."""
     return sequences.purchase_sequences(_lines_both(spark, data_dir), read_raw(spark, data_dir, "shop_orders"),
