@@ -11,6 +11,10 @@ The words around a copy can change how its ends are read: a capital after an unf
 marks a name, and names in a row are one placeholder. Items are therefore indexed both as the
 start of a sentence and as a part of one, and a name at an end of an item may be any part of
 the document's placeholder that reaches this end.
+
+Letter case tells names from words, so a copy in other letters has another template, and an item
+of a few words has no window of a template. Every item is therefore also indexed by its plain
+words in lower case, a short one as a single window.
 """
 
 from __future__ import annotations
@@ -39,6 +43,7 @@ _ANY = re.compile(r"\w")
 _NUMERIC = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*[%$€£]?$")
 _PLACEHOLDER = {_NUMBER: np.uint64(101), _NAME: np.uint64(103), _UNIT: np.uint64(107)}
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_PLAIN = np.uint64(0xD6E8FEB86659FD93)  # keeps windows of plain words apart from those of templates
 
 
 class _Codes(dict):
@@ -98,10 +103,19 @@ def _windows(word: np.ndarray, slot: np.ndarray, size: int) -> tuple[np.ndarray,
     return mixed, literal >= min(2, size)
 
 
+def _plain_windows(text: str | None, codes: _Codes, sizes: list[int]) -> dict[int, np.ndarray]:
+    """Hashes of the windows of plain words, for each size."""
+    words = (text or "").split()
+    coded = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+    word = coded[(coded & np.uint64(_SKIP)) == 0] & ~_FLAGS
+    return {size: _windows(word, word, size)[0] ^ _PLAIN for size in sizes}
+
+
 def _item_templates(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """Each item as the start of a sentence and as a part of one: ``item``, ``template`` (a hash
-    of the template and of which placeholders hold equal values), ``item_slots``, the value of
-    every placeholder, and ``windows``, their places and hashes."""
+    """Each item as the start of a sentence, as a part of one and as plain words: ``item``,
+    ``template`` (a hash of the template and of which placeholders hold equal values),
+    ``item_slots``, the value of every placeholder, ``windows``, their places and hashes, and
+    ``plain``, the size of the windows of plain words (NULL for templates)."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = _Codes()
@@ -118,46 +132,60 @@ def _item_templates(benchmark: DataFrame, id_col: str, text_col: str, size: int)
                     order = np.unique(same, return_index=True)[1][same]
                     template = np.uint64(xxhash.xxh64_intdigest(word.tobytes() + order.tobytes()))
                     out.append((key, template.astype(np.int64), slot.view(np.int64), np.flatnonzero(good),
-                                mixed[good].view(np.int64)))
-            found = pd.DataFrame(out, columns=["item", "template", "item_slots", "at", "window"])
-            found["item"] = found["item"].astype("Int64")
+                                mixed[good].view(np.int64), None))
+                length = min(size, len(whole[0]) and len(_plain_windows(text, codes, [1])[1]))
+                if length:
+                    plain = _plain_windows(text, codes, [length])[length]
+                    template = np.uint64(xxhash.xxh64_intdigest(plain.tobytes()))
+                    out.append((key, template.astype(np.int64), [], np.arange(len(plain)), plain.view(np.int64), length))
+            found = pd.DataFrame(out, columns=["item", "template", "item_slots", "at", "window", "plain"])
+            found = found.astype({"item": "Int64", "plain": "Int64"})
             yield found
 
     return benchmark.select(F.col(id_col).cast("long").alias("item"), F.col(text_col).alias("text")).mapInPandas(
-        cut, "item long, template long, item_slots array<long>, at array<int>, window array<long>").select(
-        "item", "template", "item_slots", F.arrays_zip("at", "window").alias("windows")).distinct()
+        cut, "item long, template long, item_slots array<long>, at array<int>, window array<long>, plain int").select(
+        "item", "template", "item_slots", F.arrays_zip("at", "window").alias("windows"), "plain").distinct()
 
 
-def _document_windows(docs: DataFrame, id_col: str, text_col: str, size: int,
+def _document_windows(docs: DataFrame, id_col: str, text_col: str, size: int, plain_sizes: list[int],
                       wanted: np.ndarray | None = None) -> DataFrame:
     """Windows of the whole texts: ``id``, ``body`` (a hash of the text), ``at``, ``window`` and
     ``slots``, the placeholder values. Where the first or last placeholder joins several names,
-    ``heads`` has the values of its endings and ``tails`` those of its beginnings. With
+    ``heads`` has the values of its endings and ``tails`` those of its beginnings. Windows of
+    plain words, of each of ``plain_sizes``, follow once per text and without values. With
     ``wanted``, a sorted array of hashes, only windows among them."""
     present = None
     if wanted is not None:
         present = np.zeros(1 << 22, bool)
         present[(wanted & np.uint64(len(present) - 1)).astype(np.int64)] = True
 
+    def among_wanted(mixed: np.ndarray) -> np.ndarray:
+        """Places of the windows to look up."""
+        if present is None:
+            return np.arange(len(mixed))
+        at = np.flatnonzero(present[(mixed & np.uint64(len(present) - 1)).astype(np.int64)])
+        return at[wanted[np.minimum(np.searchsorted(wanted, mixed[at]), len(wanted) - 1)] == mixed[at]]
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = _Codes()
         for batch in batches:
             out = []
             for key, text in zip(batch["id"], batch["text"], strict=True):
                 word, slot, names, first = template_of(text, codes)
+                body = np.uint64(xxhash.xxh64_intdigest(word.tobytes() + slot.tobytes())).astype(np.int64)
+                for mixed in _plain_windows(text, codes, plain_sizes).values():
+                    once, at = np.unique(mixed[places := among_wanted(mixed)], return_index=True)
+                    if len(once):
+                        out.append(pd.DataFrame({"id": key, "body": body, "at": places[at], "window": once.view(np.int64)}))
                 mixed, good = _windows(word, slot, size)
-                at = np.flatnonzero(good if present is None
-                                    else good & present[(mixed & np.uint64(len(present) - 1)).astype(np.int64)])
-                if present is not None and len(at):
-                    at = at[wanted[np.minimum(np.searchsorted(wanted, mixed[at]), len(wanted) - 1)]
-                            == mixed[at]]
+                at = among_wanted(mixed)
+                at = at[good[at]]
                 if not len(at):
                     continue
                 ends = np.append(first[1:], len(names))
                 joined = ends - first > 1
                 out.append(pd.DataFrame({
-                    "id": key, "body": np.uint64(xxhash.xxh64_intdigest(word.tobytes() + slot.tobytes()))
-                    .astype(np.int64),
+                    "id": key, "body": body,
                     "at": at, "window": mixed[at].view(np.int64),
                     "slots": list(slot[at[:, None] + np.arange(size)].view(np.int64)),
                     "heads": [np.cumsum(names[first[k]:ends[k]][::-1]).view(np.int64) if joined[k] else None
@@ -165,9 +193,9 @@ def _document_windows(docs: DataFrame, id_col: str, text_col: str, size: int,
                     "tails": [np.cumsum(names[first[k]:ends[k]]).view(np.int64) if joined[k] else None
                               for k in at + size - 1]}))
             if out:
-                found = pd.concat(out)
+                found = pd.concat(out).reindex(columns=["id", "body", "at", "window", "slots", "heads", "tails"])
                 found["id"] = found["id"].astype("Int64")
-                yield found
+                yield found.astype({c: object for c in ("slots", "heads", "tails")}).where(found.notna(), None).astype({"id": "Int64"})
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
         cut, "id long, body long, at int, window long, slots array<long>, heads array<long>, tails array<long>")
@@ -207,23 +235,23 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     of the item's windows found, and ``changed``, whether a value differs from the item's.
 
     Items that share a template are searched for once, and each is reported with its own ``changed``.
-    Items too short for one window of ``size`` template words, two of them no placeholders, are
-    never found; NULL and empty texts contain nothing. Repeated rows of a document are reported
-    once. Up to ``most_in_memory`` item windows are sent to every task; beyond that, documents
-    and items are joined by a shuffle, with the same result.
+    Copies are found in any letter case. An item of up to ``size`` words is found only as it is,
+    wherever its words follow each other. NULL and empty texts contain nothing. Repeated rows of a
+    document are reported once. Up to ``most_in_memory`` items and windows are sent to every task;
+    beyond that, documents and items are joined by a shuffle, with the same result.
     """
     items = checkpointed(_item_templates(benchmark, item_col, text_col, size))
     index = checkpointed(items.dropDuplicates(["template"]).select(
         "template", F.size("windows").alias("of"), F.inline("windows").alias("item_at", "window")))
+    plain_sizes = sorted(r["plain"] for r in items.select("plain").distinct().collect() if r["plain"])  # at most ``size``
     items = items.select("template", "item", "item_slots")
     wanted = None
-    if index.count() <= most_in_memory:
-        wanted = np.unique(np.array([r.window for r in index.select("window").distinct().collect()],
-                                    np.int64).view(np.uint64))
+    if index.count() + items.count() <= most_in_memory:
+        wanted = np.sort(index.select("window").distinct().toPandas()["window"].to_numpy(np.int64).view(np.uint64))
         index, items = F.broadcast(index), F.broadcast(items)
         if not len(wanted):
             docs = docs.limit(0)
-    hits = _document_windows(docs, id_col, text_col, size,
+    hits = _document_windows(docs, id_col, text_col, size, plain_sizes,
                              wanted if wanted is None or len(wanted) else None).join(index, "window")
     reading = F.array_sort(F.collect_set(F.struct("item_at", "slots", "heads", "tails")))
     readings = (hits.groupBy("id", "body", "template", "of", (F.col("at") - F.col("item_at")).alias("shift"))

@@ -42,8 +42,9 @@ def test_copies_and_changed_questions(spark, docs, most_in_memory):
                                spark.createDataFrame(ITEMS, "item_id long, text string"),
                                most_in_memory=most_in_memory).collect()
     assert {(r.doc_id, r.item_id, r.changed) for r in got} == {
-        (10, 1, False), (10, 5, True), (11, 1, True), (11, 5, True), (13, 2, False), (None, 2, False), (19, 2, True)}
-    assert len(got) == 7 and all(0.8 <= r.covered <= 1 for r in got)
+        (10, 1, False), (10, 5, True), (11, 1, True), (11, 5, True), (13, 2, False), (18, 3, False), (None, 2, False),
+        (19, 2, True)}
+    assert len(got) == 8 and all(0.8 <= r.covered <= 1 for r in got)
 
 
 @pytest.mark.parametrize("most_in_memory", [0, 2_000_000])
@@ -62,6 +63,37 @@ def test_words_around_a_copy_do_not_hide_it(spark, most_in_memory):
         (1, 1, False), (2, 1, False), (3, 2, False), (4, 3, False), (5, 1, True), (6, 3, True), (7, 1, True)}
 
 
+@pytest.mark.parametrize("most_in_memory", [0, 2_000_000])
+def test_finds_every_verbatim_copy_in_any_letters(spark, most_in_memory):
+    rng = random.Random(8)
+    vocabulary = ["Anna", "Rome", "the", "of", "12", "3.5", "km", "boats", "Max", "sold", "when", "x", "=", "River", "old", "7"]
+
+    def words(n):
+        return [rng.choice(vocabulary) for _ in range(n)]
+
+    items = {k: " ".join(words(rng.choice([1, 2, 3, 4, 5, 6, 9, 20]))) + rng.choice(["", ".", "?"]) for k in range(60)}
+    docs = {}
+    for k in range(150):
+        copy = rng.choice([str.upper, str.lower, str])(items[rng.randrange(60)])
+        docs[k] = " ".join([*words(rng.randrange(6)), copy, *words(rng.randrange(6))])
+
+    def plain(text):
+        return [w.strip(".?") for w in text.lower().split() if w.strip(".?=")]
+
+    got = {(r.doc_id, r.item_id): r for r in find_benchmark_items(
+        spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+        spark.createDataFrame(list(items.items()), "item_id long, text string"), most_in_memory=most_in_memory).collect()}
+    for doc, text in docs.items():
+        have = plain(text)
+        for item, wanted in items.items():
+            need = plain(wanted)
+            copied = bool(need) and any(have[i:i + len(need)] == need for i in range(len(have) - len(need) + 1))
+            if copied:
+                assert not got[doc, item].changed and got[doc, item].covered == 1
+            elif len(need) <= 4:
+                assert (doc, item) not in got
+
+
 def test_every_item_of_a_template_is_reported(spark):
     items = [*ITEMS, (6, ITEMS[4][1]), (7, ITEMS[1][1])]
     docs = [(1, ITEMS[4][1]), (2, ITEMS[0][1] + " " + ITEMS[4][1]), (3, ITEMS[1][1])]
