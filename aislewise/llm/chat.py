@@ -7,10 +7,14 @@ instructions, not a participant. All steps are DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _harmless(text: Column) -> Column:
+    return F.regexp_replace(text, r"<\|(?=im_(start|end)\|>)", "< |")
+
+
 def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
                         speaker_col: str = "role", text_col: str = "text", system: str = "system",
                         part_turns: int = 512) -> DataFrame:
@@ -26,6 +30,9 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     into consecutive pieces; else ``piece`` is 0. Only the turns of a single number (or of none)
     that exceed ``part_turns`` by themselves are dealt over pieces by their hash.
 
+    A participant gets only the parts and pieces in which they speak. Marks that texts or names
+    contain themselves are broken by a blank, so they neither open nor close a message.
+
     A part or piece that does not open with a system message begins with the latest one before
     it, so that every sample has its instructions; where the turns of one number are dealt over
     pieces, a system message among them holds for all of these. ``n_turns`` leaves it out.
@@ -38,9 +45,7 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
         F.col(conversation_col).alias("id"),
         F.coalesce(F.floor(F.col(turn_col) / part_turns), F.lit(-1)).cast("long").alias("part"),
         F.col(turn_col).alias("turn"), F.coalesce(speaker_col, F.lit("unknown")).alias("speaker"),
-        F.coalesce(text_col, F.lit("")).alias("said")).distinct()
-    speakers = rows.where(F.col("speaker") != system).select("id",
-                                                             F.col("speaker").alias("assistant")).distinct()
+        _harmless(F.coalesce(text_col, F.lit(""))).alias("said")).distinct()
     crowded = (rows.groupBy("id", "part", "turn").agg(F.count("*").alias("n")).groupBy("id", "part")
                .agg(F.sum("n").alias("n"), F.array_sort(F.collect_list(F.struct("turn", "n"))).alias("numbers"))
                .where(F.col("n") > part_turns))
@@ -83,7 +88,7 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
 
     def message(t):
         head = (F.when(t["speaker"] == system, F.lit("system")).when(t["speaker"] == own, F.lit("assistant"))
-                .otherwise(F.concat(F.lit("user name="), F.regexp_replace(t["speaker"], r"\s+", "_"))))
+                .otherwise(F.concat(F.lit("user name="), F.regexp_replace(_harmless(t["speaker"]), r"\s+", "_"))))
         return F.struct(F.concat(F.lit("<|im_start|>"), head, F.lit("\n")).alias("head"),
                         F.concat(t["said"], F.lit("<|im_end|>")).alias("body"),
                         (t["speaker"] == own).alias("learn"))
@@ -98,7 +103,9 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
 
     start = F.struct(F.lit(0).alias("at"),
                      F.expr("CAST(array() AS array<struct<start:int,end:int>>)").alias("mask"))
-    rendered = parts.join(speakers, "id").withColumn("messages", F.transform(opened, message))
+    speakers = F.array_distinct(F.filter(F.col("turns.speaker"), lambda s: s != system))
+    rendered = parts.select("*", opened.alias("opened"), F.explode(speakers).alias("assistant")).withColumn(
+        "messages", F.transform("opened", message))
     return rendered.select(
         F.col("id").alias(conversation_col), "assistant", "part", "piece", F.size("turns").alias("n_turns"),
         F.array_join(F.transform("messages", lambda m: F.concat(m["head"], m["body"], F.lit("\n"))),

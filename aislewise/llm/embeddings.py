@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.components import checkpointed, connected_components
+from aislewise.operators.graph import connected_components, join_by_node
+from aislewise.sources.stage import checkpointed
 
 
 def _unit(vectors: pd.Series | list, width: int) -> np.ndarray:
@@ -139,7 +140,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     share = min(1.0, sample / count)
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
     drawn = distinct.where(draw <= share * (1 << 30)).select("vector").toPandas()["vector"]
-    size = min(256, max(4, round((count / per_cell) ** 0.5)))
+    size = max(4, round((count / per_cell) ** 0.5))
     index = MultiIndex.fit(_unit(drawn, width), size, threshold, recall)
 
     @F.pandas_udf("array<int>")
@@ -166,11 +167,12 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     links = checkpointed(pairs.groupBy(*place, "seek_blocks", "held_blocks").applyInPandas(
         lambda block_rows: _compare(block_rows, threshold, width), "id long, links long, root long"))
     roots = connected_components(links, "id", "root")
-    found = (distinct.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-             .join(roots.select(F.col("node").alias("id"), "component"), "id", "left")
-             .withColumn("component", F.coalesce("component", "id")))
-    lowest = found.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = found.join(lowest, "component").select(
+    placed = checkpointed(distinct.select("id", "first").join(roots.select(F.col("node").alias("id"), "component"), "id", "left")
+                          .withColumn("component", F.coalesce("component", "id")))
+    lowest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = join_by_node(placed, lowest, "component").select("id", "component_id")
+    counted = links.groupBy("id").agg(F.sum("links").alias("links"))
+    found = distinct.join(counted, "id", "left").join(named, "id").select(
         "label", "vector", "component_id",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     out = all_rows.join(found, ["label", "vector"], "left").select(

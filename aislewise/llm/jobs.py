@@ -21,9 +21,8 @@ from aislewise.llm import (
     toxicity,
     warc,
 )
-from aislewise.llm.components import checkpointed
 from aislewise.llm.labelled import held_out
-from aislewise.sources.stage import shared_folder
+from aislewise.sources.stage import checkpointed, shared_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

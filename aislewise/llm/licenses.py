@@ -25,9 +25,13 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 @dataclass(frozen=True)
 class Template:
+    """``marks`` are words, in lower case, without which no block matches: those that set a license
+    apart from others with nearly the same notice."""
+
     label: str
     text: str
     phrase: bool = False
+    marks: tuple[str, ...] = ()
 
 
 PHRASES = (
@@ -38,14 +42,16 @@ PHRASES = (
 
 #: Opening words of the notices that common licenses ask to be placed in files.
 NOTICES = (
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    Template("apache-2.0", "Licensed under the Apache License, Version 2.0", marks=("apache",)),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"
-                    " provided that the following conditions are met"),
+                    " provided that the following conditions are met", marks=("redistribution", "binary")),
     Template("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the"
-                           " GNU General Public License as published by the Free Software Foundation"),
+                           " GNU General Public License as published by the Free Software Foundation",
+             marks=("general",)),  # the lesser and the Affero license have notices of their own
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-                    " associated documentation files"),
-    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+                    " associated documentation files", marks=("permission", "documentation")),
+    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+             marks=("mozilla",)),
 )
 
 
@@ -56,10 +62,10 @@ def words(text: Column) -> Column:
 
 
 def _template_rows(spark: SparkSession, templates: tuple[Template, ...], threshold: float) -> list[tuple]:
-    rows = spark.createDataFrame([(t.label, t.text, t.phrase) for t in templates],
-                                 "label string, text string, phrase boolean")
-    return [(r.label, r.phrase, r.words, math.ceil((1.0 if r.phrase else threshold) * len(set(r.words)) - 1e-9))
-            for r in rows.select("label", "phrase", words(F.col("text")).alias("words")).collect() if r.words]
+    rows = spark.createDataFrame([(t.label, t.text, t.phrase, list(t.marks)) for t in templates],
+                                 "label string, text string, phrase boolean, marks array<string>")
+    return [(r.label, r.phrase, r.words, r.marks, math.ceil((1.0 if r.phrase else threshold) * len(set(r.words)) - 1e-9))
+            for r in rows.select("label", "phrase", "marks", words(F.col("text")).alias("words")).collect() if r.words]
 
 
 def _by_frequency(docs: DataFrame, text_col: str, vocabulary: list[str]) -> list[str]:
@@ -82,16 +88,16 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     """
     spark = docs.sparkSession
     rows = _template_rows(spark, templates, threshold)
-    order = _by_frequency(docs, text_col, sorted({w for _, _, ws, _ in rows for w in ws}))
-    place, longest = {w: i for i, w in enumerate(order)}, max(len(ws) for _, _, ws, _ in rows)
+    order = _by_frequency(docs, text_col, sorted({w for _, _, ws, *_ in rows for w in ws}))
+    place, longest = {w: i for i, w in enumerate(order)}, max(len(ws) for _, _, ws, *_ in rows)
     index = []
-    for label, phrase, ws, need in rows:
+    for label, phrase, ws, marks, need in rows:
         ranked = sorted(set(ws), key=place.get)
         prefix = ranked[:len(ranked) - need + 1]
-        index += [(w, label, phrase, ws, ranked, need, i) for i, w in enumerate(prefix)]
+        index += [(w, label, phrase, ws, ranked, marks, need, i) for i, w in enumerate(prefix)]
     prefixes = F.broadcast(spark.createDataFrame(
         index, "word string, label string, phrase boolean, words array<string>, ranked array<string>,"
-               " need int, at int"))
+               " marks array<string>, need int, at int"))
     known = F.array(*map(F.lit, order))
     rare = F.array(*map(F.lit, sorted({r[0] for r in index}, key=place.get)))
 
@@ -108,7 +114,7 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     found = keyed.join(prefixes, "word", "left").withColumn(
         "passed", first & (F.size("held") >= F.col("need"))
         & (F.least(F.size("ranked") - F.col("at"), left) >= F.col("need")))
-    common = F.when(F.col("passed"), F.size(F.array_intersect("held", "ranked")))
+    common = F.when(F.col("passed") & (F.size(F.array_except("marks", "block")) == 0), F.size(F.array_intersect("held", "ranked")))
     places = F.expr(
         f"transform(filter(sequence(0, {stride - 1}), i -> slice(block, i + 1, size(words)) = words),"
         f" i -> CAST(number AS long) * {stride} + i)")

@@ -9,6 +9,7 @@ DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as op
 from re import _parser
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 Query = frozenset[frozenset[str]]
 EVERYTHING: Query = frozenset([frozenset()])
 _MOST_STRINGS = 64
+GROUP = 256
 
 
 @dataclass(frozen=True)
@@ -146,6 +148,27 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
     return held.select("id", rules.alias("rules")).where(F.size("rules") > 0)
 
 
+def _grouped(values: Column) -> Column:
+    """``values`` in groups of ``GROUP``."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(GROUP))
+    return F.transform(starts, lambda at: F.slice(values, at, F.lit(GROUP)))
+
+
+def _before(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values``, the earlier ones joined, from 0 on. Arrays grow by copying, so each
+    group is folded by itself and the groups' totals after that: the time grows with the length."""
+    start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<int>)").alias("seen"))
+
+    def fold(items: Column) -> Column:
+        return F.aggregate(items, start, lambda state, value: F.struct(
+            join(state["at"], value).alias("at"), F.concat(state["seen"], F.array(state["at"])).alias("seen")))
+
+    groups = F.transform(_grouped(values), fold)
+    # one element, so that the folded groups are worked out once for both uses
+    return F.flatten(F.flatten(F.transform(F.array(groups), lambda g: F.zip_with(
+        g["seen"], fold(g["at"])["seen"], lambda seen, base: F.transform(seen, lambda x: join(x, base))))))
+
+
 def _spans(text: Column, rule: Rule) -> Column:
     """Array of structs (start, end, kind, kept): a match starts where the text before it and
     all earlier matches and gaps end."""
@@ -154,17 +177,14 @@ def _spans(text: Column, rule: Rule) -> Column:
         F.split(text, rule.pattern, -1).alias("gap"),
         F.regexp_extract_all(text, pattern, 0).alias("match"),
         F.regexp_extract_all(text, pattern, rule.group).alias("value"))
-    none = F.expr("CAST(array() AS array<struct<start:int,end:int,kind:string>>)")
+    sizes = F.transform(pieces, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["match"]), F.lit(0)))
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        grown = F.when(F.length(piece["value"]) >= rule.least,
-                       F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), grown.alias("spans"))
+    def span(piece: Column, before: Column) -> Column:
+        start = before + F.length(piece["gap"])
+        return F.when(F.length(piece["value"]) >= rule.least, F.struct(
+            start.alias("start"), (start + F.length(piece["match"])).alias("end"), F.lit(rule.kind).alias("kind")))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
+    return F.array_compact(F.zip_with(pieces, _before(sizes, lambda a, b: a + b), span))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id",
@@ -204,15 +224,13 @@ def redacted(text: Column | str, secrets: Column | str, mask: str = "[secret]")
     that overlap get one mask."""
     text, secrets = (F.col(c) if isinstance(c, str) else c for c in (text, secrets))
 
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(text, start + 1, end - start)
-
-    def add(state: Column, s: Column) -> Column:
-        grown = F.when(s["start"] >= state["at"],
-                       F.concat(state["out"], between(state["at"], s["start"]),
-                                F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), grown.alias("out"))
-
-    done = F.aggregate(secrets, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
-                       lambda s: F.concat(s["out"], between(s["at"], F.length(text))))
-    return F.when(F.size(secrets) > 0, done).otherwise(text)
+    ends = F.transform(secrets, lambda s: s["end"])
+    opening = F.filter(F.zip_with(secrets, _before(ends, F.greatest), lambda s, before: F.struct(
+        before.alias("from"), s["start"].alias("to"))), lambda gap: gap["from"] <= gap["to"])
+    # the text is cut per group of gaps first, as finding a place in a text takes time with its distance
+    stretches = F.transform(_grouped(opening), lambda g: F.struct(g.alias("gaps"), g[0]["from"].alias("from"), F.substring(
+        text, g[0]["from"] + 1, F.element_at(g, -1)["to"] - g[0]["from"]).alias("text")))
+    masked = F.transform(stretches, lambda s: F.array_join(F.transform(s["gaps"], lambda gap: F.concat(
+        F.substring(s["text"], gap["from"] - s["from"] + 1, gap["to"] - gap["from"]), F.lit(mask))), ""))
+    rest = F.substring(text, F.array_max(ends) + 1, F.length(text))
+    return F.when(F.size(secrets) > 0, F.concat(F.array_join(masked, ""), rest)).otherwise(text)

@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.components import checkpointed, connected_components
+from aislewise.operators.graph import connected_components, join_by_node
+from aislewise.sources.stage import checkpointed
 
 BITS = 64
 HASH_SEED = 42
@@ -148,10 +149,10 @@ def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                       fingerprint(text_col, shingle_words).alias("print")))
     firsts = marked.groupBy("print").agg(F.min("id").alias("first"))
     roots = connected_components(linked_fingerprints(firsts.select("print"), max_distance), "a", "b")
-    rooted = firsts.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "root", F.coalesce("component", "print"))
+    rooted = checkpointed(firsts.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
+        "root", F.coalesce("component", "print")).drop("component"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    components = rooted.join(lowest, "root").select("print", "component_id")
+    components = join_by_node(rooted, lowest, "root").select("print", "component_id")
     return marked.join(components, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id")

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import hottest, join_salting_hot_keys
+
 _LINE = "\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -56,33 +58,39 @@ def write_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     Of pages with equal payloads of at least ``least_revisit`` bytes, that with the smallest id
     is the response. A NULL payload is empty; a NULL address is left out. Rows that repeat a
     page with the smallest id are responses each. Pages without an id keep their record and are
-    referred to only if no equal page has an id, by an empty one.
+    referred to only if no equal page has an id, by an empty one. ``pages`` is read twice and must
+    give its rows in the same order, as stored tables do.
     """
     identifier = str(uuid.uuid4())
     archive = Archive(f"{folder.rstrip('/')}/warc-{identifier}", identifier)
     rows = pages.select(F.col(id_col).cast("long").alias("page"),
                         F.regexp_replace(F.col(url_col).cast("string"), r"\s+", "%20").alias("url"),
                         F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
-    rows = rows.withColumn("digest", F.sha1("payload")).withColumn("bytes", F.octet_length("payload"))
-    repeated = (rows.where(F.col("bytes") >= least_revisit).groupBy("digest", "bytes")
-                .agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    own_first = F.coalesce("first", "page").eqNullSafe(F.col("page"))
-    decided = rows.join(repeated, ["digest", "bytes"], "left").withColumn("revisit", ~own_first)
+    rows = rows.withColumns({"digest": F.sha1("payload"), "bytes": F.octet_length("payload"),
+                             "number": F.monotonically_increasing_id()})
+    first = F.min(F.struct(F.col("page").isNull().alias("unnamed"), "page", "number")).alias("first")
+    same = ["digest", "bytes"]
+    repeated = rows.where(F.col("bytes") >= least_revisit).groupBy(*same).agg(first, F.count("*").alias("n")).where("n > 1")
+    # a payload that very many pages share is spread over tasks
+    decided = join_salting_hot_keys(rows, repeated.drop("n"), same, hottest(repeated, same, "n", 64), how="left").withColumn(
+        "revisit", F.col("first").isNotNull() & ~F.col("first.page").eqNullSafe(F.col("page")))
     page_uri = f"<urn:page:{identifier}:"
-    number, own = F.monotonically_increasing_id(), F.coalesce(F.col("page").cast("string"), F.lit(""))
+
+    def uri(page: str, number: str) -> Column:
+        return F.concat(F.lit(page_uri), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit("#"), F.col(number).cast("string"))
+
     answer = _LINE.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=UTF-8", "Content-Length: "])
     http = F.concat(F.lit(answer), F.col("bytes").cast("string"), F.lit(_LINE * 2))
-    chunk = (f"transform(sequence(0, greatest(bytes - 1, 0) DIV {chunk_bytes}),"
-             f" i -> substring(payload, CAST(i * {chunk_bytes} + 1 AS int), {chunk_bytes}))")
-    chunks = (decided.withColumn("uri", F.concat(F.lit(page_uri), own, F.lit("#"), number.cast("string")))
-              .withColumn("http", http)
-              .select("page", "url", "digest", "bytes", "first", "revisit", "uri", "http",
-                      F.posexplode(F.when(F.col("revisit"), F.array(F.lit(b""))).otherwise(F.expr(chunk)))
-                      .alias("at", "chunk")))
+    # chunk numbers first, then one piece for each row, so that no row holds all pieces of a page
+    numbers = F.sequence(F.lit(0), F.when(F.col("revisit"), 0).otherwise(F.expr(f"CAST(greatest(bytes - 1, 0) DIV {chunk_bytes} AS INT)")))
+    piece = F.expr(f"substring(payload, at * {chunk_bytes} + 1, {chunk_bytes})")
+    chunks = decided.select("*", F.explode(numbers).alias("at")).select(
+        "url", "digest", "bytes", "revisit", "at", uri("page", "number").alias("uri"), http.alias("http"),
+        uri("first.page", "first.number").alias("original"), F.when(F.col("revisit"), F.lit(b"")).otherwise(piece).alias("chunk"))
     start, several = F.col("at") == 0, ~F.col("revisit") & (F.col("bytes") > chunk_bytes)
     block = F.concat(F.when(start, F.col("http")).otherwise("").cast("binary"), F.col("chunk"))
     kind = F.when(F.col("revisit"), "revisit").when(start, "response").otherwise("continuation")
-    now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     header = _headers(
         ("WARC-Type", kind),
         ("WARC-Record-ID", F.concat("uri", F.when(start, "").otherwise(F.concat(F.lit("/"), "at")), F.lit(">"))),
@@ -96,14 +104,16 @@ def write_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
         ("WARC-Payload-Digest", F.when(start, F.concat(F.lit("sha1:"), base32_digest(F.col("digest"))))),
         ("WARC-Profile", F.when(F.col("revisit"),
                                 "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-        ("WARC-Refers-To", F.when(F.col("revisit"),
-                                  F.concat(F.lit(page_uri),
-                                           F.coalesce(F.col("first").cast("string"), F.lit("")), F.lit(">")))),
+        ("WARC-Refers-To", F.when(F.col("revisit"), F.concat("original", F.lit(">")))),
         ("Content-Type", F.when(start, "application/http;msgtype=response")),
         ("Content-Length", F.octet_length(block).cast("string")))
     records = chunks.select(F.concat(F.concat(F.lit(archive.mark), header, F.lit(_LINE)).cast("binary"),
                                      block).cast("string").alias("value"))
-    records.write.option("lineSep", _LINE * 2).option("compression", "gzip").text(archive.folder)
+    about = "software: aislewise\r\nformat: WARC File Format 1.1\r\n"
+    info = _headers(("WARC-Type", F.lit("warcinfo")), ("WARC-Record-ID", F.lit(f"<urn:uuid:{identifier}>")), ("WARC-Date", now),
+                    ("Content-Type", F.lit("application/warc-fields")), ("Content-Length", F.lit(str(len(about)))))
+    described = pages.sparkSession.range(1).select(F.concat(F.lit(f"WARC/1.1{_LINE}"), info, F.lit(_LINE + about)).alias("value"))
+    described.unionByName(records).write.option("lineSep", _LINE * 2).option("compression", "gzip").text(archive.folder)
     return archive
 
 
@@ -111,7 +121,8 @@ def read_chunks(spark: SparkSession, archive: Archive) -> DataFrame:
     """The archive as one row per record: ``record``, ``number`` (the chunk's, from 1), ``page``,
     ``record_type``, ``refers_to``, ``digest`` and ``bytes`` (as declared, of the full payload; NULL
     for continuations) and ``chunk``, the payload's bytes in this record."""
-    lines = spark.read.option("lineSep", archive.mark).text(archive.folder).where(F.length("value") > 0)
+    lines = spark.read.option("lineSep", archive.mark).text(archive.folder).where(
+        (F.length("value") > 0) & ~F.startswith("value", F.lit("WARC/1.1")))  # the record about the archive has no mark
     head = F.substring_index("value", _LINE * 2, 1)
 
     def field(name: str) -> Column:

@@ -72,3 +72,19 @@ def test_notices_and_no_documents(spark, rows):
     got = {r.doc_id: {m.label for m in r.matches} for r in find_licenses(docs).where("doc_id > 154").collect()}
     assert got == {155: {"mit"}, 156: {"gpl-notice", "gpl"}}
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_of_other_licenses_are_told_apart(spark):
+    notices = {
+        "apache-2.0": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance.",
+        "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                      "License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+        "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+               "conditions are met",
+        "gpl": "Licensed under the GNU General Public License, version 2.0", "none": "Licensed under the Mozilla Public License, version 2.0",
+    }
+    docs = spark.createDataFrame(list(notices.items()), "doc_id string, text string")
+    got = {r.doc_id: {m.label for m in r.matches} for r in find_licenses(docs).collect()}
+    assert got == {k: {k} for k in notices} | {"gpl-notice": {"gpl-notice", "gpl"}, "none": set()}

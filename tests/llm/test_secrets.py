@@ -3,11 +3,12 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
 from aislewise.llm import jobs
-from aislewise.llm.secrets import EVERYTHING, RULES, Rule, find_secrets, trigram_query
+from aislewise.llm.secrets import EVERYTHING, RULES, Rule, find_secrets, redacted, trigram_query
 
 ASSIGN = re.compile(r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -71,3 +72,16 @@ def test_rules_without_trigrams_and_no_documents(spark):
     assert [tuple(s) for s in find_secrets(docs, (Rule("digits", "[0-9]+"),)).first()
             .secrets] == [(2, 4, "digits")]
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_time_grows_with_the_number_of_secrets(spark):
+    # strings of digits made up for the test
+    times = []
+    for n in (4_000, 16_000):
+        text = " ".join(f"é{k:024x}" for k in range(n))
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = time.perf_counter()
+        (row,) = find_secrets(docs).select("secrets", redacted("text", "secrets").alias("clean")).collect()
+        times.append(time.perf_counter() - start)
+        assert len(row.secrets) == n and row.clean == " ".join(["é[secret]"] * n)
+    assert times[1] < 8 * times[0] + 2

@@ -52,7 +52,7 @@ def test_round_trip(spark, rows, tmp_path, least):
 def test_files_follow_the_format(spark, rows, tmp_path):
     archive = write_pages(spark.createDataFrame(rows, "page_id long, url string, html string, x string"),
                           str(tmp_path), chunk_bytes=1000)
-    seen, total = [], 0
+    seen, total, responses, referred, about = [], 0, set(), set(), set()
     for path in glob.glob(f"{archive.folder}/*.gz"):
         data = gzip.open(path).read()
         while data:
@@ -64,10 +64,14 @@ def test_files_follow_the_format(spark, rows, tmp_path):
             seen.append(fields[b"WARC-Record-ID"])
             if b"WARC-Segment-Total-Length" in fields:
                 assert fields[b"WARC-Type"] == b"continuation"
-            total += fields[b"WARC-Type"] != b"continuation"
+            total += fields[b"WARC-Type"] in (b"response", b"revisit")
+            if fields[b"WARC-Type"] == b"response":
+                responses.add(fields[b"WARC-Record-ID"])
+            referred.add(fields.get(b"WARC-Refers-To"))
+            about.add((fields[b"WARC-Record-ID"], None) if fields[b"WARC-Type"] == b"warcinfo" else (fields[b"WARC-Warcinfo-ID"], None))
             data = rest[size + 4:]
-    assert len(set(seen)) == len(seen) and total == len(rows) and all(re.match(rb"<urn:page:.*>$", r)
-                                                                      for r in seen)
+    assert len(set(seen)) == len(seen) and total == len(rows) and all(re.match(rb"<urn:(page|uuid):.*>$", r) for r in seen)
+    assert len(about) == 1 and len(referred) > 1 and referred - {None} <= responses
 
 
 def test_digests_are_carried_over_batches(spark):
