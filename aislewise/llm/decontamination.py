@@ -69,15 +69,18 @@ class _Codes(dict):
         return code
 
 
-def template_of(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the template's words, the value in each placeholder (0 for other words), the
+def _coded(text: str | None, codes: _Codes) -> np.ndarray:
+    words = (text or "").split()
+    return np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+
+
+def template_of(coded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of the coded words of a text: hashes of the template's words, the value in each placeholder (0 for other words), the
     values before names in a row are joined, and where among these each template word starts.
 
     A capital marks a name inside a sentence only, a unit follows a number, and names in a
     row are one placeholder.
     """
-    words = (text or "").split()
-    coded = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     ended = np.concatenate([[True], (coded[:-1] & np.uint64(_ENDS)) > 0])[:len(coded)]
     keep = (coded & np.uint64(_SKIP)) == 0
     coded, ended = coded[keep], ended[keep]
@@ -103,10 +106,8 @@ def _windows(word: np.ndarray, slot: np.ndarray, size: int) -> tuple[np.ndarray,
     return mixed, literal >= min(2, size)
 
 
-def _plain_windows(text: str | None, codes: _Codes, sizes: list[int]) -> dict[int, np.ndarray]:
+def _plain_windows(coded: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
     """Hashes of the windows of plain words, for each size."""
-    words = (text or "").split()
-    coded = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     word = coded[(coded & np.uint64(_SKIP)) == 0] & ~_FLAGS
     return {size: _windows(word, word, size)[0] ^ _PLAIN for size in sizes}
 
@@ -122,8 +123,9 @@ def _item_templates(benchmark: DataFrame, id_col: str, text_col: str, size: int)
         for batch in batches:
             out = []
             for key, text in zip(batch["item"], batch["text"], strict=True):
-                whole = template_of(text, codes)[:2]
-                inside = (a[1:] for a in template_of(f"1 {text or ''}", codes)[:2])  # a unit may follow a number
+                coded = _coded(text, codes)
+                whole = template_of(coded)[:2]
+                inside = (a[1:] for a in template_of(_coded(f"1 {text or ''}", codes))[:2])  # a unit may follow a number
                 for word, slot in (whole, inside):
                     mixed, good = _windows(word, slot, size)
                     if not good.any():
@@ -133,9 +135,9 @@ def _item_templates(benchmark: DataFrame, id_col: str, text_col: str, size: int)
                     template = np.uint64(xxhash.xxh64_intdigest(word.tobytes() + order.tobytes()))
                     out.append((key, template.astype(np.int64), slot.view(np.int64), np.flatnonzero(good),
                                 mixed[good].view(np.int64), None))
-                length = min(size, len(whole[0]) and len(_plain_windows(text, codes, [1])[1]))
+                length = min(size, len(_plain_windows(coded, [1])[1]))
                 if length:
-                    plain = _plain_windows(text, codes, [length])[length]
+                    plain = _plain_windows(coded, [length])[length]
                     template = np.uint64(xxhash.xxh64_intdigest(plain.tobytes()))
                     out.append((key, template.astype(np.int64), [], np.arange(len(plain)), plain.view(np.int64), length))
             found = pd.DataFrame(out, columns=["item", "template", "item_slots", "at", "window", "plain"])
@@ -171,9 +173,10 @@ def _document_windows(docs: DataFrame, id_col: str, text_col: str, size: int, pl
         for batch in batches:
             out = []
             for key, text in zip(batch["id"], batch["text"], strict=True):
-                word, slot, names, first = template_of(text, codes)
+                coded = _coded(text, codes)
+                word, slot, names, first = template_of(coded)
                 body = np.uint64(xxhash.xxh64_intdigest(word.tobytes() + slot.tobytes())).astype(np.int64)
-                for mixed in _plain_windows(text, codes, plain_sizes).values():
+                for mixed in _plain_windows(coded, plain_sizes).values():
                     once, at = np.unique(mixed[places := among_wanted(mixed)], return_index=True)
                     if len(once):
                         out.append(pd.DataFrame({"id": key, "body": body, "at": places[at], "window": once.view(np.int64)}))
