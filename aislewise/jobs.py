@@ -23,6 +23,7 @@ from aislewise.operators.models import class_labels
 from aislewise.plans import (
     baskets,
     churn,
+    churn_insights,
     churn_tuning,
     inventory,
     order_days,
@@ -586,6 +587,25 @@ def churn_tune(spark: SparkSession, data_dir: str, store: StageStore | None = No
         "churn_tuning")
 
 
+def churn_reasons(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """How much each feature raises or lowers each new subscriber's churn score, by the stored
+    model; stored as ``churn_reasons``."""
+    st = _store(spark, store, data_dir)
+    scored = churn_score(spark, data_dir, st)
+    typical = churn_insights.typical_values(st.read("churn_prepared"))
+    return st.write(churn_insights.reasons(_churn_model(spark, data_dir, st), scored, typical), "churn_reasons")
+
+
+def churn_model_drift(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                      threshold: float = 0.1) -> DataFrame:
+    """How far new subscribers and their churn scores differ from those the stored model was made
+    for; stored as ``churn_model_drift``."""
+    st = _store(spark, store, data_dir)
+    scored = churn_score(spark, data_dir, st)
+    return st.write(churn_insights.model_drift(_churn_model(spark, data_dir, st), st.read("churn_prepared"), scored,
+                                               threshold), "churn_model_drift")
+
+
 def churn_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which subscriber groups leave most, and the monthly revenue that leaves with them."""
     return churn.breakdown(churn.prepare(_customers(spark, data_dir)))

@@ -42,3 +42,21 @@ def feature_drift(rows: DataFrame, features: list[str], is_scoring: str, thresho
             .select("feature_name", *[F.coalesce(c, F.lit(0)).alias(c)
                                       for c in ("training_rows", "scoring_rows")],
                     "training_mean", "scoring_mean", "drift", (F.col("drift") > threshold).alias("drifted")))
+
+
+def category_drift(rows: DataFrame, features: list[str], is_scoring: str, threshold: float = 0.1) -> DataFrame:
+    """Per categorical feature: values on both sides (``is_scoring`` is a boolean column), and
+    ``drift``, half the summed differences between the two sides' shares of each value: 0 for equal
+    shares, 1 where no value is on both sides, NULL if a side has no value. NULLs are left out."""
+    texts = rows.select(F.col(is_scoring).alias("scoring"), *[F.col(c).cast("string").alias(c) for c in features])
+    counts = (texts.unpivot(["scoring"], features, "feature_name", "v").where(F.col("v").isNotNull())
+              .groupBy("feature_name", "v").agg(F.count_if(~F.col("scoring")).alias("t"),
+                                                F.count_if("scoring").alias("s")))
+    totals = counts.groupBy("feature_name").agg(F.sum("t").alias("training_rows"), F.sum("s").alias("scoring_rows"))
+    gaps = counts.join(F.broadcast(totals), "feature_name").select("feature_name", F.abs(
+        F.try_divide("t", "training_rows") - F.try_divide("s", "scoring_rows")).alias("gap"))
+    names = rows.sparkSession.createDataFrame([(c,) for c in features], "feature_name string")
+    return (names.join(totals, "feature_name", "left")
+            .join(gaps.groupBy("feature_name").agg((F.sum("gap") / 2).alias("drift")), "feature_name", "left")
+            .select("feature_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("training_rows", "scoring_rows")],
+                    "drift", (F.col("drift") > threshold).alias("drifted")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,3 +54,23 @@ def table_profile(df: DataFrame) -> DataFrame:
             F.col(f"hi{i}").alias("max"),
         ))
     return df.agg(*stats).select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+
+
+def median(df: DataFrame, column: str) -> float | None:
+    """Exact median of a numeric column, the mean of the middle two of an even count; None without
+    values. NULL and NaN are left out.
+
+    Two estimated quantiles enclose the middle, so that only about one value in two thousand is
+    put in order, each different value once.
+    """
+    values = df.select(F.col(column).cast("double").alias("v")).where("v IS NOT NULL AND NOT isnan(v)")
+    n, bounds = values.agg(F.count("v"), F.percentile_approx("v", [0.4998, 0.5002], 10_000)).first()
+    if not n:
+        return None
+    low, high = bounds
+    below = values.where(F.col("v") < low).count()
+    reach = F.sum("count").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)) + below
+    middle = (values.where(F.col("v").between(low, high)).groupBy("v").count().select("v", reach.alias("reach"))
+              .agg(*[F.min(F.when(F.col("reach") >= rank, F.col("v"))) for rank in ((n + 1) // 2, n // 2 + 1)])
+              .first())
+    return sum(middle) / 2
