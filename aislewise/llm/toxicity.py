@@ -2,9 +2,11 @@
 
 Words are tagged clean or toxic. A word's evidence is the sum of learned weights of the word
 and its beginnings, so inflected and compounded forms of an insult count too; transition
-weights tie neighbours together. Chains are runs of ``CHAIN`` words. Forward-backward
-marginals give every word's probability of being toxic. A document's score comes from its
-strongest word and the expected number of toxic words; its spans are the words over one half.
+weights tie neighbours together. A document is one chain. It is laid out in columns of
+``CHAIN`` words, which are worked on side by side, and messages are carried from column to
+column. Forward-backward marginals give every word's probability of being toxic. A document's
+score comes from its strongest word and the expected number of toxic words; its spans are the
+words over one half.
 """
 
 from __future__ import annotations
@@ -43,19 +45,20 @@ def features(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in range(3, min(8, len(word)) + 1))]
 
 
-def marginals(evidence: np.ndarray, valid: np.ndarray, move: np.ndarray, start: float,
-              transitions: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def marginals(evidence: np.ndarray, valid: np.ndarray, move: np.ndarray, start: float | np.ndarray,
+              transitions: bool = False, end: float | np.ndarray = 0.0) -> tuple[np.ndarray, np.ndarray]:
     """Probability of the toxic tag at each place and, if ``transitions``, the expected number
     of each transition.
 
     ``evidence`` (places x chains) is the score of the toxic tag against the clean one,
     ``valid`` marks real words (chains are filled from the front), ``move[i, j]`` is the score
-    of tag j after tag i and ``start`` that of beginning with the toxic tag.
+    of tag j after tag i, ``start`` that of beginning with the toxic tag and ``end`` that of
+    ending with it (both may differ by chain).
     """
     toxic = np.exp(np.clip(evidence, -30, 30))
     m = np.exp(move).astype(toxic.dtype)
     ahead = np.empty((2, *evidence.shape), toxic.dtype)  # of the tags, given the words so far
-    one = float(np.exp(start)) * toxic[0]
+    one = np.exp(start).astype(toxic.dtype) * toxic[0]
     ahead[0, 0], ahead[1, 0] = 1 / (1 + one), one / (1 + one)
     for t in range(1, len(toxic)):
         a, b = ahead[0, t - 1], ahead[1, t - 1]
@@ -64,6 +67,7 @@ def marginals(evidence: np.ndarray, valid: np.ndarray, move: np.ndarray, start:
         ahead[0, t], ahead[1, t] = clean / total, one / total
     out, moved = np.empty_like(toxic), np.zeros((2, 2))
     back = np.ones((2, evidence.shape[1]), toxic.dtype)
+    back[1] = np.exp(end)
     for t in range(len(toxic) - 1, -1, -1):
         one, clean = ahead[1, t] * back[1], ahead[0, t] * back[0]
         out[t] = one / (one + clean)
@@ -77,6 +81,38 @@ def marginals(evidence: np.ndarray, valid: np.ndarray, move: np.ndarray, start:
     return out * valid, moved
 
 
+def carried(evidence: np.ndarray, valid: np.ndarray, move: np.ndarray, start: float,
+            columns: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``start`` and ``end`` scores that make ``marginals`` of columns equal those of whole
+    documents, of which each has the next ``columns[k]`` columns.
+
+    Each column is first summed up as the weights of its last tag given its first one, so the walk
+    from column to column takes one small step for ``CHAIN`` words.
+    """
+    toxic, m = np.exp(np.clip(evidence, -30, 30)), np.exp(move)
+    through = np.zeros((2, 2, evidence.shape[1]))  # first tag, last tag, column
+    through[0, 0], through[1, 1] = 1, toxic[0]
+    for t in range(1, len(toxic)):
+        a, b = through[:, 0], through[:, 1]
+        moved = np.stack([a * m[0, 0] + b * m[1, 0], (a * m[0, 1] + b * m[1, 1]) * toxic[t]], 1)
+        through = np.where(valid[t], moved / moved.sum((0, 1)), through)
+    (cc, ct), (tc, tt) = through.tolist()
+    (stay, turn), (leave, keep) = m.tolist()
+    before, after = np.full(evidence.shape[1], np.exp(start)), np.ones(evidence.shape[1])
+    first = 0
+    for count in columns:
+        odds = float(np.exp(start))
+        for k in range(first, first + count - 1):
+            clean, one = cc[k] + odds * tc[k], ct[k] + odds * tt[k]
+            before[k + 1] = odds = (clean * turn + one * keep) / (clean * stay + one * leave)
+        odds = 1.0
+        for k in range(first + count - 1, first, -1):
+            clean, one = cc[k] + odds * ct[k], tc[k] + odds * tt[k]
+            after[k - 1] = odds = (leave * clean + keep * one) / (stay * clean + turn * one)
+        first += count
+    return np.log(before), np.log(after)
+
+
 def chains(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A document's words as columns of ``CHAIN`` places, and which places hold words."""
     columns = -(-len(scores) // CHAIN)
@@ -115,9 +151,11 @@ class ToxicityModel:
             if size > 1 << 19 or k == len(texts) - 1:
                 laid = [chains(scores) for scores in batch]
                 scores, valid = (np.concatenate([x[i] for x in laid], 1) for i in (0, 1))
-                tagged, _ = marginals(scores, valid, self.move, self.start)
-                ends = np.cumsum([-(-len(s) // CHAIN) for s in batch])[:-1]
-                out += [t.T.ravel()[:len(s)] for s, t in zip(batch, np.split(tagged, ends, 1), strict=True)]
+                columns = [x[0].shape[1] for x in laid]
+                start, end = carried(scores, valid, self.move, self.start, columns)
+                tagged, _ = marginals(scores, valid, self.move, start, end=end)
+                out += [t.T.ravel()[:len(s)]
+                        for s, t in zip(batch, np.split(tagged, np.cumsum(columns)[:-1], 1), strict=True)]
                 batch, size = [], 0
         return out
 
@@ -170,7 +208,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     """Learn from about ``per_label`` rows of ``labels`` for each label (0 and 1) and those of
     their texts that have 1 to ``max_chars`` characters. Words of toxic documents that carry a
     marker of toxic documents are labelled toxic, all other words clean, and the field is
-    fitted to these labels on up to ``most_chains`` chains. Near copies count once. Without texts of both labels the
+    fitted to these labels on up to ``most_chains`` passages of ``CHAIN`` words. Near copies count once. Without texts of both labels the
     model scores everything low."""
     chosen = sample_per_label(labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
                               .where("label IN (0, 1)"),
@@ -240,7 +278,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
 def score_toxicity(model: ToxicityModel, text: Column | str) -> Column:
     """Struct of ``score`` (0 to 1) and ``spans``, the toxic words' offsets in code points
     (end exclusive; neighbouring toxic words form one span), over the whole text. NULL and
-    wordless texts get the score of a text without toxic words and no spans."""
+    wordless texts get the score of a text without toxic words and no spans; repeated rows get
+    equal scores."""
 
     @F.pandas_udf("score double, spans array<struct<start:int,end:int>>")
     def of(texts: pd.Series) -> pd.DataFrame:
