@@ -134,7 +134,7 @@ class ToxicityModel:
     def evidence(self, word: str) -> float:
         found = self.known.get(word)
         if found is None:
-            if len(self.known) > 500_000:
+            if len(self.known) > 100_000:
                 self.known.clear()
             found = self.known[word] = self.base + sum(self.weights.get(f, 0.0) for f in features(word.lower()))
         return found
@@ -148,7 +148,7 @@ class ToxicityModel:
                      for _, s in _slices(text)]
             batch.append(np.concatenate([np.zeros(0, np.float32), *parts]))
             size += len(batch[-1])
-            if size > 1 << 19 or k == len(texts) - 1:
+            if size > 1 << 17 or k == len(texts) - 1:
                 laid = [chains(scores) for scores in batch]
                 scores, valid = (np.concatenate([x[i] for x in laid], 1) for i in (0, 1))
                 columns = [x[0].shape[1] for x in laid]
