@@ -121,3 +121,17 @@ def test_habits_of_shoppers(spark):
     lines = spark.createDataFrame([(1, 1, 0), (1, 1, 0), (1, 2, None), (2, 1, 1), (9, 1, 1)], "order_id long, product_id long, reordered int")
     assert {r.user_id: tuple(r)[1:] for r in segments.shopper_habits(orders, lines).collect()} == {
         1: (3, 7.0, 1.5, 0.5), 2: (1, None, None, None)}
+
+
+def test_long_names_are_joined_by_digests(spark):
+    name = "Smoked Almond Butter " * 20
+    products = spark.createDataFrame([(1, name), (2, name.replace("Butter", "Buter", 1)), (3, "Oat Drink")], "product_id long, product_name string")
+    assert {(r[0], r[2], r[3]) for r in product_names.matched_product_names(products).collect()} == {(1, 1, 2), (2, 1, 2), (3, 3, 1)}
+    forms = products.selectExpr("product_id AS form_id", "product_name AS form", "unhex(md5(product_name)) AS digest")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = product_names._one_letter_apart(forms, 8)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(digest#" in plan and "hashpartitioning(form#" not in plan
