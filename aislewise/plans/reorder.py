@@ -18,23 +18,21 @@ history is a candidate, described by ten features at three grains:
  9     p_reorder_ratio         product  mean of the product's non-null reordered flags
 =====  ======================  =======  =============================================
 
-Plan shape: history is aggregated once per (user, product), carrying the pair's maximum
-order number and reordered sums. That aggregate (and the small product roll-up) is
-materialized once -- as a stage table by the jobs, or a reliable checkpoint -- because
-several consumers read different columns of it and Catalyst would otherwise plan a
-separate history join for each. User and product
-roll-ups are computed from the pair rows (far fewer than lines), so the line table is
-scanned and shuffled once. Aggregates use map-side partial aggregation, so a product in
-most baskets never lands on one task as lines; the roll-ups are joined back with
-equi-joins, which adaptive execution can split when one key is hot, rather than with
-windows, which it cannot.
+Plan shape: history is dealt out by user and summed up once per (user, product). In the same
+pass every pair gets its user's totals and future order, so no later step brings the pairs of a
+user together again. That table (and the small product roll-up) is materialized once -- as a
+stage table by the jobs, or a reliable checkpoint -- because several consumers read different
+columns of it and Catalyst would otherwise plan a separate history join for each. Product
+roll-ups are computed from the pair rows with map-side partial aggregation, so a product in
+most baskets never lands on one task; they are joined back last, to the rows of the wanted
+future orders alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions import order_span, safe_ratio
@@ -61,15 +59,23 @@ def purchase_history(prior_lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def pair_stats(history: DataFrame) -> DataFrame:
-    """One row per (user, product) with everything the roll-ups need."""
-    return history.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.min("order_number").alias("first_order_number"),
-        F.max("order_number").alias("last_order_number"),
-        F.max("reordered").alias("max_reordered"),
-        F.sum("reordered").alias("sum_reordered"),
-        F.count("reordered").alias("n_reordered"),
-    )
+    """One row per (user, product) with everything the roll-ups need.
+
+    Lines are dealt out by user and sorted once. Partial sums would fold few of them and are
+    twice as wide, and later steps that look at all pairs of a user find them in order.
+    """
+    lines = Window.partitionBy(*KEY).orderBy("order_number")
+    every = lines.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return history.select(*KEY, "order_number", "reordered").repartition("user_id").select(
+        *KEY,
+        F.count(F.lit(1)).over(every).alias("n_lines"),
+        F.min("order_number").over(every).alias("first_order_number"),
+        F.max("order_number").over(every).alias("last_order_number"),
+        F.max("reordered").over(every).alias("max_reordered"),
+        F.sum("reordered").over(every).alias("sum_reordered"),
+        F.count("reordered").over(every).alias("n_reordered"),
+        F.row_number().over(lines).alias("_line"),
+    ).where("_line = 1").drop("_line")
 
 
 def checkpointed(df: DataFrame, name: str = "") -> DataFrame:
@@ -78,15 +84,22 @@ def checkpointed(df: DataFrame, name: str = "") -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def users_from_pairs(pairs: DataFrame, user_reorder_rate: bool = False) -> DataFrame:
-    """Per user: highest order number, and the reorder feature -- by default the highest
-    reordered flag (0 or 1); with ``user_reorder_rate`` the share of reordered lines."""
-    reordered = (safe_ratio(F.sum("sum_reordered"), F.sum("n_reordered")) if user_reorder_rate
-                 else F.max("max_reordered"))
-    return pairs.groupBy("user_id").agg(
-        F.max("last_order_number").alias("u_total_orders"),
-        reordered.alias("u_reordered_ratio"),
-    )
+def pairs_with_user(history: DataFrame, orders: DataFrame, user_reorder_rate: bool = False) -> DataFrame:
+    """``pair_stats`` with the user's totals, once per future order of the user; ``once`` marks
+    one row of each pair. All of it happens where the user's lines are."""
+    by_user = Window.partitionBy("user_id")
+    reordered = (safe_ratio(F.sum("sum_reordered").over(by_user), F.sum("n_reordered").over(by_user)) if user_reorder_rate
+                 else F.max("max_reordered").over(by_user))
+    pairs = pair_stats(history).select(
+        *KEY, "n_lines", "first_order_number", "sum_reordered", "n_reordered",
+        F.max("last_order_number").over(by_user).alias("u_total_orders"), reordered.alias("u_reordered_ratio"))
+    future = future_orders(orders).withColumn("_n", F.row_number().over(by_user.orderBy("order_id")))
+    return pairs.join(future, "user_id", "left").withColumn("once", F.coalesce(F.col("_n") == 1, F.lit(True))).drop("_n")
+
+
+def users_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Per user: highest order number."""
+    return pairs.groupBy("user_id").agg(F.max("last_order_number").alias("u_total_orders"))
 
 
 def products_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -163,17 +176,12 @@ def candidates(history: DataFrame, orders: DataFrame,
     of the user (NULL order when the user has none). ``user_reorder_rate`` turns
     ``u_reordered_ratio`` from the user's highest reordered flag into the share of the
     user's reordered lines."""
-    pairs = materialize(pair_stats(history), "pair_stats")
-    users = users_from_pairs(pairs, user_reorder_rate).join(future_orders(orders), "user_id", "left")
-    products = materialize(products_from_pairs(pairs), "product_rollup")
+    pairs = materialize(pairs_with_user(history, orders, user_reorder_rate), "pair_stats")
+    products = materialize(products_from_pairs(pairs.where("once")), "product_rollup")
     # A product in most baskets is in most users' pairs: its rows meet a broadcast of the
     # few hottest products map-side, the rest go through the shuffle join.
-    with_products = join_splitting_hot_keys(pairs, products, ["product_id"], "p_total_purchases",
-                                            hot_products)
-    joined = (
-        with_products.join(users, "user_id", "inner")
-        .withColumn("total_orders", F.col("u_total_orders"))
-    )
+    joined = join_splitting_hot_keys(pairs.where("user_id IS NOT NULL"), products, ["product_id"], "p_total_purchases",
+                                     hot_products).withColumn("total_orders", F.col("u_total_orders"))
     return joined.select(
         *KEY, *_pair_columns(joined),
         "u_total_orders", "u_reordered_ratio", "p_total_purchases", "p_reorder_ratio",
@@ -195,10 +203,14 @@ def training_set(cands: DataFrame, train_lines: DataFrame) -> DataFrame:
     """Candidates of 'train' baskets with label ``reordered``: 1 when the basket holds the
     product flagged as reordered, else 0. Products first bought in that basket are not
     candidates; every row keeps its own product_id."""
-    labelled = cands.where(F.col("eval_set") == "train").join(
-        reordered_labels(train_lines), ["order_id", "product_id"], "left")
-    return labelled.select(
-        *KEY, *FEATURES, F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("reordered"))
+    # what follows from other columns is left out of the join and worked out again behind it
+    labelled = cands.where(F.col("eval_set") == "train").select(
+        *KEY, "order_id", F.col("uxp_total_bought").alias("n_lines"), "total_orders", "first_order_number",
+        "u_reordered_ratio", "p_total_purchases", "p_reorder_ratio",
+    ).join(reordered_labels(train_lines), ["order_id", "product_id"], "left")
+    return labelled.select(*KEY, *_pair_columns(labelled), F.col("total_orders").alias("u_total_orders"),
+                           "u_reordered_ratio", "p_total_purchases", "p_reorder_ratio",
+                           F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("reordered"))
 
 
 def scoring_set(cands: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from aislewise import jobs
+from aislewise.plans import reorder
 
 PLANNED = [
     jobs.weekday_sales, jobs.inventory_table, jobs.sales_lines_with_group_total,
@@ -61,3 +62,15 @@ def test_skewed_lines_are_summed_or_salted_before_the_product_join(spark, sf001)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert re.search(r"Join \[product_id#", in_sql).start() < in_sql.index("functions=[sum(")
     assert re.search(r"SortMergeJoin \[product_id#\d+L?, _salt#", star)
+
+
+def test_pairs_of_a_user_are_brought_together_once(spark):
+    history = spark.createDataFrame([(1, 5, 1, 0), (1, 5, 2, 1), (1, 6, 2, None)],
+                                    "user_id long, product_id long, order_number int, reordered int")
+    orders = spark.createDataFrame([(1, "train", 9), (1, "test", 10)], "user_id long, eval_set string, order_id long")
+    pairs = reorder.pairs_with_user(history, orders)
+    dealt = [line for line in _plan(pairs).splitlines() if "Exchange hashpartitioning(" in line]
+    assert sorted((r.product_id, r.n_lines, r.u_total_orders, r.u_reordered_ratio, r.order_id, r.once)
+                  for r in pairs.collect()) == [(5, 2, 2, 1, 9, True), (5, 2, 2, 1, 10, False),
+                                                (6, 1, 2, 1, 9, True), (6, 1, 2, 1, 10, False)]
+    assert len(dealt) == 2 and all(re.search(r"hashpartitioning\(user_id#\d+L?, \d+\)", line) for line in dealt)
