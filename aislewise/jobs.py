@@ -282,7 +282,8 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shopper: number of orders and whether anything was ever reordered."""
-    return reorder.user_features(_history(spark, data_dir))
+    return reorder.user_features(reorder.basket_history(read_raw(spark, data_dir, "order_products_prior"),
+                                                        read_raw(spark, data_dir, "shop_orders")))
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,13 @@ def purchase_history(prior_lines: DataFrame, orders: DataFrame) -> DataFrame:
         orders.select("order_id", "user_id", "order_number"), "order_id", "inner")
 
 
+def basket_history(prior_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per order with prior lines: user, sequence number and highest reordered flag.
+    Enough for ``user_features``, and far fewer rows than lines to sort."""
+    return prior_lines.groupBy("order_id").agg(F.max("reordered").alias("reordered")).join(
+        orders.select("order_id", "user_id", "order_number"), "order_id", "inner")
+
+
 def pair_stats(history: DataFrame) -> DataFrame:
     """One row per (user, product) with everything the roll-ups need.
 

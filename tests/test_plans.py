@@ -64,6 +64,11 @@ def test_skewed_lines_are_summed_or_salted_before_the_product_join(spark, sf001)
     assert re.search(r"SortMergeJoin \[product_id#\d+L?, _salt#", star)
 
 
+def test_user_features_fold_lines_per_order_before_the_join(spark, sf0001):
+    plan = _plan(jobs.user_features(spark, sf0001))
+    assert re.search(r"Join \[order_id#", plan).start() < plan.index("keys=[order_id#")
+
+
 def test_pairs_of_a_user_are_brought_together_once(spark):
     history = spark.createDataFrame([(1, 5, 1, 0), (1, 5, 2, 1), (1, 6, 2, None)],
                                     "user_id long, product_id long, order_number int, reordered int")
