@@ -365,8 +365,13 @@ def reorder_predict(spark: SparkSession, data_dir: str, store: StageStore | None
     """Predict every candidate of a withheld basket with the stored model; one row each,
     stored as ``reorder_eval_output``."""
     st = _store(spark, store, data_dir)
+    cands = None
+    if scoring is None:
+        cands = _candidates(spark, data_dir, st)  # one history pass for the scoring set and a missing model
+        if not st.has_model("reorder_model"):
+            reorder_train(spark, data_dir, st, reorder_training_set(spark, data_dir, st, candidates=cands))
     model = _reorder_model(spark, data_dir, st)
-    rows = scoring if scoring is not None else reorder_scoring_set(spark, data_dir, st)
+    rows = scoring if scoring is not None else reorder_scoring_set(spark, data_dir, st, candidates=cands)
     return st.write(reorder_model.predict(model, rows), "reorder_eval_output")
 
 

@@ -1,5 +1,6 @@
 """Plan checks: no Python UDF or Cartesian product anywhere, and filters reach the scans."""
 
+import os
 import re
 
 import pytest
@@ -79,3 +80,8 @@ def test_pairs_of_a_user_are_brought_together_once(spark):
                   for r in pairs.collect()) == [(5, 2, 2, 1, 9, True), (5, 2, 2, 1, 10, False),
                                                 (6, 1, 2, 1, 9, True), (6, 1, 2, 1, 10, False)]
     assert len(dealt) == 2 and all(re.search(r"hashpartitioning\(user_id#\d+L?, \d+\)", line) for line in dealt)
+
+
+def test_prediction_without_a_model_reads_the_history_once(spark, sf0001, store):
+    jobs.reorder_predict(spark, sf0001, store)
+    assert len([f for f in os.listdir(f"{store.root}/reorder_pair_stats") if not f.startswith((".", "_"))]) == 1
