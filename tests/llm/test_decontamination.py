@@ -1,8 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from aislewise.llm.decontamination import find_benchmark_items
+from aislewise.llm.decontamination import _document_windows, _item_templates, _window_filter, find_benchmark_items
+from aislewise.sources.stage import checkpointed
 
 ITEMS = [
     (1, "A farmer named Anna has 12 apples and gives 5 apples to Boris. How many apples does Anna keep after 3 days?"),
@@ -104,6 +106,24 @@ def test_every_item_of_a_template_is_reported(spark):
         (3, 7, False)]
 
 
+def test_large_benchmarks_leave_other_windows_in_the_documents(spark):
+    items = checkpointed(_item_templates(spark.createDataFrame(ITEMS, "item_id long, text string"), "item_id", "text", 5))
+    index = items.select(F.inline("windows").alias("at", "window"))
+    rng = random.Random(3)
+    docs = [(k, " ".join(str(rng.choice("abcdefgh")) * rng.randrange(1, 9) for _ in range(500))) for k in range(20)]
+    docs = spark.createDataFrame([*docs, (20, ITEMS[0][1])], "doc_id long, text string")
+    every = _document_windows(docs, "doc_id", "text", 5, [5])
+    likely = _document_windows(docs, "doc_id", "text", 5, [5], likely=_window_filter(index))
+    assert every.count() > 10_000 and likely.count() < 100
+    assert likely.join(index, "window").count() == every.join(index, "window").count() > 0
+
+
+def test_many_windows_leave_a_task_in_parts(spark):
+    docs = spark.createDataFrame([(k, f"all {k} boats of the old town are sold here") for k in range(50)], "doc_id long, text string")
+    whole, parts = (_document_windows(docs.coalesce(1), "doc_id", "text", 5, [5], most_rows=n) for n in (50_000, 10))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, parts.collect()))
+
+
 def test_empty_tables(spark, docs):
     some, none = (spark.createDataFrame(rows, "doc_id long, text string") for rows in (docs, []))
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
