@@ -116,6 +116,15 @@ def test_forecast_beats_repeating_the_last_week(spark, sf001, store):
     assert total.f < 0.9 * total.r and total.m >= 0
 
 
+def test_only_bought_products_are_shuffled_for_suggestions(frames):
+    lines = [(o, p, 1, 0) for o in range(8) for p in range(o % 4, o % 4 + 3)]
+    prior, orders, products, _ = frames(lines, [(o, o // 2, "prior", o % 2 + 1, 0, 9, None) for o in range(8)],
+                                        [(p, str(p), 1, 1) for p in range(9)])
+    for table in suggestions.best_new_products(prior, orders, products, top=2, min_together=1):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("hashpartitioning(user_id") == 1 and plan.index("Generate") < plan.index("hashpartitioning(user_id")
+
+
 def test_suggestions_are_new_ranked_and_judged(spark, sf001, store):
     rows = jobs.new_product_suggestions(spark, sf001, store)
     assert rows.groupBy("user_id").count().where("count != 10").count() == 0
