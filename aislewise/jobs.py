@@ -266,6 +266,10 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_raw(spark, data_dir, "shop_orders"))
 
 
+def _line_count(spark: SparkSession, data_dir: str) -> int:
+    return read_raw(spark, data_dir, "order_products_prior").count()
+
+
 def _pairs_table(spark: SparkSession, data_dir: str, store: StageStore | None = None):
     st = _store(spark, store, data_dir)
     return lambda df, name: st.write(df, f"reorder_{name}")
@@ -273,7 +277,7 @@ def _pairs_table(spark: SparkSession, data_dir: str, store: StageStore | None =
 
 def _candidates(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     return reorder.candidates(_history(spark, data_dir), read_raw(spark, data_dir, "shop_orders"),
-                              _pairs_table(spark, data_dir, store))
+                              _pairs_table(spark, data_dir, store), line_count=_line_count(spark, data_dir))
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +298,8 @@ def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shopper and product: purchases, first purchase, span and rate."""
-    return reorder.user_product_features(_history(spark, data_dir), _pairs_table(spark, data_dir))
+    return reorder.user_product_features(_history(spark, data_dir), _pairs_table(spark, data_dir),
+                                         _line_count(spark, data_dir))
 
 
 def reorder_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,7 +503,7 @@ def users_with_future_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_purchases_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each first purchase of a product with the shopper's total order count (right join)."""
     return reorder.first_purchases_with_user_total(_history(spark, data_dir),
-                                                   _pairs_table(spark, data_dir))
+                                                   _pairs_table(spark, data_dir), _line_count(spark, data_dir))
 
 
 def candidates_with_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ keys (``hottest`` picks the ``n`` heaviest), so broadcasting them is safe at any
   matching rows of the small side are repeated per salt, so one shuffle join spreads each
   hot key over many tasks; it suits a large side that is itself the result of a join, with
   the hot keys found from a cheap scan beforehand.
+
+A session's number of shuffle partitions is the same for any input, so tasks would grow with the
+tables until they sort on disk. ``dealt_for`` bounds the rows of a task instead.
 """
 
 from __future__ import annotations
@@ -18,6 +21,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 2_000_000
+
+
+def dealt_for(side: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """``side`` dealt by ``keys`` over so many tasks that each gets about ``ROWS_PER_TASK`` of
+    ``rows`` rows. Given the smaller side of a join on ``keys`` and the rows of the larger one, Spark
+    deals the larger one alike. Unchanged where the session's number of tasks will do."""
+    tasks = -(-rows // ROWS_PER_TASK)
+    enough = tasks <= int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return side if enough else side.repartition(tasks, *keys)
+
 
 def hottest(small: DataFrame, keys: list[str], weight: str, hot_keys: int) -> DataFrame:
     """The ``hot_keys`` rows of ``small`` with the largest ``weight`` (ties by key)."""
@@ -31,19 +45,20 @@ def join_splitting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str],
     ``weight`` is a column of ``small`` that grows with the number of ``large`` rows per key,
     such as a purchase count. The result equals ``large.join(small, keys)``.
     """
+    dealt = dealt_for(small, keys, large.count())
     if hot_keys <= 0:
-        return large.join(small, keys, "inner")
+        return large.join(dealt, keys, "inner")
     hot = hottest(small, keys, weight, hot_keys)
     hot_rows = large.join(F.broadcast(hot), keys, "inner")
     cold_rows = (large.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
-                 .join(small, keys, "inner"))
+                 .join(dealt, keys, "inner"))
     return hot_rows.unionByName(cold_rows)
 
 
 def join_salting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame,
-                          salts: int = 32, how: str = "inner") -> DataFrame:
+                          salts: int = 32, how: str = "inner", rows: int = 0) -> DataFrame:
     """Inner or left join of ``large`` and ``small`` on ``keys`` (unique in ``small``) in
-    one pass over ``large``.
+    one pass over ``large``. ``rows``, about the number of its rows if known, bounds those of a task.
 
     ``hot`` holds a bounded number of rows over some of the ``keys`` columns (for example
     the heaviest products from ``hottest``); it is broadcast. Rows of ``large`` matching a
@@ -58,7 +73,7 @@ def join_salting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str], h
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     if salts <= 1:
-        return large.join(small, keys, how)
+        return large.join(dealt_for(small, keys, rows), keys, how)
     hot_cols = [c for c in hot.columns if c in keys]
     flags = F.broadcast(hot.select(*hot_cols).distinct().withColumn("_hot", F.lit(True)))
     own_hash = F.xxhash64(*[F.col(c) for c in large.columns])
@@ -69,4 +84,5 @@ def join_salting_hot_keys(large: DataFrame, small: DataFrame, keys: list[str], h
         "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
                            .otherwise(F.array(F.lit(0))))
     ).drop("_hot")
-    return salted_large.join(salted_small, [*keys, "_salt"], how).drop("_salt")
+    salted_keys = [*keys, "_salt"]
+    return salted_large.join(dealt_for(salted_small, salted_keys, rows), salted_keys, how).drop("_salt")

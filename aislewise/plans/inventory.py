@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions import rounded_gap
-from aislewise.operators.joins import hottest, join_salting_hot_keys
+from aislewise.operators.joins import dealt_for, hottest, join_salting_hot_keys
 
 SALES = "sales_per_dow_per_departmentproduct"
 
@@ -68,7 +68,7 @@ def sales_star(lines: DataFrame, orders: DataFrame, dims: DataFrame, hot_product
 def _weekday_totals(lines: DataFrame, orders: DataFrame, measure: str) -> DataFrame:
     return (
         lines.select("order_id", "product_id", measure)
-        .join(orders.select("order_id", "order_dow"), "order_id", "inner")
+        .join(dealt_for(orders.select("order_id", "order_dow"), ["order_id"], lines.count()), "order_id", "inner")
         .groupBy("product_id", "order_dow")
         .agg(F.sum(measure).cast("double").alias(SALES))
     )

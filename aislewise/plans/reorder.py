@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions import order_span, safe_ratio
-from aislewise.operators.joins import join_splitting_hot_keys
+from aislewise.operators.joins import dealt_for, join_splitting_hot_keys
 from aislewise.sources.stage import shared_folder
 
 # Stores a DataFrame under a name and returns it read back, cutting its lineage.
@@ -49,13 +49,14 @@ FEATURES = [
 ]
 KEY = ["user_id", "product_id"]
 FUTURE_SETS = ["train", "test"]
+CANDIDATES_PER_LINE = 20  # about, of a latest basket; only tells how many tasks to use
 
 
 def purchase_history(prior_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Prior lines with their orders' user and sequence number (inner join on order_id).
     Only prior lines enter features, so the lines of a future order never leak into them."""
-    return prior_lines.select("order_id", "product_id", "reordered").join(
-        orders.select("order_id", "user_id", "order_number"), "order_id", "inner")
+    numbered = dealt_for(orders.select("order_id", "user_id", "order_number"), ["order_id"], prior_lines.count())
+    return prior_lines.select("order_id", "product_id", "reordered").join(numbered, "order_id", "inner")
 
 
 def basket_history(prior_lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -65,15 +66,17 @@ def basket_history(prior_lines: DataFrame, orders: DataFrame) -> DataFrame:
         orders.select("order_id", "user_id", "order_number"), "order_id", "inner")
 
 
-def pair_stats(history: DataFrame) -> DataFrame:
+def pair_stats(history: DataFrame, line_count: int = 0) -> DataFrame:
     """One row per (user, product) with everything the roll-ups need.
 
     Lines are dealt out by user and sorted once. Partial sums would fold few of them and are
-    twice as wide, and later steps that look at all pairs of a user find them in order.
+    twice as wide, and later steps that look at all pairs of a user find them in order. ``line_count``,
+    about the number of history lines if known, bounds those of a task.
     """
     lines = Window.partitionBy(*KEY).orderBy("order_number")
     every = lines.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return history.select(*KEY, "order_number", "reordered").repartition("user_id").select(
+    by_user = history.select(*KEY, "order_number", "reordered").repartition("user_id")
+    return dealt_for(by_user, ["user_id"], line_count).select(
         *KEY,
         F.count(F.lit(1)).over(every).alias("n_lines"),
         F.min("order_number").over(every).alias("first_order_number"),
@@ -91,13 +94,13 @@ def checkpointed(df: DataFrame, name: str = "") -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pairs_with_user(history: DataFrame, orders: DataFrame, user_reorder_rate: bool = False) -> DataFrame:
+def pairs_with_user(history: DataFrame, orders: DataFrame, user_reorder_rate: bool = False, line_count: int = 0) -> DataFrame:
     """``pair_stats`` with the user's totals, once per future order of the user; ``once`` marks
     one row of each pair. All of it happens where the user's lines are."""
     by_user = Window.partitionBy("user_id")
     reordered = (safe_ratio(F.sum("sum_reordered").over(by_user), F.sum("n_reordered").over(by_user)) if user_reorder_rate
                  else F.max("max_reordered").over(by_user))
-    pairs = pair_stats(history).select(
+    pairs = pair_stats(history, line_count).select(
         *KEY, "n_lines", "first_order_number", "sum_reordered", "n_reordered",
         F.max("last_order_number").over(by_user).alias("u_total_orders"), reordered.alias("u_reordered_ratio"))
     future = future_orders(orders).withColumn("_n", F.row_number().over(by_user.orderBy("order_id")))
@@ -146,20 +149,21 @@ def _pair_columns(pairs_with_user_total: DataFrame) -> list:
     ]
 
 
-def user_product_features(history: DataFrame, materialize: Materialize = checkpointed) -> DataFrame:
+def user_product_features(history: DataFrame, materialize: Materialize = checkpointed, line_count: int = 0) -> DataFrame:
     """Per (user, product): purchases, first purchase, orders since then and the rate."""
-    pairs = materialize(pair_stats(history), "pair_stats")
-    totals = users_from_pairs(pairs).select(
-        "user_id", F.col("u_total_orders").alias("total_orders"))
+    pairs = materialize(pair_stats(history, line_count), "pair_stats")
+    totals = dealt_for(users_from_pairs(pairs).select("user_id", F.col("u_total_orders").alias("total_orders")),
+                       ["user_id"], line_count)
     joined = pairs.join(totals, "user_id", "inner")
     return joined.select(*KEY, *_pair_columns(joined))
 
 
 def first_purchases_with_user_total(history: DataFrame,
-                                    materialize: Materialize = checkpointed) -> DataFrame:
+                                    materialize: Materialize = checkpointed, line_count: int = 0) -> DataFrame:
     """Each (user, product) first purchase, right-joined to the user's total order count."""
-    pairs = materialize(pair_stats(history), "pair_stats")
-    totals = users_from_pairs(pairs).select("user_id", F.col("u_total_orders").alias("total_orders"))
+    pairs = materialize(pair_stats(history, line_count), "pair_stats")
+    totals = dealt_for(users_from_pairs(pairs).select("user_id", F.col("u_total_orders").alias("total_orders")),
+                       ["user_id"], line_count)
     firsts = pairs.select(*KEY, "first_order_number")
     return totals.join(firsts, "user_id", "right").select(
         "user_id", "product_id", "first_order_number", "total_orders")
@@ -178,12 +182,13 @@ def users_with_future_order(history: DataFrame, orders: DataFrame) -> DataFrame:
 
 def candidates(history: DataFrame, orders: DataFrame,
                materialize: Materialize = checkpointed, hot_products: int = 64,
-               user_reorder_rate: bool = False) -> DataFrame:
+               user_reorder_rate: bool = False, line_count: int = 0) -> DataFrame:
     """Every (user, product) of the history with the ten features, once per future order
     of the user (NULL order when the user has none). ``user_reorder_rate`` turns
     ``u_reordered_ratio`` from the user's highest reordered flag into the share of the
-    user's reordered lines."""
-    pairs = materialize(pairs_with_user(history, orders, user_reorder_rate), "pair_stats")
+    user's reordered lines. ``line_count``, about the number of history lines if known, bounds those
+    of a task."""
+    pairs = materialize(pairs_with_user(history, orders, user_reorder_rate, line_count), "pair_stats")
     products = materialize(products_from_pairs(pairs.where("once")), "product_rollup")
     # A product in most baskets is in most users' pairs: its rows meet a broadcast of the
     # few hottest products map-side, the rest go through the shuffle join.
@@ -214,7 +219,8 @@ def training_set(cands: DataFrame, train_lines: DataFrame) -> DataFrame:
     labelled = cands.where(F.col("eval_set") == "train").select(
         *KEY, "order_id", F.col("uxp_total_bought").alias("n_lines"), "total_orders", "first_order_number",
         "u_reordered_ratio", "p_total_purchases", "p_reorder_ratio",
-    ).join(reordered_labels(train_lines), ["order_id", "product_id"], "left")
+    ).join(dealt_for(reordered_labels(train_lines), ["order_id", "product_id"], CANDIDATES_PER_LINE * train_lines.count()),
+           ["order_id", "product_id"], "left")
     return labelled.select(*KEY, *_pair_columns(labelled), F.col("total_orders").alias("u_total_orders"),
                            "u_reordered_ratio", "p_total_purchases", "p_reorder_ratio",
                            F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("reordered"))
@@ -229,7 +235,8 @@ def label_candidates_with_lines(cands: DataFrame, train_lines: DataFrame) -> Dat
     """Candidates of 'train' baskets left-joined to that basket's lines on (order_id,
     product_id): one row per matching line, NULL reordered when none matches."""
     left = cands.where(F.col("eval_set") == "train").select("user_id", "product_id", "order_id")
-    right = train_lines.select("order_id", "product_id", "reordered")
+    right = dealt_for(train_lines.select("order_id", "product_id", "reordered"), ["order_id", "product_id"],
+                      CANDIDATES_PER_LINE * train_lines.count())
     return left.join(right, ["order_id", "product_id"], "left").select(
         "user_id", "product_id", "order_id", "reordered")
 

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from aislewise import jobs
+from aislewise.operators import joins
 from aislewise.plans import reorder
 
 PLANNED = [
@@ -82,6 +83,37 @@ def test_pairs_of_a_user_are_brought_together_once(spark):
     assert len(dealt) == 2 and all(re.search(r"hashpartitioning\(user_id#\d+L?, \d+\)", line) for line in dealt)
 
 
+def test_tasks_of_the_reorder_steps_are_bounded_for_large_tables(spark, monkeypatch):
+    prior = spark.range(600).selectExpr("id DIV 3 AS order_id", "id % 7 AS product_id", "CAST(id % 2 AS int) AS reordered")
+    orders = spark.range(210).selectExpr(
+        "id AS order_id", "id % 10 AS user_id", "IF(id < 200, 'prior', 'train') AS eval_set",
+        "CAST(id DIV 10 + 1 AS int) AS order_number")
+    latest = spark.range(30).selectExpr("200 + id DIV 3 AS order_id", "id % 7 AS product_id", "CAST(1 AS int) AS reordered")
+    plans, tables = [], []
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for rows in (joins.ROWS_PER_TASK, 20):
+            monkeypatch.setattr(joins, "ROWS_PER_TASK", rows)
+            seen = []
+
+            def stored(df, name):
+                seen.append(_plan(df))
+                return reorder.checkpointed(df)
+
+            cands = reorder.candidates(reorder.purchase_history(prior, orders), orders, stored, 2, line_count=600)
+            training = reorder.training_set(cands, latest)
+            plans.append((seen[0], _plan(training)))
+            tables.append(sorted(map(str, training.collect())))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert tables[0] == tables[1] and len(tables[0]) == 70
+    pairs, training = plans[1]
+    assert len(re.findall(r"hashpartitioning\(order_id#\d+L?, 30\)", pairs)) == 2  # 600 lines, 20 a task
+    assert len(re.findall(r"hashpartitioning\(user_id#\d+L?, 30\)", pairs)) == 2
+    assert len(re.findall(r"hashpartitioning\(order_id#\d+L?, product_id#\d+L?, 30\)", training)) == 2
+
+
 def test_prediction_without_a_model_reads_the_history_once(spark, sf0001, store):
     jobs.reorder_predict(spark, sf0001, store)
     assert len([f for f in os.listdir(f"{store.root}/reorder_pair_stats") if not f.startswith((".", "_"))]) == 1
