@@ -58,10 +58,11 @@ def sales_star(lines: DataFrame, orders: DataFrame, dims: DataFrame, hot_product
     """Every line (repeats kept) with its order's weekday and its product's aisle and
     department; lines whose order, product, aisle or department is unknown drop out. The
     lines of the products with the most lines are salted over many tasks."""
+    rows = lines.count()
     dated = lines.select("order_id", "product_id", "add_to_cart_order").join(
-        orders.select("order_id", "order_dow"), "order_id", "inner")
+        dealt_for(orders.select("order_id", "order_dow"), ["order_id"], rows), "order_id", "inner")
     named = dims.select("product_id", "aisle_id", "aisle", "department")
-    return join_salting_hot_keys(dated, named, ["product_id"], busiest_products(lines, hot_products)).select(
+    return join_salting_hot_keys(dated, named, ["product_id"], busiest_products(lines, hot_products), rows=rows).select(
         "order_id", "product_id", "add_to_cart_order", "order_dow", "aisle_id", "aisle", "department")
 
 
@@ -139,13 +140,14 @@ def window_sum(lines: DataFrame, orders: DataFrame, dims: DataFrame,
     with the most lines (counted from a scan of product_id alone), so their lines spread
     over many tasks.
     """
+    rows = lines.count()
     dated = lines.select("order_id", "product_id", measure).join(
-        orders.select("order_id", "order_dow"), "order_id", "inner")
+        dealt_for(orders.select("order_id", "order_dow"), ["order_id"], rows), "order_id", "inner")
     totals = dated.groupBy("order_dow", "product_id").agg(
         F.sum(measure).cast("double").alias("group_sales"))
     named = totals.join(dims.select("product_id", "department"), "product_id", "inner")
     joined = join_salting_hot_keys(dated, named, ["order_dow", "product_id"],
-                                   busiest_products(lines, hot_products))
+                                   busiest_products(lines, hot_products), rows=rows)
     return joined.select(
         "order_id", "product_id", "order_dow", "department", measure, "group_sales")
 

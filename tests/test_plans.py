@@ -7,7 +7,7 @@ import pytest
 
 from aislewise import jobs
 from aislewise.operators import joins
-from aislewise.plans import reorder
+from aislewise.plans import inventory, reorder, substitutes
 
 PLANNED = [
     jobs.weekday_sales, jobs.inventory_table, jobs.sales_lines_with_group_total,
@@ -114,6 +114,28 @@ def test_tasks_of_the_reorder_steps_are_bounded_for_large_tables(spark, monkeypa
     assert len(re.findall(r"hashpartitioning\(order_id#\d+L?, product_id#\d+L?, 30\)", training)) == 2
 
 
+def test_tasks_of_sales_lines_and_shopper_baskets_are_bounded_for_large_tables(spark, monkeypatch):
+    lines = spark.range(600).selectExpr("id DIV 3 AS order_id", "id % 7 AS product_id", "CAST(id % 5 AS int) AS add_to_cart_order")
+    orders = spark.range(200).selectExpr("id AS order_id", "id % 10 AS user_id", "CAST(id % 7 AS int) AS order_dow")
+    dims = spark.range(7).selectExpr("id AS product_id", "id AS aisle_id", "'a' AS aisle", "'d' AS department")
+    found = []
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for rows in (joins.ROWS_PER_TASK, 20):
+            monkeypatch.setattr(joins, "ROWS_PER_TASK", rows)
+            star, totals = (f(lines, orders, dims, hot_products=2) for f in (inventory.sales_star, inventory.window_sum))
+            baskets = substitutes.shopper_baskets(lines, orders)
+            found.append([(_plan(df), sorted(map(str, df.collect()))) for df in (star, totals, baskets)])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for (_, few), (plan, many) in zip(*found, strict=True):
+        assert few == many and len(few) == 600
+        assert len(re.findall(r"hashpartitioning\(order_id#\d+L?, 30\)", plan)) >= 2  # 600 lines, 20 a task
+    for plan, _ in found[1][:2]:
+        assert len(re.findall(r"hashpartitioning\([^()]*_salt#\d+, 30\)", plan)) == 2
+
+
 def test_prediction_without_a_model_reads_the_history_once(spark, sf0001, store):
     jobs.reorder_predict(spark, sf0001, store)
     assert len([f for f in os.listdir(f"{store.root}/reorder_pair_stats") if not f.startswith((".", "_"))]) == 1
