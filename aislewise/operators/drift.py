Compute feature values once when drift is measured

Symptom: reorder_feature_drift joined and unpivoted all candidates again for several of its figures.
Evidence: The plan unpivoted the candidates 5 times; over 14.8 million prior lines 105.0 million rows were read and 623 MB of shuffle data.
Fix: The counts per feature and value are stored once, and totals, ranges and gaps are read from them. churn_model_drift shares the code.
Effect: at 1 GB of input CPU 1301 -> 950 s, shuffle 3.44 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 1.96 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6994 -> 4916 s, shuffle 33.37 -> 27.69 GB, spill 9.57 -> 6.48 GB, read 20.33 -> 12.46 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 940 -> 1074 MB.

@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.sources.stage import checkpointed
+
 
 def feature_drift(rows: DataFrame, features: list[str], is_scoring: str, threshold: float = 0.1,
                   ranges: int = 1024) -> DataFrame:
     """Per feature: values and means on both sides (``is_scoring`` is a boolean column), and
     ``drift``, the largest difference between the two cumulative distributions.
 
-    Values are counted before anything is ordered. To sum the counts in order without one
+    Values are counted before anything is ordered, and the counts are stored, as several steps
+    read them: ``rows`` is computed once. To sum the counts in order without one
     task per feature, each feature's span is cut into ``ranges`` equal parts: the parts are
     summed first, and the values within each part on their own. NaN counts as missing.
     """
     doubles = rows.select(F.col(is_scoring).alias("scoring"),
                           *[F.col(c).cast("double").alias(c) for c in features])
-    counts = (doubles.unpivot(["scoring"], features, "feature_name", "v")
-              .where(F.col("v").isNotNull() & ~F.isnan("v"))
-              .groupBy("feature_name", "v").agg(F.count_if(~F.col("scoring")).alias("t"),
-                                                F.count_if("scoring").alias("s")))
+    counts = checkpointed(doubles.unpivot(["scoring"], features, "feature_name", "v")
+                          .where(F.col("v").isNotNull() & ~F.isnan("v"))
+                          .groupBy("feature_name", "v").agg(F.count_if(~F.col("scoring")).alias("t"),
+                                                            F.count_if("scoring").alias("s")))
     totals = counts.groupBy("feature_name").agg(
         F.sum("t").alias("training_rows"), F.sum("s").alias("scoring_rows"), F.min("v").alias("low"),
         F.max("v").alias("high"),

@@ -37,6 +37,14 @@ def test_largest_difference_of_the_distributions(spark, ranges):
             one.drifted) == (0, None, None, None) and one.scoring_mean == 1
 
 
+def test_rows_are_read_once_for_all_figures(spark, tmp_path):
+    spark.createDataFrame([(True, 1.0), (True, None), (False, 2.0), (False, 2.0), (None, 9.0)],
+                          "scoring boolean, a double").write.parquet(f"{tmp_path}/rows")
+    found = feature_drift(spark.read.parquet(f"{tmp_path}/rows"), ["a"], "scoring")
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("a", 2, 1, 2.0, 1.0, 1.0, True)]
+
+
 def test_every_reorder_feature_is_reported(spark, sf0001):
     rows = jobs.reorder_feature_drift(spark, sf0001).collect()
     assert sorted(r.feature_name
