Leave out rare products before purchase sequences are joined

Symptom: purchase_sequences spilled while it sorted lines and order numbers of products that too few shoppers buy to matter.
Evidence: Over 15.4 million lines with a heap of 1 GB, 546 MB were spilled to disk, nearly all before the first pattern was formed.
Fix: Lines are counted per product first, and only lines of products with enough of them are joined to orders. The short lists of frequent products and patterns are broadcast, so that no popular product fills a task.
Effect: at 1 GB of input CPU 1237 -> 672 s, shuffle 6.46 -> 2.02 GB, spill 0.48 -> 0.00 GB, read 0.64 -> 1.27 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 5949 -> 2843 s, shuffle 40.83 -> 12.98 GB, spill 0.44 -> 0.00 GB, read 3.84 -> 7.65 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 974 -> 1007 MB; with hot keys, at 1 GB of input CPU 1111 -> 594 s, shuffle 5.84 -> 1.85 GB, spill 0.47 -> 0.00 GB, read 0.65 -> 1.30 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import dealt_for
 from aislewise.plans.reorder import checkpointed
 
 
@@ -21,18 +22,24 @@ def purchase_sequences(lines: DataFrame, orders: DataFrame, min_share: float = 0
     of followers and their share among the followers of the pattern without its last product.
 
     Only products that this share of shoppers bought take part: at most the mean number of
-    products per shopper divided by ``min_share``, however large the catalogue is.
+    products per shopper divided by ``min_share``, however large the catalogue is. A product with
+    fewer lines than that share cannot be one of them, so its lines are left out before any join.
+    The lists of products and patterns left are short for the same reason, and are broadcast.
     """
-    history = checkpointed(
-        lines.select("order_id", "product_id").join(orders.select("order_id", "user_id", "order_number"), "order_id")
-        .groupBy("user_id", "product_id").agg(F.collect_set("order_number").alias("orders")))
-    total = max(1, history.select("user_id").distinct().count())
+    shoppers = orders.join(lines.select("order_id").distinct(), "order_id", "left_semi").select("user_id").distinct()
+    total = max(1, shoppers.count())
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        return counts.where(F.col("shoppers") / total >= min_share)
+    def frequent(counts: DataFrame, count: str = "shoppers") -> DataFrame:
+        return counts.where(F.col(count) / total >= min_share)
 
+    able = checkpointed(frequent(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")), "lines"))
+    line_count = able.agg(F.sum("lines")).first()[0] or 0
+    numbered = dealt_for(orders.select("order_id", "user_id", "order_number"), ["order_id"], line_count)
+    history = checkpointed(
+        lines.select("order_id", "product_id").join(F.broadcast(able), "product_id", "left_semi").join(numbered, "order_id")
+        .groupBy("user_id", "product_id").agg(F.collect_set("order_number").alias("orders")))
     often = frequent(history.groupBy("product_id").agg(F.count(F.lit(1)).alias("shoppers")))
-    bought = checkpointed(history.join(often, "product_id").select(
+    bought = checkpointed(history.join(F.broadcast(often), "product_id").select(
         "user_id", F.col("product_id").alias("next"), "orders", "shoppers"))
     followed = bought.select("user_id", F.array("next").alias("products"), F.array_min("orders").alias("at"),
                              F.col("shoppers").alias("before"))
@@ -44,5 +51,6 @@ def purchase_sequences(lines: DataFrame, orders: DataFrame, min_share: float = 0
         grown = checkpointed(grown)
         patterns = checkpointed(frequent(grown.groupBy("products", "before").agg(F.count(F.lit(1)).alias("shoppers"))))
         found.append(patterns.select("products", "shoppers", (F.col("shoppers") / F.col("before")).alias("confidence")))
-        followed = grown.drop("before").join(patterns.select("products", F.col("shoppers").alias("before")), "products")
+        followed = grown.drop("before").join(
+            F.broadcast(patterns.select("products", F.col("shoppers").alias("before"))), "products")
     return reduce(DataFrame.unionByName, found)

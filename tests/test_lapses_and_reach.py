@@ -7,6 +7,7 @@ import pytest
 
 from aislewise import jobs
 from aislewise.plans import reach, sequences
+from aislewise.sources.stage import checkpointed
 from aislewise.sources.tables import read_raw
 from aislewise.streaming import lapsed_shoppers
 from tests.frames import spark_rows
@@ -82,6 +83,34 @@ def test_sequences_need_later_orders(spark):
         (1, 2): (2, 0.5), (1, 3): (2, 0.5), (2, 3): (2, 2 / 3), (1, 2, 3): (2, 1.0)}
 
 
+def test_sequences_count_every_shopper_with_lines(spark):
+    # shoppers 1 and 2 buy 1, then 2; shopper 3 and orders without a shopper count as one more each,
+    # though their products are rare or missing; shopper 4 has no lines, the last line no order
+    orders = [(11, 1, 1), (12, 1, 2), (21, 2, 1), (22, 2, 2), (31, 3, 1), (40, None, 1), (51, 4, 1), (13, 1, None)]
+    lines = [(11, 1), (12, 2), (21, 1), (22, 2), (31, 7), (40, None), (13, 2), (99, 1)]
+    tables = (spark.createDataFrame(lines, "order_id long, product_id long"),
+              spark.createDataFrame(orders, "order_id long, user_id long, order_number int"))
+    assert [tuple(r) for r in sequences.purchase_sequences(*tables, 0.5).collect()] == [([1, 2], 2, 1.0)]
+    assert sequences.purchase_sequences(*tables, 0.51).count() == 0
+    assert sequences.purchase_sequences(tables[0].limit(0), tables[1]).count() == 0
+
+
+def test_sequences_leave_out_rare_products_before_shoppers_are_joined(spark, monkeypatch):
+    stored = []
+
+    def kept(df):
+        stored.append(checkpointed(df))
+        return stored[-1]
+
+    monkeypatch.setattr(sequences, "checkpointed", kept)
+    lines = [(10 * u + n, p) for u in range(9) for n, p in ((1, 1), (2, 2), (2, 100 + u))]
+    found = sequences.purchase_sequences(
+        spark.createDataFrame(lines, "order_id long, product_id long"),
+        spark.createDataFrame([(10 * u + n, u, n) for u in range(9) for n in (1, 2)], "order_id long, user_id long, order_number int"))
+    assert [tuple(r) for r in found.collect()] == [([1, 2], 9, 1.0)]
+    assert {r.product_id for df in stored if "product_id" in df.columns for r in df.collect()} == {1, 2}
+
+
 def test_longer_patterns_never_have_more_followers(spark, sf001):
     rows = {tuple(r.products): r.shoppers for r in jobs.purchase_sequences(spark, sf001, 0.1).collect()}
     assert any(len(p) == 3 for p in rows)
