@@ -77,38 +77,40 @@ def cap_rows(df: DataFrame, n: int, seed: int = 7, key: list[str] | None = None,
 
     No step sorts the table or gathers ``n`` rows in one task. A histogram of the hash over
     ``buckets`` ranges (a few thousand counts reach the driver) finds the range holding the
-    n-th row; the range is narrowed the same way until it holds at most ``final_rows`` rows.
-    Rows below it are kept by a plain filter, and only that last range is ordered.
+    n-th row; the range is narrowed the same way until it holds at most ``final_rows`` rows, and
+    then to the hash of the n-th row itself. A plain filter keeps the rows up to that hash, in one
+    pass; only rows that share it are ordered, if not all of them fit.
     ``key`` should identify rows; rows equal in ``key`` share a hash.
     """
-    key = key or df.columns
-    total = df.count()
-    if n >= total:
-        return df
     if n <= 0:
         return df.limit(0)
+    key = key or df.columns
     ranked = df.withColumn("_h", hash_rank(seed, *key))
     h = F.col("_h")
-    lo, hi, need = 0, HASH_SPACE, n
-    while True:
-        step = -(-(hi - lo) // buckets)
+
+    def histogram(lo: int, hi: int, step: int) -> list[tuple[int, int]]:
         in_range = ranked.where((h >= lo) & (h < hi))
-        counts = sorted(
-            (r["b"], r["count"]) for r in
-            in_range.groupBy(F.expr(f"(_h - {lo}L) div {step}L").alias("b"))
-            .count().collect())
-        below = 0
+        return sorted((r["b"], r["count"]) for r in
+                      in_range.groupBy(F.expr(f"(_h - {lo}L) div {step}L").alias("b")).count().collect())
+
+    lo, hi, need, step = 0, HASH_SPACE, n, -(-HASH_SPACE // buckets)
+    counts = histogram(lo, hi, step)
+    if sum(count for _, count in counts) <= n:
+        return df
+    while True:
         for b, count in counts:
-            if below + count >= need:
+            if count >= need:
                 break
-            below += count
+            need -= count
         lo, hi = lo + b * step, min(hi, lo + (b + 1) * step)
-        need -= below
-        if count <= final_rows or hi - lo <= 1:
+        if count == need or hi - lo <= 1:
             break
-    kept = ranked.where(h < lo)
+        step = 1 if count <= final_rows else -(-(hi - lo) // buckets)
+        counts = histogram(lo, hi, step)
+    if count == need:
+        return ranked.where(h < hi).drop("_h")
     edge = ranked.where((h >= lo) & (h < hi)).orderBy("_h", *key).limit(need)
-    return kept.unionByName(edge).drop("_h")
+    return ranked.where(h < lo).unionByName(edge).drop("_h")
 
 
 def first_row(df: DataFrame) -> DataFrame:

@@ -88,6 +88,23 @@ def test_cap_rows_is_exact_and_repeatable(spark):
     assert sampling.cap_rows(df, 0).count() == 0
 
 
+def test_cap_rows_keeps_rows_in_one_pass(spark, tmp_path):
+    spark.range(3000).write.parquet(f"{tmp_path}/rows")
+    capped = sampling.cap_rows(spark.read.parquet(f"{tmp_path}/rows"), 700)
+    assert capped._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert capped.distinct().count() == capped.count() == 700
+
+
+def test_cap_rows_is_exact_for_repeated_and_null_keys(spark):
+    df = spark.createDataFrame([(k if k else None, v) for k in range(6) for v in range(5)], "k int, v int")
+    every = {tuple(r) for r in df.collect()}
+    for n in (1, 5, 7, 10, 29, 30, 31):
+        rows = [tuple(r) for r in sampling.cap_rows(df, n, key=["k"]).collect()]
+        assert len(rows) == len(set(rows)) == min(n, 30) and set(rows) <= every
+        assert len({k for k, _ in rows}) == -(-len(rows) // 5)
+    assert sampling.cap_rows(df.limit(0), 3).count() == 0
+
+
 def test_first_row_keeps_schema_with_nulls(spark):
     df = spark.createDataFrame([(None, None)], "a string, b double")
     out = sampling.first_row(df)
